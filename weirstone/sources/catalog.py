@@ -72,7 +72,15 @@ def table_properties(spark: SparkSession, table: str) -> Mapping[str, str]:
 
 
 def set_table_property(spark: SparkSession, table: str, name: str, value: str) -> None:
-    spark.sql(f"ALTER TABLE {sql_name(table)} SET TBLPROPERTIES (:name = :value)", {"name": name, "value": value})
+    kind = "VIEW" if spark.catalog.getTable(table).tableType == "VIEW" else "TABLE"
+    spark.sql(f"ALTER {kind} {sql_name(table)} SET TBLPROPERTIES (:name = :value)", {"name": name, "value": value})
+
+
+def copy_properties(spark: SparkSession, source: str, target: str) -> None:
+    """Give ``target`` the declarations, such as constraints, that this library recorded on ``source``."""
+    for name, value in table_properties(spark, source).items():
+        if name.startswith("weirstone.") and name != _CREATED_BY:
+            set_table_property(spark, target, name, value)
 
 
 def path_beside(spark: SparkSession, table: str, suffix: str) -> str:

@@ -1,5 +1,8 @@
 """The input tables of the bundled jobs: ``NAME.parquet``, a file or a folder, inside a data folder."""
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,7 +49,8 @@ SCHEMAS = {
 
 
 def dataset_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+    """An absolute path, because the catalog would resolve a relative one against a database's folder."""
+    return f"{data_dir if urlparse(data_dir).scheme else os.path.abspath(data_dir)}/{name}.parquet"
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -44,27 +44,33 @@ class MergeTable:
     def parts(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.name}_parts")
 
+    def create(self, like: DataFrame) -> None:
+        """Make the table readable before its first batch, taking the column types from ``like``."""
+        self.parts.create(self._own_columns(like).schema)
+        self._refresh_view()
+
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge in rows that have the rule's columns. Repeating the latest ``batch_id`` changes nothing."""
-        stored = self._batch_count()
-        rows = rows.select(*map(quoted, [*self.rule.keys, *self.rule.merges]))
+        stored = self.batch_count()
         if batch_id in (None, stored):
-            stored += 1
-            absorbed = sorted(set(_live_parts(stored - 1)) - set(_live_parts(stored)))
-            if absorbed:
-                rows = rows.unionByName(self.parts.read(absorbed))
+            rows = self._own_columns(rows)
+            if absorbed := set(_live_parts(stored)) - set(_live_parts(stored + 1)):
+                rows = rows.unionByName(self.parts.read(sorted(absorbed)))
             reduced = rows.groupBy(*map(quoted, self.rule.keys)).agg(*map(F.expr, self._merge_sql(rows)))
-            self.parts.append(reduced, str(stored))
+            self.parts.append(reduced, str(stored + 1))
         elif batch_id != stored - 1:
             raise ValueError(f"{self.name} holds {stored} batches, so batch {batch_id} is from another stream")
-        self._point_view_at(_live_parts(stored), rows)
+        self._refresh_view()
+
+    def batch_count(self) -> int:
+        return max(map(int, self.parts.batches()), default=0)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
     def superseded_parts(self) -> list[str]:
         """Batches of ``parts`` that the view no longer reads. Their owner may drop those partitions."""
-        return sorted(set(self.parts.batches()) - set(_live_parts(self._batch_count())), key=int)
+        return sorted(set(self.parts.batches()) - set(_live_parts(self.batch_count())), key=int)
 
     def drop(self) -> bool:
         """Drop the table if this Spark application created it, and say whether it did."""
@@ -73,8 +79,8 @@ class MergeTable:
             self.spark.sql(f"DROP VIEW IF EXISTS {sql_name(self.name)}")
         return dropped
 
-    def _batch_count(self) -> int:
-        return max(map(int, self.parts.batches()), default=0)
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*map(quoted, [*self.rule.keys, *self.rule.merges]))
 
     def _merge_sql(self, rows: DataFrame) -> list[str]:
         types = dict(rows.dtypes)
@@ -85,7 +91,8 @@ class MergeTable:
 
         return [f"{merged(column, function)} AS {quoted(column)}" for column, function in self.rule.merges.items()]
 
-    def _point_view_at(self, live: list[str], rows: DataFrame) -> None:
+    def _refresh_view(self) -> None:
+        live, rows = _live_parts(self.batch_count()) or ["none"], self.parts.read([])
         keys = ", ".join(map(quoted, self.rule.keys))
         source = f"{sql_name(self.parts.name)} WHERE {BATCH} IN ({', '.join(map(repr, live))})"
         if len(live) == 1:
