@@ -1,17 +1,21 @@
 """Helpers for building small inputs and for comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from weirstone.sources.batch_table import BatchTable
 from weirstone.sources.bucket import as_bucket
-from weirstone.sources.datasets import SCHEMAS
+from weirstone.sources.datasets import SCHEMAS, dataset_path, stream_dataset
 from weirstone.workspace import literal_frame
 
 START = datetime(2024, 3, 4, tzinfo=UTC)
@@ -33,6 +37,27 @@ def bucket_of(spark: SparkSession, contents: dict[str, bytes | str], updated_at:
     return as_bucket(dataset_of(spark, "bucket_objects", objects))
 
 
+def deliver(rows: DataFrame, folder: Path, name: str) -> DataFrame:
+    """Add ``rows`` to the table ``name`` of a data folder, and return that table as a stream."""
+    rows.coalesce(1).write.parquet(dataset_path(str(folder), name), mode="append")
+    return stream_dataset(rows.sparkSession, str(folder), name)
+
+
+@contextmanager
+def crash_after_writing(table_suffix: str) -> Iterator[None]:
+    """Expect the block to fail right after it has stored a batch in a table whose name ends like this."""
+    append = BatchTable.append
+
+    def append_then_crash(table: BatchTable, rows: DataFrame, batch: str) -> bool:
+        was_written = append(table, rows, batch)
+        if table.name.endswith(table_suffix):
+            raise RuntimeError("crash planned by the test")
+        return was_written
+
+    with patch.object(BatchTable, "append", append_then_crash), pytest.raises(Exception, match="crash planned"):
+        yield
+
+
 def records_of(frame: DataFrame) -> list[dict]:
     """The rows as dictionaries, in their order, with instants in UTC."""
     return frame.toArrow().to_pylist()

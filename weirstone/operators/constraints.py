@@ -7,12 +7,12 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
+from pyspark.sql.types import AtomicType, DataType, NumericType, TimestampType
 
 from weirstone.functions.records import convert, csv_fields
 from weirstone.operators.joins import join_summary
 from weirstone.sources.catalog import quoted
-from weirstone.workspace import materialize
+from weirstone.workspace import literal_frame, materialize
 
 # The column that says why a row is refused. It is null for a good row.
 REASON = "reason"
@@ -120,3 +120,27 @@ def count_variants(rows: DataFrame, violations: DataFrame, key: Sequence[str]) -
     offenders = join_summary(rows, violations.select(*key), key, "left_semi")
     variants = offenders.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies_of_row"))
     return variants.groupBy(*key).agg(F.sum("copies_of_row").alias("row_count"), F.count("*").alias("distinct_rows"))
+
+
+def profile_columns(rows: DataFrame) -> DataFrame:
+    """Per ``column_name``: the exact ``row_count``, ``null_count`` and ``distinct_count``, from one scan."""
+    cells = [F.struct(F.lit(name).alias("column_name"), _as_text(rows, name).alias("text")) for name in rows.columns]
+    values = rows.select(F.inline(F.array(*cells))).groupBy("column_name", "text").count()
+    listed = literal_frame(rows.sparkSession, [(name, None, 0) for name in rows.columns], values.schema.toNullable())
+    return (
+        values.unionByName(listed)
+        .groupBy("column_name")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.isnull("text"), F.col("count"))).alias("null_count"),
+            F.count("text").alias("distinct_count"),
+        )
+    )
+
+
+def _as_text(rows: DataFrame, name: str) -> Column:
+    """Text that differs whenever the values do, which a plain cast of an instant or a nested value need not."""
+    value, data_type = F.col(quoted(name)), rows.schema[name].dataType
+    if isinstance(data_type, TimestampType):
+        return F.unix_micros(value).cast("string")
+    return value.cast("string") if isinstance(data_type, AtomicType) else F.to_json(value)

@@ -5,12 +5,13 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirstone.operators.constraints import REASON, ColumnSpec, TableSpec, check_columns, key_violations
 from weirstone.sources import catalog
-from weirstone.workspace import literal_frame, materialize
+from weirstone.sources.batch_table import BatchTable
+from weirstone.workspace import literal_frame, materialize, unique_token
 
 KEY_EXISTS = "key_exists"
 DUPLICATE_KEY = "duplicate_key"
@@ -55,6 +56,11 @@ class KeyedTable:
         columns = [ColumnSpec(name, kind, name in required, max_lengths.get(name)) for name, kind in self.read().dtypes]
         return TableSpec(tuple(columns), tuple(rules.get("primary_key", ())))
 
+    @property
+    def rejects(self) -> BatchTable:
+        """The table ``<name>_refused`` of the rows that ``append`` turned away: ``row``, as JSON, and ``reason``."""
+        return BatchTable(self.spark, f"{self.name}_refused")
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -116,8 +122,11 @@ class KeyedTable:
         verdicts.where(F.isnull(REASON)).select(self.spec.values_in(verdicts)).write.insertInto(self.name)
 
     def append(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-        """Store the good rows and return all rows with their ``reason``, which is null for the stored ones."""
+        """Store the good rows, and keep the others whole in ``rejects``. Returns the verdicts of ``judge``."""
         verdicts = self.judge(rows, order)
+        refused = verdicts.where(F.isnotnull(REASON))
+        # As JSON, rows of any shape fit one table, including values that the declared types cannot hold.
+        self.rejects.append(refused.select(_as_json(refused.drop(REASON)).alias("row"), REASON), unique_token())
         self.store(verdicts)
         return verdicts
 
@@ -154,3 +163,9 @@ class KeyedTable:
         max_lengths = {column.name: column.max_length for column in spec.columns if column.max_length}
         rules = {"required": spec.required, "max_lengths": max_lengths, "primary_key": spec.primary_key}
         catalog.set_table_property(self.spark, self.name, _RULES, json.dumps(rules))
+
+
+def _as_json(rows: DataFrame) -> Column:
+    to_micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    options = {"timestampFormat": f"{to_micros}XXX", "timestampNTZFormat": to_micros, "timeZone": "UTC"}
+    return F.to_json(F.struct(*map(catalog.quoted, rows.columns)), options)

@@ -80,10 +80,9 @@ def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files that appear under ``folder``, as a stream. Spark's file source skips hidden and empty ones."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     files = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True).load(folder)
-    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     prefix = _open(folder)[1].rstrip("/") + "/"
     return files.select(
-        F.substr(path, F.instr(path, prefix) + len(prefix)).alias("name"),
+        F.substr("path", F.instr("path", prefix) + len(prefix)).alias("name"),
         F.col("modificationTime").alias("updated_at"),
         F.col("length").alias("size_bytes"),
         "content",

@@ -109,3 +109,9 @@ def publish_table(rows: DataFrame, table: str, *, replace: bool = False, file_fo
     else:
         spark.catalog.createTable(table, folder, file_format, rows.schema.toNullable())
     return folder
+
+
+def publish_json(rows: DataFrame, table: str) -> DataFrame:
+    """Store ``rows`` as a table of newline-delimited JSON, for other tools to read, and return that table."""
+    publish_table(rows, table, replace=True, file_format="json")
+    return rows.sparkSession.table(table)

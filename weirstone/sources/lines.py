@@ -14,18 +14,14 @@ from weirstone.operators.joins import join_summary
 from weirstone.workspace import materialize
 
 
-def object_lines(bucket: DataFrame) -> DataFrame:
-    """The lines of every object in a bucket. No shuffle is needed."""
-    text = F.col("text")
-    leading_breaks = F.regexp_extract(text, r"\A(?:\r?\n)*+", 0)
-    texts = bucket.select("name", "updated_at", utf8_text(F.col("content")).alias("text")).select(
-        "name",
-        "updated_at",
-        F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"),
-        F.regexp_count(leading_breaks, F.lit("\n")).alias("header_position"),
+def object_lines(bucket: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The lines of every object in a bucket, along with the bucket's columns ``keep``. No shuffle is needed."""
+    text = F.replace(utf8_text(F.col("content")), F.lit("\r\n"), F.lit("\n"))
+    split = bucket.withColumn("text", text).withColumns(
+        {"lines": F.split("text", "\n"), "header_position": F.length(F.regexp_extract("text", r"\A\n*", 0))}
     )
-    headed = texts.withColumn("header", F.get("lines", "header_position"))
-    exploded = headed.select(*headed.drop("lines").columns, F.posexplode_outer("lines").alias("position", "line"))
+    headed = split.withColumn("header", F.get("lines", "header_position"))
+    exploded = headed.select("*", F.posexplode_outer("lines").alias("position", "line"))
     return exploded.where(F.col("line") != "").select(
         F.col("name").alias("file_name"),
         "updated_at",
@@ -33,6 +29,7 @@ def object_lines(bucket: DataFrame) -> DataFrame:
         "line",
         "header",
         (F.col("position") == F.col("header_position")).alias("is_header"),
+        *keep,
     )
 
 

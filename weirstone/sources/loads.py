@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from weirstone.functions.records import csv_fields, json_object, parse_as
 from weirstone.functions.text import utf8_text
 from weirstone.sources.batch_table import BatchTable
-from weirstone.sources.catalog import add_columns, columns_ddl, quoted
+from weirstone.sources.catalog import add_columns, columns_ddl
 from weirstone.workspace import materialize, unique_token
 
 logger = logging.getLogger(__name__)
