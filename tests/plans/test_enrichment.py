@@ -7,8 +7,8 @@ import pytest
 
 from tests.recording_models import bodies_in, recording
 from tests.support import assert_matches_sql, bucket_of, crash_after_writing, deliver, records_of, rows_of, run_sql
-from weirstone.operators.inference import SuppliedModel
 from weirstone.operators.keyed_table import KeyedTable
+from weirstone.operators.supplied_model import SuppliedModel
 from weirstone.plans.enrichment import images, queries, speech, sql, stand_ins, translation
 from weirstone.sources.bucket import as_bucket, read_folder
 from weirstone.workspace import literal_frame

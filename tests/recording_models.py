@@ -4,7 +4,7 @@ import json
 import uuid
 from pathlib import Path
 
-from weirstone.operators.inference import ModelLoader, SuppliedModel
+from weirstone.operators.supplied_model import ModelLoader, SuppliedModel
 
 
 def recording(load: ModelLoader, folder: Path, **settings) -> SuppliedModel:

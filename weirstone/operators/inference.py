@@ -1,119 +1,40 @@
-"""Calling a model that the caller supplies on every row of a table.
+"""Running a supplied model over a table."""
 
-A model is a callable that takes a list of ``Request`` and returns one JSON text, or one exception, for each. Jobs
-are given a *loader*, a callable without arguments that returns the model, so that weights or a client are set up
-once in each task and need not be serialisable. Spark may run a task again, so a call can happen more than once.
-"""
-
-import time
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from weirstone.functions.records import json_object
-from weirstone.workspace import materialize, ship_with_tasks
-
-ship_with_tasks(__name__)
-
-
-class Request(NamedTuple):
-    """A JSON ``body``, and the bytes of the image or recording that it is about, if any."""
+from weirstone.operators.supplied_model import ANSWER, SuppliedModel
+from weirstone.workspace import materialize
 
-    body: str
-    payload: bytes | None
 
+def answer_each(rows: DataFrame, model: SuppliedModel, body: Column, payload: str | None = None) -> DataFrame:
+    """``rows`` without the ``payload`` column and with the model's ``response``, ``error`` and ``attempts``.
 
-Model = Callable[[Sequence[Request]], Sequence[str | Exception]]
-ModelLoader = Callable[[], Model]
-
-_ANSWER = pa.struct([("response", pa.string()), ("error", pa.string()), ("attempts", pa.int32())])
+    The calls are made now and their answers stored, so using the result does not repeat them.
+    """
+    return _call(rows, model, body, payload, kept=[name for name in rows.columns if name != payload])
 
 
-@dataclass(frozen=True)
-class SuppliedModel:
-    """A loader, and how its model is to be called.
+def answer_distinct(rows: DataFrame, model: SuppliedModel, body: Column, payload: str | None = None) -> DataFrame:
+    """Like ``answer_each``, but rows with equal requests share the answer of one call.
 
-    If a call raises, its requests are tried again one at a time, up to ``max_attempts`` each and with a doubling
-    pause, so that one bad input costs only its own row. An exception that the model *returns* is final.
-    ``max_tasks`` fixes the number of tasks that call the model, to stay within a quota or to spread a costly model
-    over an input of few bytes.
+    Copies collapse before the shuffle, and answers find their rows by digest, so no payload moves twice.
     """
+    payloads = [payload] if payload else []
 
-    load: ModelLoader
-    batch_size: int = 64
-    max_attempts: int = 3
-    first_pause_seconds: float = 1.0
-    max_tasks: int | None = None
-
-    def answer_each(self, rows: DataFrame, body: Column, payload: str | None = None) -> DataFrame:
-        """``rows`` without the ``payload`` column and with ``response``, ``error`` and ``attempts``.
-
-        The calls are made now and their answers stored, so using the result does not repeat them.
-        """
-        return self._call(rows, body, payload, kept=[name for name in rows.columns if name != payload])
-
-    def answer_distinct(self, rows: DataFrame, body: Column, payload: str | None = None) -> DataFrame:
-        """Like ``answer_each``, but rows with equal requests share the answer of one call.
-
-        Copies collapse before the shuffle, and answers find their rows by digest, so no payload moves twice.
-        """
-        payloads = [payload] if payload else []
-
-        def digest(text: Column) -> Column:
-            return F.concat_ws(":", *[F.sha2(part, 256) for part in (text, *payloads)]).alias("request_digest")
-
-        distinct = rows.select(body.alias("request_body"), *payloads).distinct()
-        answers = self._call(distinct, F.col("request_body"), payload, kept=[digest(F.col("request_body"))])
-        keyed = rows.select("*", digest(body)).drop(*payloads)
-        return keyed.join(answers, "request_digest", "left").drop("request_digest")
-
-    def _call(self, rows: DataFrame, body: Column, payload: str | None, kept: Sequence[Column | str]) -> DataFrame:
-        @F.arrow_udf("response string, error string, attempts int")
-        def answer(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            model = None
-            for bodies, payloads in batches:
-                model = self.load() if model is None else model
-                answers = []
-                for start in range(0, len(bodies), self.batch_size):
-                    columns = [column.slice(start, self.batch_size).to_pylist() for column in (bodies, payloads)]
-                    answers += self._ask(model, list(map(Request, *columns)))
-                yield pa.array(answers, _ANSWER)
-
-        if self.max_tasks:
-            rows = rows.repartition(self.max_tasks)
-        content = F.col(payload) if payload else F.lit(None).cast("binary")
-        answered = rows.select(*kept, answer.asNondeterministic()(body, content).alias("model_answer"))
-        return materialize(answered.select(*answered.columns[:-1], "model_answer.*"))
-
-    def _ask(self, model: Model, requests: list[Request], attempt: int = 1) -> list[tuple]:
-        """The response, error and number of attempts of each request."""
-        try:
-            replies = list(model(requests))
-            if len(replies) != len(requests):
-                raise ValueError(f"The model gave {len(replies)} answers to {len(requests)} requests")
-        except Exception as error:
-            if attempt < self.max_attempts:
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
-                return [answer for request in requests for answer in self._ask(model, [request], attempt + 1)]
-            replies = [error] * len(requests)
-        return [(reply, None, attempt) if isinstance(reply, str) else (None, _describe(reply), attempt) for reply in replies]
-
-
-def one_at_a_time(answer: Callable[[Request], str]) -> Model:
-    """A model made from a function of one request. A ``ValueError`` means bad input, and is not tried again."""
-
-    def reply(request: Request) -> str | Exception:
-        try:
-            return answer(request)
-        except ValueError as error:
-            return error
-
-    return lambda requests: [reply(request) for request in requests]
+    def digest(text: Column) -> Column:
+        return F.concat_ws(":", *[F.sha2(part, 256) for part in (text, *payloads)]).alias("request_digest")
+
+    distinct = rows.select(body.alias("request_body"), *payloads).distinct()
+    answers = _call(distinct, model, F.col("request_body"), payload, kept=[digest(F.col("request_body"))])
+    keyed = rows.select("*", digest(body)).drop(*payloads)
+    return keyed.join(answers, "request_digest", "left").drop("request_digest")
 
 
 def parse_response(answers: DataFrame, schema: str) -> DataFrame:
@@ -123,5 +44,15 @@ def parse_response(answers: DataFrame, schema: str) -> DataFrame:
     return parsed.withColumn("error", error).select(*answers.columns, "parsed_response.*")
 
 
-def _describe(failure: object) -> str:
-    return f"{type(failure).__name__}: {failure}"
+def _call(
+    rows: DataFrame, model: SuppliedModel, body: Column, payload: str | None, kept: Sequence[Column | str]
+) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(ANSWER))
+    def answer(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return model.answer_batches(batches)
+
+    if model.task_count:
+        rows = rows.repartition(model.task_count)
+    content = F.col(payload) if payload else F.lit(None).cast("binary")
+    answered = rows.select(*kept, answer.asNondeterministic()(body, content).alias("model_answer"))
+    return materialize(answered.select(*answered.columns[:-1], "model_answer.*"))

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirstone.functions.text import ends_with_any
 from weirstone.operators.constraints import REASON, ColumnSpec, TableSpec
-from weirstone.operators.inference import SuppliedModel, parse_response
+from weirstone.operators.inference import answer_distinct, parse_response
 from weirstone.operators.keyed_table import KeyedTable
+from weirstone.operators.supplied_model import SuppliedModel
 from weirstone.plans.enrichment.translation import translate_foreign
 from weirstone.sources.batch_table import BatchTable
 from weirstone.streaming.runner import start_stream
@@ -75,7 +76,7 @@ def describe_images(bucket: DataFrame) -> DataFrame:
 def recognise_text(bucket: DataFrame, model: SuppliedModel) -> DataFrame:
     """Each image's ``name``, the model's answer, and its ``locale`` and ``original_text``. Copies are sent once."""
     images = select_images(bucket).select("name", "content")
-    answers = model.answer_distinct(images, F.lit(_RECOGNITION_REQUEST), "content")
+    answers = answer_distinct(images, model, F.lit(_RECOGNITION_REQUEST), "content")
     parsed = parse_response(answers, "textAnnotations array<struct<locale: string, description: string>>")
     whole = F.get("textAnnotations", 0)
     return parsed.select(*answers.columns, whole["locale"].alias("locale"), whole["description"].alias("original_text"))

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirstone.functions.text import escape_count, percent_decode
-from weirstone.operators.inference import SuppliedModel
 from weirstone.operators.keyed_table import KeyedTable
 from weirstone.operators.language import detect_language, train_detector
+from weirstone.operators.supplied_model import ANSWER, SuppliedModel
 from weirstone.plans.enrichment import images, languages, speech, stand_ins, translation
 from weirstone.sources.batch_table import BatchTable
 from weirstone.sources.bucket import read_bucket, stream_bucket
@@ -25,7 +25,6 @@ SYNTHESISER = SuppliedModel(stand_ins.speech_synthesiser)
 IMAGE_READER = images.ImageReader(RECOGNISER, TRANSLATOR)
 
 DETECTOR_TRAINING_END = datetime(2024, 2, 26, tzinfo=UTC)
-_ANSWER = ("attempts", "error", "response")
 
 
 def image_object_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +88,7 @@ def supplied_model_inference(
         "translation": (_translate_documents(spark, data_dir, translator), "doc_id"),
     }
     listed = [
-        rows.select(F.lit(task).alias("task"), F.col(key).cast("string").alias("input"), _status(), *_ANSWER)
+        rows.select(F.lit(task).alias("task"), F.col(key).cast("string").alias("input"), _status(), *ANSWER.names)
         for task, (rows, key) in answers.items()
     ]
     return reduce(DataFrame.unionByName, listed)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from weirstone.functions.records import json_members
 from weirstone.functions.text import decode_base64
-from weirstone.operators.inference import SuppliedModel, parse_response
+from weirstone.operators.inference import answer_distinct, answer_each, parse_response
+from weirstone.operators.supplied_model import SuppliedModel
 from weirstone.sources.bucket import write_folder
 from weirstone.sources.catalog import publish_json, publish_table
 from weirstone.workspace import materialize
@@ -43,7 +44,7 @@ def synthesise(texts: DataFrame, key: str, text: str, model: SuppliedModel, voic
         _settings(languageCode=voice.language_code, name=voice.name, ssmlGender=voice.gender).alias("voice"),
         _settings(audioEncoding=voice.encoding).alias("audioConfig"),
     )
-    answers = model.answer_distinct(texts.select(key, text), F.to_json(request)).drop(text)
+    answers = answer_distinct(texts.select(key, text), model, F.to_json(request)).drop(text)
     responses = publish_json(answers, f"{table}_responses")
     decoded = parse_response(responses, "audioContent string").withColumn("audio", decode_base64(F.col("audioContent")))
     file_name = F.concat(F.col(key).cast("string"), F.lit(f".{voice.encoding.lower()}"))
@@ -68,7 +69,7 @@ def transcribe(bucket: DataFrame, model: SuppliedModel, recording: RecordingForm
         F.col("size_bytes").alias("audio_bytes"),
         "content",
     )
-    answers = model.answer_each(recordings, F.col("request"), "content")
+    answers = answer_each(recordings, model, F.col("request"), "content")
     parsed = parse_response(answers, "results array<struct<alternatives: array<struct<transcript: string>>>>")
     best = F.transform("results", lambda result: F.get(result["alternatives"], 0)["transcript"])
     status = F.when(F.isnotnull("error"), "error").when(F.isnull("transcript"), "no_speech").otherwise("ok")

@@ -7,7 +7,7 @@ is its spoken text; either may be followed by a zero byte and noise.
 import base64
 import json
 
-from weirstone.operators.inference import Model, Request, one_at_a_time
+from weirstone.operators.supplied_model import Model, Request, one_at_a_time
 from weirstone.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)

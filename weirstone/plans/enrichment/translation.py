@@ -7,7 +7,8 @@ answers ``{"translatedText": text}``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirstone.operators.inference import SuppliedModel, parse_response
+from weirstone.operators.inference import answer_distinct, parse_response
+from weirstone.operators.supplied_model import SuppliedModel
 
 
 def translate(
@@ -16,7 +17,7 @@ def translate(
     """Add ``translated_text`` and the model's ``response``, ``error`` and ``attempts``. Repeats are sent once."""
     language = F.lit(None).cast("string") if source is None else source
     request = F.struct(F.col(text).alias("q"), language.alias("source"), F.lit(target).alias("target"))
-    return read_translation(model.answer_distinct(rows, F.to_json(request, {"ignoreNullFields": "true"})))
+    return read_translation(answer_distinct(rows, model, F.to_json(request, {"ignoreNullFields": "true"})))
 
 
 def read_translation(answers: DataFrame) -> DataFrame:
