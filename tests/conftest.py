@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,12 @@ from weirstone.workspace import scratch_database
 
 pytest.register_assert_rewrite("tests.support")
 
+# Every example is a Spark job, so the properties take a few examples of many rows each.
+hypothesis.settings.register_profile(
+    "spark", max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(hypothesis.HealthCheck)
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

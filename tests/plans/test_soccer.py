@@ -32,6 +32,7 @@ GOAL = [{"id": 101}]
         (queries.shot_distance_histogram, sql.SHOT_DISTANCE_HISTOGRAM),
         (queries.shot_features, sql.SHOT_FEATURES),
         (queries.goals_by_match_minute, sql.GOALS_BY_MATCH_MINUTE),
+        (queries.clear_chances, sql.CLEAR_CHANCES),
         (queries.event_tag_counts, sql.EVENT_TAG_COUNTS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
@@ -126,8 +127,9 @@ def test_coefficients_match_an_independent_fit(spark, large_data_dir, shots):
     training = shots[shots.is_training].assign(intercept=1, is_penalty=lambda rows: rows.shot_type == "Penalty")
     terms = ["intercept", "shot_distance", "shot_angle", "is_penalty"]
     weights = newton_fit(training[terms].to_numpy(float), training.is_goal.to_numpy(float))
-    fitted = dict(queries.expected_goals_coefficients(spark, large_data_dir).collect())
-    assert fitted == pytest.approx(dict(zip(terms, weights, strict=True)), rel=1e-6)
+    fitted = queries.expected_goals_coefficients(spark, large_data_dir)
+    assert fitted.schema["weight"].metadata == {"converged": True}
+    assert dict(fitted.collect()) == pytest.approx(dict(zip(terms, weights, strict=True)), rel=1e-6)
 
 
 def test_evaluation_uses_only_held_out_shots(spark, large_data_dir, shots):
@@ -138,6 +140,13 @@ def test_evaluation_uses_only_held_out_shots(spark, large_data_dir, shots):
     assert result[2:5] == pytest.approx(expected, rel=1e-3)
 
 
+def test_calibration_bands_match_an_independent_fit(spark, large_data_dir, shots):
+    held_out = shots[(shots.split == "holdout") & shots.shot_angle.notna()]
+    banded = held_out.assign(probability_from=np.floor(held_out.chance * 10) / 10)
+    result = records_of(queries.expected_goals_calibration(spark, large_data_dir))
+    assert_totals_match(result, banded, ["probability_from"])
+
+
 def test_unlikely_goals_are_scored_and_sorted(spark, large_data_dir, shots):
     is_penalty_kick = (shots.event_name == "Free Kick") & (shots.shot_type == "Penalty")
     goals = shots[(shots.split == "holdout") & shots.is_goal & ~is_penalty_kick]

@@ -31,7 +31,7 @@ def busy(minutes):
 
 def test_the_outbox_is_right_after_every_batch_despite_late_samples_and_crashes(spark, database, arrive):
     table, seen = f"{database}.outbox", []
-    crash_points = ["_transitions", "_readings_parts", "_rates_parts", "_transitions", "outbox_parts"]
+    crash_points = ["outbox_parts", "_readings_parts", "_rates_parts", "_span_ends_parts", "outbox_parts"]
     for batch, crash_point in zip(in_arrival_order(random_samples(3), 5), crash_points, strict=True):
         stream = arrive(batch)
         with crash_after_writing(crash_point):

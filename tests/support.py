@@ -1,7 +1,7 @@
 """Helpers for building small inputs and for comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -10,7 +10,8 @@ from unittest.mock import patch
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirstone.sources.batch_table import BatchTable
@@ -58,6 +59,35 @@ def crash_after_writing(table_suffix: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def failing(numbers: DataFrame) -> DataFrame:
+    """A range whose job fails at its first odd number, after other tasks may have written theirs."""
+    return numbers.where(F.assert_true(F.col("id") % 2 == 0, "failure planned by the test").isNull())
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, data_type: str = "string"
+) -> list:
+    """The result of a column function for each value, in order."""
+    inputs = literal_frame(spark, [(value,) for value in values], f"value {data_type}")
+    return inputs.select(function(F.col("value"))).toArrow().column(0).to_pylist()
+
+
 def records_of(frame: DataFrame) -> list[dict]:
     """The rows as dictionaries, in their order, with instants in UTC."""
     return frame.toArrow().to_pylist()

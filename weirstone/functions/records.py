@@ -14,7 +14,7 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 _SPELLINGS = {
     T.IntegralType: r"[+-]?[0-9]++",
-    T.FractionalType: r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
+    T.FractionalType: r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity",
     T.BooleanType: r"(?i:true|false)",
     T.DateType: r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
@@ -76,12 +76,17 @@ def convert_fields(record: Column, source: T.StructType, target: T.StructType) -
 def json_object(text: Column, shape: T.StructType | T.MapType) -> Column:
     """The text as ``shape`` if it is exactly one complete JSON object that fits; otherwise null."""
     # ``from_json`` stops after the first value. Inside an envelope, anything that follows is a syntax error.
-    envelope = T.StructType().add("value", shape).add("is_complete", "boolean").add("damage", "string")
+    envelope = T.StructType().add("lists", T.ArrayType(T.ArrayType(shape))).add("end", "boolean").add("damage", "string")
     options = {"columnNameOfCorruptRecord": "damage", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"is_complete":true}')), envelope, options)
+    parsed = F.from_json(F.concat(F.lit('{"lists":[['), text, F.lit(']],"end":true}')), envelope, options)
+
+    def only_value(found: Column) -> Column:
+        values = F.get(found["lists"], 0)
+        is_single = (F.array_size(found["lists"]) == 1) & (F.array_size(values) == 1)
+        return F.when(found["end"] & found["damage"].isNull() & is_single, F.get(values, 0))
+
     # As the element of an array the text is parsed once, however many of the envelope's fields are read.
-    intact = F.filter(F.array(parsed), lambda found: found["is_complete"] & found["damage"].isNull())
-    return F.get(intact, 0)["value"]
+    return F.get(F.transform(F.array(parsed), only_value), 0)
 
 
 def json_members(text: Column) -> Column:

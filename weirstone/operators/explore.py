@@ -4,16 +4,30 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirstone.operators.fields import Dimension, Filters, Join, Measure, Policies, RequestError, View, passes
+from weirstone.operators.fields import (
+    Dimension,
+    DistinctCount,
+    Filters,
+    Join,
+    Measure,
+    Policies,
+    RequestError,
+    View,
+    passes,
+)
 from weirstone.operators.joins import join_summary
 
+Named = TypeVar("Named")
+FieldFilters = list[tuple[str, object]]
+NamedMeasures = list[tuple[str, Measure]]
+
 # How the partial results of a measure add up.
-_MERGES = {"count": F.sum, "count_distinct": F.sum, "sum": F.sum, "average": F.sum, "min": F.min, "max": F.max}
-_GRAIN = "grain"
+_MERGES = {"count": F.sum, "sum": F.sum, "average": F.sum, "min": F.min, "max": F.max}
 
 
 @dataclass(frozen=True)
@@ -34,10 +48,9 @@ class Explore:
             view = join.view
             if _view_of(join.source) not in reachable:
                 raise ValueError(f"{view.name} must be joined to the base view or to an earlier to-one view")
-            if any(measure.uses or measure.function == "count_distinct" for measure in view.measures.values()):
-                raise ValueError(f"Declare {view.name}'s distinct counts and cross-view measures on the base view")
-            if any(dimension.uses for dimension in view.dimensions.values()) and join.to_many:
-                raise ValueError(f"The dimensions of the to-many view {view.name} cannot use other views")
+            own_only = [*view.measures.values(), *(view.dimensions.values() if join.to_many else ())]
+            if any(each.uses for each in own_only if not isinstance(each, DistinctCount)):
+                raise ValueError(f"Declare the fields of {view.name} that use other views on the base view")
             if not join.to_many:
                 reachable.add(view.name)
 
@@ -91,96 +104,77 @@ class Explore:
         return reduce(DataFrame.unionByName, map(audit, self.joins))
 
     def _aggregate(
-        self, dimensions: list[str], measures: dict[str, Measure], filters: list[tuple[str, object]]
+        self, dimensions: list[str], measures: dict[str, Measure | DistinctCount], filters: FieldFilters
     ) -> DataFrame:
         """Compute the measures in one pass over the base rows.
 
-        Grouping sets reduce them to one row per group with the base view's totals, and one row per group and
-        distinct *link*: the key of a joined view that has measures, or a value to be counted once. Those views'
-        own totals per key are then attached to the links, and everything is added up per group.
+        They are reduced to one row per group with the base view's totals, and one row per group and distinct
+        *link*: the key of a joined view that has measures, or a value to be counted once. Those views' own totals
+        per key are then attached to the links, and everything is added up per group.
         """
+        distinct = {name: each.dimension for name, each in measures.items() if isinstance(each, DistinctCount)}
+        additive = {name: each for name, each in measures.items() if name not in distinct}
+        own = _of_view(self.base, additive.items())
         used = self._views_of([*dimensions, *dict(filters)])
         slicing = [join for join in self.joins if join.to_many and join.view.name in used]
-        measured = [join for join in self.joins if join.view.name in map(_view_of, measures)]
-        far = {join.view.name for join in slicing}
-        own = {name: measure for name, measure in measures.items() if _view_of(name) == self.base.name}
-        distinct = {name: measure for name, measure in own.items() if measure.function == "count_distinct"}
-        additive = {name: measure for name, measure in own.items() if name not in distinct}
+        measured = [join for join in self.joins if _of_view(join.view, additive.items())]
+        linked = [*distinct.values(), *[join.source for join in measured]]
 
+        far = {join.view.name for join in slicing}
+        near = used - far | self._views_of([*linked, *[join.source for join in slicing]])
+        near = near.union(*[measure.uses for _, measure in own])
         keys = {_column(name): self._dimension(name).value for name in dimensions if _view_of(name) not in far}
-        keys |= {f"to_{join.view.name}": self._dimension(join.source).value for join in slicing}
-        links = {_link(join.source): self._dimension(join.source).value for join in measured}
-        links |= {_link(name): _counted_value(measure) for name, measure in distinct.items()}
-        views = used - far | self._views_of(join.source for join in [*slicing, *measured])
-        views = views.union(*[measure.uses for measure in own.values()])
-
-        rows = self._joined(views, [item for item in filters if _view_of(item[0]) not in far])
-        rows = rows.select(*[value.alias(name) for name, value in (keys | links).items()], *_partials(additive))
-        grain = F.lit(0)
-        if links:
-            rows = rows.groupingSets([[*keys], *[[*keys, link] for link in links]], *keys, *links)
-            grain = (1 << len(links)) - 1 - F.grouping_id()
-        else:
-            rows = rows.groupBy(*keys)
-        reduced = rows.agg(grain.alias(_GRAIN), *_merged(additive))
-
-        grouping = [*keys]
+        keys |= {_slice_key(join): self._dimension(join.source).value for join in slicing}
+        links = {_link(name): self._dimension(name).value for name in linked}
+        reduced = _reduce(self._joined(near, [item for item in filters if _view_of(item[0]) not in far]), keys, links, own)
+
+        grouping = list(keys)
         for join in slicing:
             sliced_by = [name for name in dimensions if _view_of(name) == join.view.name]
-            grouping = [key for key in grouping if key != f"to_{join.view.name}"] + [*map(_column, sliced_by)]
-            reduced = self._slice(reduced, join, sliced_by, filters)
-            reduced = reduced.groupBy(*grouping, *links, _GRAIN).agg(F.count("*"), *_merged(additive))
-
-        is_total = F.col(_GRAIN) == 0
-        reduced = reduced.withColumns(
-            {part: F.when(is_total, F.col(part)) for name in additive for part in _part_names(name)}
-            | {part: F.isnotnull(_link(name)).cast("long") for name in distinct for part in _part_names(name)}
-        )
+            grouping = [key for key in grouping if key != _slice_key(join)] + [*map(_column, sliced_by)]
+            sliced = self._slice(reduced, join, sliced_by, _of_view(join.view, filters))
+            reduced = sliced.groupBy(*grouping, *links).agg(F.count("*"), *_merged(own))
+
+        reduced = reduced.withColumn("row_hash", F.hash(F.lit(0), *grouping, *links))
         for join in measured:
-            sliced_by = [name for name in dimensions if join.to_many and _view_of(name) == join.view.name]
-            its_measures = {name: measure for name, measure in measures.items() if _view_of(name) == join.view.name}
-            reduced = self._attach_totals(reduced, join, sliced_by, its_measures, filters)
-        results = [_result(name, measure) for name, measure in measures.items()]
+            reduced = self._attach_totals(reduced, join, dimensions, _of_view(join.view, additive.items()), filters)
+        results = [_result(name, measure) for name, measure in additive.items()]
+        results += [F.count(_link(dimension)).alias(_column(name)) for name, dimension in distinct.items()]
         return reduced.groupBy(*grouping).agg(F.count("*"), *results)
 
-    def _slice(
-        self, reduced: DataFrame, join: Join, dimensions: list[str], filters: list[tuple[str, object]]
-    ) -> DataFrame:
+    def _slice(self, reduced: DataFrame, join: Join, dimensions: list[str], filters: FieldFilters) -> DataFrame:
         """Repeat each reduced row for every distinct combination of dimensions that it reaches in a to-many view."""
-        key = f"to_{join.view.name}"
-        own_filters = [item for item in filters if _view_of(item[0]) == join.view.name]
         reached = self._keyed_rows(join).select(
-            F.col(join.key).alias(key),
+            F.col(join.key).alias(_slice_key(join)),
             *self._values(dimensions),
-            F.coalesce(self._passes_all(own_filters), F.lit(False)).alias("is_kept"),
+            self._passes_all(filters).eqNullSafe(True).alias("is_kept"),
         )
-        keeps_unmatched = reduce(and_, [passes(F.lit(None), wanted) for _, wanted in own_filters], F.lit(True))
-        return join_summary(reduced, reached.distinct(), [key]).where(F.coalesce("is_kept", keeps_unmatched))
+        keeps_unmatched = reduce(and_, [passes(F.lit(None), wanted) for _, wanted in filters], F.lit(True))
+        sliced = join_summary(reduced, reached.distinct(), [_slice_key(join)])
+        return sliced.where(F.coalesce("is_kept", keeps_unmatched))
 
     def _attach_totals(
-        self,
-        reduced: DataFrame,
-        join: Join,
-        dimensions: list[str],
-        measures: dict[str, Measure],
-        filters: list[tuple[str, object]],
+        self, reduced: DataFrame, join: Join, dimensions: list[str], measures: NamedMeasures, filters: FieldFilters
     ) -> DataFrame:
         """Give each link the partial results of the joined view's rows that it leads to within its group."""
-        keys = [_link(join.source), *map(_column, dimensions)]
-        rows = self._keyed_rows(join)
+        link, rows = _link(join.source), self._keyed_rows(join)
+        sliced_by = [name for name in dimensions if join.to_many and _view_of(name) == join.view.name]
+        keys = [link, *map(_column, sliced_by)]
         if join.to_many:
-            rows = rows.where(self._passes_all([item for item in filters if _view_of(item[0]) == join.view.name]))
-        totals = rows.select(F.col(join.key).alias(keys[0]), *self._values(dimensions), *_partials(measures))
+            rows = rows.where(self._passes_all(_of_view(join.view, filters)))
+        totals = rows.select(F.col(join.key).alias(link), *self._values(sliced_by), *_partials(measures))
         if join.to_many:
             totals = totals.groupBy(keys).agg(*_merged(measures))
-        return join_summary(reduced, totals, keys)
+        # Rows for other links have a null here and match nothing. A salt keeps them from meeting in one task.
+        salted = reduced.withColumn("salt", F.when(F.isnull(link), F.col("row_hash")).otherwise(0))
+        return join_summary(salted, totals.withColumn("salt", F.isnull(link).cast("int")), [*keys, "salt"])
 
     def _listed(self, dimensions: Sequence[str], filters: Filters | None) -> DataFrame:
         row_filters = self.policies.row_filters(filters or {})
         rows = self._joined(self._views_of([*dimensions, *dict(row_filters)]), row_filters)
         return rows.select(self._values(dict.fromkeys(dimensions)))
 
-    def _joined(self, views: set[str], filters: list[tuple[str, object]]) -> DataFrame:
+    def _joined(self, views: set[str], filters: FieldFilters) -> DataFrame:
         """The filtered base rows with the given to-one views and those on the way to them."""
         path = []
         for join in reversed(self.joins):
@@ -199,7 +193,7 @@ class Explore:
     def _keyed_rows(join: Join) -> DataFrame:
         return join.view.rows.alias(join.view.name).where(F.isnotnull(join.key))
 
-    def _passes_all(self, filters: list[tuple[str, object]]) -> Column:
+    def _passes_all(self, filters: FieldFilters) -> Column:
         return reduce(and_, [passes(self._dimension(name).value, wanted) for name, wanted in filters], F.lit(True))
 
     def _values(self, dimensions: Iterable[str]) -> list[Column]:
@@ -248,6 +242,14 @@ def _link(name: str) -> str:
     return f"link__{_column(name)}"
 
 
+def _slice_key(join: Join) -> str:
+    return f"key__{join.view.name}"
+
+
+def _of_view(view: View, named: Iterable[tuple[str, Named]]) -> list[tuple[str, Named]]:
+    return [(name, item) for name, item in named if _view_of(name) == view.name]
+
+
 def _present(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Select fields under their short names, with the view in front where two would clash."""
     names = list(dict.fromkeys(names))
@@ -256,8 +258,16 @@ def _present(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(*map(_column, names)).toDF(*labels)
 
 
-def _counted_value(measure: Measure) -> Column:
-    return measure.value if measure.where is None else F.when(measure.where, measure.value)
+def _reduce(rows: DataFrame, keys: dict[str, Column], links: dict[str, Column], measures: NamedMeasures) -> DataFrame:
+    """Per group of ``keys``: one row with the measures' partial results, and one for each value of each link."""
+    rows = rows.select(*[value.alias(name) for name, value in (keys | links).items()], *_partials(measures))
+    if not links:
+        return rows.groupBy(*keys).agg(F.count("*"), *_merged(measures))
+    grouped = rows.groupingSets([[*keys], *[[*keys, link] for link in links]], *keys, *links)
+    is_total = reduce(and_, [F.grouping(link) == 1 for link in links])
+    reduced = grouped.agg(is_total.alias("is_total"), *_merged(measures))
+    parts = [part for name, _ in measures for part in _part_names(name)]
+    return reduced.withColumns({part: F.when(F.col("is_total"), F.col(part)) for part in parts})
 
 
 def _part_names(name: str) -> tuple[str, str]:
@@ -265,19 +275,19 @@ def _part_names(name: str) -> tuple[str, str]:
     return f"{_column(name)}__value", f"{_column(name)}__count"
 
 
-def _partials(measures: dict[str, Measure]) -> list[Column]:
+def _partials(measures: NamedMeasures) -> list[Column]:
     columns = []
-    for name, measure in measures.items():
-        value = _counted_value(measure)
+    for name, measure in measures:
+        value = measure.value if measure.where is None else F.when(measure.where, measure.value)
         count = value.isNotNull().cast("long")
         parts = (count if measure.function == "count" else value, count)
         columns += [part.alias(label) for part, label in zip(parts, _part_names(name), strict=True)]
     return columns
 
 
-def _merged(measures: dict[str, Measure]) -> list[Column]:
+def _merged(measures: NamedMeasures) -> list[Column]:
     columns = []
-    for name, measure in measures.items():
+    for name, measure in measures:
         value, count = _part_names(name)
         columns += [_MERGES[measure.function](value).alias(value), F.sum(count).alias(count)]
     return columns
@@ -287,8 +297,8 @@ def _result(name: str, measure: Measure) -> Column:
     value, count = _part_names(name)
     if measure.function == "average":
         result = F.try_divide(F.sum(value).cast("double"), F.sum(count))
-    elif measure.function in ("count", "count_distinct"):
-        result = F.coalesce(F.sum(count), F.lit(0))
+    elif measure.function == "count":
+        result = F.zeroifnull(F.sum(count))
     else:
         result = _MERGES[measure.function](value)
     return (result.cast(measure.result_type) if measure.result_type else result).alias(_column(name))

@@ -53,13 +53,20 @@ class Dimension:
 class Measure:
     """An aggregate over the rows of its view, each counted once per group. ``where`` limits this measure alone."""
 
-    function: Literal["count", "count_distinct", "sum", "average", "min", "max"]
+    function: Literal["count", "sum", "average", "min", "max"]
     value: Column
     where: Column | None = None
     uses: tuple[str, ...] = ()
     result_type: str | None = None
 
 
+@dataclass(frozen=True)
+class DistinctCount:
+    """A measure that counts the different non-null values of a dimension of the base view or of a to-one view."""
+
+    dimension: str
+
+
 @dataclass(frozen=True)
 class View:
     """A table with fields. Each column of ``rows`` is a dimension without being declared."""
@@ -67,7 +74,7 @@ class View:
     name: str
     rows: DataFrame
     dimensions: Mapping[str, Dimension] = field(default_factory=dict)
-    measures: Mapping[str, Measure] = field(default_factory=dict)
+    measures: Mapping[str, Measure | DistinctCount] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)

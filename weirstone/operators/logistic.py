@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -15,14 +18,21 @@ from weirstone.functions.numbers import log_loss, sigmoid
 from weirstone.operators.encoding import SLOT_SCHEMA, Encoding, Slot, input_name
 from weirstone.operators.roc import grade_auc, roc_auc
 from weirstone.sources.catalog import publish_table
-from weirstone.workspace import literal_frame, materialize
+from weirstone.workspace import literal_frame, materialize, persisted
 
 logger = logging.getLogger(__name__)
 
 LOG_ODDS = "log_odds"
+EXAMPLE_COUNT = "example_count"
 # One row per slot, and one without a slot for the intercept and the facts about the fit.
 _TERM_SCHEMA = f"{SLOT_SCHEMA}, weight double, label string, label_type string, converged boolean"
-_TIMES, _CLASS, _VECTOR = "example_count", "example_class", "example_vector"
+_CLASS, _VECTOR = "example_class", "example_vector"
+
+MAX_NEWTON_WIDTH = 500
+# The ridge is too slight to move a weight. It only settles those that the data leave open, such as a shift of all
+# the categories of a feature against the intercept.
+_NEWTON = {"family": "binomial", "regParam": 1e-8, "tol": 1e-4, "maxIter": 30}
+_LBFGS = {"tol": 1e-8, "maxIter": 500}
 
 
 @dataclass(frozen=True)
@@ -97,38 +107,61 @@ class Fit:
     positives: int
 
 
-def fit_logistic(rows: DataFrame, label: str, *, tolerance: float = 1e-7, max_iterations: int = 300) -> Fit:
-    """Fit an unpenalised model of a boolean or 0/1 ``label`` on all other columns; text columns are categories.
+def collapse_examples(rows: DataFrame) -> DataFrame:
+    """The distinct rows with their ``example_count``, computed once.
+
+    This leaves the likelihood unchanged, and usually gives a solver far less to iterate over.
+    """
+    return materialize(rows.groupBy(rows.columns).agg(F.count("*").alias(EXAMPLE_COUNT)))
+
+
+def fit_logistic(rows: DataFrame, label: str) -> Fit:
+    """Fit a boolean or 0/1 ``label`` on all other columns by maximum likelihood. Text columns are categories.
 
-    Equal rows are first collapsed into one weighted example. That leaves the likelihood unchanged, reads the input
-    once, and usually gives the solver far less to iterate over. Rows without a label are ignored. If a class is
-    missing there is nothing to learn, and the result is a constant model that is marked as not converged.
+    The rows are collapsed first, unless they have been. Those without a label are ignored. If a class is missing
+    there is nothing to learn, and the result is a constant model that is marked as not converged.
     """
-    features = [name for name in rows.columns if name != label]
+    features = [name for name in rows.columns if name not in (label, EXAMPLE_COUNT)]
     texts = [name for name in features if isinstance(rows.schema[name].dataType, StringType)]
     numbers = [name for name in features if name not in texts]
-    examples = materialize(
-        rows.where(F.col(label).isNotNull())
-        .groupBy(*features, F.col(label).cast("double").alias(_CLASS))
-        .agg(F.count("*").alias(_TIMES))
-    )
-    encoding = Encoding.learn(examples, numbers, texts, _TIMES)
-    class_sizes = dict(examples.groupBy(_CLASS).sum(_TIMES).limit(3).collect())
+    collapsed = rows if EXAMPLE_COUNT in rows.columns else collapse_examples(rows)
+    examples = collapsed.where(F.isnotnull(label)).withColumn(_CLASS, F.col(label).cast("double"))
+    encoding = Encoding.learn(examples, numbers, texts, EXAMPLE_COUNT)
+    class_sizes = dict(examples.groupBy(_CLASS).sum(EXAMPLE_COUNT).limit(3).collect())
     if not class_sizes.keys() <= {0, 1}:
         raise ValueError(f"{label} must be boolean or hold only 0 and 1")
     negatives, positives = class_sizes.get(0, 0), class_sizes.get(1, 0)
 
     if positives and negatives and encoding.slots:
-        solver = LogisticRegression(
-            featuresCol=_VECTOR, labelCol=_CLASS, weightCol=_TIMES, tol=tolerance, maxIter=max_iterations
-        )
-        solution = solver.fit(encoding.with_vector(examples, _VECTOR).select(_VECTOR, _CLASS, _TIMES))
-        intercept, weights = solution.intercept, tuple(solution.coefficients.toArray().tolist())
-        converged = solution.summary.totalIterations < max_iterations
+        intercept, weights, converged = _solve(examples, encoding, positives + negatives)
     else:
-        intercept, weights = math.log((positives + 0.5) / (negatives + 0.5)), (0.0,) * len(encoding.slots)
-        converged = False
+        intercept = math.log((positives + 0.5) / (negatives + 0.5))
+        weights, converged = [0.0] * len(encoding.slots), False
     if not converged:
         logger.warning("The fit of %s on %d positives and %d negatives did not converge", label, positives, negatives)
-    model = LogisticModel(label, encoding, intercept, weights, dict(rows.dtypes)[label], converged)
+    model = LogisticModel(label, encoding, intercept, tuple(weights), dict(rows.dtypes)[label], converged)
     return Fit(model, positives + negatives, positives)
+
+
+def _solve(examples: DataFrame, encoding: Encoding, total: int) -> tuple[float, list[float], bool]:
+    """The intercept, the weights, and whether the solver converged.
+
+    Newton's method needs about a tenth of the passes that L-BFGS does, but its work grows with the square of the
+    model's width and it can overshoot. L-BFGS takes over in both cases.
+    """
+    scales = [1 / (slot.spread or math.sqrt(slot.value_count / total) or 1) for slot in encoding.slots]
+    scaler = ElementwiseProduct(scalingVec=Vectors.dense(scales), inputCol="example_input", outputCol=_VECTOR)
+    # Weights that add up to one make MLlib start from even odds, where Newton's method is at its safest.
+    shares = (F.col(EXAMPLE_COUNT) / total).alias(EXAMPLE_COUNT)
+    scaled = scaler.transform(encoding.with_vector(examples, "example_input")).select(_VECTOR, _CLASS, shares)
+    columns = {"featuresCol": _VECTOR, "labelCol": _CLASS, "weightCol": EXAMPLE_COUNT}
+
+    converged = False
+    if len(scales) <= MAX_NEWTON_WIDTH:
+        with persisted(scaled):
+            solution = GeneralizedLinearRegression(**columns, **_NEWTON).fit(scaled)
+        converged = solution.summary.numIterations < _NEWTON["maxIter"]
+    if not converged:
+        solution = LogisticRegression(**columns, **_LBFGS).fit(scaled)
+        converged = solution.summary.totalIterations < _LBFGS["maxIter"]
+    return solution.intercept, (solution.coefficients.toArray() * scales).tolist(), converged

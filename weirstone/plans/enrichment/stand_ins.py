@@ -23,22 +23,16 @@ def text_recogniser() -> Model:
 
 def translator() -> Model:
     """Puts '[de>en] ' before the text, or just '[en] ' if the request names no source language."""
-
-    def translate(request: Request) -> str:
-        body = json.loads(request.body)
-        route = f"{body['source']}>{body['target']}" if "source" in body else body["target"]
-        return json.dumps({"translatedText": f"[{route}] {body['q']}"}, ensure_ascii=False)
-
-    return one_at_a_time(translate)
+    return one_at_a_time(lambda request: _translate(**json.loads(request.body)))
 
 
 def strict_translator() -> Model:
     """Like ``translator``, but refuses a request without text."""
-    lenient = translator()
 
     def translate(request: Request) -> str:
-        _require_text(json.loads(request.body).get("q"))
-        return lenient([request])[0]
+        body = json.loads(request.body)
+        _require_text(body.get("q"))
+        return _translate(**body)
 
     return one_at_a_time(translate)
 
@@ -62,6 +56,11 @@ def speech_synthesiser() -> Model:
     return one_at_a_time(speak)
 
 
+def _translate(q: str, target: str, source: str | None = None) -> str:
+    route = target if source is None else f"{source}>{target}"
+    return json.dumps({"translatedText": f"[{route}] {q}"}, ensure_ascii=False)
+
+
 def _legible_part(request: Request) -> str:
     return request.payload.partition(b"\0")[0].decode()
 

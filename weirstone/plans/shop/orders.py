@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weirstone.functions.text import format_dollars
 from weirstone.functions.times import utc_date
 from weirstone.operators.explore import Explore
-from weirstone.operators.fields import Dimension, Join, Measure, Policies, View
+from weirstone.operators.fields import Dimension, DistinctCount, Join, Measure, Policies, View
 
 MONEY = "decimal(28,2)"
 
@@ -76,7 +76,7 @@ def item_view(items: DataFrame) -> View:
     }
     measures = {
         "item_count": Measure("count", F.lit(1)),
-        "order_count": Measure("count_distinct", F.col("order_items.order_id")),
+        "order_count": DistinctCount("order_items.order_id"),
         "total_revenue": _total(price),
         "average_sale_price": Measure("average", price),
         "sales_from_complete_search_users": _total(price, where=is_search_source & is_complete, uses=("users",)),

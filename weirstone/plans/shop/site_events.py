@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirstone.functions.times import seconds_between
 from weirstone.operators.explore import Explore
-from weirstone.operators.fields import Dimension, Join, Measure, View
+from weirstone.operators.fields import Dimension, DistinctCount, Join, Measure, View
 
 FUNNEL_STEPS = ("view", "click", "signup", "purchase")
 
@@ -35,7 +35,7 @@ def event_explore(events: DataFrame, customers: DataFrame) -> Explore:
         dimensions={"session_id": Dimension(_session_id(F.col("events.user_id"), F.to_date("events.ts")))},
         measures={
             "event_count": Measure("count", F.lit(1)),
-            "user_count": Measure("count_distinct", F.col("events.user_id")),
+            "user_count": DistinctCount("events.user_id"),
         },
     )
     length = seconds_between(F.col("session_facts.session_start"), F.col("session_facts.session_end"))

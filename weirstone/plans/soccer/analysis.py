@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirstone.functions.pitch import Pitch
-from weirstone.operators.logistic import LogisticModel
+from weirstone.operators.logistic import LogisticModel, collapse_examples
 from weirstone.plans.soccer import expected_goals, reports
 from weirstone.plans.soccer.shots import STANDARD_PITCH, describe_fixtures, select_penalties, select_shots
 from weirstone.sources.catalog import create_database, publish_table
@@ -55,7 +55,7 @@ def run_match_analysis(
     events, matches, competitions, players, _ = loaded
 
     shots, fixtures = select_shots(events, pitch), describe_fixtures(matches, competitions)
-    training_shots = expected_goals.labelled_shots(shots, fixtures, "train")
+    training_shots = collapse_examples(expected_goals.labelled_shots(shots, fixtures, "train"))
     model_table = f"{database}.{model_name}"
     if not spark.catalog.tableExists(model_table):
         expected_goals.train_goal_model(training_shots, model_table)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirstone.functions.numbers import log_loss, sigmoid
 from weirstone.functions.pitch import Pitch
-from weirstone.operators.logistic import LOG_ODDS, LogisticModel, fit_logistic
+from weirstone.operators.logistic import EXAMPLE_COUNT, LOG_ODDS, LogisticModel, fit_logistic
 from weirstone.plans.soccer.shots import (
     FREE_KICK_SHOT,
     PENALTY,
@@ -17,13 +17,12 @@ from weirstone.plans.soccer.shots import (
     shot_counts,
     with_player_name,
 )
+from weirstone.sources.catalog import TableExistsError
 from weirstone.workspace import literal_frame
 
 logger = logging.getLogger(__name__)
 
 LABEL = "is_goal"
-# Coefficients are read one by one, so they are solved far more tightly than predictions need.
-_COEFFICIENT_TOLERANCE = 1e-13
 
 
 def labelled_shots(shots: DataFrame, fixtures: DataFrame, split: str) -> DataFrame:
@@ -34,13 +33,32 @@ def labelled_shots(shots: DataFrame, fixtures: DataFrame, split: str) -> DataFra
 
 def train_goal_model(training_shots: DataFrame, name: str) -> None:
     """Fit the model and save it as ``name``. An existing model of that name is never overwritten."""
-    fit_logistic(training_shots, LABEL).model.save(training_shots.sparkSession, name)
+    spark = training_shots.sparkSession
+    if spark.catalog.tableExists(name):
+        raise TableExistsError(f"The model {name} already exists")
+    fit_logistic(training_shots, LABEL).model.save(spark, name)
+
+
+def fit_by_shot_type(model: LogisticModel, examples: DataFrame) -> DataFrame:
+    """Real and expected goals, and the mean loss, for each type of shot among collapsed examples."""
+    count, log_odds = F.col(EXAMPLE_COUNT), F.col(LOG_ODDS)
+    return (
+        model.with_log_odds(examples)
+        .groupBy("shot_type")
+        .agg(
+            F.sum(count).alias("num_shots"),
+            F.sum(count * F.col(LABEL).cast("int")).alias("num_goals"),
+            F.sum(count * sigmoid(log_odds)).alias("expected_goals"),
+            (F.sum(count * log_loss(log_odds, F.col(LABEL))) / F.sum(count)).alias("log_loss"),
+        )
+    )
 
 
-def fit_by_shot_type(model: LogisticModel, shots: DataFrame) -> DataFrame:
-    """Real and expected goals, and the mean loss, for each type of shot."""
-    mean_loss = F.avg(log_loss(F.col(LOG_ODDS), F.col(LABEL))).alias("log_loss")
-    return model.with_log_odds(shots).groupBy("shot_type").agg(*shot_counts(), _expected_goals(), mean_loss)
+def calibration(model: LogisticModel, shots: DataFrame, bands: int = 10) -> DataFrame:
+    """Real and expected goals per band of predicted probability. They agree in every band if the model is sound."""
+    band = F.least(F.floor(sigmoid(F.col(LOG_ODDS)) * bands), F.lit(bands - 1))
+    banded = model.with_log_odds(shots).groupBy((band / bands).alias("probability_from"))
+    return banded.agg(*shot_counts(), _expected_goals()).orderBy("probability_from")
 
 
 def evaluate_goal_model(model: LogisticModel, shots: DataFrame) -> DataFrame:
@@ -69,7 +87,7 @@ def rank_unlikely_goals(
         "shot_distance",
         "shot_angle",
     )
-    return scored.orderBy("predicted_goal_prob")
+    return scored.orderBy("predicted_goal_prob", "player_id")
 
 
 def rank_finishers(model: LogisticModel, shots: DataFrame, players: DataFrame) -> DataFrame:
@@ -79,18 +97,22 @@ def rank_finishers(model: LogisticModel, shots: DataFrame, players: DataFrame) -
     ranked = with_player_name(totals, players).select(
         "player_id", "player_name", "num_shots", "num_goals", "expected_goals", surplus
     )
-    return ranked.orderBy(F.desc("goals_over_expected"))
+    return ranked.orderBy(F.desc("goals_over_expected"), "player_id")
 
 
 def goal_coefficients(training_shots: DataFrame) -> DataFrame:
-    """How a metre, a degree and being a penalty change the log-odds of a goal. Convergence is logged."""
+    """How a metre, a degree and being a penalty change the log-odds of a goal.
+
+    Whether the fit converged is logged, and recorded as ``converged`` in the metadata of the ``weight`` column.
+    """
     is_penalty = F.col("shot_type").eqNullSafe(PENALTY).cast("int").alias("is_penalty")
     examples = training_shots.select(LABEL, "shot_distance", "shot_angle", is_penalty)
-    fit = fit_logistic(examples, LABEL, tolerance=_COEFFICIENT_TOLERANCE, max_iterations=1000)
+    fit = fit_logistic(examples, LABEL)
     model = fit.model
     logger.info("The fit on %d shots %s", fit.examples, "converged" if model.converged else "did not converge")
     terms = [(slot.feature, model.weights[slot.slot]) for slot in model.encoding.slots]
-    return literal_frame(examples.sparkSession, [("intercept", model.intercept), *terms], "term string, weight double")
+    table = literal_frame(examples.sparkSession, [("intercept", model.intercept), *terms], "term string, weight double")
+    return table.withMetadata("weight", {"converged": model.converged})
 
 
 def _expected_goals() -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from weirstone.functions.records import parse_as
-from weirstone.operators.logistic import LogisticModel
+from weirstone.operators.logistic import LogisticModel, collapse_examples
 from weirstone.plans.soccer import expected_goals, reports, streams
 from weirstone.plans.soccer.shots import STANDARD_PITCH, describe_fixtures, select_penalties, select_shots
 from weirstone.sources.bucket import read_bucket
@@ -35,6 +35,11 @@ def shot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return shots.select("id", "split", "shot_type", "is_goal", "shot_distance", "shot_angle", "match_minute")
 
 
+def clear_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each team shoots from open play with a wide view of the goal, and what comes of it."""
+    return reports.count_clear_chances(read_dataset(spark, data_dir, "match_events"))
+
+
 def goals_by_match_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timing of shots and goals in each competition."""
     return reports.goals_by_minute(_shots(spark, data_dir), _fixtures(spark, data_dir))
@@ -52,8 +57,9 @@ def event_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_goals_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the goal model, and show how well it fits each type of training shot."""
-    model = LogisticModel.load(spark, _train_goal_model(spark, data_dir))
-    return expected_goals.fit_by_shot_type(model, _labelled_shots(spark, data_dir, "train"))
+    examples, name = collapse_examples(_labelled_shots(spark, data_dir, "train")), _new_model_name(spark)
+    expected_goals.train_goal_model(examples, name)
+    return expected_goals.fit_by_shot_type(LogisticModel.load(spark, name), examples)
 
 
 def expected_goals_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +73,12 @@ def expected_goals_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected_goals.evaluate_goal_model(model, _labelled_shots(spark, data_dir, "holdout"))
 
 
+def expected_goals_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether held-out shots that the model rates at about 30%, say, are scored about that often."""
+    model = LogisticModel.load(spark, _train_goal_model(spark, data_dir))
+    return expected_goals.calibration(model, _labelled_shots(spark, data_dir, "holdout"))
+
+
 def unlikely_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out competition's most surprising goals."""
     model = LogisticModel.load(spark, _train_goal_model(spark, data_dir))
@@ -114,8 +126,12 @@ def _labelled_shots(spark: SparkSession, data_dir: str, split: str) -> DataFrame
     return expected_goals.labelled_shots(_shots(spark, data_dir), _fixtures(spark, data_dir), split)
 
 
+def _new_model_name(spark: SparkSession) -> str:
+    return f"{scratch_database(spark, 'models')}.expected_goals_model"
+
+
 def _train_goal_model(spark: SparkSession, data_dir: str) -> str:
     """Train the model into a scratch database and return its name."""
-    name = f"{scratch_database(spark, 'models')}.expected_goals_model"
+    name = _new_model_name(spark)
     expected_goals.train_goal_model(_labelled_shots(spark, data_dir, "train"), name)
     return name

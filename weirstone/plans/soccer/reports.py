@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirstone.plans.soccer.shots import shot_counts, with_player_name
+from weirstone.functions.pitch import Pitch
+from weirstone.plans.soccer.shots import GOAL_TAG, SHOT, STANDARD_PITCH, shot_counts, with_player_name
 
 MIN_PENALTIES = 5
 MAX_SHOT_DISTANCE = 50
@@ -14,13 +15,15 @@ def rank_penalty_takers(penalties: DataFrame, players: DataFrame, min_attempts:
 
     Names are joined after the count, so the feed's catch-all player is one row in the join and not a hot key.
     """
-    takers = penalties.groupBy("player_id").agg(
-        F.count("*").alias("num_pk_att"), F.count_if("is_goal").alias("num_pk_goals")
-    )
-    named = with_player_name(takers.where(F.col("num_pk_att") >= min_attempts), players)
+    named = with_player_name(count_penalties(penalties).where(F.col("num_pk_att") >= min_attempts), players)
     success_rate = F.try_divide("num_pk_goals", "num_pk_att").alias("pk_success_rate")
     ranked = named.select("player_id", "player_name", "num_pk_att", "num_pk_goals", success_rate)
-    return ranked.orderBy(F.desc("pk_success_rate"), F.desc("num_pk_att"))
+    return ranked.orderBy(F.desc("pk_success_rate"), F.desc("num_pk_att"), "player_id")
+
+
+def count_penalties(penalties: DataFrame) -> DataFrame:
+    counts = [F.count("*").alias("num_pk_att"), F.count_if("is_goal").alias("num_pk_goals")]
+    return penalties.groupBy("player_id").agg(*counts)
 
 
 def goals_by_distance(shots: DataFrame, max_distance: float = MAX_SHOT_DISTANCE) -> DataFrame:
@@ -34,6 +37,30 @@ def goals_by_minute(shots: DataFrame, fixtures: DataFrame) -> DataFrame:
     return _goal_shares(shots.join(fixtures, "match_id", "left"), "competition_name", "match_minute")
 
 
+def count_clear_chances(events: DataFrame, min_angle: float = 30, pitch: Pitch = STANDARD_PITCH) -> DataFrame:
+    """Per team: open-play shots that saw at least ``min_angle`` degrees of goal, their goals and mean distance.
+
+    It is written as an analyst would, in SQL with parameters and the registered pitch functions.
+    """
+    pitch.register(events.sparkSession)
+    return events.sparkSession.sql(
+        """
+        WITH attempts AS (
+            SELECT team_id, get(positions, 0) AS origin, array_contains(tags.id, :goal_tag) AS is_goal
+            FROM {events} WHERE event_name = :shot
+        ),
+        chances AS (
+            SELECT * EXCEPT (origin), shot_distance(origin.x, origin.y) AS distance
+            FROM attempts WHERE shot_angle(origin.x, origin.y) >= :min_angle
+        )
+        SELECT team_id, count(*) AS num_shots, count_if(is_goal) AS num_goals, avg(distance) AS mean_distance
+        FROM chances GROUP BY team_id
+        """,
+        {"goal_tag": GOAL_TAG, "shot": SHOT, "min_angle": min_angle},
+        events=events,
+    )
+
+
 def count_tags(events: DataFrame, tag_names: DataFrame) -> DataFrame:
     """How often, and on how many distinct events, each tag occurs per kind of event."""
     tags = events.select("id", "event_name", F.explode("tags.id").alias("tag_id"))

@@ -57,6 +57,11 @@ SELECT
     num_goals / num_shots AS goal_pct
 FROM shots GROUP BY 1, 2"""
 
+CLEAR_CHANCES = f"""
+WITH {_SHOTS}
+SELECT team_id, count(*) AS num_shots, count(*) FILTER (is_goal) AS num_goals, avg(shot_distance) AS mean_distance
+FROM shots WHERE event_name = 'Shot' AND shot_angle >= 30 GROUP BY 1"""
+
 EVENT_TAG_COUNTS = f"""
 WITH {CSV_LINES},
 listed AS (

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from weirstone.functions.numbers import sigmoid
 from weirstone.functions.pitch import Pitch
 from weirstone.operators.logistic import LOG_ODDS, LogisticModel
-from weirstone.plans.soccer.reports import MIN_PENALTIES
+from weirstone.plans.soccer.reports import MIN_PENALTIES, count_penalties
 from weirstone.plans.soccer.shots import STANDARD_PITCH, select_penalties, select_shots, with_player_name
-from weirstone.sources.batch_table import BatchTable
 from weirstone.sources.merge_table import MergeRule, MergeTable
 from weirstone.streaming.runner import merge_stream, start_stream
+from weirstone.workspace import persisted
 
+_COUNTED_EVENTS = MergeRule(("id",), {"first_batch": "min"})
 _TEAM_TOTALS = MergeRule(("match_id", "team_id"), {"num_shots": "sum", "num_goals": "sum", "expected_goals": "sum"})
 
 
@@ -36,19 +37,15 @@ def maintain_penalty_ranking(
         f"WHERE num_pk_att >= {min_attempts:d}",
     )
     ranking = MergeTable(events.sparkSession, table, rule)
-    counted = BatchTable(events.sparkSession, f"{table}_counted")
+    counted = MergeTable(events.sparkSession, f"{table}_counted", _COUNTED_EVENTS)
 
-    def count_new_penalties(penalties: DataFrame, batch_id: int) -> None:
-        unseen = penalties.distinct()
-        if counted.exists():
-            unseen = unseen.join(counted.read(), "id", "left_anti")
-        counted.append(unseen, str(batch_id))
-        totals = (
-            counted.read([str(batch_id)])
-            .groupBy("player_id")
-            .agg(F.count("*").alias("num_pk_att"), F.count_if("is_goal").alias("num_pk_goals"))
-        )
-        ranking.merge(with_player_name(totals, players), batch_id)
+    def count_new_penalties(batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch):
+            penalties = batch.distinct()
+            unseen = penalties.join(counted.read(), "id", "left_anti") if batch_id else penalties
+            # The totals go first: if the list did and the job stopped there, a replay would find nothing new.
+            ranking.merge(with_player_name(count_penalties(unseen), players), batch_id)
+            counted.merge(batch.withColumn("first_batch", F.lit(batch_id).cast("long")), batch_id)
 
     return start_stream(select_penalties(events), table, count_new_penalties, every)
 

@@ -16,6 +16,7 @@ from weirstone.plans.visitors.features import (
     is_return_purchase,
     with_label,
 )
+from weirstone.workspace import literal_frame
 
 # Sketches of 2^14 registers have a standard error of 0.8%, and are nearly exact for small groups.
 _SKETCH_BITS = 14
@@ -43,7 +44,7 @@ def grade_signals(sessions: DataFrame, days: tuple[str, str] = SPLITS["evaluate"
     visits = first_visits(sessions, {"evaluate": days}).withColumns(signals).select(VISITOR, *signals)
     scores = with_label(visits, sessions).unpivot(LABEL, list(signals), "score_name", "score")
     areas = roc_auc(scores, F.col("score"), F.col(LABEL) == 1, by=["score_name"])
-    names = sessions.sparkSession.range(1).select(F.explode(F.lit(list(signals))).alias("score_name"))
+    names = literal_frame(sessions.sparkSession, [(name,) for name in signals], "score_name string")
     complete = names.join(areas, "score_name", "left").fillna({"positives": 0, "negatives": 0})
     return complete.withColumn("model_quality", grade_auc(F.col("roc_auc")))
 

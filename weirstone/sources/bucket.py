@@ -5,6 +5,7 @@ be paths on a shared mount or ``s3://``, ``gs://`` and ``hdfs://`` addresses.
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import urlparse
@@ -14,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirstone.sources.datasets import read_dataset, stream_dataset
+from weirstone.sources.datasets import SCHEMAS, dataset_path, stream_dataset
 from weirstone.workspace import literal_frame, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,9 +28,16 @@ def as_bucket(objects: DataFrame) -> DataFrame:
     return objects.select("name", "updated_at", F.octet_length("content").cast("long").alias("size_bytes"), "content")
 
 
+def open_bucket(spark: SparkSession, path: str) -> DataFrame:
+    """The table of objects at ``path`` if that ends in '.parquet', and otherwise the files under it."""
+    if path.rstrip("/").endswith(".parquet"):
+        return as_bucket(spark.read.schema(SCHEMAS["bucket_objects"]).parquet(path))
+    return read_folder(spark, path)
+
+
 def read_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket kept in a data folder."""
-    return as_bucket(read_dataset(spark, data_dir, "bucket_objects"))
+    return open_bucket(spark, dataset_path(data_dir, "bucket_objects"))
 
 
 def stream_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +51,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     listing in one process. Here tasks list the tree one level at a time. A file is opened only if its name passes
     the caller's filters and ``content`` is used.
     """
-    store, root = _open(folder)
+    store, root = _open(spark, folder)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,7 +88,7 @@ def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files that appear under ``folder``, as a stream. Spark's file source skips hidden and empty ones."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     files = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True).load(folder)
-    prefix = _open(folder)[1].rstrip("/") + "/"
+    prefix = _open(spark, folder)[1].rstrip("/") + "/"
     return files.select(
         F.substr("path", F.instr("path", prefix) + len(prefix)).alias("name"),
         F.col("modificationTime").alias("updated_at"),
@@ -95,7 +103,7 @@ def write_folder(objects: DataFrame, folder: str) -> None:
     A file appears under its name only when it is complete. One that is there already is left alone if it holds the
     same bytes and fails the job otherwise, so reruns and retried tasks are harmless and nothing is overwritten.
     """
-    store, root = _open(folder)
+    store, root = _open(objects.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,10 +115,13 @@ def write_folder(objects: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    if urlparse(folder).scheme:
-        return fs.FileSystem.from_uri(folder)
-    return fs.LocalFileSystem(), posixpath.abspath(folder)
+def _open(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder. Without a scheme it is on the cluster's default one, as for Spark."""
+    scheme = urlparse(folder).scheme
+    default = "" if scheme else spark.sql("SET fs.defaultFS").first().value
+    if (scheme or urlparse(default).scheme) == "file":
+        return fs.LocalFileSystem(), posixpath.abspath(re.sub(r"\Afile:(//)?", "", folder))
+    return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", default.rstrip("/") + folder))
 
 
 def _confined(name: str) -> str:

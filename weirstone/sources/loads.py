@@ -46,7 +46,7 @@ def load_ndjson(spark: SparkSession, path: str, name: str, load_id: str | None =
         return load
     detected = spark.read.json(path, columnNameOfCorruptRecord=_UNREADABLE, recursiveFileLookup=True)
     schema = _extend(load.table, detected.drop(_UNREADABLE).schema)
-    lines = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").rlike(r"\S"))
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
     record = json_object(F.try_validate_utf8("value"), schema)
 
     # Behind a generator each line is parsed once; a plain filter would get a copy of the expression.

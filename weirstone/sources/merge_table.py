@@ -56,7 +56,7 @@ class MergeTable:
             rows = self._own_columns(rows)
             if absorbed := set(_live_parts(stored)) - set(_live_parts(stored + 1)):
                 rows = rows.unionByName(self.parts.read(sorted(absorbed)))
-            reduced = rows.groupBy(*map(quoted, self.rule.keys)).agg(*map(F.expr, self._merge_sql(rows)))
+            reduced = rows.groupBy(*map(quoted, self.rule.keys)).agg(*map(F.expr, self._aggregates_sql(rows)))
             self.parts.append(reduced, str(stored + 1))
         elif batch_id != stored - 1:
             raise ValueError(f"{self.name} holds {stored} batches, so batch {batch_id} is from another stream")
@@ -68,6 +68,10 @@ class MergeTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def merged(self) -> DataFrame:
+        """The rows that the rule's published query starts from."""
+        return self.spark.sql(self._merged_sql())
+
     def superseded_parts(self) -> list[str]:
         """Batches of ``parts`` that the view no longer reads. Their owner may drop those partitions."""
         return sorted(set(self.parts.batches()) - set(_live_parts(self.batch_count())), key=int)
@@ -82,7 +86,7 @@ class MergeTable:
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(quoted, [*self.rule.keys, *self.rule.merges]))
 
-    def _merge_sql(self, rows: DataFrame) -> list[str]:
+    def _aggregates_sql(self, rows: DataFrame) -> list[str]:
         types = dict(rows.dtypes)
 
         def merged(column: str, function: str) -> str:
@@ -91,16 +95,18 @@ class MergeTable:
 
         return [f"{merged(column, function)} AS {quoted(column)}" for column, function in self.rule.merges.items()]
 
-    def _refresh_view(self) -> None:
-        live, rows = _live_parts(self.batch_count()) or ["none"], self.parts.read([])
-        keys = ", ".join(map(quoted, self.rule.keys))
+    def _merged_sql(self) -> str:
+        live, stored = _live_parts(self.batch_count()) or ["none"], self.parts.read([])
         source = f"{sql_name(self.parts.name)} WHERE {BATCH} IN ({', '.join(map(repr, live))})"
         if len(live) == 1:
-            merged = f"SELECT {', '.join(map(quoted, rows.columns))} FROM {source}"
-        else:
-            merged = f"SELECT {keys}, {', '.join(self._merge_sql(rows))} FROM {source} GROUP BY {keys}"
+            return f"SELECT {', '.join(map(quoted, stored.columns))} FROM {source}"
+        keys = ", ".join(map(quoted, self.rule.keys))
+        return f"SELECT {keys}, {', '.join(self._aggregates_sql(stored))} FROM {source} GROUP BY {keys}"
+
+    def _refresh_view(self) -> None:
         verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {sql_name(self.name)} AS WITH merged AS ({merged}) {self.rule.published}")
+        query = f"WITH merged AS ({self._merged_sql()}) {self.rule.published}"
+        self.spark.sql(f"{verb} VIEW {sql_name(self.name)} AS {query}")
 
 
 def _live_parts(batch_count: int) -> list[str]:

@@ -5,23 +5,24 @@ from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirstone.functions.times import whole_periods
 from weirstone.operators.alerts import SERIES, AlertPolicy, Condition, incident_signals, state_changes
-from weirstone.sources.batch_table import BatchTable
 from weirstone.sources.merge_table import MergeRule, MergeTable
 from weirstone.streaming.rates import RateTable, Revision
 from weirstone.streaming.runner import start_stream
 
 _TRANSITION = (SERIES, "event_time", "transition")
+# Every transition is also entered under this hidden channel, so incidents are tracked even when nobody is notified.
+_TRACKING = ""
 # A notification is issued with a change of 1 and withdrawn with a change of -1.
 _OUTBOX = MergeRule(
     keys=("condition", *_TRANSITION, "channel"),
     merges={"change": "sum"},
-    published="SELECT * EXCEPT (change) FROM merged WHERE change > 0",
+    published=f"SELECT * EXCEPT (change) FROM merged WHERE change > 0 AND channel <> '{_TRACKING}'",
 )
 
 
@@ -34,23 +35,30 @@ def maintain_outbox(
     automatic closing entered ahead of time, and a row is withdrawn when a new or late sample proves it wrong. A
     sender should therefore take rows only once they are ``due``.
 
-    Rates and transitions are kept in tables beside the outbox, which is how open incidents survive a restart. A
-    disabled policy goes on tracking them but issues nothing.
+    All state is in the outbox and the rate tables beside it, which is how open incidents survive a restart. A
+    disabled policy goes on tracking them but notifies nobody.
     """
     if policy.trigger_count > 1 or (policy.combiner == "AND" and len(policy.conditions) > 1):
         raise ValueError("Incidents are tracked per series, so one breaching series must be enough to fire the policy")
     spark = samples.sparkSession
     outbox = MergeTable(spark, table, _OUTBOX)
-    trackers = [_IncidentTracker(spark, f"{table}_{each.name}", each, policy.auto_close) for each in policy.conditions]
-    recipients = F.lit(sorted(set(channels)) if policy.enabled else []).cast("array<string>")
+    recipients = F.lit(sorted({_TRACKING, *(channels if policy.enabled else ())}))
+
+    def changes_of(condition: Condition, batch: DataFrame, batch_id: int) -> DataFrame:
+        rates = RateTable(spark, f"{table}_{condition.name}_rates", condition.metric)
+        revision = rates.update(batch.where(condition.metric.selects()), batch_id)
+        if revision is None:
+            transitions = state_changes(incident_signals(rates.read(), condition, policy.auto_close))
+            changes = transitions.withColumns({"channel": F.explode(recipients), "change": F.lit(1).cast("long")})
+        else:
+            standing = outbox.merged().where((F.col("condition") == condition.name) & (F.col("change") > 0))
+            entered = revision.with_since(standing.groupBy(*_TRANSITION).agg(F.collect_set("channel").alias("channels")))
+            changes = _corrections(rates.read(), entered, revision, condition, policy.auto_close, recipients)
+        return changes.withColumn("condition", F.lit(condition.name))
 
     def notify(batch: DataFrame, batch_id: int) -> None:
-        changes = reduce(DataFrame.unionByName, [tracker.update(batch, batch_id) for tracker in trackers])
-        notices = changes.where(F.col("change") > 0).withColumn("channel", F.explode(recipients))
-        if batch_id:
-            withdrawn = outbox.read().join(changes.where(F.col("change") < 0), ["condition", *_TRANSITION])
-            notices = notices.unionByName(withdrawn)
-        outbox.merge(notices, batch_id)
+        changes = [changes_of(condition, batch, batch_id) for condition in policy.conditions]
+        outbox.merge(reduce(DataFrame.unionByName, changes), batch_id)
 
     watched = samples.where(reduce(or_, [condition.metric.selects() for condition in policy.conditions]))
     return start_stream(watched.select("resource_type", "metric_type", SERIES, "ts", "value"), table, notify, every)
@@ -61,44 +69,29 @@ def due(outbox: DataFrame, now: datetime, grace: timedelta = timedelta(minutes=2
     return outbox.where(F.col("event_time") <= F.lit(now - grace))
 
 
-class _IncidentTracker:
-    """The transitions of one condition, as a log of the changes that each batch made to them."""
-
-    def __init__(self, spark: SparkSession, name: str, condition: Condition, auto_close: timedelta) -> None:
-        self._condition = condition
-        self._auto_close = auto_close
-        self._rates = RateTable(spark, f"{name}_rates", condition.metric)
-        self._log = BatchTable(spark, f"{name}_transitions")
-
-    def update(self, samples: DataFrame, batch_id: int) -> DataFrame:
-        """Take in a batch, and return the transitions that it adds (``change`` 1) or takes back (-1)."""
-        revision = self._rates.update(samples.where(self._condition.metric.selects()), batch_id)
-        if revision:
-            changes = self._corrections(revision)
-        else:
-            changes = state_changes(self._signals(self._rates.read())).withColumn("change", F.lit(1).cast("long"))
-        self._log.append(changes, str(batch_id))
-        return self._log.read([str(batch_id)]).withColumn("condition", F.lit(self._condition.name))
-
-    def _signals(self, rates: DataFrame) -> DataFrame:
-        return incident_signals(rates, self._condition, self._auto_close)
-
-    def _corrections(self, revision: Revision) -> DataFrame:
-        """Replay the revised series from their last settled transition, and compare with what was logged."""
-        metric = self._condition.metric
-        is_revised = F.col("event_time") > metric.start_of(F.col("since"))
-        logged = revision.with_since(_net_changes(self._log.read()))
-        settled = (
-            logged.where(~is_revised)
-            .groupBy(SERIES, "since")
-            .agg(F.max("event_time").alias("event_time"), F.max_by("transition", "event_time").alias("transition"))
-        )
-        lookback = max(self._condition.windows, whole_periods(self._auto_close, metric.period))
-        signals = revision.with_since(self._signals(revision.onward(self._rates.read(), "window_no", lookback)))
-        replayed = state_changes(settled.unionByName(signals.where(is_revised)))
-        both = replayed.withColumn("change", F.lit(1)).unionByName(logged.withColumn("change", F.lit(-1)))
-        return _net_changes(both.where(is_revised))
-
-
-def _net_changes(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*_TRANSITION).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+def _corrections(
+    rates: DataFrame,
+    entered: DataFrame,
+    revision: Revision,
+    condition: Condition,
+    auto_close: timedelta,
+    recipients: Column,
+) -> DataFrame:
+    """Replay the revised series from their last settled transition, and issue or withdraw whatever differs."""
+    is_revised = F.col("event_time") > condition.metric.start_of(F.col("since"))
+    settled = (
+        entered.where(~is_revised)
+        .groupBy(SERIES, "since")
+        .agg(F.max("event_time").alias("event_time"), F.max_by("transition", "event_time").alias("transition"))
+    )
+    lookback = max(condition.windows, whole_periods(auto_close, condition.metric.period))
+    signals = incident_signals(revision.onward(rates, "window_no", lookback), condition, auto_close)
+    replayed = state_changes(settled.unionByName(revision.with_since(signals).where(is_revised)))
+
+    compared = replayed.withColumn("holds", F.lit(True)).join(entered, [*_TRANSITION, "since"], "full")
+    is_new = F.isnull("channels")
+    return compared.where(is_revised & (is_new | F.isnull("holds"))).select(
+        *_TRANSITION,
+        F.explode(F.coalesce("channels", recipients)).alias("channel"),
+        F.when(is_new, 1).otherwise(-1).cast("long").alias("change"),
+    )

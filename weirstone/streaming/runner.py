@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirstone.sources.catalog import path_beside
 from weirstone.sources.merge_table import MergeRule, MergeTable
+from weirstone.workspace import scratch_scope
 
 
 def start_stream(
@@ -19,11 +20,15 @@ def start_stream(
     checkpoint lies beside the table, so starting it again for the same table resumes it. Filter and select before
     calling this: nothing that ``handle_batch`` does reaches the scan.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle_batch(batch, batch_id)
+
     checkpoint = path_beside(stream.sparkSession, table, "checkpoint")
-    writer = stream.writeStream.queryName(table).foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
-    if every is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
+    writer = stream.writeStream.queryName(table).foreachBatch(handle_and_tidy)
+    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def merge_stream(

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def unique_token() -> str:
     return uuid.uuid4().hex[:16]
@@ -57,9 +60,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
+    _scoped_folders.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, delete the folders that ``materialize`` created within it, and nothing else.
+
+    A job that runs for weeks needs this around each unit of work. No result may be read after its block.
+    """
+    created: list[str] = []
+    outer = _scoped_folders.set(created)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, created):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lineage is kept, so lost partitions are computed again."""
@@ -79,7 +99,7 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | S
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side. Results keep the order of ``items``; a failure is raised."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
 
 
