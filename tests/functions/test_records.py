@@ -15,7 +15,8 @@ from weirstone.functions import records
 TEXTS = st.text(' ,"\\aés😀\t{}:', max_size=6)
 
 
-@given(st.lists(st.lists(TEXTS, min_size=1, max_size=4), min_size=30), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+@given(rows=st.lists(st.lists(TEXTS, min_size=1, max_size=4), min_size=30))
 def test_csv_fields_survive_a_round_trip(spark, rows, quoting):
     rows.append(['"' * 100_000, *"x" * 20_000])
     written = io.StringIO()
@@ -66,5 +67,6 @@ def test_json_members_have_the_kind_that_they_were_written_with(spark, documents
 
 
 def test_anything_but_one_whole_json_object_is_null(spark):
-    texts = ["", "null", "7", '"a"', "[]", "[{}]", "{", "{} {}", "{},", "{}}", "{'a': 1}", '{"a": NaN}', '{},"a":1', None]
+    texts = [None, "", "null", "7", '"a"', "[]", "[{}]", "{", "{'a': 1}", '{"a": NaN}']
+    texts += ["{} {}", "{},", "{}}", '{},"a":1', "{},{}", "{}],[{}", '{}],"a":[{}']
     assert evaluate(spark, records.json_members, texts) == [None] * len(texts)

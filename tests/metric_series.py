@@ -51,7 +51,8 @@ def expected_rates(samples: list[dict]) -> dict[str, dict[int, float]]:
 
 
 def expected_rate_rows(samples: list[dict]) -> list[tuple]:
-    return [(name, at(minute), rate) for name, rates in expected_rates(samples).items() for minute, rate in rates.items()]
+    rates = expected_rates(samples)
+    return [(name, at(minute), rate) for name in rates for minute, rate in rates[name].items()]
 
 
 def expected_transitions(samples: list[dict]) -> list[tuple]:

@@ -60,11 +60,11 @@ def brute_force(tables, dimensions, measures, filters):
         combinations = [
             each | {name: match}
             for each in combinations
-            for match in [row for row in tables[name] if row[key] is not None and row[key] == value(each, source)] or [None]
+            for match in [row for row in tables[name] if row[key] == value(each, source) is not None] or [None]
         ]
     groups = defaultdict(list) if dimensions else {(): []}
     for each in combinations:
-        if all(value(each, field) == (None if wanted == {"is_null": True} else wanted) for field, wanted in filters.items()):
+        if all(value(each, field) == (None if isinstance(kept, dict) else kept) for field, kept in filters.items()):
             groups[tuple(value(each, field) for field in dimensions)].append(each)
 
     def aggregate(members, measure):

@@ -17,7 +17,8 @@ from weirstone.workspace import literal_frame
 def test_equal_requests_cost_one_call_however_often_the_result_is_used(spark, tmp_path):
     model = recording(lambda: lambda requests: [repr(tuple(request)) for request in requests], tmp_path, batch_size=2)
     requests = [("a", b"x")] * 50 + [("a", b""), ("a", None), ("b", b"x"), ("", b"a")]
-    answers = answer_distinct(literal_frame(spark, requests, "body string, image binary"), model, F.col("body"), "image")
+    rows = literal_frame(spark, requests, "body string, image binary")
+    answers = answer_distinct(rows, model, F.col("body"), "image")
     for _ in range(2):
         assert rows_of(answers, "response") == sorted((repr(request),) for request in requests)
     assert len(bodies_in(tmp_path)) == 5 and max(map(len, calls_in(tmp_path))) == 2
@@ -61,7 +62,8 @@ def test_executors_need_not_have_the_library_installed(tmp_path):
 def detector(spark, database):
     # Made-up sentences in two made-up languages.
     examples = [("aba bab abba", "ab"), ("xyö zyx ZZY", "xy"), (None, "ab"), ("qqq", None)]
-    language.train_detector(literal_frame(spark, examples, "text string, label string"), "text", "label", f"{database}.d")
+    rows = literal_frame(spark, examples, "text string, label string")
+    language.train_detector(rows, "text", "label", f"{database}.d")
     return f"{database}.d"
 
 
@@ -70,7 +72,8 @@ def test_detection_reads_the_whole_text_and_depends_on_nothing_else(spark, detec
     texts = literal_frame(spark, enumerate(["bab", None, "", long_text, "ba xy", "XYÖ", "ba xy"]), "n int, text string")
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
         one_by_one = rows_of(language.detect_language(texts, "text", detector), "n", "language", "confidence")
-    assert rows_of(language.detect_language(texts.coalesce(1), "text", detector), "n", "language", "confidence") == one_by_one
+    together = language.detect_language(texts.coalesce(1), "text", detector)
+    assert rows_of(together, "n", "language", "confidence") == one_by_one
     assert [one_by_one[n][1] for n in (0, 1, 3, 5)] == ["ab", None, "xy", "xy"]
     assert one_by_one[4][1:] == one_by_one[6][1:] and 0.5 <= one_by_one[2][2] < one_by_one[0][2] <= 1
 

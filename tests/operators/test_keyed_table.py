@@ -39,12 +39,13 @@ def test_every_row_is_either_stored_or_kept_with_the_right_reason(spark, batches
         table.append(literal_frame(spark, batch, "id bigint, name string"))
         uses, taken = Counter(key for key, name in batch if not fault(key, name)), set(stored)
         for key, name in batch:
-            if reason := fault(key, name) or ("key_exists" if key in taken else "duplicate_key" if uses[key] > 1 else None):
+            conflict = "key_exists" if key in taken else "duplicate_key" if uses[key] > 1 else None
+            if reason := fault(key, name) or conflict:
                 refused[key, name, reason] += 1
             else:
                 stored[key] = name
     assert rows_of(table.read()) == sorted(stored.items())
-    kept = [(json.loads(row), reason) for row, reason in rows_of(table.rejects.read())]
+    kept = [(json.loads(row), reason) for row, reason in rows_of(table.refused_rows.read())]
     assert Counter((row.get("id"), row.get("name"), reason) for row, reason in kept) == refused
 
 

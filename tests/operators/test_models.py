@@ -23,7 +23,8 @@ def test_the_area_equals_the_count_over_all_pairs(spark, rows):
     table = literal_frame(spark, rows + unusable, "segment string, score double, label boolean")
     areas = dict(rows_of(roc_auc(table, F.col("score"), F.col("label"), ["segment"]), "segment", "roc_auc"))
     segments = {segment: [row[1:] for row in rows if row[0] == segment] for segment, _, _ in rows}
-    assert areas == pytest.approx({segment: pairwise_auc(*zip(*pairs, strict=True)) for segment, pairs in segments.items()})
+    expected = {segment: pairwise_auc(*zip(*pairs, strict=True)) for segment, pairs in segments.items()}
+    assert areas == pytest.approx(expected)
 
 
 def test_grades_have_strict_bounds(spark):

@@ -32,7 +32,11 @@ def test_query_matches_sql(spark, data_dir, query, statement):
 
 
 def test_every_input_of_the_three_models_gets_an_answer_or_an_error(spark, data_dir):
-    statements = {"recognition": sql.HANDLED_IMAGES, "transcription": sql.TRANSCRIPTS, "translation": sql.TRANSLATED_DOCUMENTS}
+    statements = {
+        "recognition": sql.HANDLED_IMAGES,
+        "transcription": sql.TRANSCRIPTS,
+        "translation": sql.TRANSLATED_DOCUMENTS,
+    }
     expected = [
         (task, str(next(iter(row.values()))), row["status"] == "error")
         for task, statement in statements.items()
@@ -46,7 +50,8 @@ def test_every_input_of_the_three_models_gets_an_answer_or_an_error(spark, data_
 def sentences_in(data_dir):
     objects = run_sql("FROM bucket_objects WHERE starts_with(name, 'sentences/')", data_dir)
     for each in objects:
-        each |= {"label": each["name"].split("/")[1], "text": unquote_to_bytes(each["content"]).decode(errors="replace")}
+        each["label"] = each["name"].split("/")[1]
+        each["text"] = unquote_to_bytes(each["content"]).decode(errors="replace")
     return {each["name"]: each for each in objects}
 
 
@@ -138,7 +143,8 @@ def test_images_of_a_stored_batch_are_not_sent_again_after_a_crash(spark, databa
     with crash_after_writing("handled"):
         images.maintain_image_text(upload(IMAGES), f"{database}.handled", reader).awaitTermination()
     images.maintain_image_text(upload({"new.jpg": "de\t"}), f"{database}.handled", reader).awaitTermination()
-    assert Counter(rows_of(spark.table(f"{database}.handled"), "status")) == {("ok",): 5, ("no_text",): 1, ("error",): 1}
+    statuses = Counter(row.status for row in spark.table(f"{database}.handled").collect())
+    assert statuses == {"ok": 5, "no_text": 1, "error": 1}
     assert len(bodies_in(tmp_path / "recogniser")) == 6
 
 

@@ -23,7 +23,8 @@ def lake(database):
 
 def test_a_folder_is_inventoried_and_the_inventory_is_replaced(spark, database, tmp_path):
     lake = Lake("test", "", database)
-    names = ["raw/a/1.csv", "raw/a/x/y/2.csv", "raw/a/3.CSV", "raw/a/_done", "raw/a/.crc", "raw/loose.csv", "ok/a/4.json"]
+    names = ["raw/a/1.csv", "raw/a/x/y/2.csv", "raw/a/3.CSV", "ok/a/4.json"]
+    names += ["raw/a/_done", "raw/a/.crc", "raw/loose.csv"]
     write_folder(bucket_of(spark, dict.fromkeys(names, "abc")), str(tmp_path))
     lake.discover_assets(bucket_of(spark, {"old/a/1.csv": ""}))
     assets = lake.discover_assets(read_folder(spark, str(tmp_path)))
@@ -79,7 +80,8 @@ def test_files_that_appear_in_a_folder_are_discovered(spark, lake, tmp_path):
 
 def test_valid_tags_reach_datasets_and_refused_ones_change_nothing(spark, lake):
     def attach(*requests):
-        return rows_of(tags.attach_tags(lake, tags.PROTECTED, literal_frame(spark, requests, "zone string, value string")))
+        requested = literal_frame(spark, requests, "zone string, value string")
+        return rows_of(tags.attach_tags(lake, tags.PROTECTED, requested))
 
     assert attach(("a", "Y"), ("a", "Y"), ("b", "Y"), ("c", "y"), (None, "N")) == [
         (None, "N", "no_zone"),

@@ -32,7 +32,8 @@ def test_query_matches_sql(spark, data_dir, query, statement):
 
 
 def test_percentiles_are_values_of_nearly_the_right_rank(spark, large_data_dir):
-    exact = {(row["zone"], row["log_date"]): row["times"] for row in run_sql(sql.SORTED_EXECUTION_TIMES, large_data_dir)}
+    groups = run_sql(sql.SORTED_EXECUTION_TIMES, large_data_dir)
+    exact = {(row["zone"], row["log_date"]): row["times"] for row in groups}
     estimated = {row[:2]: row[2:] for row in rows_of(queries.log_latency_percentiles_approx(spark, large_data_dir))}
     assert estimated.keys() == exact.keys()
     for group, (count, *estimates) in estimated.items():
@@ -40,7 +41,8 @@ def test_percentiles_are_values_of_nearly_the_right_rank(spark, large_data_dir):
         assert count == len(times)
         for share, estimate in zip((0.5, 0.95, 0.99), estimates, strict=True):
             assert estimate in times
-            assert bisect_left(times, estimate) / count - 0.001 <= share <= bisect_right(times, estimate) / count + 0.001
+            below, at_or_below = bisect_left(times, estimate) / count, bisect_right(times, estimate) / count
+            assert below - 0.001 <= share <= at_or_below + 0.001
 
 
 def entry(text, ts=None, instance="7"):

@@ -2,11 +2,13 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, dataset_of, plan_of, rows_of
 from weirstone.operators.fields import RequestError
 from weirstone.plans.shop import orders, queries, sql
-from weirstone.plans.shop.queries import ITEM_COUNT, REVENUE
+from weirstone.plans.shop.queries import GROSS_MARGIN, ITEM_COUNT, REVENUE
+from weirstone.sources.datasets import read_dataset
 
 
 @pytest.mark.parametrize(
@@ -39,7 +41,7 @@ def governed(spark):
     """One order per case, so that grouping by order shows which of them a request can see."""
 
     def item(order, price, status="Shipped", shipped=date(2018, 12, 31), user=1):
-        return {"order_id": order, "sale_price": Decimal(price), "status": status, "shipped_date": shipped, "user_id": user}
+        return dict(order_id=order, sale_price=Decimal(price), status=status, shipped_date=shipped, user_id=user)
 
     items = [
         *[item(1, "20.00"), item(1, "100.02"), item(1, "19.99")],
@@ -53,7 +55,8 @@ def governed(spark):
         {"id": 1, "state": "California", "traffic_source": "Search"},
         {"id": 2, "state": "Ohio", "traffic_source": "Search"},
     ]
-    tables = [dataset_of(spark, *table) for table in [("order_items", items), ("shop_users", users), ("inventory_items", [])]]
+    records = {"order_items": items, "shop_users": users, "inventory_items": []}
+    tables = [dataset_of(spark, name, records[name]) for name in records]
     return orders.order_explore(*tables, orders.revenue_policies())
 
 
@@ -96,6 +99,21 @@ def test_unknown_parts_of_a_request_are_refused(spark, large_data_dir, request_)
         queries.answer_request(spark, large_data_dir, request_)
 
 
+def test_separate_product_tables_give_the_same_margins(spark, large_data_dir):
+    items, users, inventory = (
+        read_dataset(spark, large_data_dir, name) for name in ("order_items", "shop_users", "inventory_items")
+    )
+    center = F.xxhash64("distribution_center_name")
+    units = inventory.select("id", "cost", "product_category", F.col("id").alias("product_id"))
+    products = inventory.select("id", center.alias("distribution_center_id"))
+    centers = inventory.select(center.alias("id"), F.col("distribution_center_name").alias("name")).distinct()
+    chained = orders.with_product_tables(orders.order_explore(items, users, units), products, centers)
+    flat = orders.order_explore(items, users, inventory)
+    assert rows_of(chained.query(["distribution_centers.name"], [GROSS_MARGIN])) == rows_of(
+        flat.query(["inventory_items.distribution_center_name"], [GROSS_MARGIN])
+    )
+
+
 def test_only_needed_views_are_read_and_policies_reach_the_scan(spark, large_data_dir):
     assert "inventory_items" not in plan_of(queries.search_user_sales(spark, large_data_dir))
     assert "shop_users" not in plan_of(queries.gross_margin_by_center(spark, large_data_dir))

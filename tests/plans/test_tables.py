@@ -71,7 +71,7 @@ def test_an_import_interrupted_before_its_append_ends_like_an_unbroken_one(spark
 def test_a_manifest_must_agree_with_the_table(spark, database, text):
     customers = KeyedTable.create(spark, f"{database}.Customer", specs.CUSTOMER)
     with pytest.raises(ManifestError):
-        csv_imports.import_manifest(bucket_of(spark, CUSTOMER_FILES | {"manifest.json": text}), "manifest.json", database)
+        csv_imports.import_manifest(bucket_of(spark, CUSTOMER_FILES | {"other.json": text}), "other.json", database)
     assert customers.read().isEmpty()
 
 
@@ -80,7 +80,8 @@ def test_the_newest_line_wins_whatever_the_order_of_runs(spark, database):
     newer = object_lines(bucket_of(spark, {"x.csv": "a,No,Bern", "y.csv": "a,First,Fez\na,Last,Cork\nb,,Lima"}, at(1)))
     for lines in (newer, older, newer):
         csv_imports.upsert_lines(lines, f"{database}.customer", specs.CUSTOMER)
-    assert rows_of(spark.table(f"{database}.customer")) == [("a", "Last", "Cork", "y.csv"), ("b", "Only", "Oslo", "z.csv")]
+    customers = rows_of(spark.table(f"{database}.customer"))
+    assert customers == [("a", "Last", "Cork", "y.csv"), ("b", "Only", "Oslo", "z.csv")]
     assert rows_of(spark.table(f"{database}.customer_rejects"), "line") == [("b,,Lima",)]
 
 
@@ -106,7 +107,7 @@ def test_the_first_good_line_of_a_key_is_stored(spark, database):
 @pytest.fixture
 def cell_files(spark, tmp_path):
     def cell(value, family="Sales", qualifier="", ts_micros=1, export_no=1):
-        return {"family": family, "qualifier": qualifier, "ts_micros": ts_micros, "export_no": export_no, "value": value}
+        return dict(family=family, qualifier=qualifier, ts_micros=ts_micros, export_no=export_no, value=value)
 
     records = [
         ("row", json.dumps([cell("fw=="), cell("gA=="), cell("/w==", ts_micros=2), cell("AA==", family="sales")])),

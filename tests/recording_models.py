@@ -14,7 +14,7 @@ def recording(load: ModelLoader, folder: Path, **settings) -> SuppliedModel:
         model = load()
 
         def call(requests):
-            seen = [[request.body, request.payload and request.payload.decode("latin-1") or None] for request in requests]
+            seen = [request.body for request in requests]
             (folder / uuid.uuid4().hex).write_text(json.dumps(seen))
             return model(requests)
 
@@ -23,10 +23,10 @@ def recording(load: ModelLoader, folder: Path, **settings) -> SuppliedModel:
     return SuppliedModel(load_recording_model, first_pause_seconds=0, **settings)
 
 
-def calls_in(folder: Path) -> list[list[list]]:
-    """For each call, the body and payload of its requests."""
+def calls_in(folder: Path) -> list[list[str]]:
+    """The request bodies of each call."""
     return [json.loads(path.read_text()) for path in folder.iterdir()]
 
 
 def bodies_in(folder: Path) -> list[str]:
-    return sorted(body for call in calls_in(folder) for body, _ in call)
+    return sorted(body for call in calls_in(folder) for body in call)

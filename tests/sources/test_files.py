@@ -36,7 +36,8 @@ def test_a_different_file_is_never_overwritten(spark, tmp_path):
 
 def test_lines_are_numbered_alike_in_objects_and_in_files_read_in_blocks(spark, tmp_path):
     chance = random.Random(2)
-    files = {name: [""] * blanks + [f"{name}é{n}" * chance.randrange(3) for n in range(300)] for name, blanks in [("a", 700), ("b", 0)]}
+    files = {name: [f"{name}é{number}" * chance.randrange(3) for number in range(300)] for name in "ab"}
+    files["a"] = [""] * 700 + files["a"]
     contents = {name: "".join(line + chance.choice(["\n", "\r\n"]) for line in lines) for name, lines in files.items()}
     expected = [
         (name, number, line, header, line == header)
@@ -83,7 +84,8 @@ def test_json_loads_append_once_add_columns_and_keep_unreadable_lines(spark, dat
     for name in ("first", "second", "first"):
         load = load_ndjson(spark, str(tmp_path / name), f"{database}.events", name)
     assert rows_of(load.table.read()) == [(1, None), (7, {"x": 1})]
-    assert rows_of(load.rejects.read(), "line") == sorted((line,) for line in [*damaged, '{"id": 6}\ufffd', '{"id": "eight"}'])
+    refused = [line for (line,) in rows_of(load.rejects.read(), "line")]
+    assert refused == sorted([*damaged, '{"id": 6}�', '{"id": "eight"}'])
     with pytest.raises(ValueError, match="nested fields"):
         load_ndjson(spark, str(tmp_path / "third"), f"{database}.events")
 

@@ -41,7 +41,7 @@ def test_the_outbox_is_right_after_every_batch_despite_late_samples_and_crashes(
         seen += batch
         rates = rows_of(spark.table(f"{table}_busy_rates"), "resource_labels", "window_start", "rate")
         assert_same_rows(rates, expected_rate_rows(seen))
-        notices = [(*transition, channel) for transition in expected_transitions(seen) for channel in ("email", "pager")]
+        notices = [(*each, channel) for each in expected_transitions(seen) for channel in ("email", "pager")]
         assert rows_of(spark.table(table), *TRANSITION, "channel") == notices
 
 
@@ -56,7 +56,8 @@ def test_an_open_incident_survives_a_restart_and_its_closing_is_not_due_early(sp
 
 
 def test_a_disabled_policy_notifies_nobody(spark, database, arrive):
-    maintain_outbox(arrive(busy(range(9))), replace(POLICY, enabled=False), ["email"], f"{database}.outbox").awaitTermination()
+    disabled = replace(POLICY, enabled=False)
+    maintain_outbox(arrive(busy(range(9))), disabled, ["email"], f"{database}.outbox").awaitTermination()
     assert spark.table(f"{database}.outbox").isEmpty()
 
 

@@ -69,7 +69,8 @@ def test_visitor_labels(spark, data_dir, table, replay):
 
 
 def test_order_revenue(spark, data_dir, table, replay):
-    replay("order_items", lambda items: maintain_order_revenue(items, read_dataset(spark, data_dir, "shop_users"), table))
+    users = read_dataset(spark, data_dir, "shop_users")
+    replay("order_items", lambda items: maintain_order_revenue(items, users, table))
     assert_matches_sql(spark.table(table), shop_sql.MERGED_REVENUE_PER_ORDER, data_dir)
     assert dict(spark.table(table).dtypes)["total_revenue"] == "decimal(28,2)"
 
@@ -89,7 +90,7 @@ def test_current_cells(spark, data_dir, database, replay):
     stored = [(name, *row) for name in FAMILIES for row in rows_of(spark.table(f"{database}.{name}"))]
     assert_same_rows(stored, [tuple(row.values()) for row in run_sql(tables_sql.CURRENT_CELLS, data_dir)])
     cells = run_sql("FROM wide_cells", data_dir)
-    undeclared = [tuple(cell.values()) for cell in cells if cell["family"] not in FAMILIES.get(cell["target_table"], ())]
+    undeclared = [tuple(row.values()) for row in cells if row["family"] not in FAMILIES.get(row["target_table"], ())]
     assert_same_rows(rows_of(spark.table(f"{database}.cell_rejects"), *cells[0]), undeclared)
 
 

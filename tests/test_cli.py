@@ -76,7 +76,8 @@ def test_an_import_is_backed_up_and_restored(spark, data_dir, bucket, database):
 
 def test_cells_are_imported(spark, database, tmp_path):
     cell = {"family": "Sales", "qualifier": "q", "ts_micros": 1, "export_no": 1, "value": "YQ=="}
-    spark.sparkContext.parallelize([(b"row", json.dumps([cell]).encode())], 1).saveAsSequenceFile(str(tmp_path / "cells"))
+    records = spark.sparkContext.parallelize([(b"row", json.dumps([cell]).encode())], 1)
+    records.saveAsSequenceFile(str(tmp_path / "cells"))
     run("import-cells", pattern=tmp_path / "cells", table=f"{database}.cells", families="Sales")
     assert rows_of(spark.table(f"{database}.cells"), "row_key", "value") == [("row", b"a")]
 

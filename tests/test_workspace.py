@@ -26,7 +26,7 @@ def test_a_scope_deletes_only_what_was_made_within_it(spark):
         return Path(urlparse(workspace.materialize(spark.range(size)).inputFiles()[0]).path)
 
     before = some_file(1)
-    with workspace.scratch_scope(spark):
+    with workspace.scratch_scope():
         within = [some_file(1), *workspace.concurrently(spark, some_file, [2, 3])]
         assert all(path.exists() for path in within)
     assert before.exists() and not any(path.exists() for path in within)

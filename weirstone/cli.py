@@ -30,10 +30,14 @@ from weirstone.sources.bucket import open_bucket
 from weirstone.sources.catalog import create_database
 from weirstone.sources.datasets import stream_dataset
 from weirstone.streaming.alerts import maintain_outbox
+from weirstone.workspace import scratch_scope
+
+logger = logging.getLogger(__name__)
 
 Job = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
+@scratch_scope()
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A result is written to ``--output`` as Parquet, or else its first rows are shown."""
     options = _build_parser().parse_args(arguments)
@@ -43,7 +47,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("weirstone").setLevel(logging.INFO)
-    result = options.job(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session()
+    names_tables = vars(options).keys() & {"database", "table"}
+    if names_tables and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        logger.warning("This session has no metastore, so the next one will not know the tables that it stores")
+    result = options.job(spark, options)
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:

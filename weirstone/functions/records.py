@@ -76,7 +76,8 @@ def convert_fields(record: Column, source: T.StructType, target: T.StructType) -
 def json_object(text: Column, shape: T.StructType | T.MapType) -> Column:
     """The text as ``shape`` if it is exactly one complete JSON object that fits; otherwise null."""
     # ``from_json`` stops after the first value. Inside an envelope, anything that follows is a syntax error.
-    envelope = T.StructType().add("lists", T.ArrayType(T.ArrayType(shape))).add("end", "boolean").add("damage", "string")
+    lists = T.ArrayType(T.ArrayType(shape))
+    envelope = T.StructType().add("lists", lists).add("end", "boolean").add("damage", "string")
     options = {"columnNameOfCorruptRecord": "damage", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(F.concat(F.lit('{"lists":[['), text, F.lit(']],"end":true}')), envelope, options)
 

@@ -104,7 +104,8 @@ def evaluate_policy(samples: DataFrame, policy: AlertPolicy) -> DataFrame:
         )
 
     counts = {f"{each.name}_series": F.count_if(F.col("breached") == each.name) for each in policy.conditions}
-    is_met = reduce(or_ if policy.combiner == "OR" else and_, [count >= policy.trigger_count for count in counts.values()])
+    are_met = [count >= policy.trigger_count for count in counts.values()]
+    is_met = reduce(or_ if policy.combiner == "OR" else and_, are_met)
     return (
         reduce(DataFrame.unionByName, map(breaches, policy.conditions))
         .groupBy("window_start")

@@ -122,7 +122,8 @@ def _feature_statistics(
     count, total = F.sum(times), F.sum(times * number)
     variance = F.try_divide(F.sum(times * number * number) - total * (total / count), count - 1)
     return (
-        rows.select(F.inline(F.array(*observations)), (F.col(multiplicity) if multiplicity else F.lit(1)).alias("times"))
+        rows.withColumn("times", F.col(multiplicity) if multiplicity else F.lit(1))
+        .select("times", F.inline(F.array(*observations)))
         .where(F.col("category").isNotNull() | is_finite(number))
         .groupBy("feature", "category")
         .agg(count.alias("value_count"), (total / count).alias("fill_value"), F.sqrt(F.abs(variance)).alias("spread"))

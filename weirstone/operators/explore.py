@@ -126,7 +126,8 @@ class Explore:
         keys = {_column(name): self._dimension(name).value for name in dimensions if _view_of(name) not in far}
         keys |= {_slice_key(join): self._dimension(join.source).value for join in slicing}
         links = {_link(name): self._dimension(name).value for name in linked}
-        reduced = _reduce(self._joined(near, [item for item in filters if _view_of(item[0]) not in far]), keys, links, own)
+        near_filters = [(name, wanted) for name, wanted in filters if _view_of(name) not in far]
+        reduced = _reduce(self._joined(near, near_filters), keys, links, own)
 
         grouping = list(keys)
         for join in slicing:

@@ -57,9 +57,9 @@ class KeyedTable:
         return TableSpec(tuple(columns), tuple(rules.get("primary_key", ())))
 
     @property
-    def rejects(self) -> BatchTable:
-        """The table ``<name>_refused`` of the rows that ``append`` turned away: ``row``, as JSON, and ``reason``."""
-        return BatchTable(self.spark, f"{self.name}_refused")
+    def refused_rows(self) -> BatchTable:
+        """The rows that ``append`` has turned away: each ``row`` as JSON, and its ``reason``."""
+        return BatchTable(self.spark, f"{self.name}_refused_rows")
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -93,40 +93,29 @@ class KeyedTable:
         if not spec.primary_key:
             return checked
         key_columns = [column for column in spec.columns if column.name in spec.primary_key]
-        key = [f"key_{column.name}" for column in key_columns]
-        place = F.struct(*order) if order else F.lit(None).cast("int")
-        keyed = checked.select(
-            "*", place.alias("key_place"), *[column.value_in(rows).alias(f"key_{column.name}") for column in key_columns]
-        )
-        arriving = keyed.where(F.isnull(REASON)).select(*key, "key_place", F.lit(False).alias("key_is_stored"))
-        stored = self.read().select(*[column.name for column in key_columns], F.lit(True)).toDF(*key, "key_is_stored")
-        conflicts = materialize(
-            arriving.unionByName(stored, allowMissingColumns=True)
-            .groupBy(key)
-            .agg(
-                F.count("*").alias("key_uses"),
-                F.max("key_is_stored").alias("key_is_stored"),
-                F.min("key_place").alias("key_first_place"),
-            )
-            .where(F.col("key_uses") > 1)
-        )
+        key = {f"_key_{place}": column for place, column in enumerate(key_columns)}
+        keyed = checked.withColumns({name: column.value_in(rows) for name, column in key.items()})
+        keyed = keyed.withColumn("_place", F.struct(*order) if order else F.lit(None).cast("int"))
+        stored = self.read().select([F.col(catalog.quoted(column.name)).alias(name) for name, column in key.items()])
+
         conflict = (
-            F.when(F.col("key_is_stored"), KEY_EXISTS)
-            .when(F.col("key_place") == F.col("key_first_place"), None)
-            .when(F.col("key_uses") > 1, DUPLICATE_KEY)
+            F.when(F.col("_is_stored"), KEY_EXISTS)
+            .when(F.col("_place") == F.col("_first_place"), None)
+            .when(F.col("_uses") > 1, DUPLICATE_KEY)
         )
-        return keyed.join(conflicts, key, "left").withColumn(REASON, F.coalesce(REASON, conflict)).select(checked.columns)
+        joined = keyed.join(_contested_keys(keyed.where(F.isnull(REASON)), stored), list(key), "left")
+        return joined.withColumn(REASON, F.coalesce(REASON, conflict)).select(*map(catalog.quoted, checked.columns))
 
     def store(self, verdicts: DataFrame) -> None:
         """Append the rows that ``judge`` accepted."""
         verdicts.where(F.isnull(REASON)).select(self.spec.values_in(verdicts)).write.insertInto(self.name)
 
     def append(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-        """Store the good rows, and keep the others whole in ``rejects``. Returns the verdicts of ``judge``."""
+        """Store the good rows, and keep the others whole in ``refused_rows``. Returns the verdicts of ``judge``."""
         verdicts = self.judge(rows, order)
         refused = verdicts.where(F.isnotnull(REASON))
         # As JSON, rows of any shape fit one table, including values that the declared types cannot hold.
-        self.rejects.append(refused.select(_as_json(refused.drop(REASON)).alias("row"), REASON), unique_token())
+        self.refused_rows.append(refused.select(_as_json(refused.drop(REASON)).alias("row"), REASON), unique_token())
         self.store(verdicts)
         return verdicts
 
@@ -152,7 +141,8 @@ class KeyedTable:
         Returns all rows with their ``reason``, which is 'group_refused' for good rows in a group with a bad one.
         """
         verdicts = self.judge(rows)
-        refused = materialize(verdicts.where(F.isnotnull(REASON)).select(F.col(group).alias("refused_group")).distinct())
+        bad_rows = verdicts.where(F.isnotnull(REASON))
+        refused = materialize(bad_rows.select(F.col(group).alias("refused_group")).distinct())
         marked = refused.withColumn("group_reason", F.lit(GROUP_REFUSED))
         joined = verdicts.join(marked, F.col(group).eqNullSafe(F.col("refused_group")), "left")
         verdicts = joined.withColumn(REASON, F.coalesce(REASON, "group_reason")).select(verdicts.columns)
@@ -165,6 +155,16 @@ class KeyedTable:
         catalog.set_table_property(self.spark, self.name, _RULES, json.dumps(rules))
 
 
+def _contested_keys(arriving: DataFrame, stored: DataFrame) -> DataFrame:
+    """The keys that occur more than once among stored and arriving rows. Only keys are shuffled to find them."""
+    key = stored.columns
+    uses = arriving.select(*key, "_place").unionByName(stored.withColumn("_is_stored", F.lit(True)), True)
+    counted = uses.groupBy(key).agg(
+        F.count("*").alias("_uses"), F.max("_is_stored").alias("_is_stored"), F.min("_place").alias("_first_place")
+    )
+    return materialize(counted.where(F.col("_uses") > 1))
+
+
 def _as_json(rows: DataFrame) -> Column:
     to_micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
     options = {"timestampFormat": f"{to_micros}XXX", "timestampNTZFormat": to_micros, "timeZone": "UTC"}

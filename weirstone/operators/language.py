@@ -32,8 +32,12 @@ _MULTIPLIER = np.uint32(2654435761)
 _CHUNK_BYTES = 1 << 19
 
 
-def train_detector(rows: DataFrame, text: str, label: str, name: str, *, replace: bool = False) -> None:
-    """Learn from labelled texts, and save the detector as the table ``name``: ``language``, ``bucket``, ``count``."""
+def train_detector(rows: DataFrame, text: str, label: str, name: str, *, is_distinct: bool = False) -> None:
+    """Learn from labelled texts, and save the detector as the table ``name``, replacing an earlier one.
+
+    A text counts once per label, or one that was copied often would define its language. Pass ``is_distinct`` to
+    skip that shuffle when the rows have no copies.
+    """
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(_BUCKETS + 1, np.int64))
@@ -46,8 +50,9 @@ def train_detector(rows: DataFrame, text: str, label: str, name: str, *, replace
             yield pa.record_batch({"language": pa.repeat(language, len(seen)), "bucket": seen, "count": counts[seen]})
 
     examples = rows.select(F.col(label).alias("language"), _normalised(text).alias("text")).dropna()
+    examples = examples if is_distinct else examples.distinct()
     counts = examples.mapInArrow(count_ngrams, "language string, bucket bigint, count bigint")
-    publish_table(counts.groupBy("language", "bucket").agg(F.sum("count").alias("count")), name, replace=replace)
+    publish_table(counts.groupBy("language", "bucket").agg(F.sum("count").alias("count")), name, replace=True)
 
 
 def detect_language(rows: DataFrame, text: str, name: str) -> DataFrame:

@@ -18,7 +18,7 @@ from weirstone.functions.numbers import log_loss, sigmoid
 from weirstone.operators.encoding import SLOT_SCHEMA, Encoding, Slot, input_name
 from weirstone.operators.roc import grade_auc, roc_auc
 from weirstone.sources.catalog import publish_table
-from weirstone.workspace import literal_frame, materialize, persisted
+from weirstone.workspace import literal_frame, materialize, persisted, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -71,7 +71,7 @@ class LogisticModel:
         return self.encoding.with_inputs(rows).select(*rows.columns, log_odds.alias(LOG_ODDS))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_<label>`` and ``predicted_<label>_probs``, an array of (label, prob), positive class first."""
+        """Add ``predicted_<label>``, and ``predicted_<label>_probs``: (label, prob) per class, positive first."""
         log_odds = F.col(LOG_ODDS)
         classes = [
             F.struct(F.lit(label).cast(self.label_type).alias("label"), sigmoid(odds).alias("prob"))
@@ -84,7 +84,7 @@ class LogisticModel:
         )
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
-        """One row: ``examples``, ``positives``, ``expected_positives``, ``log_loss``, ``roc_auc``, ``model_quality``."""
+        """One row: the examples, their real and expected positives, the mean loss, the ROC area and its grade."""
         log_odds, is_positive = F.col(LOG_ODDS), F.col(self.label).cast("boolean")
         totals = {"expected": sigmoid(log_odds), "loss": log_loss(log_odds, is_positive)}
         examples = F.col("positives") + F.col("negatives")
@@ -115,6 +115,7 @@ def collapse_examples(rows: DataFrame) -> DataFrame:
     return materialize(rows.groupBy(rows.columns).agg(F.count("*").alias(EXAMPLE_COUNT)))
 
 
+@scratch_scope()
 def fit_logistic(rows: DataFrame, label: str) -> Fit:
     """Fit a boolean or 0/1 ``label`` on all other columns by maximum likelihood. Text columns are categories.
 

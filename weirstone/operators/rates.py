@@ -47,7 +47,8 @@ def counter_rates(readings: DataFrame, series: Sequence[str], period: timedelta
             F.max_by("value", "ts").alias("last_value"),
         )
     )
-    linked = summaries.withColumn("previous", F.lag("last_value").over(Window.partitionBy(*series).orderBy("window_no")))
+    in_series = Window.partitionBy(*series).orderBy("window_no")
+    linked = summaries.withColumn("previous", F.lag("last_value").over(in_series))
     first_increase = _increase(F.col("previous"), F.col("first_value"))
     rates = linked.select(
         *series,

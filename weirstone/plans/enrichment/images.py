@@ -47,7 +47,7 @@ class ImageReader:
         texts = recognised.select("name", "recognition_error", "locale", "original_text")
         error = F.coalesce("recognition_error", "error")
         status = F.when(error.isNotNull(), "error").when(F.isnull("original_text"), "no_text").otherwise("ok")
-        return translate_foreign(materialize(texts), "original_text", "locale", self.target, self.translator).select(
+        return translate_foreign(texts, "original_text", "locale", self.target, self.translator).select(
             F.col("name").alias("filename"),
             status.alias("status"),
             "locale",

@@ -25,35 +25,29 @@ def decode_sentences(bucket: DataFrame, root: str = "sentences") -> DataFrame:
     )
 
 
-def split_keeping_copies(documents: DataFrame, one_in: int) -> tuple[DataFrame, DataFrame]:
-    """The training and the held-out documents. All copies of a text go where their lowest ``doc_id`` sends them.
-
-    Only digests are grouped, so the split is decided without moving any text.
-    """
-    digested = documents.withColumn("digest", F.sha2("text", 256))
-    originals = digested.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    held_out = materialize(originals.where(F.col("first_id") % one_in == 0).select("digest"))
-    training, testing = (digested.join(held_out, "digest", how).drop("digest") for how in ("left_anti", "left_semi"))
-    return training, testing
-
-
 def evaluate_detector(documents: DataFrame, name: str, one_in: int = 5) -> DataFrame:
     """Train the detector ``name`` on most of the labelled documents, and list its verdicts on the others.
 
-    The share that it got right is logged.
+    The unit of the split is the distinct text, which is held out if its lowest ``doc_id`` is a multiple of
+    ``one_in``. So no copy of a held-out document is trained on, and no text is read twice. The accuracy is logged.
     """
-    labelled = documents.where(F.isnotnull("lang") & (F.col("text") != "")).select("doc_id", "lang", "text")
-    training, testing = split_keeping_copies(labelled, one_in)
-    train_detector(training, "text", "lang", name, replace=True)
-    verdicts = materialize(
-        detect_language(testing, "text", name).select(
-            "doc_id",
-            "lang",
-            F.col("language").alias("detected_lang"),
-            "confidence",
-            F.col("language").eqNullSafe(F.col("lang")).alias("is_correct"),
+    labelled = documents.where(F.isnotnull("lang") & (F.col("text") != ""))
+    texts = materialize(
+        labelled.groupBy("text").agg(
+            (F.min("doc_id") % one_in == 0).alias("is_held_out"), F.collect_set("lang").alias("labels")
         )
     )
-    correct, total = verdicts.agg(F.count_if("is_correct"), F.count("*")).first()
-    logger.info("%s is right on %d of %d held-out documents (%.1f%%)", name, correct, total, 100 * correct / (total or 1))
+    training = texts.where(~F.col("is_held_out")).select("text", F.explode("labels").alias("lang"))
+    train_detector(training, "text", "lang", name, is_distinct=True)
+
+    digest = F.sha2("text", 256).alias("digest")
+    detected = detect_language(texts.where("is_held_out"), "text", name).select(digest, "language", "confidence")
+    verdicts = materialize(
+        labelled.select("doc_id", "lang", digest)
+        .join(detected, "digest")
+        .select("doc_id", "lang", F.col("language").alias("detected_lang"), "confidence")
+        .withColumn("is_correct", F.col("detected_lang").eqNullSafe(F.col("lang")))
+    )
+    total, accuracy = verdicts.agg(F.count("*"), F.avg(F.col("is_correct").cast("int"))).first()
+    logger.info("%s has an accuracy of %s on %d held-out documents", name, accuracy, total)
     return verdicts

@@ -15,7 +15,7 @@ from weirstone.sources.batch_table import BatchTable
 from weirstone.sources.bucket import read_bucket, stream_bucket
 from weirstone.sources.catalog import publish_json
 from weirstone.sources.datasets import read_dataset
-from weirstone.workspace import materialize, scratch_database, scratch_path
+from weirstone.workspace import scratch_database, scratch_path
 
 RECOGNISER = SuppliedModel(stand_ins.text_recogniser)
 TRANSLATOR = SuppliedModel(stand_ins.translator)
@@ -125,7 +125,7 @@ def detect_then_translate(spark: SparkSession, data_dir: str, model: SuppliedMod
     is_unknown = F.col("label") == languages.UNKNOWN_LANGUAGE
     train_detector(sentences.where(~is_unknown), "sentence", "label", detector)
     detected = detect_language(sentences.where(is_unknown).select("file_name", "sentence"), "sentence", detector)
-    english = translation.translate_foreign(materialize(detected), "sentence", "language", "en", model, send_language=True)
+    english = translation.translate_foreign(detected, "sentence", "language", "en", model, send_language=True)
     stored = publish_json(english.withColumnRenamed("language", "source_language"), _new_table(spark, "translations"))
     return stored.select("file_name", "sentence", "source_language", "translated_text")
 

@@ -11,7 +11,7 @@ from weirstone.operators.inference import answer_distinct, answer_each, parse_re
 from weirstone.operators.supplied_model import SuppliedModel
 from weirstone.sources.bucket import write_folder
 from weirstone.sources.catalog import publish_json, publish_table
-from weirstone.workspace import materialize
+from weirstone.workspace import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,7 @@ class RecordingFormat:
     language_code: str = "fr-FR"
 
 
+@scratch_scope()
 def synthesise(texts: DataFrame, key: str, text: str, model: SuppliedModel, voice: Voice, table: str) -> None:
     """Have every text spoken. The model answers ``{"audioContent": base64}``.
 

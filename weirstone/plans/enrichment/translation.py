@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weirstone.operators.inference import answer_distinct, parse_response
 from weirstone.operators.supplied_model import SuppliedModel
+from weirstone.workspace import materialize
 
 
 def translate(
@@ -31,6 +32,8 @@ def translate_foreign(
     rows: DataFrame, text: str, language: str, target: str, model: SuppliedModel, *, send_language: bool = False
 ) -> DataFrame:
     """``translate`` for the texts whose ``language`` is not exactly ``target``. The others are copied, not sent."""
+    # The rows are read three times, and usually come out of another model.
+    rows = materialize(rows)
     is_foreign = F.isnotnull(text) & ~F.col(language).eqNullSafe(target)
     translated = translate(rows.where(is_foreign), text, target, model, F.col(language) if send_language else None)
     copied = rows.where(~is_foreign).withColumn("translated_text", F.col(text))

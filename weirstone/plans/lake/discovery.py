@@ -64,7 +64,8 @@ class Lake:
         mixture is a string.
         """
         files = self.select_files(bucket)
-        json_lines, csv_lines = (object_lines(files.where(F.col("format") == each), DATASET) for each in ("json", "csv"))
+        json_lines = object_lines(files.where(F.col("format") == "json"), DATASET)
+        csv_lines = object_lines(files.where(F.col("format") == "csv"), DATASET)
         members = json_lines.select(*DATASET, F.explode_outer(json_members(F.col("line"))))
         cells = csv_records(csv_lines).select(*DATASET, F.inline_outer(F.arrays_zip("names", "fields")))
         values = (

@@ -36,7 +36,9 @@ def attach_tags(lake: Lake, template: TagTemplate, requests: DataFrame) -> DataF
     spark = requests.sparkSession
     is_allowed = F.col("value").isin(*template.allowed).eqNullSafe(True)
     choices = requests.where(is_allowed).groupBy("zone").agg(F.count_distinct("value").alias("choices"))
-    reason = F.when(F.isnull("zone"), "no_zone").when(~is_allowed, "not_allowed").when(F.col("choices") > 1, "conflicting")
+    reason = (
+        F.when(F.isnull("zone"), "no_zone").when(~is_allowed, "not_allowed").when(F.col("choices") > 1, "conflicting")
+    )
     verdicts = join_summary(requests, choices, ["zone"]).select("zone", "value", reason.alias(REASON))
 
     tags = MergeTable(spark, f"{lake.database}.zone_tags", _ZONE_TAGS)

@@ -98,7 +98,8 @@ FROM rates WHERE metric_type = 'apache/request_count'"""
 SUSTAINED_BREACHES = f"""
 WITH {_RATES},
 runs AS (
-    SELECT *, minute - row_number() OVER (PARTITION BY resource_labels ORDER BY minute) AS run FROM traffic WHERE is_high
+    SELECT *, minute - row_number() OVER (PARTITION BY resource_labels ORDER BY minute) AS run
+    FROM traffic WHERE is_high
 )
 SELECT
     resource_labels, to_timestamp(min(minute) * 60) AS run_start, to_timestamp(max(minute) * 60 + 60) AS run_end,

@@ -1,5 +1,6 @@
 """The order explore: what its fields mean, how its views join, and which filters are always in force."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +61,15 @@ def order_explore(
     return Explore(item_view(items), joins, policies or Policies())
 
 
+def with_product_tables(explore: Explore, products: DataFrame, centers: DataFrame) -> Explore:
+    """The order explore of a shop that keeps its products and distribution centres in tables of their own."""
+    joins = (
+        Join(View("products", products), "inventory_items.product_id", "id"),
+        Join(View("distribution_centers", centers), "products.distribution_center_id", "id"),
+    )
+    return replace(explore, joins=(*explore.joins, *joins))
+
+
 def item_view(items: DataFrame) -> View:
     """One row per sold unit. ``return_days`` counts from the return to the delivery, so it is usually negative."""
     price = F.col("order_items.sale_price")

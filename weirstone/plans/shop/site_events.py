@@ -59,6 +59,6 @@ def event_explore(events: DataFrame, customers: DataFrame) -> Explore:
 
 
 def _session_id(user_id: Column, day: Column) -> Column:
-    """The user, a hyphen and the day as yyyyMMdd. Arithmetic is several times faster than a date formatter."""
+    """The user, a hyphen and the day as yyyyMMdd."""
     digits = F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
     return F.concat(user_id.cast("string"), F.lit("-"), F.lpad(digits.cast("string"), 8, "0"))

@@ -98,7 +98,8 @@ FROM items WHERE delivered_date IS NOT NULL AND returned_date IS NOT NULL GROUP
 REVENUE_PER_ORDER = f"""
 WITH {_ITEMS},
 totals AS (
-    SELECT order_id, user_id, age, city, state, sum(sale_price)::{_MONEY} AS amount, (abs(amount) * 100)::BIGINT AS cents
+    SELECT
+        order_id, user_id, age, city, state, sum(sale_price)::{_MONEY} AS amount, (abs(amount) * 100)::BIGINT AS cents
     FROM items GROUP BY 1, 2, 3, 4, 5
 )
 SELECT

@@ -16,7 +16,7 @@ from weirstone.sources.catalog import create_database, publish_table
 from weirstone.sources.datasets import SCHEMAS, conform
 from weirstone.sources.lines import file_lines
 from weirstone.sources.loads import load_csv, load_ndjson
-from weirstone.workspace import concurrently
+from weirstone.workspace import concurrently, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ class MatchFiles:
     tag_names: str
 
 
+@scratch_scope()
 def run_match_analysis(
     spark: SparkSession,
     files: MatchFiles,

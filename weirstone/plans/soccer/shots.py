@@ -70,7 +70,8 @@ def in_split(shots: DataFrame, fixtures: DataFrame, split: str) -> DataFrame:
 def with_player_name(rows: DataFrame, players: DataFrame) -> DataFrame:
     """Add ``player_name``, which is null for an unknown player or if either part of the name is missing."""
     full_name = F.concat("first_name", F.lit(" "), "last_name")
-    return rows.join(players.select(F.col("wy_id").alias("player_id"), full_name.alias("player_name")), "player_id", "left")
+    names = players.select(F.col("wy_id").alias("player_id"), full_name.alias("player_name"))
+    return rows.join(names, "player_id", "left")
 
 
 def shot_counts() -> list[Column]:

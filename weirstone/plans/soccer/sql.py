@@ -21,7 +21,7 @@ shots AS (
     FROM match_events e
     LEFT JOIN soccer_matches m ON m.wy_id = e.match_id
     LEFT JOIN soccer_competitions c ON c.wy_id = m.competition_id
-    WHERE CASE event_name WHEN 'Shot' THEN true WHEN 'Free Kick' THEN sub_event_name IN ('Free kick shot', 'Penalty') END
+    WHERE event_name = 'Shot' OR (event_name = 'Free Kick' AND sub_event_name IN ('Free kick shot', 'Penalty'))
 )"""
 
 _PENALTY_RANKING = f"""

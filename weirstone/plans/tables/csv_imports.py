@@ -16,7 +16,7 @@ from weirstone.operators.keyed_table import KeyedTable
 from weirstone.sources.batch_table import BatchTable
 from weirstone.sources.lines import object_lines
 from weirstone.sources.merge_table import MergeRule, MergeTable
-from weirstone.workspace import materialize
+from weirstone.workspace import materialize, scratch_scope
 
 # The type names of a manifest, and the column types that they stand for.
 MANIFEST_TYPES = {
@@ -77,6 +77,7 @@ def matching_lines(bucket: DataFrame, patterns: Sequence[str]) -> DataFrame:
     return object_lines(bucket.where(is_wanted))
 
 
+@scratch_scope()
 def import_lines(lines: DataFrame, table: KeyedTable, columns: Sequence[str]) -> DataFrame:
     """Append the good lines to the table, quarantine the others, and return the quarantined ones.
 
@@ -90,6 +91,7 @@ def import_lines(lines: DataFrame, table: KeyedTable, columns: Sequence[str]) ->
     return refused
 
 
+@scratch_scope()
 def upsert_lines(lines: DataFrame, table: str, spec: TableSpec) -> DataFrame:
     """Merge the good lines into ``table``, quarantine the others, and return the quarantined ones.
 

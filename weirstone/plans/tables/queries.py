@@ -55,7 +55,8 @@ def staffing_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = databases.build_staffing_tables(read_bucket(spark, data_dir), scratch_database(spark, "staffing"))
     # In these tables only the key is required, and a length is part of a column's type.
     outcomes = {constraints.NULL_VALUE: "null_key", constraints.TOO_LONG: constraints.BAD_TYPE}
-    return lines.withColumnRenamed(constraints.REASON, "outcome").replace(outcomes, subset="outcome").fillna("stored", "outcome")
+    renamed = lines.withColumnRenamed(constraints.REASON, "outcome")
+    return renamed.replace(outcomes, subset="outcome").fillna("stored", "outcome")
 
 
 def column_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,5 +95,7 @@ def wide_cells_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current cells of both wide-column tables after all exports have streamed in."""
     database, cells = scratch_database(spark, "wide"), stream_dataset(spark, data_dir, "wide_cells")
     wide_imports.maintain_current_cells(cells, database, specs.FAMILIES).awaitTermination()
-    tables = [spark.table(f"{database}.{name}").select(F.lit(name).alias("target_table"), "*") for name in specs.FAMILIES]
+    tables = [
+        spark.table(f"{database}.{name}").select(F.lit(name).alias("target_table"), "*") for name in specs.FAMILIES
+    ]
     return reduce(DataFrame.unionByName, tables)

@@ -124,7 +124,8 @@ UNION ALL
 SELECT 'web_sessions', full_visitor_id, visit_id::VARCHAR, count(*), count(DISTINCT t)
 FROM web_sessions t GROUP BY full_visitor_id, visit_id HAVING count(*) > 1
 UNION ALL
-SELECT 'order_items', id::VARCHAR, NULL, count(*), count(DISTINCT t) FROM order_items t GROUP BY id HAVING count(*) > 1"""
+SELECT 'order_items', id::VARCHAR, NULL, count(*), count(DISTINCT t)
+FROM order_items t GROUP BY id HAVING count(*) > 1"""
 
 CURRENT_CELLS = """
 SELECT target_table, row_key, family, qualifier, ts, export_no, value

@@ -17,12 +17,13 @@ from weirstone.sources.batch_table import BatchTable
 from weirstone.sources.catalog import TableExistsError
 from weirstone.sources.sequence_files import read_cells
 from weirstone.streaming.runner import start_stream
-from weirstone.workspace import concurrently, materialize, persisted
+from weirstone.workspace import concurrently, materialize, persisted, scratch_scope
 
 UNDECLARED_FAMILY = "undeclared_family"
 BACKUP_RETENTION = timedelta(days=7)
 
 
+@scratch_scope()
 def import_cell_files(spark: SparkSession, pattern: str, table: str, families: Sequence[str]) -> WideTable:
     """Create the table if need be, and merge in the cells of the SequenceFiles that match ``pattern``.
 

@@ -73,7 +73,8 @@ def with_label(visits: DataFrame, sessions: DataFrame) -> DataFrame:
 def baseline_features(sessions: DataFrame, splits: DateRanges = SPLITS) -> DataFrame:
     """Whether each first visit bounced and how long it lasted."""
     visits = first_visits(sessions, splits)
-    return with_label(visits.select(VISITOR, "visit_id", "split", counter("bounces"), counter("time_on_site")), sessions)
+    behaviour = [counter("bounces"), counter("time_on_site")]
+    return with_label(visits.select(VISITOR, "visit_id", "split", *behaviour), sessions)
 
 
 def rich_features(sessions: DataFrame, splits: DateRanges = SPLITS, id_separator: str = "-") -> DataFrame:

@@ -26,7 +26,8 @@ first_visits AS (
 _AREA_FROM_RANKS = """
     count(*) FILTER (label = 1) AS positives,
     count(*) FILTER (label = 0) AS negatives,
-    (sum(mean_rank) FILTER (label = 1) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS roc_auc"""
+    (sum(mean_rank) FILTER (label = 1) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0)
+        AS roc_auc"""
 
 VISITOR_FEATURES = f"""
 WITH {_FIRST_VISITS}

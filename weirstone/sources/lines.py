@@ -64,7 +64,8 @@ def file_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         )
     )
     header_serials = offsets.select(F.col("header_serial").alias("serial"))
-    headers = numbered.join(header_serials, "serial", "left_semi").groupBy("file_name").agg(F.max("line").alias("header"))
+    header_lines = numbered.join(header_serials, "serial", "left_semi")
+    headers = header_lines.groupBy("file_name").agg(F.max("line").alias("header"))
     return join_summary(numbered.where(has_text).join(offsets, block), headers, ["file_name"]).select(
         "file_name",
         "updated_at",

@@ -17,7 +17,7 @@ from weirstone.functions.records import csv_fields, json_object, parse_as
 from weirstone.functions.text import utf8_text
 from weirstone.sources.batch_table import BatchTable
 from weirstone.sources.catalog import add_columns, columns_ddl
-from weirstone.workspace import materialize, unique_token
+from weirstone.workspace import materialize, scratch_scope, unique_token
 
 logger = logging.getLogger(__name__)
 
@@ -64,6 +64,7 @@ def load_ndjson(spark: SparkSession, path: str, name: str, load_id: str | None =
     return load
 
 
+@scratch_scope()
 def load_csv(lines: DataFrame, name: str, load_id: str | None = None) -> Load:
     """Load CSV lines (see ``weirstone.sources.lines``) whose files each start with a header.
 
@@ -124,7 +125,8 @@ def _extend(table: BatchTable, detected: T.StructType) -> T.StructType:
     if added := [field for field in detected if field.name.lower() not in stored]:
         add_columns(table.spark, table.name, columns_ddl(T.StructType(added)))
     spelled = {field.name.lower(): field.name for field in detected}
-    return T.StructType([T.StructField(spelled.get(key, old.name), old.dataType) for key, old in stored.items()] + added)
+    kept = [T.StructField(spelled.get(key, field.name), field.dataType) for key, field in stored.items()]
+    return T.StructType(kept + added)
 
 
 def _drops_fields(detected: T.DataType, stored: T.DataType) -> bool:

@@ -52,7 +52,8 @@ def maintain_outbox(
             changes = transitions.withColumns({"channel": F.explode(recipients), "change": F.lit(1).cast("long")})
         else:
             standing = outbox.merged().where((F.col("condition") == condition.name) & (F.col("change") > 0))
-            entered = revision.with_since(standing.groupBy(*_TRANSITION).agg(F.collect_set("channel").alias("channels")))
+            by_transition = standing.groupBy(*_TRANSITION).agg(F.collect_set("channel").alias("channels"))
+            entered = revision.with_since(by_transition)
             changes = _corrections(rates.read(), entered, revision, condition, policy.auto_close, recipients)
         return changes.withColumn("condition", F.lit(condition.name))
 

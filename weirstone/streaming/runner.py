@@ -20,13 +20,8 @@ def start_stream(
     checkpoint lies beside the table, so starting it again for the same table resumes it. Filter and select before
     calling this: nothing that ``handle_batch`` does reaches the scan.
     """
-
-    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            handle_batch(batch, batch_id)
-
     checkpoint = path_beside(stream.sparkSession, table, "checkpoint")
-    writer = stream.writeStream.queryName(table).foreachBatch(handle_and_tidy)
+    writer = stream.writeStream.queryName(table).foreachBatch(scratch_scope()(handle_batch))
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
     return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 

@@ -20,7 +20,7 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+_scoped_folders: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scoped_folders")
 
 
 def unique_token() -> str:
@@ -60,23 +60,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    _scoped_folders.get([]).append(path)
+    _scoped_folders.get([]).append((spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, delete the folders that ``materialize`` created within it, and nothing else.
+def scratch_scope() -> Iterator[None]:
+    """When the block or decorated function ends, delete the folders that ``materialize`` created within it.
 
-    A job that runs for weeks needs this around each unit of work. No result may be read after its block.
+    Nothing else is deleted. No DataFrame that rests on those folders may be read afterwards.
     """
-    created: list[str] = []
+    created = []
     outer = _scoped_folders.set(created)
     try:
         yield
     finally:
         _scoped_folders.reset(outer)
-        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, created):
+        for spark, path in created:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
