@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql.types import DataType
 
-from tests.support import evaluate
+from tests.support import at, evaluate
 from weirstone.functions import records
 
 TEXTS = st.text(' ,"\\aés😀\t{}:', max_size=6)
@@ -36,6 +36,8 @@ def test_unsound_quoting_gives_no_fields(spark):
         ("double", {"1e3": 1000.0, "-.5": -0.5, "-Infinity": -math.inf, "1d": None, "0x1p3": None, "inf": None}),
         ("boolean", {"true": True, "FALSE": False, "y": None, "1": None}),
         ("date", {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024": None, "2024-02-29 x": None}),
+        ("timestamp", {"2024-03-04": at(), "2024-03-04 00:00:01.5": at(0, 1.5), "2024-03-04T01:00:00+01:00": at()}),
+        ("timestamp", {"2024-03-04T00:00:00Z": at(), "2024-03-04 00:00:00 UTC": at(), "soon": None, "": None}),
     ],
 )
 def test_text_is_parsed_strictly(spark, data_type, cases):

@@ -1,4 +1,6 @@
+import json
 from collections import Counter
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -13,12 +15,16 @@ from tests.support import (
     newton_fit,
     pairwise_auc,
     records_of,
+    rows_of,
     run_sql,
 )
+from weirstone.functions.pitch import Pitch
 from weirstone.operators.encoding import Encoding, Slot
 from weirstone.operators.logistic import LogisticModel
 from weirstone.plans.soccer import expected_goals, queries, reports, sql
+from weirstone.plans.soccer.analysis import MatchFiles, run_match_analysis
 from weirstone.plans.soccer.shots import describe_fixtures, select_penalties
+from weirstone.sources.catalog import TableExistsError
 from weirstone.workspace import literal_frame
 
 GOAL = [{"id": 101}]
@@ -93,6 +99,35 @@ def test_unlikely_goals_names_the_team_and_skips_penalty_kicks(spark):
     ]
 
 
+def test_the_analysis_reads_a_camel_case_feed_with_a_file_of_teams(spark, database, tmp_path):
+    shot = {"playerId": 1, "teamId": 2, "eventName": "Shot", "subEventName": "Shot", "positions": [{"y": 60, "x": 90}]}
+    feed = {
+        "match_events": [
+            {**shot, "matchId": match, "matchPeriod": "2H", "eventSec": 61, "tags": tags}
+            for match, tags in [(1, GOAL), (2, GOAL), (2, []), (2, []), (2, [])]
+        ],
+        "soccer_matches": [{"wyId": n, "competitionId": n, "dateutc": "2018-07-15 01:00:00"} for n in (1, 2)],
+        "soccer_competitions": [{"wyId": 1, "name": "World Cup"}, {"wyId": 2, "name": "League"}],
+        "soccer_players": [{"wyId": 1, "firstName": "Ana", "lastName": "Lee"}],
+        "soccer_teams": [{"wyId": 2, "name": "Rovers"}],
+    }
+    for name, records in feed.items():
+        (tmp_path / name).write_text("\n".join(map(json.dumps, records)))
+    (tmp_path / "tag_names").write_text("tag_id,tag_name\n101,goal")
+    files = MatchFiles(**{path.name: str(path) for path in tmp_path.iterdir()})
+    run_match_analysis(spark, files, database, pitch=Pitch(length=120), table_names={"unlikely_goals": "surprises"})
+    assert rows_of(spark.table(f"{database}.surprises").drop("shot_angle")) == [
+        (pytest.approx(0.25), 1, "Ana Lee", "Rovers", date(2018, 7, 15), None, 47, "Shot", True, 12.0)
+    ]
+
+
+def test_the_goal_model_is_never_overwritten(spark, database):
+    shots = literal_frame(spark, [(True, 5.0), (False, 5.0)], "is_goal boolean, shot_distance double")
+    expected_goals.train_goal_model(shots, f"{database}.model")
+    with pytest.raises(TableExistsError):
+        expected_goals.train_goal_model(shots, f"{database}.model")
+
+
 @pytest.fixture(scope="module")
 def shots(large_data_dir) -> pd.DataFrame:
     """Every shot, with its ``chance`` and ``loss`` under an independent maximum-likelihood fit."""

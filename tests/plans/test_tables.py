@@ -8,6 +8,7 @@ from weirstone.operators.keyed_table import KeyedTable
 from weirstone.plans.tables import csv_imports, databases, queries, specs, sql, wide_imports
 from weirstone.plans.tables.csv_imports import ManifestError
 from weirstone.sources.batch_table import BatchTable
+from weirstone.sources.bucket import write_folder
 from weirstone.sources.catalog import TableExistsError, list_tables
 from weirstone.sources.lines import object_lines
 from weirstone.workspace import scratch_database
@@ -65,6 +66,14 @@ def test_an_import_interrupted_before_its_append_ends_like_an_unbroken_one(spark
         ]
 
 
+def test_a_manifest_can_also_name_files(spark, database, tmp_path):
+    write_folder(bucket_of(spark, CUSTOMER_FILES), str(tmp_path))
+    customers = KeyedTable.create(spark, f"{database}.Customer", specs.CUSTOMER)
+    csv_imports.import_manifest_file(spark, str(tmp_path / "manifest.json"), database)
+    assert rows_of(customers.read(), "customer_id") == [("B",), ("a",), ("c",)]
+    assert rows_of(spark.table(f"{database}.customer_rejects"), "line_no") == [(1,), (3,), (5,), (6,), (7,)]
+
+
 @pytest.mark.parametrize(
     "text", ["", "[]", manifest("Supplier"), manifest(name="INT64"), manifest(location=None), manifest(age="INT64")]
 )

@@ -60,7 +60,8 @@ def test_only_a_purchase_on_a_return_visit_makes_a_buyer(spark):
         visit("3", "20170501"),
         visit("3", "20170502", first=False, bought=0),
     ]
-    table = features.baseline_features(dataset_of(spark, "web_sessions", visits))
+    sessions = dataset_of(spark, "web_sessions", visits)
+    table = features.baseline_features(features.first_visits(sessions), features.return_buyers(sessions))
     assert rows_of(table, "full_visitor_id", "split", LABEL) == [
         ("01", "train", 1),
         ("1", "train", 0),
@@ -76,7 +77,8 @@ def test_rows_of_a_visit_merge_before_page_views_are_filled(spark):
         visit("12", "20170701", number=3, actions=["x"]),
         visit("4", "20170701", actions=[]),
     ]
-    table = features.rich_features(dataset_of(spark, "web_sessions", visits))
+    sessions = dataset_of(spark, "web_sessions", visits)
+    table = features.rich_features(features.first_visits(sessions), features.return_buyers(sessions))
     assert rows_of(table, "unique_session_id", "latest_ecommerce_progress", "pageviews") == [
         ("1-23", 1, 0),
         ("1-23", 5, 0),

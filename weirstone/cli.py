@@ -23,7 +23,7 @@ from weirstone.plans.lake.discovery import Lake
 from weirstone.plans.monitoring import definitions
 from weirstone.plans.shop.queries import answer_request
 from weirstone.plans.soccer.analysis import MatchFiles, run_match_analysis
-from weirstone.plans.tables.csv_imports import import_manifest
+from weirstone.plans.tables.csv_imports import import_manifest, import_manifest_file
 from weirstone.plans.tables.wide_imports import import_cell_files
 from weirstone.session import build_session
 from weirstone.sources.bucket import open_bucket
@@ -47,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("weirstone").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(each.split("=", 1) for each in options.conf))
     names_tables = vars(options).keys() & {"database", "table"}
     if names_tables and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         logger.warning("This session has no metastore, so the next one will not know the tables that it stores")
@@ -83,14 +83,17 @@ def _explore(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _match_analysis(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load match files, train the goal model and store the reports."""
-    files = MatchFiles(options.events, options.matches, options.competitions, options.players, options.tag_names)
-    pitch = Pitch(*options.scales)
+    paths = [options.events, options.matches, options.competitions, options.players, options.tag_names, options.teams]
+    files, pitch = MatchFiles(*paths), Pitch(*options.scales)
     return run_match_analysis(spark, files, options.database, model_name=options.model_name, pitch=pitch)
 
 
 def _import_manifest(spark: SparkSession, options: Namespace) -> None:
     """Load the CSV files that a manifest lists into existing keyed tables."""
-    import_manifest(open_bucket(spark, options.bucket), options.manifest, options.database)
+    if options.bucket:
+        import_manifest(open_bucket(spark, options.bucket), options.manifest, options.database)
+    else:
+        import_manifest_file(spark, options.manifest, options.database)
 
 
 def _import_cells(spark: SparkSession, options: Namespace) -> None:
@@ -147,6 +150,7 @@ def _build_parser() -> ArgumentParser:
         for option in required:
             command.add_argument(option, required=True)
         command.add_argument("--output", help="a new folder for the result")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         return command
 
     add("query", _query, "--data").add_argument("name", choices=list(find_queries()), metavar="NAME")
@@ -154,10 +158,12 @@ def _build_parser() -> ArgumentParser:
 
     inputs = ["--events", "--matches", "--competitions", "--players", "--tag-names"]
     analysis = add("match-analysis", _match_analysis, *inputs, "--database")
+    analysis.add_argument("--teams", help="needed only if the matches do not name their teams")
     analysis.add_argument("--model-name", default="expected_goals_model")
     analysis.add_argument("--scales", type=float, nargs=4, default=(), metavar=("LENGTH", "X", "WIDTH", "Y"))
 
-    add("import-manifest", _import_manifest, "--bucket", "--manifest", "--database")
+    manifest = add("import-manifest", _import_manifest, "--manifest", "--database")
+    manifest.add_argument("--bucket", help="the bucket of which the manifest and its files are objects")
     add("import-cells", _import_cells, "--pattern", "--table").add_argument("--families", nargs="+", required=True)
     add("back-up", _back_up, "--database", "--vault", "--name").add_argument("--days", type=float, help="retention")
     add("restore", _restore, "--vault", "--name", "--database")

@@ -17,6 +17,7 @@ _SPELLINGS = {
     T.FractionalType: r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity",
     T.BooleanType: r"(?i:true|false)",
     T.DateType: r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    T.TimestampType: r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ].++)?",
 }
 
 
@@ -37,8 +38,14 @@ def csv_fields(line: Column) -> Column:
 
 
 def parse_as(text: Column, data_type: T.DataType) -> Column:
-    """Text as a value of ``data_type``; null if it does not fit. A cast would also accept ' 7', 'y' or '2024'."""
+    """Text as a value of ``data_type``; null if it does not fit. A cast would also accept ' 7', 'y' or '2024'.
+
+    An instant without a zone is taken to be in UTC.
+    """
     value = text.try_cast(data_type)
+    if isinstance(data_type, T.TimestampType):
+        as_utc = [F.concat(text, F.lit(ending)).try_cast(data_type) for ending in ("Z", "T00:00:00Z")]
+        value = F.coalesce(*as_utc, value)
     for family, spelling in _SPELLINGS.items():
         if isinstance(data_type, family):
             return F.when(matches_whole(text, spelling), value)
@@ -63,12 +70,20 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
 
 
 def convert_fields(record: Column, source: T.StructType, target: T.StructType) -> list[Column]:
-    """One column per field of ``target``, converted from the record's field of that name or else null."""
+    """One column per field of ``target``, converted from the record's field of that name or else null.
+
+    Failing an exact match, case and underscores are ignored, so that 'playerId' feeds 'player_id'.
+    """
+
+    def plain(name: str) -> str:
+        return name.replace("_", "").lower()
 
     def converted(field: T.StructField) -> Column:
-        if field.name not in source.names:
+        namesakes = [name for name in source.names if plain(name) == plain(field.name)]
+        if not namesakes:
             return F.lit(None).cast(field.dataType)
-        return convert(record[field.name], source[field.name].dataType, field.dataType)
+        name = field.name if field.name in namesakes else namesakes[0]
+        return convert(record[name], source[name].dataType, field.dataType)
 
     return [converted(field).alias(field.name) for field in target]
 

@@ -121,8 +121,11 @@ class KeyedTable:
 
     def insert(self, rows: DataFrame) -> None:
         """Store all of the rows, or none if any of them is refused."""
-        if unknown := set(rows.columns) - set(self.spec.names):
+        spec = self.spec
+        if unknown := set(rows.columns) - set(spec.names):
             raise ValueError(f"{self.name} has no columns {sorted(unknown)}")
+        if omitted := set(spec.required) - set(rows.columns):
+            raise ConstraintError(f"An insert into {self.name} must give the columns {sorted(omitted)}", rows)
         verdicts = self.judge(rows)
         refused = verdicts.where(F.isnotnull(REASON))
         if (example := refused.select(REASON).first()) is not None:

@@ -139,9 +139,9 @@ def event_explore(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = [
         "events.event_count",
         "events.user_count",
-        "session_facts.session_count",
-        "session_funnel.purchasing_sessions",
-        "session_facts.avg_session_seconds",
+        "sessions.session_count",
+        "sessions.purchasing_sessions",
+        "sessions.avg_session_seconds",
     ]
     return _events(spark, data_dir).query(["users.segment", "events.event_type"], measures)
 

@@ -27,8 +27,7 @@ def session_table(events: DataFrame) -> DataFrame:
 
 
 def event_explore(events: DataFrame, customers: DataFrame) -> Explore:
-    """Events with the facts and the funnel of their session, and their user."""
-    sessions = session_table(events)
+    """Events with their session and their user. A session's facts and funnel are one view, so they share a join."""
     base = View(
         "events",
         events,
@@ -38,23 +37,18 @@ def event_explore(events: DataFrame, customers: DataFrame) -> Explore:
             "user_count": DistinctCount("events.user_id"),
         },
     )
-    length = seconds_between(F.col("session_facts.session_start"), F.col("session_facts.session_end"))
-    facts = View(
-        "session_facts",
-        sessions.select("session_id", "session_start", "session_end", "event_count"),
-        measures={"session_count": Measure("count", F.lit(1)), "avg_session_seconds": Measure("average", length)},
-    )
-    funnel = View(
-        "session_funnel",
-        sessions.select("session_id", *[f"first_{step}" for step in FUNNEL_STEPS]),
-        measures={"purchasing_sessions": Measure("count", F.col("session_funnel.first_purchase"))},
+    length = seconds_between(F.col("sessions.session_start"), F.col("sessions.session_end"))
+    sessions = View(
+        "sessions",
+        session_table(events),
+        measures={
+            "session_count": Measure("count", F.lit(1)),
+            "purchasing_sessions": Measure("count", F.col("sessions.first_purchase")),
+            "avg_session_seconds": Measure("average", length),
+        },
     )
     users = View("users", customers, dimensions={"segment": Dimension(F.col("users.c_mktsegment"))})
-    joins = (
-        Join(facts, "events.session_id", "session_id"),
-        Join(funnel, "events.session_id", "session_id"),
-        Join(users, "events.user_id", "c_custkey"),
-    )
+    joins = (Join(sessions, "events.session_id", "session_id"), Join(users, "events.user_id", "c_custkey"))
     return Explore(base, joins)
 
 

@@ -18,16 +18,22 @@ from weirstone.sources.lines import file_lines
 from weirstone.sources.loads import load_csv, load_ndjson
 from weirstone.workspace import concurrently, scratch_scope
 
+_SCHEMAS = SCHEMAS | {"soccer_teams": "wy_id bigint, name string"}
+
 
 @dataclass(frozen=True)
 class MatchFiles:
-    """Where the inputs are. The tag names are CSV with a header; the others are newline-delimited JSON."""
+    """Where the inputs are. The tag names are CSV with a header; the others are newline-delimited JSON.
+
+    Teams are needed only if the matches do not name them.
+    """
 
     match_events: str
     soccer_matches: str
     soccer_competitions: str
     soccer_players: str
     tag_names: str
+    soccer_teams: str | None = None
 
 
 @scratch_scope()
@@ -51,11 +57,13 @@ def run_match_analysis(
         return f"{database}.{(table_names or {}).get(output, output)}"
 
     create_database(spark, database)
-    paths = asdict(files)
-    loaded = concurrently(spark, lambda name: _load(spark, name, paths[name], table(name)), paths)
-    events, matches, competitions, players, _ = loaded
+    paths = {name: path for name, path in asdict(files).items() if path}
+    frames = concurrently(spark, lambda name: _load(spark, name, paths[name], table(name)), paths)
+    loaded = dict(zip(paths, frames, strict=True))
+    events, players, teams = loaded["match_events"], loaded["soccer_players"], loaded.get("soccer_teams")
 
-    shots, fixtures = select_shots(events, pitch), describe_fixtures(matches, competitions)
+    shots = select_shots(events, pitch)
+    fixtures = describe_fixtures(loaded["soccer_matches"], loaded["soccer_competitions"])
     training_shots = collapse_examples(expected_goals.labelled_shots(shots, fixtures, "train"))
     model_table = f"{database}.{model_name}"
     if not spark.catalog.tableExists(model_table):
@@ -66,7 +74,7 @@ def run_match_analysis(
         "penalty_success": reports.rank_penalty_takers(select_penalties(events), players),
         "shot_distance_histogram": reports.goals_by_distance(shots),
         "expected_goals_train": expected_goals.fit_by_shot_type(model, training_shots),
-        "unlikely_goals": expected_goals.rank_unlikely_goals(model, events, fixtures, players, pitch),
+        "unlikely_goals": expected_goals.rank_unlikely_goals(model, events, fixtures, players, teams, pitch),
     }
     missing = [output for output in results if not spark.catalog.tableExists(table(output))]
     concurrently(spark, lambda output: publish_table(results[output], table(output)), missing)
@@ -86,4 +94,4 @@ def _load(spark: SparkSession, name: str, path: str, table: str) -> DataFrame:
     load_id = hashlib.sha256(path.encode()).hexdigest()[:16]
     if name == "tag_names":
         return load_csv(file_lines(spark, path), table, load_id).table.read()
-    return conform(load_ndjson(spark, path, table, load_id).table.read(), SCHEMAS[name])
+    return conform(load_ndjson(spark, path, table, load_id).table.read(), _SCHEMAS[name])

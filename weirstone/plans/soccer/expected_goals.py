@@ -16,6 +16,7 @@ from weirstone.plans.soccer.shots import (
     select_shots,
     shot_counts,
     with_player_name,
+    with_team_name,
 )
 from weirstone.sources.catalog import TableExistsError
 from weirstone.workspace import literal_frame
@@ -67,18 +68,20 @@ def evaluate_goal_model(model: LogisticModel, shots: DataFrame) -> DataFrame:
 
 
 def rank_unlikely_goals(
-    model: LogisticModel, events: DataFrame, fixtures: DataFrame, players: DataFrame, pitch: Pitch = STANDARD_PITCH
+    model: LogisticModel,
+    events: DataFrame,
+    fixtures: DataFrame,
+    players: DataFrame,
+    teams: DataFrame | None = None,
+    pitch: Pitch = STANDARD_PITCH,
 ) -> DataFrame:
     """The held-out competition's goals other than penalties, the least likely first."""
     goals = in_split(select_shots(events, pitch, [FREE_KICK_SHOT]).where(LABEL), fixtures, "holdout")
-    team_name = F.when(F.col("team_id") == F.col("home_team_id"), F.col("home_team_name")).when(
-        F.col("team_id") == F.col("away_team_id"), F.col("away_team_name")
-    )
-    scored = model.predict(with_player_name(goals, players)).select(
+    scored = model.predict(with_player_name(with_team_name(goals, teams), players)).select(
         F.col(f"predicted_{LABEL}_probs")[0]["prob"].alias("predicted_goal_prob"),
         "player_id",
         "player_name",
-        team_name.alias("team_name"),
+        "team_name",
         "match_date",
         "match_label",
         "match_minute",

@@ -74,5 +74,14 @@ def with_player_name(rows: DataFrame, players: DataFrame) -> DataFrame:
     return rows.join(names, "player_id", "left")
 
 
+def with_team_name(shots: DataFrame, teams: DataFrame | None = None) -> DataFrame:
+    """Add ``team_name`` from a table of teams, or without one from the fixture that the shots were joined to."""
+    if teams is not None:
+        return shots.join(teams.select("wy_id", "name").toDF("team_id", "team_name"), "team_id", "left")
+    is_home, is_away = (F.col("team_id") == F.col(f"{side}_team_id") for side in ("home", "away"))
+    name = F.when(is_home, F.col("home_team_name")).when(is_away, F.col("away_team_name"))
+    return shots.withColumn("team_name", name)
+
+
 def shot_counts() -> list[Column]:
     return [F.count("*").alias("num_shots"), F.count_if("is_goal").alias("num_goals")]

@@ -1,12 +1,14 @@
 """Bulk imports of headerless CSV into keyed tables. Refused lines go to ``<table>_rejects``."""
 
 import json
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirstone.functions.text import matches_glob
@@ -14,7 +16,7 @@ from weirstone.operators.checksums import fingerprint
 from weirstone.operators.constraints import REASON, TableSpec, check_columns, split_lines
 from weirstone.operators.keyed_table import KeyedTable
 from weirstone.sources.batch_table import BatchTable
-from weirstone.sources.lines import object_lines
+from weirstone.sources.lines import file_lines, object_lines
 from weirstone.sources.merge_table import MergeRule, MergeTable
 from weirstone.workspace import materialize, scratch_scope
 
@@ -43,22 +45,28 @@ class ManifestEntry:
 
 
 def import_manifest(bucket: DataFrame, manifest_name: str, database: str) -> None:
-    """Load the files that the bucket's object ``manifest_name`` lists into the existing tables of ``database``.
+    """Load the objects that the bucket's object ``manifest_name`` lists into the existing tables of ``database``.
 
     The whole manifest is checked against the tables before any of them is loaded.
     """
-    entries = read_manifest(bucket, manifest_name)
-    tables = [KeyedTable(bucket.sparkSession, f"{database}.{entry.table_name}") for entry in entries]
-    for entry, table in zip(entries, tables, strict=True):
-        _check_entry(entry, table)
-    for entry, table in zip(entries, tables, strict=True):
+    found = bucket.where(F.col("name") == manifest_name).select("content").collect()
+    if not found:
+        raise ManifestError(f"The bucket has no object named {manifest_name}")
+    for entry, table in _checked_entries(bucket.sparkSession, found[0].content, database):
         import_lines(matching_lines(bucket, entry.file_patterns), table, list(entry.columns))
 
 
-def read_manifest(bucket: DataFrame, name: str) -> list[ManifestEntry]:
-    found = bucket.where(F.col("name") == name).select("content").collect()
-    if len(found) != 1:
-        raise ManifestError(f"The bucket has no object named {name}")
+@scratch_scope()
+def import_manifest_file(spark: SparkSession, path: str, database: str) -> None:
+    """``import_manifest`` for files of any size. A relative pattern starts from the manifest's own folder."""
+    text = "".join(row.value for row in spark.read.text(path, wholetext=True).take(1))
+    for entry, table in _checked_entries(spark, text, database):
+        folder = posixpath.dirname(path)
+        patterns = [each if urlparse(each).scheme else posixpath.join(folder, each) for each in entry.file_patterns]
+        import_lines(file_lines(spark, patterns), table, list(entry.columns))
+
+
+def parse_manifest(text: str | bytes) -> list[ManifestEntry]:
     try:
         return [
             ManifestEntry(
@@ -66,10 +74,10 @@ def read_manifest(bucket: DataFrame, name: str) -> list[ManifestEntry]:
                 tuple(entry["file_patterns"]),
                 {column["column_name"]: column["type_name"] for column in entry["columns"]},
             )
-            for entry in json.loads(found[0].content)["tables"]
+            for entry in json.loads(text)["tables"]
         ]
     except (KeyError, TypeError, ValueError) as error:
-        raise ManifestError(f"{name} is not an import manifest: {error!r}") from error
+        raise ManifestError(f"This is not an import manifest: {error!r}") from error
 
 
 def matching_lines(bucket: DataFrame, patterns: Sequence[str]) -> DataFrame:
@@ -115,6 +123,13 @@ def _quarantine(verdicts: DataFrame, table: str, records: DataFrame) -> DataFram
     return rejects.read([batch])
 
 
+def _checked_entries(spark: SparkSession, text: str | bytes, database: str) -> list[tuple[ManifestEntry, KeyedTable]]:
+    targets = [(entry, KeyedTable(spark, f"{database}.{entry.table_name}")) for entry in parse_manifest(text)]
+    for entry, table in targets:
+        _check_entry(entry, table)
+    return targets
+
+
 def _check_entry(entry: ManifestEntry, table: KeyedTable) -> None:
     if not table.spark.catalog.tableExists(table.name):
         raise ManifestError(f"{table.name} does not exist")

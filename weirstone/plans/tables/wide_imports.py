@@ -15,7 +15,7 @@ from weirstone.operators.constraints import MALFORMED, REASON
 from weirstone.operators.wide_table import WideTable
 from weirstone.sources.batch_table import BatchTable
 from weirstone.sources.catalog import TableExistsError
-from weirstone.sources.sequence_files import read_cells
+from weirstone.sources.sequence_files import Decoder, decode_json_cells, read_cells
 from weirstone.streaming.runner import start_stream
 from weirstone.workspace import concurrently, materialize, persisted, scratch_scope
 
@@ -24,14 +24,16 @@ BACKUP_RETENTION = timedelta(days=7)
 
 
 @scratch_scope()
-def import_cell_files(spark: SparkSession, pattern: str, table: str, families: Sequence[str]) -> WideTable:
+def import_cell_files(
+    spark: SparkSession, pattern: str, table: str, families: Sequence[str], decode: Decoder = decode_json_cells
+) -> WideTable:
     """Create the table if need be, and merge in the cells of the SequenceFiles that match ``pattern``.
 
     Unreadable records and cells of other families go to ``<table>_rejects``. A rerun changes neither table.
     """
     target = WideTable.create(spark, table, families)
     reason = F.when(F.isnotnull("unreadable"), MALFORMED).when(~target.accepts(), UNDECLARED_FAMILY)
-    cells = materialize(read_cells(spark, pattern).withColumn(REASON, reason))
+    cells = materialize(read_cells(spark, pattern, decode).withColumn(REASON, reason))
     refused = cells.where(F.isnotnull(REASON))
     BatchTable(spark, f"{table}_rejects").append(refused, fingerprint(refused))
     target.merge(cells.where(F.isnull(REASON)))

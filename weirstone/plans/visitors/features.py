@@ -57,49 +57,47 @@ def visit_origin() -> list[Column]:
     return [*map(F.col, copied), F.coalesce("geo_network.country", F.lit("")).alias("country")]
 
 
-def first_visits(sessions: DataFrame, splits: DateRanges) -> DataFrame:
+def first_visits(sessions: DataFrame, splits: DateRanges = SPLITS) -> DataFrame:
     """The first visits dated within one of the ranges, with its name as ``split``."""
     within = {name: F.col("visit_date").between(*days) for name, days in splits.items()}
     split = F.coalesce(*[F.when(is_within, name) for name, is_within in within.items()])
     return sessions.where(is_first_visit() & reduce(or_, within.values())).withColumn("split", split)
 
 
-def with_label(visits: DataFrame, sessions: DataFrame) -> DataFrame:
+def return_buyers(sessions: DataFrame) -> DataFrame:
+    return sessions.where(is_return_purchase()).select(VISITOR).distinct()
+
+
+def with_label(visits: DataFrame, buyers: DataFrame) -> DataFrame:
     """Add the 0/1 label. Only the buyers are joined, who are a small share of all visitors."""
-    buyers = sessions.where(is_return_purchase()).select(VISITOR).distinct().withColumn(LABEL, F.lit(1).cast("long"))
-    return join_summary(visits, buyers, [VISITOR]).fillna({LABEL: 0})
+    return join_summary(visits, buyers.withColumn(LABEL, F.lit(1).cast("long")), [VISITOR]).fillna({LABEL: 0})
 
 
-def baseline_features(sessions: DataFrame, splits: DateRanges = SPLITS) -> DataFrame:
-    """Whether each first visit bounced and how long it lasted."""
-    visits = first_visits(sessions, splits)
+def baseline_features(visits: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Whether each of the first visits bounced and how long it lasted."""
     behaviour = [counter("bounces"), counter("time_on_site")]
-    return with_label(visits.select(VISITOR, "visit_id", "split", *behaviour), sessions)
+    return with_label(visits.select(VISITOR, "visit_id", "split", *behaviour), buyers)
 
 
-def rich_features(sessions: DataFrame, splits: DateRanges = SPLITS, id_separator: str = "-") -> DataFrame:
+def rich_features(visits: DataFrame, buyers: DataFrame, id_separator: str = "-") -> DataFrame:
     """Checkout progress, behaviour, origin, device and country of each first visit that has a hit.
 
     Rows of a visit that agree on everything but their hits merge into one. Missing page views count as zero in
     training only; elsewhere they stay null and the model fills in its mean.
     """
-    visits = (
-        first_visits(sessions, splits)
-        .where(hit_count() > 0)
-        .select(
-            VISITOR,
-            F.concat(VISITOR, F.lit(id_separator), F.col("visit_id").cast("string")).alias("unique_session_id"),
-            "split",
-            furthest_step().alias("step"),
-            counter("bounces"),
-            counter("time_on_site"),
-            "totals.pageviews",
-            *visit_origin(),
-        )
+    described = visits.where(hit_count() > 0).select(
+        VISITOR,
+        F.concat(VISITOR, F.lit(id_separator), F.col("visit_id").cast("string")).alias("unique_session_id"),
+        "split",
+        furthest_step().alias("step"),
+        counter("bounces"),
+        counter("time_on_site"),
+        "totals.pageviews",
+        *visit_origin(),
     )
     identity = ["unique_session_id", "split", LABEL]
-    traits = visits.drop(VISITOR, "step", *identity).columns
-    merged = with_label(visits, sessions).groupBy(*identity, *traits).agg(F.max("step").alias("step"))
+    traits = described.drop(VISITOR, "step", *identity).columns
+    merged = with_label(described, buyers).groupBy(*identity, *traits).agg(F.max("step").alias("step"))
     pageviews = F.coalesce("pageviews", F.when(F.col("split") == "train", 0))
     return merged.withColumn("pageviews", pageviews).select(
         *identity, F.col("step").alias("latest_ecommerce_progress"), *traits

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirstone.operators.logistic import Fit, LogisticModel, fit_logistic
-from weirstone.plans.visitors.features import LABEL, SPLITS, VISITOR, DateRanges, baseline_features, rich_features
-from weirstone.workspace import concurrently
+from weirstone.plans.visitors import features
+from weirstone.plans.visitors.features import LABEL, SPLITS, VISITOR, DateRanges
+from weirstone.workspace import concurrently, materialize
 
 PREDICTION = f"predicted_{LABEL}"
 PROBABILITIES = f"{PREDICTION}_probs"
@@ -18,49 +19,57 @@ _NOT_FEATURES = (VISITOR, "visit_id", "unique_session_id", "split")
 
 @dataclass(frozen=True)
 class PurchaseModel:
-    """The name under which a model is saved, and the feature table that it reads."""
+    """The name under which a model is saved, and how its features are made from first visits and buyers."""
 
     name: str
-    features: Callable[[DataFrame, DateRanges], DataFrame]
+    make_features: Callable[[DataFrame, DataFrame], DataFrame]
 
-    def train(self, sessions: DataFrame, database: str, splits: DateRanges = SPLITS) -> Fit:
-        """Fit on the 'train' split and save the model in ``database``, replacing an earlier one."""
-        fit = fit_logistic(self._rows(sessions, splits, "train").drop(*_NOT_FEATURES), LABEL)
-        fit.model.save(sessions.sparkSession, f"{database}.{self.name}", replace=True)
+
+BASELINE = PurchaseModel("customer_classification_model", features.baseline_features)
+IMPROVED = PurchaseModel("improved_customer_classification_model", features.rich_features)
+FINALIZED = PurchaseModel("finalized_classification_model", features.rich_features)
+
+
+class PurchaseStudy:
+    """Trains, grades and applies models on one history of sessions, keeping them in ``database``.
+
+    Finding the buyers takes a pass over every date, so that is done once for all models and splits.
+    """
+
+    def __init__(self, sessions: DataFrame, database: str, splits: DateRanges = SPLITS) -> None:
+        self._spark = sessions.sparkSession
+        self._sessions = sessions
+        self._database = database
+        self._splits = splits
+        self._buyers = materialize(features.return_buyers(sessions))
+
+    def train(self, model: PurchaseModel) -> Fit:
+        """Fit on the 'train' split and save the model, replacing an earlier one."""
+        fit = fit_logistic(self._rows(model, "train").drop(*_NOT_FEATURES), LABEL)
+        fit.model.save(self._spark, f"{self._database}.{model.name}", replace=True)
         return fit
 
-    def evaluate(self, sessions: DataFrame, database: str, splits: DateRanges = SPLITS) -> DataFrame:
+    def evaluate(self, model: PurchaseModel) -> DataFrame:
         """Grade the saved model on the 'evaluate' split."""
-        saved = LogisticModel.load(sessions.sparkSession, f"{database}.{self.name}")
-        return saved.evaluate(self._rows(sessions, splits, "evaluate"))
+        return self._saved(model).evaluate(self._rows(model, "evaluate"))
 
-    def score(self, sessions: DataFrame, database: str, splits: DateRanges = SPLITS) -> DataFrame:
+    def score(self, model: PurchaseModel) -> DataFrame:
         """The 'predict' split with the saved model's verdict and ``buy_probability``, predicted buyers first."""
-        saved = LogisticModel.load(sessions.sparkSession, f"{database}.{self.name}")
-        visits = self._rows(sessions, splits, "predict").drop("split")
+        visits = self._rows(model, "predict").drop("split")
         ids = [name for name in visits.columns if name in _NOT_FEATURES]
         buy_probability = F.col(PROBABILITIES)[0]["prob"].alias("buy_probability")
-        scored = saved.predict(visits).select(*ids, PREDICTION, buy_probability, *visits.drop(*ids).columns)
+        predicted = self._saved(model).predict(visits)
+        scored = predicted.select(*ids, PREDICTION, buy_probability, *visits.drop(*ids).columns)
         # With only two values to sort by, all rows would go to two tasks.
         return scored.orderBy(F.desc(PREDICTION), *ids)
 
-    def _rows(self, sessions: DataFrame, splits: DateRanges, split: str) -> DataFrame:
-        return self.features(sessions, {split: splits[split]})
+    def compare(self, models: Sequence[PurchaseModel]) -> DataFrame:
+        """Train and save each model, then grade the saved copies on the same later dates."""
+        return reduce(DataFrame.unionByName, concurrently(self._spark, self._train_and_grade, models))
 
-
-BASELINE = PurchaseModel("customer_classification_model", baseline_features)
-IMPROVED = PurchaseModel("improved_customer_classification_model", rich_features)
-FINALIZED = PurchaseModel("finalized_classification_model", rich_features)
-
-
-def compare_models(
-    sessions: DataFrame, models: Sequence[PurchaseModel], database: str, splits: DateRanges = SPLITS
-) -> DataFrame:
-    """Train and save each model, then grade the saved copies on the same later dates."""
-
-    def train_and_grade(model: PurchaseModel) -> DataFrame:
-        fit = model.train(sessions, database, splits)
-        return model.evaluate(sessions, database, splits).select(
+    def _train_and_grade(self, model: PurchaseModel) -> DataFrame:
+        fit = self.train(model)
+        return self.evaluate(model).select(
             F.lit(model.name).alias("model_name"),
             F.lit(fit.examples).cast("long").alias("train_rows"),
             F.lit(fit.positives).cast("long").alias("train_positives"),
@@ -70,4 +79,8 @@ def compare_models(
             "model_quality",
         )
 
-    return reduce(DataFrame.unionByName, concurrently(sessions.sparkSession, train_and_grade, models))
+    def _saved(self, model: PurchaseModel) -> LogisticModel:
+        return LogisticModel.load(self._spark, f"{self._database}.{model.name}")
+
+    def _rows(self, model: PurchaseModel, split: str) -> DataFrame:
+        return model.make_features(features.first_visits(self._sessions, {split: self._splits[split]}), self._buyers)

@@ -29,12 +29,14 @@ SCORECARD = LogisticModel(
 
 def visitor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline model's input: two behaviour signals and the label for every first visit."""
-    return features.baseline_features(_sessions(spark, data_dir))
+    sessions = _sessions(spark, data_dir)
+    return features.baseline_features(features.first_visits(sessions), features.return_buyers(sessions))
 
 
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The richer model's input: nine features and the label for every first visit with a hit."""
-    return features.rich_features(_sessions(spark, data_dir))
+    sessions = _sessions(spark, data_dir)
+    return features.rich_features(features.first_visits(sessions), features.return_buyers(sessions))
 
 
 def holdout_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,20 +61,19 @@ def feature_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_purchase_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the two-feature model and grade it on later months."""
-    return models.compare_models(_sessions(spark, data_dir), [models.BASELINE], scratch_database(spark, "models"))
+    return _study(spark, data_dir).compare([models.BASELINE])
 
 
 def return_purchase_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the richer features gain over the baseline, on the same later months."""
-    sessions, database = _sessions(spark, data_dir), scratch_database(spark, "models")
-    return models.compare_models(sessions, [models.BASELINE, models.IMPROVED], database).drop("train_positives")
+    return _study(spark, data_dir).compare([models.BASELINE, models.IMPROVED]).drop("train_positives")
 
 
 def score_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the final model and list the latest first visits, likely buyers first."""
-    sessions, database = _sessions(spark, data_dir), scratch_database(spark, "models")
-    models.FINALIZED.train(sessions, database)
-    return models.FINALIZED.score(sessions, database)
+    study = _study(spark, data_dir)
+    study.train(models.FINALIZED)
+    return study.score(models.FINALIZED)
 
 
 def predict_with_given_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +114,7 @@ def visitor_labels_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "web_sessions")
+
+
+def _study(spark: SparkSession, data_dir: str) -> models.PurchaseStudy:
+    return models.PurchaseStudy(_sessions(spark, data_dir), scratch_database(spark, "models"))

@@ -14,6 +14,7 @@ from weirstone.plans.visitors.features import (
     hit_count,
     is_first_visit,
     is_return_purchase,
+    return_buyers,
     with_label,
 )
 from weirstone.workspace import literal_frame
@@ -42,7 +43,7 @@ def grade_signals(sessions: DataFrame, days: tuple[str, str] = SPLITS["evaluate"
     """How well each raw signal ranks return buyers by itself. A model should beat the best of them."""
     signals = {"time_on_site": counter("time_on_site"), "pageviews": counter("pageviews"), "hit_count": hit_count()}
     visits = first_visits(sessions, {"evaluate": days}).withColumns(signals).select(VISITOR, *signals)
-    scores = with_label(visits, sessions).unpivot(LABEL, list(signals), "score_name", "score")
+    scores = with_label(visits, return_buyers(sessions)).unpivot(LABEL, list(signals), "score_name", "score")
     areas = roc_auc(scores, F.col("score"), F.col(LABEL) == 1, by=["score_name"])
     names = literal_frame(sessions.sparkSession, [(name,) for name in signals], "score_name string")
     complete = names.join(areas, "score_name", "left").fillna({"positives": 0, "negatives": 0})
@@ -56,7 +57,7 @@ def dwell_time_auc(sessions: DataFrame) -> DataFrame:
     an estimate would.
     """
     visits = sessions.where(is_first_visit()).select(VISITOR, "channel_grouping", _month(), counter("time_on_site"))
-    labelled = with_label(visits, sessions)
+    labelled = with_label(visits, return_buyers(sessions))
     return roc_auc(labelled, F.col("time_on_site"), F.col(LABEL) == 1, by=["channel_grouping", "visit_month"])
 
 

@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirstone.sources.datasets import SCHEMAS, dataset_path, stream_dataset
+from weirstone.sources.datasets import FILE_STREAM_OPTIONS, SCHEMAS, dataset_path, stream_dataset
 from weirstone.workspace import literal_frame, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -87,7 +87,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files that appear under ``folder``, as a stream. Spark's file source skips hidden and empty ones."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True).load(folder)
+    files = spark.readStream.load(folder, "binaryFile", schema, recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
     prefix = _open(spark, folder)[1].rstrip("/") + "/"
     return files.select(
         F.substr("path", F.instr("path", prefix) + len(prefix)).alias("name"),

@@ -46,6 +46,8 @@ SCHEMAS = {
         value binary""",
     "bucket_objects": "name string, updated_at timestamp, content binary",
 }
+# A backlog is worked off in batches of bounded size, and a file is not skipped for having an old date.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 256 << 30, "maxFileAge": "36500d"}
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -59,9 +61,9 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(dataset_path(data_dir, name))
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 256 << 30) -> DataFrame:
-    """A table of the data folder as a stream of its files. A backlog is worked off in batches of bounded size."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
+def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder as a stream of its files."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS)
     # A file stream takes a folder or a pattern, so the name is given as a pattern in case it is a single file.
     return reader.parquet(dataset_path(data_dir, "{" + name + "}"))
 

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Decoder = Callable[[Column], Column]
+
 _CELL_FIELDS = {"family": "string", "qualifier": "string", "ts_micros": "bigint", "export_no": "int", "value": "binary"}
 
 
@@ -14,9 +16,7 @@ def decode_json_cells(record: Column) -> Column:
     return F.from_json(record.cast("string"), f"array<struct<{fields}>>")
 
 
-def read_cells(
-    spark: SparkSession, pattern: str, decode: Callable[[Column], Column] = decode_json_cells
-) -> DataFrame:
+def read_cells(spark: SparkSession, pattern: str, decode: Decoder = decode_json_cells) -> DataFrame:
     """One row per cell in the matching files, whose keys are row keys. Keys and records may be text or bytes.
 
     ``decode`` turns the bytes of a record into an array of cells. Where it fails or leaves a field null, the row
