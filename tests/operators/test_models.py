@@ -64,6 +64,12 @@ def test_both_solvers_reach_the_maximum_likelihood(spark, monkeypatch, max_newto
     assert predicted == pytest.approx(logistic(design @ newton_fit(design, labels)), abs=1e-4)
 
 
+def test_one_absurd_value_does_not_flatten_its_feature(spark):
+    rows = [(0, False)] * 3000 + [(0, True), (100, False)] * 1000 + [(100, True)] * 3000 + [(10**8, True)]
+    model = fit_logistic(literal_frame(spark, rows, "seconds bigint, won boolean"), "won").model
+    assert (model.intercept, *model.weights) == pytest.approx((-math.log(3), math.log(9) / 100), rel=1e-3)
+
+
 def test_a_saved_model_predicts_the_same_and_is_replaced_only_on_request(spark, database):
     table = literal_frame(spark, [(0, 0), (0, 0), (0, 1), (1, 0), (1, 1), (1, 1), (5, None)], "x int, bought bigint")
     name, model = f"{database}.model", fit_logistic(table, "bought").model

@@ -68,6 +68,14 @@ def test_merged_batches_equal_one_aggregation_and_few_parts_stay_live(spark, dat
     assert set(table.parts.batches()) - set(table.superseded_parts()) == {"16", "17", "18"}
 
 
+def test_an_interrupted_merge_leaves_the_table_as_it_was(spark, database):
+    table = MergeTable(spark, f"{database}.totals", MergeRule(("id",), {"amount": "sum"}))
+    table.merge(spark.range(1).withColumn("amount", F.lit(1)))
+    with pytest.raises(Exception, match="planned"):
+        table.merge(failing(spark.range(4)).withColumn("amount", F.lit(1)))
+    assert (rows_of(table.read()), table.batch_count()) == ([(0, 1)], 1)
+
+
 @pytest.mark.parametrize("batch_id", [0, 3])
 def test_a_batch_of_another_stream_is_refused_and_not_skipped(spark, database, batch_id):
     table = MergeTable(spark, f"{database}.totals", MergeRule(("id",), {"amount": "sum"}))

@@ -45,8 +45,7 @@ def _bytewise(content: Column) -> Column:
 def decode_base64(text: Column) -> Column:
     """The bytes of standard, padded base64 in which white space is ignored; null for any other text."""
     packed = F.regexp_replace(text, r"\s+", "")
-    is_valid = (F.octet_length(packed) % 4 == 0) & packed.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z")
-    return F.when(is_valid, F.unbase64(packed))
+    return F.when(F.octet_length(packed) % 4 == 0, F.try_to_binary(packed, F.lit("base64")))
 
 
 def ends_with_any(text: Column, endings: Sequence[str]) -> Column:

@@ -31,7 +31,7 @@ _CLASS, _VECTOR = "example_class", "example_vector"
 MAX_NEWTON_WIDTH = 500
 # The ridge is too slight to move a weight. It only settles those that the data leave open, such as a shift of all
 # the categories of a feature against the intercept.
-_NEWTON = {"family": "binomial", "regParam": 1e-8, "tol": 1e-4, "maxIter": 30}
+_NEWTON = {"family": "binomial", "regParam": 1e-8, "tol": 1e-5, "maxIter": 40}
 _LBFGS = {"tol": 1e-8, "maxIter": 500}
 
 
@@ -150,7 +150,7 @@ def _solve(examples: DataFrame, encoding: Encoding, total: int) -> tuple[float,
     Newton's method needs about a tenth of the passes that L-BFGS does, but its work grows with the square of the
     model's width and it can overshoot. L-BFGS takes over in both cases.
     """
-    scales = [1 / (slot.spread or math.sqrt(slot.value_count / total) or 1) for slot in encoding.slots]
+    scales = [_scale(slot, total) for slot in encoding.slots]
     scaler = ElementwiseProduct(scalingVec=Vectors.dense(scales), inputCol="example_input", outputCol=_VECTOR)
     # Weights that add up to one make MLlib start from even odds, where Newton's method is at its safest.
     shares = (F.col(EXAMPLE_COUNT) / total).alias(EXAMPLE_COUNT)
@@ -166,3 +166,13 @@ def _solve(examples: DataFrame, encoding: Encoding, total: int) -> tuple[float,
         solution = LogisticRegression(**columns, **_LBFGS).fit(scaled)
         converged = solution.summary.totalIterations < _LBFGS["maxIter"]
     return solution.intercept, (solution.coefficients.toArray() * scales).tolist(), converged
+
+
+def _scale(slot: Slot, total: int) -> float:
+    """The factor that makes the solver's tolerance and ridge independent of a slot's unit or frequency.
+
+    Numbers get a spread of 100, which keeps the ridge negligible even if a few outliers account for most of it.
+    """
+    if slot.category is None:
+        return 100 / (slot.spread or 100)
+    return math.sqrt(total / slot.value_count)
