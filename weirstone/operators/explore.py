@@ -9,6 +9,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirstone.operators import partial_measures
 from weirstone.operators.fields import (
     Dimension,
     DistinctCount,
@@ -18,16 +19,16 @@ from weirstone.operators.fields import (
     Policies,
     RequestError,
     View,
+    column_name,
     passes,
+    short_name,
+    view_name,
 )
 from weirstone.operators.joins import join_summary
+from weirstone.operators.partial_measures import NamedMeasures
 
 Named = TypeVar("Named")
 FieldFilters = list[tuple[str, object]]
-NamedMeasures = list[tuple[str, Measure]]
-
-# How the partial results of a measure add up.
-_MERGES = {"count": F.sum, "sum": F.sum, "average": F.sum, "min": F.min, "max": F.max}
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class Explore:
         reachable = {self.base.name}
         for join in self.joins:
             view = join.view
-            if _view_of(join.source) not in reachable:
+            if view_name(join.source) not in reachable:
                 raise ValueError(f"{view.name} must be joined to the base view or to an earlier to-one view")
             own_only = [*view.measures.values(), *(view.dimensions.values() if join.to_many else ())]
             if any(each.uses for each in own_only if not isinstance(each, DistinctCount)):
@@ -65,7 +66,7 @@ class Explore:
 
         groups = self._aggregate(list(dict.fromkeys(dimensions)), needed, self.policies.row_filters(on_rows))
         for name, wanted in group_filters:
-            groups = groups.where(passes(F.col(_column(name)), wanted))
+            groups = groups.where(passes(F.col(column_name(name)), wanted))
         return _present(groups, [*dimensions, *measures])
 
     def rows(self, dimensions: Sequence[str], filters: Filters | None = None) -> DataFrame:
@@ -76,7 +77,7 @@ class Explore:
         self, cells: DataFrame, by: Sequence[str], dimensions: Sequence[str], filters: Filters | None = None
     ) -> DataFrame:
         """The base rows behind ``cells``, which are rows of ``query(by, ..., filters)``."""
-        keys = cells.select(cells.columns[: len(by)]).toDF(*map(_column, by))
+        keys = cells.select(cells.columns[: len(by)]).toDF(*map(column_name, by))
         behind = join_summary(self._listed([*by, *dimensions], filters), keys, keys.columns, "left_semi")
         return _present(behind, dimensions)
 
@@ -111,37 +112,39 @@ class Explore:
         They are reduced to one row per group with the base view's totals, and one row per group and distinct
         *link*: the key of a joined view that has measures, or a value to be counted once. Those views' own totals
         per key are then attached to the links, and everything is added up per group.
+
+        A to-many view that the request groups or filters by *slices* the result. Its key stands in for its
+        dimensions until the base rows have been reduced.
         """
         distinct = {name: each.dimension for name, each in measures.items() if isinstance(each, DistinctCount)}
-        additive = {name: each for name, each in measures.items() if name not in distinct}
-        own = _of_view(self.base, additive.items())
+        additive = [(name, each) for name, each in measures.items() if name not in distinct]
+        own = _of_view(self.base, additive)
         used = self._views_of([*dimensions, *dict(filters)])
         slicing = [join for join in self.joins if join.to_many and join.view.name in used]
-        measured = [join for join in self.joins if _of_view(join.view, additive.items())]
+        measured = [join for join in self.joins if _of_view(join.view, additive)]
         linked = [*distinct.values(), *[join.source for join in measured]]
 
         far = {join.view.name for join in slicing}
         near = used - far | self._views_of([*linked, *[join.source for join in slicing]])
         near = near.union(*[measure.uses for _, measure in own])
-        keys = {_column(name): self._dimension(name).value for name in dimensions if _view_of(name) not in far}
+        keys = {column_name(name): self._dimension(name).value for name in dimensions if view_name(name) not in far}
         keys |= {_slice_key(join): self._dimension(join.source).value for join in slicing}
         links = {_link(name): self._dimension(name).value for name in linked}
-        near_filters = [(name, wanted) for name, wanted in filters if _view_of(name) not in far]
+        near_filters = [(name, wanted) for name, wanted in filters if view_name(name) not in far]
         reduced = _reduce(self._joined(near, near_filters), keys, links, own)
 
         grouping = list(keys)
         for join in slicing:
-            sliced_by = [name for name in dimensions if _view_of(name) == join.view.name]
-            grouping = [key for key in grouping if key != _slice_key(join)] + [*map(_column, sliced_by)]
+            sliced_by = [name for name in dimensions if view_name(name) == join.view.name]
+            grouping = [key for key in grouping if key != _slice_key(join)] + [*map(column_name, sliced_by)]
             sliced = self._slice(reduced, join, sliced_by, _of_view(join.view, filters))
-            reduced = sliced.groupBy(*grouping, *links).agg(F.count("*"), *_merged(own))
+            reduced = sliced.groupBy(*grouping, *links).agg(*partial_measures.merge(own))
 
         reduced = reduced.withColumn("row_hash", F.hash(F.lit(0), *grouping, *links))
         for join in measured:
-            reduced = self._attach_totals(reduced, join, dimensions, _of_view(join.view, additive.items()), filters)
-        results = [_result(name, measure) for name, measure in additive.items()]
-        results += [F.count(_link(dimension)).alias(_column(name)) for name, dimension in distinct.items()]
-        return reduced.groupBy(*grouping).agg(F.count("*"), *results)
+            reduced = self._attach_totals(reduced, join, dimensions, _of_view(join.view, additive), filters)
+        counts = [F.count(_link(dimension)).alias(column_name(name)) for name, dimension in distinct.items()]
+        return reduced.groupBy(*grouping).agg(*partial_measures.finish(additive), *counts)
 
     def _slice(self, reduced: DataFrame, join: Join, dimensions: list[str], filters: FieldFilters) -> DataFrame:
         """Repeat each reduced row for every distinct combination of dimensions that it reaches in a to-many view."""
@@ -159,13 +162,13 @@ class Explore:
     ) -> DataFrame:
         """Give each link the partial results of the joined view's rows that it leads to within its group."""
         link, rows = _link(join.source), self._keyed_rows(join)
-        sliced_by = [name for name in dimensions if join.to_many and _view_of(name) == join.view.name]
-        keys = [link, *map(_column, sliced_by)]
+        sliced_by = [name for name in dimensions if join.to_many and view_name(name) == join.view.name]
+        keys = [link, *map(column_name, sliced_by)]
         if join.to_many:
             rows = rows.where(self._passes_all(_of_view(join.view, filters)))
-        totals = rows.select(F.col(join.key).alias(link), *self._values(sliced_by), *_partials(measures))
+        totals = rows.select(F.col(join.key).alias(link), *self._values(sliced_by), *partial_measures.start(measures))
         if join.to_many:
-            totals = totals.groupBy(keys).agg(*_merged(measures))
+            totals = totals.groupBy(keys).agg(*partial_measures.merge(measures))
         # Rows for other links have a null here and match nothing. A salt keeps them from meeting in one task.
         salted = reduced.withColumn("salt", F.when(F.isnull(link), F.col("row_hash")).otherwise(0))
         return join_summary(salted, totals.withColumn("salt", F.isnull(link).cast("int")), [*keys, "salt"])
@@ -198,49 +201,37 @@ class Explore:
         return reduce(and_, [passes(self._dimension(name).value, wanted) for name, wanted in filters], F.lit(True))
 
     def _values(self, dimensions: Iterable[str]) -> list[Column]:
-        return [self._dimension(name).value.alias(_column(name)) for name in dimensions]
+        return [self._dimension(name).value.alias(column_name(name)) for name in dimensions]
 
     def _views_of(self, dimensions: Iterable[str]) -> set[str]:
-        return {view for name in dimensions for view in (_view_of(name), *self._dimension(name).uses)}
+        return {view for name in dimensions for view in (view_name(name), *self._dimension(name).uses)}
 
     def _view(self, field_name: str) -> View:
         views = {view.name: view for view in (self.base, *[join.view for join in self.joins])}
-        if _view_of(field_name) not in views:
+        if view_name(field_name) not in views:
             raise RequestError(f"Unknown field {field_name}; fields start with one of {list(views)}")
-        return views[_view_of(field_name)]
+        return views[view_name(field_name)]
 
     def _dimension(self, name: str) -> Dimension:
         view = self._view(name)
-        if _short(name) in view.dimensions:
-            return view.dimensions[_short(name)]
-        if _short(name) in view.rows.columns:
+        if short_name(name) in view.dimensions:
+            return view.dimensions[short_name(name)]
+        if short_name(name) in view.rows.columns:
             return Dimension(F.col(name))
         raise RequestError(f"Unknown dimension {name}; {view.name} has {[*view.rows.columns, *view.dimensions]}")
 
     def _is_measure(self, name: str) -> bool:
-        return _short(name) in self._view(name).measures
+        return short_name(name) in self._view(name).measures
 
     def _measure(self, name: str) -> Measure:
         view = self._view(name)
         if not self._is_measure(name):
             raise RequestError(f"Unknown measure {name}; {view.name} has {list(view.measures)}")
-        return view.measures[_short(name)]
-
-
-def _view_of(name: str) -> str:
-    return name.partition(".")[0]
-
-
-def _short(name: str) -> str:
-    return name.partition(".")[2]
-
-
-def _column(name: str) -> str:
-    return name.replace(".", "__")
+        return view.measures[short_name(name)]
 
 
 def _link(name: str) -> str:
-    return f"link__{_column(name)}"
+    return f"link__{column_name(name)}"
 
 
 def _slice_key(join: Join) -> str:
@@ -248,58 +239,25 @@ def _slice_key(join: Join) -> str:
 
 
 def _of_view(view: View, named: Iterable[tuple[str, Named]]) -> list[tuple[str, Named]]:
-    return [(name, item) for name, item in named if _view_of(name) == view.name]
+    return [(name, item) for name, item in named if view_name(name) == view.name]
 
 
 def _present(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Select fields under their short names, with the view in front where two would clash."""
     names = list(dict.fromkeys(names))
-    shorts = [_short(name) for name in names]
-    labels = [_short(name) if shorts.count(_short(name)) == 1 else name.replace(".", "_") for name in names]
-    return rows.select(*map(_column, names)).toDF(*labels)
+    shorts = [short_name(name) for name in names]
+    labels = [short_name(name) if shorts.count(short_name(name)) == 1 else name.replace(".", "_") for name in names]
+    return rows.select(*map(column_name, names)).toDF(*labels)
 
 
 def _reduce(rows: DataFrame, keys: dict[str, Column], links: dict[str, Column], measures: NamedMeasures) -> DataFrame:
     """Per group of ``keys``: one row with the measures' partial results, and one for each value of each link."""
-    rows = rows.select(*[value.alias(name) for name, value in (keys | links).items()], *_partials(measures))
+    named = [value.alias(name) for name, value in (keys | links).items()]
+    rows = rows.select(*named, *partial_measures.start(measures))
     if not links:
-        return rows.groupBy(*keys).agg(F.count("*"), *_merged(measures))
+        return rows.groupBy(*keys).agg(*partial_measures.merge(measures))
     grouped = rows.groupingSets([[*keys], *[[*keys, link] for link in links]], *keys, *links)
     is_total = reduce(and_, [F.grouping(link) == 1 for link in links])
-    reduced = grouped.agg(is_total.alias("is_total"), *_merged(measures))
-    parts = [part for name, _ in measures for part in _part_names(name)]
+    reduced = grouped.agg(is_total.alias("is_total"), *partial_measures.merge(measures))
+    parts = partial_measures.part_names(measures)
     return reduced.withColumns({part: F.when(F.col("is_total"), F.col(part)) for part in parts})
-
-
-def _part_names(name: str) -> tuple[str, str]:
-    """Every measure is carried as a value and a count. Spark prunes the one that its result does not need."""
-    return f"{_column(name)}__value", f"{_column(name)}__count"
-
-
-def _partials(measures: NamedMeasures) -> list[Column]:
-    columns = []
-    for name, measure in measures:
-        value = measure.value if measure.where is None else F.when(measure.where, measure.value)
-        count = value.isNotNull().cast("long")
-        parts = (count if measure.function == "count" else value, count)
-        columns += [part.alias(label) for part, label in zip(parts, _part_names(name), strict=True)]
-    return columns
-
-
-def _merged(measures: NamedMeasures) -> list[Column]:
-    columns = []
-    for name, measure in measures:
-        value, count = _part_names(name)
-        columns += [_MERGES[measure.function](value).alias(value), F.sum(count).alias(count)]
-    return columns
-
-
-def _result(name: str, measure: Measure) -> Column:
-    value, count = _part_names(name)
-    if measure.function == "average":
-        result = F.try_divide(F.sum(value).cast("double"), F.sum(count))
-    elif measure.function == "count":
-        result = F.zeroifnull(F.sum(count))
-    else:
-        result = _MERGES[measure.function](value)
-    return (result.cast(measure.result_type) if measure.result_type else result).alias(_column(name))

@@ -29,6 +29,19 @@ class RequestError(ValueError):
     """A request names a field that does not exist or tries to get around a policy."""
 
 
+def view_name(field_name: str) -> str:
+    return field_name.partition(".")[0]
+
+
+def short_name(field_name: str) -> str:
+    return field_name.partition(".")[2]
+
+
+def column_name(field_name: str) -> str:
+    """The column that carries the field ``view.field`` while a request is worked out."""
+    return field_name.replace(".", "__")
+
+
 def passes(value: Column, wanted: object) -> Column:
     """Whether a value passes a filter. A null passes only ``{"is_null": True}``."""
     if isinstance(wanted, list | tuple):

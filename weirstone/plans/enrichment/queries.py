@@ -15,7 +15,7 @@ from weirstone.sources.batch_table import BatchTable
 from weirstone.sources.bucket import read_bucket, stream_bucket
 from weirstone.sources.catalog import publish_json
 from weirstone.sources.datasets import read_dataset
-from weirstone.workspace import scratch_database, scratch_path
+from weirstone.workspace import scratch_database, scratch_path, scratch_scope
 
 RECOGNISER = SuppliedModel(stand_ins.text_recogniser)
 TRANSLATOR = SuppliedModel(stand_ins.translator)
@@ -35,7 +35,8 @@ def image_object_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_text_table(spark: SparkSession, data_dir: str, reader: images.ImageReader = IMAGE_READER) -> DataFrame:
     """A table of the text found in the bucket's images, with its French translation."""
     table = KeyedTable.create(spark, _new_table(spark, "image_text"), images.IMAGE_TEXT)
-    images.append_image_text(read_bucket(spark, data_dir), table.name, reader)
+    with scratch_scope():
+        images.append_image_text(read_bucket(spark, data_dir), table.name, reader)
     return table.read()
 
 
@@ -48,8 +49,9 @@ def image_text_stream(spark: SparkSession, data_dir: str, reader: images.ImageRe
 
 def text_translation(spark: SparkSession, data_dir: str, model: SuppliedModel = STRICT_TRANSLATOR) -> DataFrame:
     """Every document in English. The model's responses are kept as JSON."""
-    translated = _translate_documents(spark, data_dir, model).drop("text", "translated_text")
-    stored = translation.read_translation(publish_json(translated, _new_table(spark, "translations")))
+    with scratch_scope():
+        translated = _translate_documents(spark, data_dir, model).drop("text", "translated_text")
+        stored = translation.read_translation(publish_json(translated, _new_table(spark, "translations")))
     return stored.select("doc_id", "source_language", _status(), "translated_text")
 
 
@@ -62,8 +64,9 @@ def speech_synthesis(spark: SparkSession, data_dir: str, model: SuppliedModel =
 
 def speech_transcription(spark: SparkSession, data_dir: str, model: SuppliedModel = TRANSCRIBER) -> DataFrame:
     """What is said in each of the bucket's recordings. The model's responses are kept as JSON."""
-    transcripts = speech.transcribe(read_bucket(spark, data_dir), model, speech.RecordingFormat())
-    stored = publish_json(transcripts, _new_table(spark, "transcripts"))
+    with scratch_scope():
+        transcripts = speech.transcribe(read_bucket(spark, data_dir), model, speech.RecordingFormat())
+        stored = publish_json(transcripts, _new_table(spark, "transcripts"))
     return stored.select("file_name", "request", "status", "transcript", "audio_bytes")
 
 
@@ -125,9 +128,10 @@ def detect_then_translate(spark: SparkSession, data_dir: str, model: SuppliedMod
     is_unknown = F.col("label") == languages.UNKNOWN_LANGUAGE
     train_detector(sentences.where(~is_unknown), "sentence", "label", detector)
     detected = detect_language(sentences.where(is_unknown).select("file_name", "sentence"), "sentence", detector)
-    english = translation.translate_foreign(detected, "sentence", "language", "en", model, send_language=True)
-    stored = publish_json(english.withColumnRenamed("language", "source_language"), _new_table(spark, "translations"))
-    return stored.select("file_name", "sentence", "source_language", "translated_text")
+    with scratch_scope():
+        english = translation.translate_foreign(detected, "sentence", "language", "en", model, send_language=True)
+        stored = publish_json(english, _new_table(spark, "translations"))
+    return stored.select("file_name", "sentence", F.col("language").alias("source_language"), "translated_text")
 
 
 def _translate_documents(spark: SparkSession, data_dir: str, model: SuppliedModel) -> DataFrame:

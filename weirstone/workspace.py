@@ -44,6 +44,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/weirstone-{spark.sparkContext.applicationId}/{purpose}-{unique_token()}"
 
 
+def scoped_path(spark: SparkSession, purpose: str) -> str:
+    """A ``scratch_path`` that lasts only until the enclosing ``scratch_scope`` ends, if there is one."""
+    path = scratch_path(spark, purpose)
+    _scoped_folders.get([]).append((spark, path))
+    return path
+
+
 def scratch_database(spark: SparkSession, purpose: str) -> str:
     """Create an empty database in the shared folder and return its name."""
     name = f"{purpose}_{unique_token()}"
@@ -58,15 +65,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcasts it in a join only if it really is small.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    path = scoped_path(spark, "rows")
     rows.write.parquet(path)
-    _scoped_folders.get([]).append((spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """When the block or decorated function ends, delete the folders that ``materialize`` created within it.
+    """When the block or decorated function ends, delete the intermediate results that were written within it.
 
     Nothing else is deleted. No DataFrame that rests on those folders may be read afterwards.
     """
