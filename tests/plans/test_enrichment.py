@@ -9,7 +9,7 @@ from tests.recording_models import bodies_in, recording
 from tests.support import assert_matches_sql, bucket_of, crash_after_writing, deliver, records_of, rows_of, run_sql
 from weirstone.operators.keyed_table import KeyedTable
 from weirstone.operators.supplied_model import SuppliedModel
-from weirstone.plans.enrichment import images, queries, speech, sql, stand_ins, translation
+from weirstone.plans.enrichment import images, languages, queries, speech, sql, stand_ins, translation
 from weirstone.sources.bucket import as_bucket, read_folder
 from weirstone.workspace import literal_frame
 
@@ -102,6 +102,17 @@ def test_held_out_documents_share_no_text_with_training_and_are_detected(spark,
     assert sum(on_long_texts) >= 0.93 * len(on_long_texts) > 0
 
 
+def test_copies_follow_their_first_labelled_document_into_the_held_out_set(spark, database, caplog):
+    # Made-up texts in two made-up languages.
+    documents = [(1, "ab", "abba"), (2, "xy", "xyzzy"), (10, "ab", "abba"), (15, "ab", ""), (20, "ab", None)]
+    documents += [(3, None, "baba"), (5, "ab", "baba"), (6, "xy", "baba")]
+    rows = literal_frame(spark, documents, "doc_id bigint, lang string, text string")
+    with caplog.at_level("INFO", "weirstone"):
+        verdicts = languages.evaluate_detector(rows, f"{database}.detector")
+    assert rows_of(verdicts.drop("confidence")) == [(5, "ab", "ab", True), (6, "xy", "ab", False)]
+    assert "accuracy of 0.5 on 2" in caplog.text
+
+
 # Made-up stand-in images; one is not valid UTF-8 on purpose.
 IMAGES = {
     "_french.jpg": b"fr\tBonjour\nen\tlater region\0\xff",

@@ -20,7 +20,7 @@ from tests.support import (
 )
 from weirstone.functions.pitch import Pitch
 from weirstone.operators.encoding import Encoding, Slot
-from weirstone.operators.logistic import LogisticModel
+from weirstone.operators.logistic import LogisticModel, collapse_examples
 from weirstone.plans.soccer import expected_goals, queries, reports, sql
 from weirstone.plans.soccer.analysis import MatchFiles, run_match_analysis
 from weirstone.plans.soccer.shots import describe_fixtures, select_penalties
@@ -121,6 +121,22 @@ def test_the_analysis_reads_a_camel_case_feed_with_a_file_of_teams(spark, databa
     ]
 
 
+def test_a_null_shot_type_is_a_category_and_a_shot_without_a_position_is_scored(spark, database):
+    schema = "is_goal boolean, shot_type string, shot_distance double, shot_angle double"
+    training = [(shot < goals, kind, 9.0, 40.0) for kind, goals in [("Shot", 1), (None, 3)] for shot in range(4)]
+    examples = collapse_examples(literal_frame(spark, training, schema))
+    expected_goals.train_goal_model(examples, f"{database}.model")
+    model = LogisticModel.load(spark, f"{database}.model")
+    fit = rows_of(expected_goals.fit_by_shot_type(model, examples).drop("log_loss"))
+    assert fit == [(None, 4, 3, pytest.approx(3)), ("Shot", 4, 1, pytest.approx(1))]
+
+    later = [(True, "Shot", None, None, None), (False, None, 9.0, None, 7)]
+    shots = literal_frame(spark, later, f"{schema}, player_id bigint")
+    finishers = expected_goals.rank_finishers(model, shots, dataset_of(spark, "soccer_players", []))
+    surplus = finishers.select("player_id", "goals_over_expected").collect()
+    assert surplus == [(None, pytest.approx(0.75)), (7, pytest.approx(-0.75))]
+
+
 def test_the_goal_model_is_never_overwritten(spark, database):
     shots = literal_frame(spark, [(True, 5.0), (False, 5.0)], "is_goal boolean, shot_distance double")
     expected_goals.train_goal_model(shots, f"{database}.model")

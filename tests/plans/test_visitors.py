@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_matches_sql,
@@ -16,6 +17,8 @@ from tests.support import (
 )
 from weirstone.plans.visitors import features, queries, reports, sql
 from weirstone.plans.visitors.features import LABEL
+from weirstone.plans.visitors.models import IMPROVED, PurchaseStudy
+from weirstone.sources.datasets import read_dataset
 
 BASELINE_NUMBERS = ["bounces", "time_on_site"]
 RICH_NUMBERS = [*BASELINE_NUMBERS, "latest_ecommerce_progress", "pageviews"]
@@ -86,6 +89,24 @@ def test_rows_of_a_visit_merge_before_page_views_are_filled(spark):
     ]
 
 
+def test_a_study_scores_visits_unlike_any_that_it_was_trained_on(spark, database):
+    history = [visit(str(n), "20160901", actions=[str(5 * (n % 2))], pageviews=3) for n in range(8)]
+    history += [visit(str(n), "20180101", first=False, bought=1) for n in (0, 1, 3, 5)]
+    strangers = [visit("idle", "20170701", actions=["x"]), visit("keen", "20170801", actions=["5"])]
+    strangers = [each | {"geo_network": {"country": "Mali"}} for each in strangers]
+    study = PurchaseStudy(dataset_of(spark, "web_sessions", [*history, visit("9", "20170501"), *strangers]), database)
+    for _ in range(2):
+        assert rows_of(study.compare([IMPROVED])) == [(IMPROVED.name, 8, 4, 1, 0, None, "poor")]
+    scored = rows_of(study.score(IMPROVED), "unique_session_id", "pageviews", "buy_probability")
+    assert scored == [("idle-1", None, pytest.approx(0.5)), ("keen-1", None, pytest.approx(0.75))]
+
+
+def test_a_small_audience_is_counted_exactly(spark):
+    visits = [visit("", "20160801"), visit("", "20160901", first=False, bought=1), visit("0", "20160901", bought=1)]
+    audience = reports.estimate_audience(dataset_of(spark, "web_sessions", visits * 2))
+    assert rows_of(audience) == [(None, None, 6, 2, 1), (None, "201608", 2, 1, 0), (None, "201609", 4, 2, 1)]
+
+
 def test_every_signal_is_listed_even_without_visits(spark):
     graded = reports.grade_signals(dataset_of(spark, "web_sessions", [visit("1", "20160901")]))
     assert rows_of(graded) == [(name, 0, 0, None, "poor") for name in ("hit_count", "pageviews", "time_on_site")]
@@ -105,6 +126,13 @@ def test_audience_estimates_are_close(spark, large_data_dir):
         assert list(estimated[group][1:]) == pytest.approx(counts, rel=0.03)
 
 
+def test_audience_estimates_do_not_depend_on_repeats_or_order(spark, large_data_dir):
+    sessions = read_dataset(spark, large_data_dir, "web_sessions").withColumn("channel_grouping", F.lit("all"))
+    repeated = sessions.unionByName(sessions).repartition(5)
+    estimates = [rows_of(reports.estimate_audience(rows).drop("session_rows")) for rows in (sessions, repeated)]
+    assert estimates[0] == estimates[1]
+
+
 def independent_chances(table: pd.DataFrame, rows: pd.DataFrame, numbers: list[str], texts: list[str]) -> np.ndarray:
     """The chances of ``rows`` under a maximum-likelihood fit on the training rows of ``table``."""
     training = table[table.split == "train"]

@@ -72,9 +72,14 @@ def estimate_audience(sessions: DataFrame) -> DataFrame:
     periods = months.withColumn("visit_month", F.explode(F.array("visit_month", F.lit(None))))
     return periods.groupBy("channel_grouping", "visit_month").agg(
         F.sum("session_rows").alias("session_rows"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("visitors", "return_buyers")],
+        *[_stable_estimate(F.hll_union_agg(name)).alias(name) for name in ("visitors", "return_buyers")],
     )
 
 
+def _stable_estimate(sketch: Column) -> Column:
+    """A sketch that was never merged estimates from the order of its input. Merging it with itself prevents that."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _month() -> Column:
     return F.substring("visit_date", 1, 6).alias("visit_month")

@@ -28,7 +28,7 @@ def object_lines(bucket: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         (F.col("position") + 1).cast("long").alias("line_no"),
         "line",
         "header",
-        (F.col("position") == F.col("header_position")).alias("is_header"),
+        F.col("position").eqNullSafe(F.col("header_position")).alias("is_header"),
         *keep,
     )
 
