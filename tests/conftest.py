@@ -32,7 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, as it does when its executor is lost.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -68,6 +68,21 @@ def test_merged_batches_equal_one_aggregation_and_few_parts_stay_live(spark, dat
     assert set(table.parts.batches()) - set(table.superseded_parts()) == {"16", "17", "18"}
 
 
+def test_parts_of_this_run_are_dropped_some_time_after_they_are_merged_away(spark, database, monkeypatch):
+    monkeypatch.setattr("weirstone.sources.merge_table.GRACE_BATCHES", 2)
+    table = MergeTable(spark, f"{database}.totals", MergeRule(("id",), {"amount": "sum"}))
+    rows = spark.range(1).withColumn("amount", F.lit(1))
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr(BatchTable, "_own_prefix", "an_earlier_application-")
+        table.merge(rows)
+    for _ in range(4):
+        table.merge(rows)
+    assert table.parts.batches() == ["1", "2", "3", "4", "5"]
+    table.merge(rows)
+    assert (table.parts.batches(), table.superseded_parts()) == (["1", "4", "5", "6"], ["1"])
+    assert rows_of(table.read()) == [(0, 6)]
+
+
 def test_an_interrupted_merge_leaves_the_table_as_it_was(spark, database):
     table = MergeTable(spark, f"{database}.totals", MergeRule(("id",), {"amount": "sum"}))
     table.merge(spark.range(1).withColumn("amount", F.lit(1)))

@@ -66,10 +66,20 @@ def test_a_match_analysis_that_failed_twice_ends_like_an_unbroken_one(spark, dat
     assert_matches_sql(spark.table(f"{database}.shot_distance_histogram"), soccer_sql.SHOT_DISTANCE_HISTOGRAM, data_dir)
 
 
+@pytest.mark.parametrize(("file_format", "text"), [("json", '{"n": 1}\n{"n"'), ("csv", "n\n1\n2,3")])
+def test_a_named_load_runs_once(spark, database, tmp_path, capsys, file_format, text):
+    (tmp_path / "rows").write_text(text)
+    for _ in range(2):
+        run("load", path=tmp_path, table=f"{database}.numbers", format=file_format, load_id="monday")
+    assert rows_of(spark.table(f"{database}.numbers"), "n") == [(1,)]
+    assert capsys.readouterr().out.count("malformed") == 2
+
+
 def test_an_import_is_backed_up_and_restored(spark, data_dir, bucket, database):
     KeyedTable.create(spark, f"{database}.Customer", specs.CUSTOMER)
     run("import-manifest", bucket=bucket, manifest="import/manifest.json", database=database)
     run("back-up", database=database, vault=f"{database}_vault", name="weekly", days=7)
+    run("expire-backups", vault=f"{database}_vault")
     run("restore", vault=f"{database}_vault", name="weekly", database=f"{database}_again")
     assert_matches_sql(spark.table(f"{database}_again.customer"), tables_sql.IMPORTED_CUSTOMERS, data_dir)
 

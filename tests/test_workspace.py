@@ -21,7 +21,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_scope_deletes_only_what_was_made_within_it(spark):
+def test_a_scope_deletes_only_what_was_made_within_it(spark, database):
     def some_file(size):
         return Path(urlparse(workspace.materialize(spark.range(size)).inputFiles()[0]).path)
 
@@ -29,4 +29,7 @@ def test_a_scope_deletes_only_what_was_made_within_it(spark):
     with workspace.scratch_scope():
         within = [some_file(1), *workspace.concurrently(spark, some_file, [2, 3])]
         assert all(path.exists() for path in within)
+        inner = workspace.scratch_database(spark, "inner")
+        spark.catalog.createTable(f"{inner}.borrowed", str(before.parent), "parquet")
+    assert spark.catalog.databaseExists(database) and not spark.catalog.databaseExists(inner)
     assert before.exists() and not any(path.exists() for path in within)

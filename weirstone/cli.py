@@ -29,6 +29,8 @@ from weirstone.session import build_session
 from weirstone.sources.bucket import open_bucket
 from weirstone.sources.catalog import create_database
 from weirstone.sources.datasets import stream_dataset
+from weirstone.sources.lines import file_lines
+from weirstone.sources.loads import load_csv, load_ndjson
 from weirstone.streaming.alerts import maintain_outbox
 from weirstone.workspace import scratch_scope
 
@@ -42,8 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A result is written to ``--output`` as Parquet, or else its first rows are shown."""
     options = _build_parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in find_queries().items():
-            print(f"{name}: {inspect.getdoc(query)}")
+        print("\n".join(f"{name}: {inspect.getdoc(query)}" for name, query in find_queries().items()))
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("weirstone").setLevel(logging.INFO)
@@ -88,6 +89,13 @@ def _match_analysis(spark: SparkSession, options: Namespace) -> DataFrame:
     return run_match_analysis(spark, files, options.database, model_name=options.model_name, pitch=pitch)
 
 
+def _load(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Append JSON lines, or CSV with headers, to a table with a detected schema. The result is the refused lines."""
+    if options.format == "json":
+        return load_ndjson(spark, options.path, options.table, options.load_id).rejects.read()
+    return load_csv(file_lines(spark, options.path), options.table, options.load_id).rejects.read()
+
+
 def _import_manifest(spark: SparkSession, options: Namespace) -> None:
     """Load the CSV files that a manifest lists into existing keyed tables."""
     if options.bucket:
@@ -114,6 +122,11 @@ def _restore(spark: SparkSession, options: Namespace) -> None:
     BackupVault(spark, options.vault).restore_database(options.name, options.database)
 
 
+def _expire_backups(spark: SparkSession, options: Namespace) -> None:
+    """Withdraw the backups whose retention has run out, and name the tables that can now be dropped."""
+    logger.info("Expired backups: %s", list(BackupVault(spark, options.vault).delete_expired()))
+
+
 def _traffic_alerts(spark: SparkSession, options: Namespace) -> DataFrame:
     """Bring the outbox of traffic alerts up to date with the samples that have arrived."""
     policy = AlertPolicy((replace(definitions.HIGH_TRAFFIC, threshold=options.threshold),))
@@ -162,11 +175,16 @@ def _build_parser() -> ArgumentParser:
     analysis.add_argument("--model-name", default="expected_goals_model")
     analysis.add_argument("--scales", type=float, nargs=4, default=(), metavar=("LENGTH", "X", "WIDTH", "Y"))
 
+    load = add("load", _load, "--path", "--table")
+    load.add_argument("--format", choices=["json", "csv"], required=True)
+    load.add_argument("--load-id", help="a name for this load, under which it is never done twice")
+
     manifest = add("import-manifest", _import_manifest, "--manifest", "--database")
     manifest.add_argument("--bucket", help="the bucket of which the manifest and its files are objects")
     add("import-cells", _import_cells, "--pattern", "--table").add_argument("--families", nargs="+", required=True)
     add("back-up", _back_up, "--database", "--vault", "--name").add_argument("--days", type=float, help="retention")
     add("restore", _restore, "--vault", "--name", "--database")
+    add("expire-backups", _expire_backups, "--vault")
 
     alerts = add("traffic-alerts", _traffic_alerts, "--data", "--table")
     alerts.add_argument("--threshold", type=float, default=definitions.HIGH_TRAFFIC.threshold, help="bytes per second")

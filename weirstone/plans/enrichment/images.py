@@ -103,7 +103,7 @@ def maintain_image_text(
     handled = BatchTable(bucket.sparkSession, table)
 
     def read_new_images(images: DataFrame, batch_id: int) -> None:
-        if str(batch_id) not in handled.batches():
+        if not handled.holds(str(batch_id)):
             handled.append(reader.read(images), str(batch_id))
 
     return start_stream(select_images(bucket).select("name", "content"), table, read_new_images, every)

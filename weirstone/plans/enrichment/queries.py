@@ -49,9 +49,10 @@ def image_text_stream(spark: SparkSession, data_dir: str, reader: images.ImageRe
 
 def text_translation(spark: SparkSession, data_dir: str, model: SuppliedModel = STRICT_TRANSLATOR) -> DataFrame:
     """Every document in English. The model's responses are kept as JSON."""
+    table = _new_table(spark, "translations")
     with scratch_scope():
         translated = _translate_documents(spark, data_dir, model).drop("text", "translated_text")
-        stored = translation.read_translation(publish_json(translated, _new_table(spark, "translations")))
+        stored = translation.read_translation(publish_json(translated, table))
     return stored.select("doc_id", "source_language", _status(), "translated_text")
 
 
@@ -64,9 +65,10 @@ def speech_synthesis(spark: SparkSession, data_dir: str, model: SuppliedModel =
 
 def speech_transcription(spark: SparkSession, data_dir: str, model: SuppliedModel = TRANSCRIBER) -> DataFrame:
     """What is said in each of the bucket's recordings. The model's responses are kept as JSON."""
+    table = _new_table(spark, "transcripts")
     with scratch_scope():
         transcripts = speech.transcribe(read_bucket(spark, data_dir), model, speech.RecordingFormat())
-        stored = publish_json(transcripts, _new_table(spark, "transcripts"))
+        stored = publish_json(transcripts, table)
     return stored.select("file_name", "request", "status", "transcript", "audio_bytes")
 
 
@@ -128,9 +130,10 @@ def detect_then_translate(spark: SparkSession, data_dir: str, model: SuppliedMod
     is_unknown = F.col("label") == languages.UNKNOWN_LANGUAGE
     train_detector(sentences.where(~is_unknown), "sentence", "label", detector)
     detected = detect_language(sentences.where(is_unknown).select("file_name", "sentence"), "sentence", detector)
+    table = _new_table(spark, "translations")
     with scratch_scope():
         english = translation.translate_foreign(detected, "sentence", "language", "en", model, send_language=True)
-        stored = publish_json(english, _new_table(spark, "translations"))
+        stored = publish_json(english, table)
     return stored.select("file_name", "sentence", F.col("language").alias("source_language"), "translated_text")
 
 

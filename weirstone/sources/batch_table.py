@@ -1,7 +1,7 @@
 """Append-only tables in which a batch is stored exactly once, however often the job that writes it is rerun."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,19 +34,17 @@ class BatchTable:
 
     def batches(self) -> list[str]:
         """The names of the stored batches, sorted."""
-        if not self.exists():
-            return []
-        partitions = self.spark.sql(f"SHOW PARTITIONS {sql_name(self.name)}").collect()
-        return sorted(row.partition.split("/")[0].removeprefix(f"{BATCH}=") for row in partitions)
+        return sorted(self._attempts())
+
+    def holds(self, batch: str) -> bool:
+        return bool(self._attempts(f"PARTITION ({BATCH} = '{_checked(batch)}')"))
 
     def append(self, rows: DataFrame, batch: str) -> bool:
         """Store ``rows``, matching columns by name, unless the batch is stored already. Says whether it wrote."""
-        if not re.fullmatch(r"[\w-]+", batch, re.ASCII):
-            raise ValueError(f"{batch!r} is not a batch name of letters, digits, underscores and hyphens")
-        if batch in self.batches():
+        if self.holds(batch):
             return False
         self.create(rows.schema)
-        target = f"{sql_name(self.name)} PARTITION ({BATCH} = '{batch}', {ATTEMPT} = '{unique_token()}')"
+        target = f"{sql_name(self.name)} {_partition(batch, self._own_prefix + unique_token())}"
         rows.sparkSession.sql(f"INSERT INTO {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
         return True
 
@@ -54,3 +52,30 @@ class BatchTable:
         """The rows of the given batches, or of all that are stored now. Later batches do not change the result."""
         wanted = self.batches() if batches is None else list(batches)
         return self.spark.table(self.name).where(F.col(BATCH).isin(wanted)).drop(BATCH, ATTEMPT)
+
+    def drop_own_batches(self, batches: Collection[str]) -> None:
+        """Drop those of the batches that this Spark application wrote. Older ones are left to the table's owner."""
+        for batch, attempt in self._attempts().items():
+            if batch in batches and attempt.startswith(self._own_prefix):
+                self.spark.sql(f"ALTER TABLE {sql_name(self.name)} DROP {_partition(batch, attempt)}")
+
+    @property
+    def _own_prefix(self) -> str:
+        return re.sub(r"\W", "_", self.spark.sparkContext.applicationId) + "-"
+
+    def _attempts(self, only: str = "") -> dict[str, str]:
+        """The attempt that stored each batch."""
+        if not self.exists():
+            return {}
+        partitions = self.spark.sql(f"SHOW PARTITIONS {sql_name(self.name)} {only}").collect()
+        return dict(re.findall(r"=([^/]*)", row.partition) for row in partitions)
+
+
+def _partition(batch: str, attempt: str) -> str:
+    return f"PARTITION ({BATCH} = '{_checked(batch)}', {ATTEMPT} = '{_checked(attempt)}')"
+
+
+def _checked(name: str) -> str:
+    if not re.fullmatch(r"[\w-]+", name, re.ASCII):
+        raise ValueError(f"{name!r} is not a name of letters, digits, underscores and hyphens")
+    return name

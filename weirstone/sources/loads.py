@@ -42,7 +42,7 @@ def load_ndjson(spark: SparkSession, path: str, name: str, load_id: str | None =
     it is valid UTF-8 holding exactly one JSON object that fits those types.
     """
     load, load_id = _open_load(spark, name), load_id or unique_token()
-    if load_id in load.rejects.batches():
+    if load.rejects.holds(load_id):
         return load
     detected = spark.read.json(path, columnNameOfCorruptRecord=_UNREADABLE, recursiveFileLookup=True)
     schema = _extend(load.table, detected.drop(_UNREADABLE).schema)
@@ -72,7 +72,7 @@ def load_csv(lines: DataFrame, name: str, load_id: str | None = None) -> Load:
     quoting is unsound, its field count is not its header's, or a value does not fit a column the table already has.
     """
     load, load_id = _open_load(lines.sparkSession, name), load_id or unique_token()
-    if load_id in load.rejects.batches():
+    if load.rejects.holds(load_id):
         return load
     records = materialize(csv_records(lines).select("file_name", "line", "names", "fields"))
     types = _detect_csv_types(records)

@@ -12,6 +12,8 @@ from weirstone.sources.catalog import drop_own_table, quoted, sql_name
 
 # Every 4th batch is merged with the three before it, every 16th with the fifteen before it, and so on.
 _FAN_IN = 4
+# A part that was merged into another is kept for this many more batches, for queries that are still reading it.
+GRACE_BATCHES = 64
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,8 @@ class MergeTable:
                 rows = rows.unionByName(self.parts.read(sorted(absorbed)))
             reduced = rows.groupBy(*map(quoted, self.rule.keys)).agg(*map(F.expr, self._aggregates_sql(rows)))
             self.parts.append(reduced, str(stored + 1))
+            if stored >= GRACE_BATCHES:
+                self.parts.drop_own_batches(self.superseded_parts(GRACE_BATCHES))
         elif batch_id != stored - 1:
             raise ValueError(f"{self.name} holds {stored} batches, so batch {batch_id} is from another stream")
         self._refresh_view()
@@ -72,9 +76,13 @@ class MergeTable:
         """The rows that the rule's published query starts from."""
         return self.spark.sql(self._merged_sql())
 
-    def superseded_parts(self) -> list[str]:
-        """Batches of ``parts`` that the view no longer reads. Their owner may drop those partitions."""
-        return sorted(set(self.parts.batches()) - set(_live_parts(self.batch_count())), key=int)
+    def superseded_parts(self, batches_ago: int = 0) -> list[str]:
+        """The batches of ``parts`` that the view had stopped reading by then.
+
+        Those that this Spark application wrote are dropped in time. The table's owner may drop the others.
+        """
+        count = max(self.batch_count() - batches_ago, 0)
+        return [part for part in self.parts.batches() if int(part) <= count and part not in _live_parts(count)]
 
     def drop(self) -> bool:
         """Drop the table if this Spark application created it, and say whether it did."""

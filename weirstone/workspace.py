@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
@@ -20,7 +20,7 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-_scoped_folders: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scoped_folders")
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def unique_token() -> str:
@@ -47,14 +47,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def scoped_path(spark: SparkSession, purpose: str) -> str:
     """A ``scratch_path`` that lasts only until the enclosing ``scratch_scope`` ends, if there is one."""
     path = scratch_path(spark, purpose)
-    _scoped_folders.get([]).append((spark, path))
+    if scope := _scope.get():
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        scope.callback(folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete, folder, True)
     return path
 
 
 def scratch_database(spark: SparkSession, purpose: str) -> str:
-    """Create an empty database in the shared folder and return its name."""
+    """Create an empty database in the shared folder and return its name. It ends with any ``scratch_scope``."""
     name = f"{purpose}_{unique_token()}"
     spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :path", {"name": name, "path": scratch_path(spark, purpose)})
+    if scope := _scope.get():
+        scope.callback(spark.sql, "DROP DATABASE IDENTIFIER(:name) CASCADE", {"name": name})
     return name
 
 
@@ -72,19 +76,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """When the block or decorated function ends, delete the intermediate results that were written within it.
+    """When the block or decorated function ends, delete the intermediate results and scratch databases made in it.
 
-    Nothing else is deleted. No DataFrame that rests on those folders may be read afterwards.
+    Nothing else is deleted. No DataFrame that rests on them may be read afterwards.
     """
-    created = []
-    outer = _scoped_folders.set(created)
-    try:
+    with ExitStack() as clean_up:
+        clean_up.callback(_scope.reset, _scope.set(clean_up))
         yield
-    finally:
-        _scoped_folders.reset(outer)
-        for spark, path in created:
-            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 @contextmanager
