@@ -64,6 +64,8 @@ def test_a_match_analysis_that_failed_twice_ends_like_an_unbroken_one(spark, dat
         assert len(sizes) == 9 and sizes["tag_names"] == 1
         assert all(sizes[name] == read_dataset(spark, data_dir, name).count() for name in inputs.values())
     assert_matches_sql(spark.table(f"{database}.shot_distance_histogram"), soccer_sql.SHOT_DISTANCE_HISTOGRAM, data_dir)
+    with pytest.raises(ValueError, match="other files or settings"):
+        run("match-analysis", "--scales", "120", "100", "80", "100", database=database, **options)
 
 
 @pytest.mark.parametrize(("file_format", "text"), [("json", '{"n": 1}\n{"n"'), ("csv", "n\n1\n2,3")])

@@ -22,6 +22,7 @@ _SPELLINGS = {
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
+    """Whether the pattern matches all of the text. '$' would also allow a line break at its end."""
     return text.rlike(rf"\A(?:{pattern})\z")
 
 

@@ -29,6 +29,7 @@ def window_start(number: Column, period: timedelta) -> Column:
 
 
 def floor_time(instant: Column, period: timedelta) -> Column:
+    """The start of the window that holds ``instant``."""
     return window_start(window_number(instant, period), period)
 
 

@@ -30,6 +30,7 @@ class Metric:
     period: timedelta = MINUTE
 
     def selects(self) -> Column:
+        """Whether a sample is of this metric."""
         return (F.col("resource_type") == self.resource_type) & (F.col("metric_type") == self.metric_type)
 
     def rates(self, samples: DataFrame) -> DataFrame:
@@ -37,6 +38,7 @@ class Metric:
         return self.rates_of(distinct_readings(samples.where(self.selects()), [SERIES]))
 
     def rates_of(self, readings: DataFrame) -> DataFrame:
+        """The rates of readings that are already finite and distinct."""
         return (counter_rates if self.is_cumulative else delta_rates)(readings, [SERIES], self.period)
 
     def start_of(self, window_no: Column) -> Column:
@@ -54,6 +56,7 @@ class Condition:
 
     @property
     def windows(self) -> int:
+        """How many high windows in a row make a breach."""
         return whole_periods(self.duration, self.metric.period)
 
 

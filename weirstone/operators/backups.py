@@ -54,6 +54,7 @@ class BackupVault:
     def back_up_database(
         self, name: str, database: str, retention: timedelta | None = None, now: datetime | None = None
     ) -> None:
+        """``back_up`` every table of a database. A view is copied as the rows that it shows."""
         tables = [f"{database}.{table}" for table in catalog.list_tables(self.spark, database)]
         self.back_up(name, tables, retention, now)
 
@@ -63,6 +64,7 @@ class BackupVault:
         return sorted(view.viewName for view in views if not view.isTemporary)
 
     def record(self, name: str) -> DataFrame:
+        """The backup's list of copies."""
         if not self.spark.catalog.tableExists(self._view(name)):
             raise BackupError(f"There is no backup named {name}")
         return self.spark.table(self._view(name))
@@ -91,6 +93,7 @@ class BackupVault:
         concurrently(self.spark, restore_table, destinations)
 
     def restore_database(self, name: str, database: str, now: datetime | None = None) -> None:
+        """``restore`` every table of a backup under its own name in another database."""
         tables = [entry.table_name for entry in self.record(name).collect()]
         catalog.create_database(self.spark, database)
         self.restore(name, {table: f"{database}.{table}" for table in tables}, now)

@@ -54,6 +54,8 @@ class ColumnSpec:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A table's columns in order, and the names of those that identify a row."""
+
     columns: tuple[ColumnSpec, ...]
     primary_key: tuple[str, ...] = ()
 
@@ -70,6 +72,7 @@ class TableSpec:
         return [column.name for column in self.columns if column.required]
 
     def values_in(self, rows: DataFrame) -> list[Column]:
+        """Every declared column, taken from ``rows`` by name and converted to its type."""
         return [column.value_in(rows).alias(column.name) for column in self.columns]
 
 

@@ -59,6 +59,7 @@ class Encoding:
         return cls.from_rows(spark.table(name).collect())
 
     def save(self, spark: SparkSession, name: str, *, replace: bool = False) -> None:
+        """Store the encoding as the table ``name``, with one row per slot."""
         publish_table(literal_frame(spark, self.slots, SLOT_SCHEMA).coalesce(1), name, replace=replace)
 
     @property
@@ -67,6 +68,7 @@ class Encoding:
 
     @property
     def category_slots(self) -> dict[str, list[Slot]]:
+        """The slots of each text feature, in order."""
         by_feature: dict[str, list[Slot]] = {}
         for slot in self.slots:
             if slot.category is not None:
@@ -103,6 +105,7 @@ class Encoding:
 
 
 def input_name(feature: str) -> str:
+    """The column in which ``Encoding.with_inputs`` puts a feature."""
     return f"{feature}_model_input"
 
 

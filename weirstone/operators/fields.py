@@ -116,5 +116,6 @@ class Policies:
     unless: tuple[str, ...] = ()
 
     def row_filters(self, requested: Filters) -> list[tuple[str, object]]:
+        """All row filters in force for a request. A field can have two: a fixed one and the caller's."""
         conditional = {} if requested.keys() & set(self.unless) else self.conditional
         return [*self.always_where.items(), *{**conditional, **self.required, **requested}.items()]

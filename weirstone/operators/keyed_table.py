@@ -51,6 +51,7 @@ class KeyedTable:
 
     @property
     def spec(self) -> TableSpec:
+        """The table's current columns and rules. A table that was made elsewhere has no rules yet."""
         rules = json.loads(catalog.table_properties(self.spark, self.name).get(_RULES, "{}"))
         required, max_lengths = rules.get("required", ()), rules.get("max_lengths", {})
         columns = [ColumnSpec(name, kind, name in required, max_lengths.get(name)) for name, kind in self.read().dtypes]

@@ -11,6 +11,7 @@ LOWEST_GRADE = "poor"
 
 
 def grade_auc(area: Column) -> Column:
+    """A word for how good an area is. A null area gets the lowest grade."""
     return F.coalesce(*[F.when(area > bound, grade) for grade, bound in GRADES.items()], F.lit(LOWEST_GRADE))
 
 

@@ -63,6 +63,7 @@ def select_images(bucket: DataFrame) -> DataFrame:
 
 
 def describe_images(bucket: DataFrame) -> DataFrame:
+    """Each image's name, ending, upload time, size and SHA-256."""
     name = F.col("name")
     return select_images(bucket).select(
         name.alias("file_name"),

@@ -12,7 +12,7 @@ from weirstone.operators.language import detect_language, train_detector
 from weirstone.operators.supplied_model import ANSWER, SuppliedModel
 from weirstone.plans.enrichment import images, languages, speech, stand_ins, translation
 from weirstone.sources.batch_table import BatchTable
-from weirstone.sources.bucket import read_bucket, stream_bucket
+from weirstone.sources.bucket import read_bucket, read_folder, stream_bucket
 from weirstone.sources.catalog import publish_json
 from weirstone.sources.datasets import read_dataset
 from weirstone.workspace import scratch_database, scratch_path, scratch_scope
@@ -27,9 +27,9 @@ IMAGE_READER = images.ImageReader(RECOGNISER, TRANSLATOR)
 DETECTOR_TRAINING_END = datetime(2024, 2, 26, tzinfo=UTC)
 
 
-def image_object_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucket's images, with the size and digest of their bytes."""
-    return images.describe_images(read_bucket(spark, data_dir))
+def image_object_scan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The images in the bucket, or in a folder of files, with the size and digest of their bytes."""
+    return images.describe_images(read_folder(spark, folder) if folder else read_bucket(spark, data_dir))
 
 
 def image_text_table(spark: SparkSession, data_dir: str, reader: images.ImageReader = IMAGE_READER) -> DataFrame:

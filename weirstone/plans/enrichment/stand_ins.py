@@ -14,6 +14,7 @@ ship_with_tasks(__name__)
 
 
 def text_recogniser() -> Model:
+    """Annotates each line that holds a tab, and refuses an image that is not UTF-8."""
     def annotate(request: Request) -> str:
         regions = [line.split("\t", 1) for line in _legible_part(request).split("\n") if "\t" in line]
         return json.dumps({"textAnnotations": [{"locale": locale, "description": text} for locale, text in regions]})
@@ -38,6 +39,7 @@ def strict_translator() -> Model:
 
 
 def speech_recogniser() -> Model:
+    """Hears the recording's text, or nothing if that is empty, and refuses one that is not UTF-8."""
     def transcribe(request: Request) -> str:
         speech = _legible_part(request)
         return json.dumps({"results": [{"alternatives": [{"transcript": speech}]}] if speech else []})

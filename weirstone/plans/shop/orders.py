@@ -105,6 +105,7 @@ def revenue_per_order(items: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def with_buyer(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the age, city and state of ``user_id``, which are null for an unknown user."""
     profile = ["age", "city", "state"]
     buyers = users.select(F.col("id").alias("user_id"), *profile)
     return rows.join(buyers, "user_id", "left").select(*rows.columns, *profile)

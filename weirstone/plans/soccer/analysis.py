@@ -1,7 +1,8 @@
 """The whole match analysis, from files to result tables."""
 
 import hashlib
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -12,13 +13,15 @@ from weirstone.functions.pitch import Pitch
 from weirstone.operators.logistic import LogisticModel, collapse_examples
 from weirstone.plans.soccer import expected_goals, reports
 from weirstone.plans.soccer.shots import STANDARD_PITCH, describe_fixtures, select_penalties, select_shots
-from weirstone.sources.catalog import create_database, publish_table
+from weirstone.sources.catalog import create_database, publish_table, set_table_property, table_properties
 from weirstone.sources.datasets import SCHEMAS, conform
 from weirstone.sources.lines import file_lines
 from weirstone.sources.loads import load_csv, load_ndjson
 from weirstone.workspace import concurrently, scratch_scope
 
 _SCHEMAS = SCHEMAS | {"soccer_teams": "wy_id bigint, name string"}
+_RESULTS = ("penalty_success", "shot_distance_histogram", "expected_goals_train", "unlikely_goals")
+_MADE_FROM = "weirstone.made_from"
 
 
 @dataclass(frozen=True)
@@ -50,14 +53,23 @@ def run_match_analysis(
 
     Returns ``output_name``, ``stage`` and ``row_count`` for every table. A table is named after its output unless
     ``table_names`` maps that to another name. A failed step raises. Every step leaves either a complete table or
-    none, so running again with the same arguments skips what is done and carries on.
+    none, so running again with the same arguments skips what is done and carries on. Running with other files or
+    scales is refused while the results of the earlier ones are in the way.
     """
 
     def table(output: str) -> str:
         return f"{database}.{(table_names or {}).get(output, output)}"
 
-    create_database(spark, database)
     paths = {name: path for name, path in asdict(files).items() if path}
+    model_table, made_from = f"{database}.{model_name}", json.dumps([paths, asdict(pitch), model_name])
+    create_database(spark, database)
+    missing = _missing_tables(spark, [model_table, *map(table, _RESULTS)], made_from)
+
+    def store(name: str, write: Callable[[DataFrame, str], object], rows: DataFrame) -> None:
+        if name in missing:
+            write(rows, name)
+            set_table_property(spark, name, _MADE_FROM, made_from)
+
     frames = concurrently(spark, lambda name: _load(spark, name, paths[name], table(name)), paths)
     loaded = dict(zip(paths, frames, strict=True))
     events, players, teams = loaded["match_events"], loaded["soccer_players"], loaded.get("soccer_teams")
@@ -65,9 +77,7 @@ def run_match_analysis(
     shots = select_shots(events, pitch)
     fixtures = describe_fixtures(loaded["soccer_matches"], loaded["soccer_competitions"])
     training_shots = collapse_examples(expected_goals.labelled_shots(shots, fixtures, "train"))
-    model_table = f"{database}.{model_name}"
-    if not spark.catalog.tableExists(model_table):
-        expected_goals.train_goal_model(training_shots, model_table)
+    store(model_table, expected_goals.train_goal_model, training_shots)
     model = LogisticModel.load(spark, model_table)
 
     results = {
@@ -76,10 +86,9 @@ def run_match_analysis(
         "expected_goals_train": expected_goals.fit_by_shot_type(model, training_shots),
         "unlikely_goals": expected_goals.rank_unlikely_goals(model, events, fixtures, players, teams, pitch),
     }
-    missing = [output for output in results if not spark.catalog.tableExists(table(output))]
-    concurrently(spark, lambda output: publish_table(results[output], table(output)), missing)
+    concurrently(spark, lambda output: store(table(output), publish_table, results[output]), _RESULTS)
 
-    stages = dict.fromkeys(paths, "load") | dict.fromkeys(results, "result")
+    stages = dict.fromkeys(paths, "load") | dict.fromkeys(_RESULTS, "result")
     counts = [
         spark.table(table(output)).agg(
             F.lit(output).alias("output_name"), F.lit(stage).alias("stage"), F.count("*").alias("row_count")
@@ -89,6 +98,15 @@ def run_match_analysis(
     return reduce(DataFrame.unionByName, counts)
 
 
+def _missing_tables(spark: SparkSession, tables: Sequence[str], made_from: str) -> list[str]:
+    """The tables that are still to be made. Those that exist must stem from the same inputs."""
+    present = [table for table in tables if spark.catalog.tableExists(table)]
+    for table in present:
+        if json.loads(table_properties(spark, table).get(_MADE_FROM, made_from)) != json.loads(made_from):
+            raise ValueError(f"{table} was made from other files or settings; choose another database or name")
+    return [table for table in tables if table not in present]
+
+
 def _load(spark: SparkSession, name: str, path: str, table: str) -> DataFrame:
     """Load one input, once per path, and read its table back."""
     load_id = hashlib.sha256(path.encode()).hexdigest()[:16]

@@ -63,6 +63,7 @@ def calibration(model: LogisticModel, shots: DataFrame, bands: int = 10) -> Data
 
 
 def evaluate_goal_model(model: LogisticModel, shots: DataFrame) -> DataFrame:
+    """One row with the shots' real and expected goals, the mean loss, the ROC area and its grade."""
     names = {"examples": "num_shots", "positives": "num_goals", "expected_positives": "expected_goals"}
     return model.evaluate(shots).withColumnsRenamed(names)
 

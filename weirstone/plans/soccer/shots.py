@@ -39,6 +39,7 @@ def select_shots(
 
 
 def select_penalties(events: DataFrame) -> DataFrame:
+    """The ``id``, ``player_id`` and ``is_goal`` of every penalty kick."""
     penalties = events.where((F.col("event_name") == FREE_KICK) & (F.col("sub_event_name") == PENALTY))
     return penalties.select("id", "player_id", has_tag(F.col("tags"), GOAL_TAG).alias("is_goal"))
 
@@ -64,6 +65,7 @@ def describe_fixtures(matches: DataFrame, competitions: DataFrame) -> DataFrame:
 
 
 def in_split(shots: DataFrame, fixtures: DataFrame, split: str) -> DataFrame:
+    """The shots of the 'train' or the 'holdout' matches, with the columns of their fixture."""
     return shots.join(fixtures.where(F.col("split") == split), "match_id")
 
 

@@ -67,6 +67,7 @@ def import_manifest_file(spark: SparkSession, path: str, database: str) -> None:
 
 
 def parse_manifest(text: str | bytes) -> list[ManifestEntry]:
+    """The entries of JSON whose ``tables`` each have a ``table_name``, ``file_patterns`` and ``columns``."""
     try:
         return [
             ManifestEntry(
@@ -81,6 +82,7 @@ def parse_manifest(text: str | bytes) -> list[ManifestEntry]:
 
 
 def matching_lines(bucket: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """The lines of the objects that match any of the patterns, each object once."""
     is_wanted = reduce(or_, [matches_glob(F.col("name"), pattern) for pattern in patterns], F.lit(False))
     return object_lines(bucket.where(is_wanted))
 

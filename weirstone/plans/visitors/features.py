@@ -32,6 +32,7 @@ def is_first_visit() -> Column:
 
 
 def is_return_purchase() -> Column:
+    """A visit with a transaction that is not the visitor's first, which the feed marks with a null."""
     return F.isnull("totals.new_visits") & (F.col("totals.transactions") > 0)
 
 
@@ -65,6 +66,7 @@ def first_visits(sessions: DataFrame, splits: DateRanges = SPLITS) -> DataFrame:
 
 
 def return_buyers(sessions: DataFrame) -> DataFrame:
+    """The distinct visitors who bought on a return visit, on any date."""
     return sessions.where(is_return_purchase()).select(VISITOR).distinct()
 
 

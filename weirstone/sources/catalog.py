@@ -28,6 +28,7 @@ def quoted(column: str) -> str:
 
 
 def columns_ddl(schema: StructType) -> str:
+    """A schema as a column list in which everything is nullable, as Parquet reads it."""
     return schema.toNullable().toDDL()
 
 

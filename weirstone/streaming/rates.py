@@ -38,6 +38,7 @@ class Revision:
         return recent.where(F.col(window_no) >= F.col("since") - lookback).drop("since")
 
     def with_since(self, rows: DataFrame) -> DataFrame:
+        """The rows of the revised series, with their ``since``."""
         return join_summary(rows, self.series, [SERIES], "inner")
 
 
