@@ -60,6 +60,13 @@ def test_an_insert_with_a_bad_row_stores_nothing(regions, values, columns):
     assert rows_of(regions.read()) == [(1, None)]
 
 
+@pytest.mark.parametrize("many", [0, 100], ids=["stored", "recomputed"])
+def test_verdicts_do_not_change_once_their_good_rows_are_in_the_table(spark, regions, monkeypatch, many):
+    monkeypatch.setattr("weirstone.operators.keyed_table.MANY_CONTESTED_KEYS", many)
+    verdicts = regions.append(literal_frame(spark, [(1,), (2,), (2,)], "id int"))
+    assert rows_of(verdicts) == [(1, None), (2, "duplicate_key"), (2, "duplicate_key")]
+
+
 def test_an_added_column_is_null_in_old_rows_and_enforced_in_new_ones(spark, regions):
     regions.insert_values([(1, "EU")])
     regions.add_column(ColumnSpec("code", max_length=1))

@@ -18,6 +18,8 @@ DUPLICATE_KEY = "duplicate_key"
 GROUP_REFUSED = "group_refused"
 
 _RULES = "weirstone.constraints"
+# With more contested keys than this, finding their rows takes a shuffle, which is worth doing only once.
+MANY_CONTESTED_KEYS = 2_000_000
 
 
 class ConstraintError(ValueError):
@@ -99,13 +101,17 @@ class KeyedTable:
         keyed = keyed.withColumn("_place", F.struct(*order) if order else F.lit(None).cast("int"))
         stored = self.read().select([F.col(catalog.quoted(column.name)).alias(name) for name, column in key.items()])
 
+        contested = _contested_keys(keyed.where(F.isnull(REASON)), stored)
+        if not (contested_count := contested.count()):
+            return checked
         conflict = (
             F.when(F.col("_is_stored"), KEY_EXISTS)
             .when(F.col("_place") == F.col("_first_place"), None)
             .when(F.col("_uses") > 1, DUPLICATE_KEY)
         )
-        joined = keyed.join(_contested_keys(keyed.where(F.isnull(REASON)), stored), list(key), "left")
-        return joined.withColumn(REASON, F.coalesce(REASON, conflict)).select(*map(catalog.quoted, checked.columns))
+        joined = keyed.join(contested, list(key), "left").withColumn(REASON, F.coalesce(REASON, conflict))
+        verdicts = joined.select(*map(catalog.quoted, checked.columns))
+        return materialize(verdicts) if contested_count > MANY_CONTESTED_KEYS else verdicts
 
     def store(self, verdicts: DataFrame) -> None:
         """Append the rows that ``judge`` accepted."""
