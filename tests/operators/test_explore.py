@@ -55,13 +55,12 @@ def brute_force(tables, dimensions, measures, filters):
         view, column = field.split(".")
         return combination[view] and combination[view][column]
 
+    def matches(name, key, wanted):
+        return [row for row in tables[name] if wanted is not None and row[key] == wanted] or [None]
+
     combinations = [{"sales": row} for row in tables["sales"]]
     for name, (source, key, _) in JOINS.items():
-        combinations = [
-            each | {name: match}
-            for each in combinations
-            for match in [row for row in tables[name] if row[key] == value(each, source) is not None] or [None]
-        ]
+        combinations = [each | {name: row} for each in combinations for row in matches(name, key, value(each, source))]
     groups = defaultdict(list) if dimensions else {(): []}
     for each in combinations:
         if all(value(each, field) == (None if isinstance(kept, dict) else kept) for field, kept in filters.items()):

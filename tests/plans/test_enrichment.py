@@ -6,7 +6,16 @@ from urllib.parse import unquote_to_bytes
 import pytest
 
 from tests.recording_models import bodies_in, recording
-from tests.support import assert_matches_sql, bucket_of, crash_after_writing, deliver, records_of, rows_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    bucket_of,
+    case_id,
+    crash_after_writing,
+    deliver,
+    records_of,
+    rows_of,
+    run_sql,
+)
 from weirstone.operators.keyed_table import KeyedTable
 from weirstone.operators.supplied_model import SuppliedModel
 from weirstone.plans.enrichment import images, languages, queries, speech, sql, stand_ins, translation
@@ -25,7 +34,7 @@ from weirstone.workspace import literal_frame
         (queries.speech_transcription, sql.TRANSCRIPTS),
         (queries.audio_payload_export, sql.EXPORTED_AUDIO),
     ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
+    ids=case_id,
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), statement, data_dir)
@@ -190,6 +199,15 @@ def test_only_sound_responses_become_files_and_a_rerun_changes_nothing(spark, tm
         assert written == {"r/wrapped.json.mp3": b"abc", "r/%2E%2E/empty.mp3": b""}
 
 
+@pytest.mark.parametrize(("share_answers", "calls"), [(False, 3), (True, 2)])
+def test_equal_recordings_keep_their_rows_and_can_share_a_call(spark, tmp_path, share_answers, calls):
+    bucket = bucket_of(spark, {"a.flac": b"oui\0", "b.flac": b"oui\0", "c.flac": b"", "d.FLAC": b"non"})
+    model = recording(stand_ins.speech_recogniser, tmp_path)
+    results = speech.transcribe(bucket, model, speech.RecordingFormat(), share_answers=share_answers)
+    assert rows_of(results, "status", "transcript") == [("no_speech", None), ("ok", "oui"), ("ok", "oui")]
+    assert len(bodies_in(tmp_path)) == calls
+
+
 def test_an_unusable_response_is_an_error_of_its_row(spark):
     echo = SuppliedModel(lambda: lambda requests: [json.loads(request.body)["q"] for request in requests])
     texts = literal_frame(spark, [('{"translatedText": "fine"}',), ("{}",), ("<html>",)], "text string")

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import assert_matches_sql, at, bucket_of, crash_after_writing, deliver, rows_of
+from tests.support import assert_matches_sql, at, bucket_of, case_id, crash_after_writing, deliver, rows_of
 from weirstone.plans.lake import queries, sql, tags
 from weirstone.plans.lake.discovery import Lake
 from weirstone.sources.bucket import as_bucket, read_folder, stream_folder, write_folder
@@ -10,7 +10,7 @@ from weirstone.workspace import literal_frame
 @pytest.mark.parametrize(
     ("query", "statement"),
     [(queries.lake_asset_discovery, sql.LAKE_ASSETS), (queries.lake_schema_discovery, sql.LAKE_SCHEMAS)],
-    ids=lambda value: getattr(value, "__name__", "sql"),
+    ids=case_id,
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), statement, data_dir)

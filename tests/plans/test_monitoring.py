@@ -2,7 +2,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support import assert_matches_sql, at, dataset_of, rows_of, run_sql
+from tests.support import assert_matches_sql, at, case_id, dataset_of, rows_of, run_sql
 from weirstone.plans.monitoring import queries, reports, sql
 from weirstone.plans.monitoring.definitions import EXECUTION_TIME, HIGH_TRAFFIC
 from weirstone.workspace import literal_frame
@@ -25,7 +25,7 @@ from weirstone.workspace import literal_frame
         (queries.log_latency_metric_stream, sql.EXECUTION_TIME_METRIC),
         (queries.uptime_check_stream, sql.UPTIME_BY_SERVER),
     ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
+    ids=case_id,
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), statement, data_dir)

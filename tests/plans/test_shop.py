@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, dataset_of, plan_of, rows_of
+from tests.support import assert_matches_sql, case_id, dataset_of, plan_of, rows_of
 from weirstone.operators.fields import RequestError
 from weirstone.plans.shop import orders, queries, sql
 from weirstone.plans.shop.queries import GROSS_MARGIN, ITEM_COUNT, REVENUE
@@ -30,7 +30,7 @@ from weirstone.sources.datasets import read_dataset
         (queries.event_session_facts_funnel, sql.SESSION_FACTS_AND_FUNNEL),
         (queries.event_explore, sql.EVENTS_BY_SEGMENT),
     ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
+    ids=case_id,
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), statement, data_dir)

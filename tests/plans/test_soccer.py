@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import (
     assert_matches_sql,
     at,
+    case_id,
     dataset_of,
     logistic,
     newton_fit,
@@ -41,7 +42,7 @@ GOAL = [{"id": 101}]
         (queries.clear_chances, sql.CLEAR_CHANCES),
         (queries.event_tag_counts, sql.EVENT_TAG_COUNTS),
     ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
+    ids=case_id,
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), statement, data_dir)

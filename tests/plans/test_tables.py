@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from tests.support import assert_matches_sql, at, bucket_of, rows_of
+from tests.support import assert_matches_sql, at, bucket_of, case_id, rows_of
 from weirstone.operators.backups import BackupVault
 from weirstone.operators.keyed_table import KeyedTable
 from weirstone.plans.tables import csv_imports, databases, queries, specs, sql, wide_imports
@@ -27,7 +27,7 @@ from weirstone.workspace import scratch_database
         (queries.wide_latest_view, sql.LATEST_SESSION_ROWS),
         (queries.wide_cells_upsert_stream, sql.CURRENT_CELLS),
     ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
+    ids=case_id,
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), statement, data_dir)

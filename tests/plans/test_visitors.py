@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    case_id,
     dataset_of,
     logistic,
     newton_fit,
@@ -38,7 +39,7 @@ RICH_TEXTS = ["source", "medium", "channel_grouping", "device_category", "countr
         (queries.checkout_funnel_by_channel, sql.CHECKOUT_FUNNEL),
         (queries.visitor_labels_stream, sql.VISITOR_LABELS),
     ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
+    ids=case_id,
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), statement, data_dir)

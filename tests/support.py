@@ -110,6 +110,11 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
+def case_id(value: object) -> str:
+    """Names a test case after its query and not after its SQL."""
+    return getattr(value, "__name__", "sql")
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     if expected:

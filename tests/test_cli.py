@@ -28,6 +28,10 @@ def run(*words, **options):
     main([*words, *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]])
 
 
+def load_constant_translator():
+    return lambda requests: ['{"translatedText": "mine"}'] * len(requests)
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     run("list")
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
@@ -41,6 +45,12 @@ def test_a_query_is_written_to_a_new_folder_only(spark, data_dir, tmp_path):
         run("query", "penalty_success", data=data_dir, output=tmp_path / "out")
 
 
+def test_a_query_takes_the_callers_model(spark, data_dir, tmp_path):
+    model = f"model={__name__}:load_constant_translator"
+    run("query", "text_translation", data=data_dir, model=model, output=tmp_path / "out")
+    assert set(rows_of(spark.read.parquet(str(tmp_path / "out")), "translated_text")) == {("mine",)}
+
+
 def test_an_explore_request_is_shown(spark, data_dir, capsys):
     run("explore", data=data_dir, request=json.dumps({"explore": "events", "measures": ["events.event_count"]}))
     assert f"{read_dataset(spark, data_dir, 'events').count()}|" in capsys.readouterr().out

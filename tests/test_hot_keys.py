@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, configured, plan_of
+from tests.support import assert_matches_sql, case_id, configured, plan_of
 from weirstone.plans.enrichment import queries as enrichment
 from weirstone.plans.enrichment.translation import translate
 from weirstone.plans.monitoring import queries as monitoring
@@ -63,7 +63,7 @@ def full_scale(spark):
         (shop.same_order_fanout_totals, shop_sql.BASKET_TOTALS),
         (tables.primary_key_violations, tables_sql.REPEATED_KEYS),
     ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
+    ids=case_id,
 )
 def test_a_hot_join_key_is_split_over_tasks(spark, hot_dir, query, statement):
     result = query(spark, hot_dir)
@@ -80,7 +80,7 @@ def test_a_hot_join_key_is_split_over_tasks(spark, hot_dir, query, statement):
         (monitoring.incident_log_context, monitoring_sql.INCIDENT_LOG_CONTEXT),
         (tables.wide_latest_view, tables_sql.LATEST_SESSION_ROWS),
     ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
+    ids=case_id,
 )
 def test_a_hot_group_gives_whole_results(spark, hot_dir, query, statement):
     assert_matches_sql(query(spark, hot_dir), statement, hot_dir)

@@ -48,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("weirstone").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(settings=dict(each.split("=", 1) for each in options.conf))
+    spark = SparkSession.getActiveSession() or build_session(settings=_pairs(options.conf))
     names_tables = vars(options).keys() & {"database", "table"}
     if names_tables and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         logger.warning("This session has no metastore, so the next one will not know the tables that it stores")
@@ -74,7 +74,8 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one of the listed queries on a data folder."""
-    return find_queries()[options.name](spark, options.data)
+    models = {name: SuppliedModel(pkgutil.resolve_name(loader)) for name, loader in _pairs(options.model).items()}
+    return find_queries()[options.name](spark, options.data, **models)
 
 
 def _explore(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -152,6 +153,10 @@ def _discover_lake(spark: SparkSession, options: Namespace) -> DataFrame:
     return lake.discover_assets(bucket)
 
 
+def _pairs(assignments: Sequence[str]) -> dict[str, str]:
+    return dict(each.split("=", 1) for each in assignments)
+
+
 def _build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="weirstone", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -166,7 +171,11 @@ def _build_parser() -> ArgumentParser:
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         return command
 
-    add("query", _query, "--data").add_argument("name", choices=list(find_queries()), metavar="NAME")
+    query = add("query", _query, "--data")
+    query.add_argument("name", choices=list(find_queries()), metavar="NAME")
+    query.add_argument(
+        "--model", action="append", default=[], metavar="PARAMETER=MODULE:LOADER", help="a model to use for a stand-in"
+    )
     add("explore", _explore, "--data", "--request")
 
     inputs = ["--events", "--matches", "--competitions", "--players", "--tag-names"]

@@ -87,9 +87,10 @@ def supplied_model_inference(
 ) -> DataFrame:
     """Run three models over all images, recordings and documents, and list each input's raw answer or error."""
     bucket = read_bucket(spark, data_dir)
+    transcripts = speech.transcribe(bucket, transcriber, speech.RecordingFormat(), share_answers=True)
     answers = {
         "recognition": (images.recognise_text(bucket, recogniser), "name"),
-        "transcription": (speech.transcribe(bucket, transcriber, speech.RecordingFormat()), "file_name"),
+        "transcription": (transcripts, "file_name"),
         "translation": (_translate_documents(spark, data_dir, translator), "doc_id"),
     }
     listed = [

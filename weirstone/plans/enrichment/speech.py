@@ -54,11 +54,14 @@ def synthesise(texts: DataFrame, key: str, text: str, model: SuppliedModel, voic
     publish_table(audio, table, replace=True)
 
 
-def transcribe(bucket: DataFrame, model: SuppliedModel, recording: RecordingFormat) -> DataFrame:
+def transcribe(
+    bucket: DataFrame, model: SuppliedModel, recording: RecordingFormat, *, share_answers: bool = False
+) -> DataFrame:
     """One row per recording: ``file_name``, ``request``, ``audio_bytes``, the answer, ``transcript`` and ``status``.
 
     The model gets the audio as the payload and answers ``{"results": [{"alternatives": [{"transcript"}]}]}``, with
-    one result per stretch of speech. Each request names its own file, so there is nothing to share and no shuffle.
+    one result per stretch of speech. Each request names its own file and no audio is shuffled. With
+    ``share_answers`` the name is not sent, and equal recordings are transcribed once.
     """
     config = _settings(
         encoding=recording.encoding, sampleRateHertz=recording.sample_rate_hertz, languageCode=recording.language_code
@@ -70,7 +73,10 @@ def transcribe(bucket: DataFrame, model: SuppliedModel, recording: RecordingForm
         F.col("size_bytes").alias("audio_bytes"),
         "content",
     )
-    answers = answer_each(recordings, model, F.col("request"), "content")
+    if share_answers:
+        answers = answer_distinct(recordings, model, F.to_json(F.struct(config.alias("config"))), "content")
+    else:
+        answers = answer_each(recordings, model, F.col("request"), "content")
     parsed = parse_response(answers, "results array<struct<alternatives: array<struct<transcript: string>>>>")
     best = F.transform("results", lambda result: F.get(result["alternatives"], 0)["transcript"])
     status = F.when(F.isnotnull("error"), "error").when(F.isnull("transcript"), "no_speech").otherwise("ok")

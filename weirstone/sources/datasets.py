@@ -52,7 +52,8 @@ FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 256 << 30, "maxFileAge": "36500d"}
 
 def dataset_path(data_dir: str, name: str) -> str:
     """An absolute path, because the catalog would resolve a relative one against a database's folder."""
-    return f"{data_dir if urlparse(data_dir).scheme else os.path.abspath(data_dir)}/{name}.parquet"
+    folder = os.fspath(data_dir)
+    return f"{folder if urlparse(folder).scheme else os.path.abspath(folder)}/{name}.parquet"
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

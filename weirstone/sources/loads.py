@@ -8,8 +8,10 @@ import logging
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,19 +77,19 @@ def load_csv(lines: DataFrame, name: str, load_id: str | None = None) -> Load:
     if load.rejects.holds(load_id):
         return load
     records = materialize(csv_records(lines).select("file_name", "line", "names", "fields"))
-    types = _detect_csv_types(records)
-    headers = dict(zip(_column_names(list(types)), types, strict=True))
-    schema = _extend(load.table, T.StructType([T.StructField(column, types[headers[column]]) for column in headers]))
-
-    values, is_misfit = [], F.lit(False)
-    for column, header in headers.items():
-        text = F.get("fields", (F.array_position("names", header) - 1).cast("int"))
-        data_type = next(field.dataType for field in schema if field.name.lower() == column.lower())
-        values.append(parse_as(text, data_type).alias(column))
-        if data_type != types[header]:
-            is_misfit |= text.isNotNull() & parse_as(text, data_type).isNull()
+    detected = _detect_csv_types(records)
+    headers = dict(zip(_column_names(list(detected)), detected, strict=True))
+    fields = [T.StructField(column, detected[header]) for column, header in headers.items()]
+    schema = _extend(load.table, T.StructType(fields))
+
+    texts = {column: _field_under(headers.get(column)) for column in schema.names}
+    values = {column: parse_as(text, schema[column].dataType) for column, text in texts.items()}
+    retyped = [field.name for field in fields if field.dataType != schema[field.name].dataType]
+    is_misfit = reduce(or_, [texts[column].isNotNull() & values[column].isNull() for column in retyped], F.lit(False))
     checked = records.withColumn("reason", F.when(F.isnull("fields"), "malformed").when(is_misfit, "bad_type"))
-    load.table.append(checked.where(F.isnull("reason")).select(values or F.lit(None).alias(schema.names[0])), load_id)
+
+    rows = checked.where(F.isnull("reason")).select([value.alias(column) for column, value in values.items()])
+    load.table.append(rows, load_id)
     _finish(load, checked.where(F.isnotnull("reason")).select("file_name", "line", "reason"), load_id)
     return load
 
@@ -140,6 +142,11 @@ def _drops_fields(detected: T.DataType, stored: T.DataType) -> bool:
     return False
 
 
+def _field_under(header: str | None) -> Column:
+    """A record's field under a header name; null if its file has no such column."""
+    return F.get("fields", (F.array_position("names", F.lit(header).cast("string")) - 1).cast("int"))
+
+
 def _detect_csv_types(records: DataFrame) -> dict[str, T.DataType]:
     """The type of each header name, in the order of the headers."""
     cells = records.select(F.posexplode(F.arrays_zip("names", "fields")).alias("position", "cell"))
