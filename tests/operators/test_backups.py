@@ -9,6 +9,7 @@ from weirstone.operators.backups import BackupError, BackupVault
 from weirstone.operators.checksums import fingerprint
 from weirstone.operators.constraints import ColumnSpec, TableSpec
 from weirstone.operators.keyed_table import KeyedTable
+from weirstone.sources.batch_table import BatchTable
 from weirstone.sources.catalog import TableExistsError, list_tables
 from weirstone.workspace import literal_frame, scratch_database
 
@@ -48,6 +49,15 @@ def test_a_database_is_restored_as_it_was_with_its_constraints(spark, database,
         vault.back_up("nightly", [names.name])
 
 
+def test_a_restored_table_keeps_its_partitions(spark, database, vault):
+    loaded, restored = BatchTable(spark, f"{database}.loaded"), BatchTable(spark, f"{database}.restored")
+    loaded.append(spark.range(2), "007")
+    vault.back_up("nightly", [loaded.name])
+    vault.restore("nightly", {loaded.name: restored.name})
+    assert [restored.append(spark.range(2, 3), batch) for batch in ("007", "008")] == [False, True]
+    assert rows_of(restored.read()) == [(0,), (1,), (2,)]
+
+
 def test_an_interrupted_backup_is_not_offered_and_can_be_taken_again(spark, database, vault, names):
     spark.sql(f"CREATE VIEW {database}.broken AS SELECT string(raise_error('planned')) AS value")
     with pytest.raises(Exception, match="planned"):

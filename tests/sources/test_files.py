@@ -51,6 +51,7 @@ def test_lines_are_numbered_alike_in_objects_and_in_files_read_in_blocks(spark,
     write_folder(bucket_of(spark, contents), str(tmp_path))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         assert rows_of(file_lines(spark, str(tmp_path)).select(columns)) == expected
+    assert rows_of(file_lines(spark, [f"{tmp_path}/*", f"{tmp_path}/a"]).select(columns)) == expected
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,7 @@ import pytest
 from tests.metric_series import BYTES, POLICY, expected_rate_rows, expected_transitions, random_samples, sample
 from tests.support import assert_same_rows, at, crash_after_writing, dataset_of, deliver, rows_of
 from weirstone.functions.times import MINUTE
+from weirstone.operators.alerts import Condition, Metric
 from weirstone.streaming.alerts import due, maintain_outbox
 from weirstone.streaming.rates import maintain_rates
 
@@ -61,6 +62,23 @@ def test_a_disabled_policy_notifies_nobody(spark, database, arrive):
     assert spark.table(f"{database}.outbox").isEmpty()
 
 
+def test_an_incident_that_opened_while_disabled_is_not_announced_later(spark, database, arrive):
+    table = f"{database}.outbox"
+    maintain_outbox(arrive(busy(range(9))), replace(POLICY, enabled=False), ["email"], table).awaitTermination()
+    maintain_outbox(arrive([sample("a", 60 * 9, 8000.0)]), POLICY, ["email"], table).awaitTermination()
+    assert rows_of(spark.table(table), *TRANSITION) == [("a", at(10), "recovered")]
+
+
+def test_each_condition_has_incidents_of_its_own(spark, database, arrive):
+    table, calls = f"{database}.outbox", Metric("server", "calls")
+    policy = replace(POLICY, conditions=(*POLICY.conditions, Condition("called", calls, 1, 2 * MINUTE)))
+    for minutes in (range(56, 60), range(60, 61)):
+        samples = busy(minutes) + [sample("a", 60 * minute, 120.0, calls) for minute in minutes if minute >= 59]
+        maintain_outbox(arrive(samples), policy, ["email"], table).awaitTermination()
+    openings = spark.table(table).where("transition = 'opened'")
+    assert rows_of(openings, "condition", "event_time") == [("busy", at(60)), ("called", at(61))]
+
+
 def test_a_policy_that_needs_several_series_has_no_outbox(database, arrive):
     with pytest.raises(ValueError, match="per series"):
         maintain_outbox(arrive([]), replace(POLICY, trigger_count=2), ["email"], f"{database}.outbox")

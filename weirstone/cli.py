@@ -51,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(settings=_pairs(options.conf))
     names_tables = vars(options).keys() & {"database", "table"}
     if names_tables and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        logger.warning("This session has no metastore, so the next one will not know the tables that it stores")
+        logger.warning("Tables will be forgotten after this run; keep them with spark.sql.catalogImplementation=hive")
     result = options.job(spark, options)
     if result is not None and options.output:
         result.write.parquet(options.output)

@@ -37,7 +37,7 @@ class BackupVault:
     def back_up(
         self, name: str, tables: Sequence[str], retention: timedelta | None = None, now: datetime | None = None
     ) -> None:
-        """Copy the rows and properties of the tables. Within the backup they go by their unqualified names."""
+        """Copy the tables with their partitioning and rules. Within the backup they go by their unqualified names."""
         if not tables or len({_unqualified(table) for table in tables}) < len(tables):
             raise ValueError("A backup needs one or more tables with different names")
         if self.spark.catalog.tableExists(self._view(name)):
@@ -86,9 +86,7 @@ class BackupVault:
         copies = self.verify(name, now)
 
         def restore_table(original: str) -> None:
-            copy = copies[_unqualified(original)]
-            catalog.publish_table(self.spark.table(copy), destinations[original])
-            catalog.copy_properties(self.spark, copy, destinations[original])
+            catalog.publish_copy(self.spark, copies[_unqualified(original)], destinations[original])
 
         concurrently(self.spark, restore_table, destinations)
 
@@ -124,7 +122,8 @@ class BackupVault:
         """Copy one table, summing it up on the way, and return its entry in the record as SQL."""
         rows, tally = self.spark.table(sql_name(table)), Observation()
         copy = f"{self.database}.{_unqualified(table)}_{unique_token()}"
-        catalog.create_table(self.spark, copy, catalog.columns_ddl(rows.schema))
+        partition_by = catalog.partition_columns(self.spark, table)
+        catalog.create_table(self.spark, copy, catalog.columns_ddl(rows.schema), partition_by)
         catalog.copy_properties(self.spark, table, copy)
         rows.observe(tally, F.count("*").alias("rows"), checksum(rows).alias("checksum")).write.insertInto(copy)
         return f"('{_unqualified(table)}', '{copy}', {tally.get['rows']}L, '{tally.get['checksum']}')"

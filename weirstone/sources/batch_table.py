@@ -30,7 +30,8 @@ class BatchTable:
         return self.spark.catalog.tableExists(self.name)
 
     def create(self, schema: StructType) -> None:
-        create_table(self.spark, self.name, columns_ddl(schema), f"{BATCH} STRING, {ATTEMPT} STRING")
+        columns = f"{columns_ddl(schema)}, {BATCH} STRING, {ATTEMPT} STRING"
+        create_table(self.spark, self.name, columns, partition_by=[BATCH, ATTEMPT])
 
     def batches(self) -> list[str]:
         """The names of the stored batches, sorted."""

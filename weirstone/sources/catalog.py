@@ -1,7 +1,7 @@
 """Creating, describing, replacing and dropping catalog tables."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,16 +42,19 @@ def list_tables(spark: SparkSession, database: str) -> list[str]:
     return sorted(row.tableName for row in listed if not row.isTemporary)
 
 
-def create_table(spark: SparkSession, table: str, columns: str, partition_columns: str = "") -> None:
-    """Create an empty Parquet table unless it exists. Both column lists are DDL."""
-    partitioning = f"PARTITIONED BY ({partition_columns})" if partition_columns else ""
+def create_table(spark: SparkSession, table: str, columns: str, partition_by: Sequence[str] = ()) -> None:
+    """Create an empty Parquet table unless it exists. ``columns`` is DDL and includes the partition columns."""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {sql_name(table)} ({columns}) USING parquet {partitioning} "
+        f"CREATE TABLE IF NOT EXISTS {sql_name(table)} ({columns}) USING parquet {_partitioning(partition_by)} "
         f"TBLPROPERTIES ('{_CREATED_BY}' = :application)",
         {"application": spark.sparkContext.applicationId},
     )
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
+
+
 def add_columns(spark: SparkSession, table: str, columns: str) -> None:
     """Add nullable columns, given as DDL. No file is rewritten: stored rows read them as null."""
     spark.sql(f"ALTER TABLE {sql_name(table)} ADD COLUMNS ({columns})")
@@ -112,7 +115,23 @@ def publish_table(rows: DataFrame, table: str, *, replace: bool = False, file_fo
     return folder
 
 
+def publish_copy(spark: SparkSession, source: str, table: str) -> None:
+    """Store the rows, partitioning and declarations of ``source`` as the new table ``table``."""
+    rows, partition_by = spark.table(source), partition_columns(spark, source)
+    folder = path_beside(spark, table, unique_token())
+    rows.write.partitionBy(partition_by).parquet(folder)
+    definition = f"({columns_ddl(rows.schema)}) USING parquet {_partitioning(partition_by)} LOCATION :folder"
+    spark.sql(f"CREATE TABLE {sql_name(table)} {definition}", {"folder": folder})
+    if partition_by:
+        spark.catalog.recoverPartitions(table)
+    copy_properties(spark, source, table)
+
+
 def publish_json(rows: DataFrame, table: str) -> DataFrame:
     """Store ``rows`` as a table of newline-delimited JSON, for other tools to read, and return that table."""
     publish_table(rows, table, replace=True, file_format="json")
     return rows.sparkSession.table(table)
+
+
+def _partitioning(columns: Sequence[str]) -> str:
+    return f"PARTITIONED BY ({', '.join(map(quoted, columns))})" if columns else ""

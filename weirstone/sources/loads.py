@@ -1,6 +1,6 @@
 """Loading JSON and CSV files into tables whose schema is detected from the data.
 
-Both loaders append to the table ``name``, creating it if need be, and keep the lines they cannot read in
+Both loaders append to the batch table ``name``, creating it if need be, and keep the lines they cannot read in
 ``name_rejects``. A load is known by its ``load_id``: running it again under the same id adds nothing.
 """
 

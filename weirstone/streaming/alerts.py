@@ -36,7 +36,8 @@ def maintain_outbox(
     sender should therefore take rows only once they are ``due``.
 
     All state is in the outbox and the rate tables beside it, which is how open incidents survive a restart. A
-    disabled policy goes on tracking them but notifies nobody.
+    disabled policy goes on tracking them but notifies nobody. Channels may change between runs; other conditions
+    need another outbox.
     """
     if policy.trigger_count > 1 or (policy.combiner == "AND" and len(policy.conditions) > 1):
         raise ValueError("Incidents are tracked per series, so one breaching series must be enough to fire the policy")
