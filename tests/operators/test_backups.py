@@ -9,6 +9,7 @@ from weirstone.operators.backups import BackupError, BackupVault
 from weirstone.operators.checksums import fingerprint
 from weirstone.operators.constraints import ColumnSpec, TableSpec
 from weirstone.operators.keyed_table import KeyedTable
+from weirstone.operators.wide_table import WideTable
 from weirstone.sources.batch_table import BatchTable
 from weirstone.sources.catalog import TableExistsError, list_tables
 from weirstone.workspace import literal_frame, scratch_database
@@ -58,6 +59,14 @@ def test_a_restored_table_keeps_its_partitions(spark, database, vault):
     assert rows_of(restored.read()) == [(0,), (1,), (2,)]
 
 
+def test_views_that_are_known_to_be_empty_are_backed_up(spark, database, vault):
+    WideTable.create(spark, f"{database}.cells", ["Sales"])
+    spark.sql(f"CREATE VIEW {database}.nothing AS SELECT 1 AS one WHERE false")
+    vault.back_up_database("nightly", database)
+    assert vault.verify("nightly").keys() == {"cells", "cells_parts", "nothing"}
+    assert rows_of(vault.record("nightly"), "row_count") == [(0,)] * 3
+
+
 def test_an_interrupted_backup_is_not_offered_and_can_be_taken_again(spark, database, vault, names):
     spark.sql(f"CREATE VIEW {database}.broken AS SELECT string(raise_error('planned')) AS value")
     with pytest.raises(Exception, match="planned"):

@@ -16,9 +16,9 @@ def start_stream(
 ) -> StreamingQuery:
     """Feed ``stream`` to ``handle_batch``, which maintains ``table`` and must tolerate a repeat of its last batch.
 
-    The query runs ``every`` so often until it is stopped, or by default handles what has arrived and ends. Its
-    checkpoint lies beside the table, so starting it again for the same table resumes it. Filter and select before
-    calling this: nothing that ``handle_batch`` does reaches the scan.
+    The query runs ``every`` so often until it is stopped, or by default handles what has arrived and ends. The
+    table appears with the first batch. The checkpoint lies beside it, so starting again for the same table resumes
+    the stream. Filter and select before calling this: nothing that ``handle_batch`` does reaches the scan.
     """
     checkpoint = path_beside(stream.sparkSession, table, "checkpoint")
     writer = stream.writeStream.queryName(table).foreachBatch(scratch_scope()(handle_batch))
