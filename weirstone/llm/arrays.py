@@ -40,6 +40,12 @@ def places_of(offsets: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, end to end."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The rows that differ from the row before in any column, the first row included."""
     changed = np.zeros(len(columns[0]), bool)
@@ -73,10 +79,32 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def word_spans(in_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sliced(batches: Iterable[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut along the ``slices`` of one column."""
+    for batch in batches:
+        yield from (batch[rows] for rows in slices(batch[text], size))
+
+
+def regrouped(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Small batches joined until they hold ``size`` bytes."""
+    parts, held = [], 0
+    for batch in filter(len, batches):
+        parts.append(batch)
+        if (held := held + batch.nbytes) >= size:
+            yield pa.concat_batches(parts)
+            parts, held = [], 0
+    if parts:
+        yield pa.concat_batches(parts)
+
+
+def word_spans(
+    in_word: np.ndarray, offsets: np.ndarray, begins_word: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the runs of marked bytes within each text, and the offsets of the texts among those runs."""
     joined = np.zeros(len(in_word) + 1, bool)
     joined[1:-1] = in_word[1:] & in_word[:-1]
+    if begins_word is not None:
+        joined[:-1] &= ~begins_word
     joined[offsets] = False
     starts = np.flatnonzero(in_word & ~joined[:-1])
     return starts, np.flatnonzero(in_word & ~joined[1:]) + 1, np.searchsorted(starts, offsets)

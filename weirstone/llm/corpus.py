@@ -1,6 +1,7 @@
 """What the operators assume about a table of documents, and how their findings get back to its rows.
 
 A document table has a ``doc_id`` and a ``text``. Either may be null or repeated, so a row is known by both together.
+Findings are narrow tables under that ``row_key``. They are read more than once here, so they should be stored.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from weirstone.workspace import unique_token
 
 ROW_KEY = "row_key struct<doc_id: bigint, text_hash: bigint>"
+# The sieve has at most this many 64-bit words, which bounds its broadcast. When it fills up it only sifts less.
+SIEVE_WORDS = 1 << 20
 
 
 def whole_text(column: str = "text") -> Column:
@@ -26,15 +29,43 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(row_key().alias("row_key"), whole_text().alias("text"))
 
 
+def bit_at(place: Column) -> Column:
+    """A 64-bit word with one bit set. The place is taken modulo 64."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+
+
+def fetch(keyed: DataFrame, findings: DataFrame) -> DataFrame:
+    """The inner join on ``row_key``, which shuffles few of the wide rows besides those that it returns."""
+    return _sift(keyed, F.col("row_key"), findings)[0].join(findings, "row_key")
+
+
 def with_finding(documents: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """The documents with the column ``name`` of ``findings``, which has one row per ``row_key`` at most."""
+    """Add or replace the column ``name`` from ``findings``, which has one row per key at most; else it is null."""
     key = f"key_{unique_token()}"
-    found = findings.select(F.col("row_key").alias(key), name)
-    return documents.drop(name).join(found, row_key() == F.col(key), "left").drop(key)
+    suspects, clear = _sift(documents.drop(name), row_key(), findings)
+    found = suspects.join(findings.select(F.col("row_key").alias(key), name), row_key() == F.col(key), "left")
+    return found.drop(key).unionByName(clear, allowMissingColumns=True)
 
 
-def filter_rows(documents: DataFrame, listed: DataFrame, *, keep: bool) -> DataFrame:
-    """The documents whose ``row_key`` is listed, or with ``keep=False`` all the others."""
+def without(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """The documents that have no finding."""
     key = f"key_{unique_token()}"
-    keys = listed.select(F.col("row_key").alias(key))
-    return documents.join(keys, row_key() == F.col(key), "left_semi" if keep else "left_anti")
+    suspects, clear = _sift(documents, row_key(), findings)
+    return suspects.join(findings.select(F.col("row_key").alias(key)), row_key() == F.col(key), "anti").union(clear)
+
+
+def _sift(rows: DataFrame, key: Column, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows by a Bloom filter into those that may have a finding and those that have none and need no shuffle."""
+
+    def word_and_bits(of: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(of)
+        bits = bit_at(F.shiftright(hashed, 40)).bitwiseOR(bit_at(F.shiftright(hashed, 50)))
+        return F.pmod(hashed, F.lit(SIEVE_WORDS)), bits
+
+    word_name, bits_name = f"word_{unique_token()}", f"bits_{unique_token()}"
+    word, bits = word_and_bits(F.col("row_key"))
+    sieve = findings.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name))
+    word, bits = word_and_bits(key)
+    passes = F.col(bits_name).bitwiseAND(bits).eqNullSafe(bits)
+    looked_up = rows.join(F.broadcast(sieve), word == F.col(word_name), "left")
+    return looked_up.filter(passes).drop(word_name, bits_name), looked_up.filter(~passes).drop(word_name, bits_name)

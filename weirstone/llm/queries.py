@@ -3,38 +3,66 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirstone.llm import production
 from weirstone.llm.corpus import whole_text
+from weirstone.llm.decontamination import flag_leaks
+from weirstone.llm.main_text import extract_main_text, learn_weights
+from weirstone.llm.minhash import Similarity
+from weirstone.llm.near_duplicates import near_duplicate_groups
 from weirstone.llm.packing import pack_documents
+from weirstone.llm.pii import replace_personal_data
+from weirstone.llm.quality import quality_score, train_quality
+from weirstone.llm.repeats import remove_repeats
 from weirstone.llm.token_counts import count_tokens
 from weirstone.llm.top_k import quantise, top_k_search
-from weirstone.llm.url_filter import UrlRule, judge_urls, path_of
+from weirstone.llm.url_filter import judge_urls, path_of
 from weirstone.llm.vocabulary import load_vocabulary
 from weirstone.operators.joins import join_summary
 from weirstone.sources.datasets import read_dataset
 
-PACKING_VOCABULARY = "byte_bpe_50k.json"
-COUNTING_VOCABULARY = "piece_bpe_32k.model"
-CONTEXT_TOKENS = 4096
-URL_RULES = (
-    UrlRule("block", "net", "/"),
-    UrlRule("allow", "example.net", "/en/"),
-    UrlRule("block", "example.com", "/de/"),
-    UrlRule("allow", "org", "/fr/"),
-)
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_dataset(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates in place of personal data, and how many there are."""
+    return replace_personal_data(_texts(spark, data_dir), production.surrogate_key(spark))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = pack_documents(read_dataset(spark, data_dir, "documents"), load_vocabulary(PACKING_VOCABULARY))
+    pieces = pack_documents(_texts(spark, data_dir), load_vocabulary(production.PACKING_VOCABULARY))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it is too long for one context."""
-    counted = count_tokens(read_dataset(spark, data_dir, "documents"), load_vocabulary(COUNTING_VOCABULARY))
+    counted = count_tokens(_texts(spark, data_dir), load_vocabulary(production.COUNTING_VOCABULARY))
     n_bytes = F.octet_length(whole_text()).cast("bigint").alias("n_bytes")
-    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+    over_limit = (F.col("n_tokens") > production.CONTEXT_TOKENS).alias("over_limit")
+    return counted.select("doc_id", n_bytes, "n_tokens", over_limit)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by 85% of their five-word shingles."""
+    return near_duplicate_groups(_texts(spark, data_dir), Similarity(percent=85))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that never saw the labels of the held-out fifth."""
+    texts = _texts(spark, data_dir)
+    model = train_quality(texts, read_dataset(spark, data_dir, "labels").filter(~production.is_held_out()))
+    scored = texts.select("doc_id", production.is_held_out().alias("held_out"), quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= production.MIN_QUALITY).cast("int"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, with weights learned from the pages that mark their article."""
+    pages = read_dataset(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, learn_weights(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +73,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = F.regexp_extract(path_of("url"), r"/(\d+)(?:/|\.html)?$", 1).try_cast("bigint")
     pages = read_dataset(spark, data_dir, "pages").select("page_id", "url", shown.alias("doc_id"))
     labels = read_dataset(spark, data_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    judged = judge_urls(join_summary(pages, labels.dropna(), ["doc_id"]), F.col("quality") == 0, URL_RULES)
+    judged = judge_urls(join_summary(pages, labels.dropna(), ["doc_id"]), F.col("quality") == 0, production.URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "bad_share")
 
 
@@ -53,3 +81,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest quantised inner product."""
     vectors = quantise(read_dataset(spark, data_dir, "embeddings"))
     return top_k_search(vectors.filter(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which."""
+    return flag_leaks(_texts(spark, data_dir), read_dataset(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes or more, with a digest of the rest."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return remove_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
