@@ -1,8 +1,8 @@
 """Read an HTML page, however broken, as a flat list of block tags and blocks of text with their features."""
 
 import re
-from collections import Counter
-from dataclasses import dataclass, field
+from collections import defaultdict
+from dataclasses import dataclass
 from html import unescape
 
 from weirstone.workspace import ship_with_tasks
@@ -28,7 +28,8 @@ FURNITURE_WORDS = set(
 )
 
 TAG = re.compile(
-    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""", re.S
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""",
+    re.S,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # A name such as "has-sidebar" describes what is next to the element, not the element.
@@ -47,23 +48,26 @@ class Item:
 
 @dataclass(slots=True)
 class Element:
+    """An open or closed element: its items, what encloses it, and the furniture that hides it, if any."""
+
     name: str
     start: int
     parent: "Element | None" = None
     article: "Element | None" = None
     container: "Element | None" = None
     hidden_by: str | None = None
+    block_depth: int = 0
     stop: int = 0
     words: int = 0
 
 
-@dataclass
+@dataclass(frozen=True)
 class Page:
-    """``densest`` is the range of items in the container with most words of its own, ``article`` that of its article."""
+    """``densest`` spans the items of the container with most words of its own, and ``article`` those of its article."""
 
-    items: list[Item] = field(default_factory=list)
-    densest: range = range(0)
-    article: range | None = None
+    items: list[Item]
+    densest: range
+    article: range | None
 
 
 class PageReader:
@@ -74,7 +78,7 @@ class PageReader:
         self.top = Element("", 0)
         self.top.container = self.top
         self.containers = [self.top]
-        self.open: Counter[str] = Counter()
+        self.open: dict[str, list[Element]] = defaultdict(list)
         self.texts: list[str] = []
         self.counts: dict[str, int] = {}
 
@@ -97,7 +101,8 @@ class PageReader:
         while self.top:
             self._pop()
         best = max(self.containers, key=lambda element: element.words * (ARTICLE_BONUS if element.article else 1))
-        return Page(self.items, range(best.start, best.stop), best.article and range(best.article.start, best.article.stop))
+        article = best.article and range(best.article.start, best.article.stop)
+        return Page(self.items, range(best.start, best.stop), article)
 
     def _text(self, raw: str) -> None:
         if raw and not self.top.hidden_by:
@@ -120,8 +125,9 @@ class PageReader:
         if not parent.hidden_by:
             self._tag("furniture" if hidden_by else name, is_block)
         if name not in VOID and not (attributes.endswith("/") and not is_block and name != "a"):
-            self.top = Element(name, len(self.items), parent, parent.article, parent.container, hidden_by)
-            self.open[name] += 1
+            depth = parent.block_depth + is_block
+            self.top = Element(name, len(self.items), parent, parent.article, parent.container, hidden_by, depth)
+            self.open[name].append(self.top)
             if name in CONTAINERS and not hidden_by:
                 self.top.container = self.top
                 self.top.article = self.top if name == "article" else parent.article
@@ -129,26 +135,21 @@ class PageReader:
 
     def _end(self, name: str) -> None:
         is_block, was_hidden = name in PROSE or name in CONTAINERS, self.top.hidden_by
+        opened = self.open[name][-1] if self.open[name] else None
         # An inline end tag closes nothing across the border of a block.
-        if self.open[name] and (is_block or was_hidden == name or not self._block_before(name)):
-            if is_block:
+        if opened and (is_block or was_hidden == name or opened.block_depth == self.top.block_depth):
+            if is_block and not opened.hidden_by:
                 self._end_block()
-            while (closed := self._pop()).name != name:
+            while self._pop() is not opened:
                 pass
-            was_hidden = closed.hidden_by
+            was_hidden = opened.hidden_by
         if not was_hidden:
             self._tag(name, is_block)
 
-    def _block_before(self, name: str) -> bool:
-        element = self.top
-        while element.name != name and element.name not in PROSE and element.name not in CONTAINERS:
-            element = element.parent
-        return element.name != name
-
     def _pop(self) -> Element:
         closed, self.top = self.top, self.top.parent
         closed.stop = len(self.items)
-        self.open[closed.name] -= 1
+        self.open[closed.name].pop()
         return closed
 
     def _tag(self, name: str, is_block: bool) -> None:

@@ -45,7 +45,7 @@ class TemplateSettings:
     """How paths are generalised and when a template is rejected.
 
     A segment that fewer than ``min_support`` URLs have under one parent is a variable. A branch with ``min_labels``
-    merges with its siblings if their bad shares are within ``max_z`` standard errors. A node's bad share is drawn
+    merges with a sibling if their bad shares are within ``max_z`` standard errors. A node's bad share is drawn
     towards its parent's by ``smoothing`` imagined labels, and a host's towards ``prior``. A template with
     ``min_labels`` is rejected from a share of ``reject_share``. What lies below ``levels`` segments is one branch.
     """
@@ -102,21 +102,32 @@ def learn_templates(urls: DataFrame, bad: Column, settings: TemplateSettings = T
 
 
 def _totals(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(count).alias(f"{name}_{count}") for count in ("urls", "labelled", "bad")))
+    sums = (F.sum(count).alias(count) for count in ("labelled", "bad", "urls"))
+    return rows.groupBy(*keys).agg(F.struct(*sums).alias(name))
 
 
 def _descend(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Extend each template by its next segment, or by a wildcard if that is rare or behaves like its siblings."""
+    """Extend each template by one step.
+
+    Rare segments become one wildcard branch. Then the branches that a two-proportion test cannot tell from their
+    best-labelled sibling merge with it, under the name ``(sibling|...)``.
+    """
     parent, branch = ["host", "template"], ["host", "template", "segment"]
-    own, everyone = F.col("branch_labelled"), F.col("parent_labelled")
-    others, pooled = everyone - own, F.try_divide("parent_bad", everyone)
-    gap = F.try_divide("branch_bad", own) - F.try_divide(F.col("parent_bad") - F.col("branch_bad"), others)
-    variance = F.try_divide(pooled * (1 - pooled) * everyone, own.cast("double") * others)
-    similar = (F.least(own, others) >= settings.min_labels) & (F.abs(gap) <= settings.max_z * F.sqrt(variance))
-    step = F.when((F.col("branch_urls") < settings.min_support) | similar, WILDCARD).otherwise(F.col("segment"))
-    steps = join_summary(_totals(shapes, branch, "branch"), _totals(shapes, parent, "parent"), parent)
+    general = F.when(F.col("own.urls") < settings.min_support, WILDCARD).otherwise(F.col("segment"))
+    shapes = join_summary(shapes, _totals(shapes, branch, "own"), branch).withColumn("segment", general).drop("own")
+    branches = materialize(_totals(shapes, branch, "own"))
+    leaders = branches.groupBy(parent).agg(F.max(F.struct("own.*", "segment")).alias("leader"))
+
+    own, other = F.col("own.labelled").cast("double"), F.col("leader.labelled")
+    pooled = F.try_divide(F.col("own.bad") + F.col("leader.bad"), own + other)
+    error = F.sqrt(F.try_divide(pooled * (1 - pooled) * (own + other), own * other))
+    gap = F.abs(F.try_divide("own.bad", own) - F.try_divide("leader.bad", other))
+    is_similar = (own >= settings.min_labels) & (gap <= settings.max_z * error)
+    tested = join_summary(branches, leaders, parent).withColumn("is_similar", is_similar)
+    counted = join_summary(tested, tested.groupBy(parent).agg(F.count_if("is_similar").alias("alike")), parent)
+    merged = F.when(F.col("is_similar") & (F.col("alike") > 1), F.format_string("(%s|...)", "leader.segment"))
     return (
-        join_summary(shapes, steps.select(*branch, step.alias("step")), branch)
+        join_summary(shapes, counted.select(*branch, F.coalesce(merged, "segment").alias("step")), branch)
         .withColumn("template", F.concat_ws("/", "template", "step"))
         .drop("segment", "step")
     )
@@ -126,11 +137,11 @@ def _with_purity(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Replace the parent's ``bad_share`` by that of the node which each shape has now reached."""
     node = ["host", "template"]
     imagined = settings.smoothing * F.col("bad_share")
-    share = F.try_divide(F.col("node_bad") + imagined, F.col("node_labelled") + settings.smoothing)
+    share = F.try_divide(F.col("node.bad") + imagined, F.col("node.labelled") + settings.smoothing)
     return (
         join_summary(shapes, _totals(shapes, node, "node"), node)
-        .withColumns({"bad_share": F.coalesce(share, "bad_share"), "labels": F.col("node_labelled")})
-        .drop("node_urls", "node_labelled", "node_bad")
+        .withColumns({"bad_share": F.coalesce(share, "bad_share"), "labels": F.col("node.labelled")})
+        .drop("node")
     )
 
 
