@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirstone.llm import production
+from weirstone.llm.command import job_parser, write_result
 from weirstone.llm.decontamination import drop_leaks
 from weirstone.llm.near_duplicates import drop_near_duplicates
 from weirstone.llm.packing import pack_documents
@@ -68,3 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    write_result(run, job_parser(__doc__).parse_args())
