@@ -78,7 +78,8 @@ def learn_weights(pages: DataFrame, label: str | None = None, sample_pages: int
     mark their own article are the labelled ones. Each page teaches twice, with and without that mark.
     """
     known = F.col(label) if label else F.lit(None).cast("string")
-    labelled = (pages.dropna(subset=label) if label else pages).select(whole_text("html").alias("html"), known.alias("known"))
+    labelled = pages.dropna(subset=label) if label else pages
+    labelled = labelled.select(whole_text("html").alias("html"), known.alias("known"))
     one_in = max(1, labelled.count() // sample_pages)
     sample = labelled.filter(F.pmod(F.xxhash64("html"), F.lit(one_in)) == 0)
     counted = sample.mapInArrow(_count_features, "kind string, zone string, seen bigint, content bigint")
@@ -125,5 +126,5 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                         seen[kind, zone] += count
                         content[kind, zone] += count * (place in region)
     if seen:
-        rows = [{"kind": kind, "zone": zone, "seen": n, "content": content[kind, zone]} for (kind, zone), n in seen.items()]
-        yield pa.RecordBatch.from_pylist(rows)
+        columns = zip(*[(*feature, count, content[feature]) for feature, count in seen.items()], strict=True)
+        yield pa.record_batch([*map(pa.array, columns)], ["kind", "zone", "seen", "content"])

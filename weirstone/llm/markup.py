@@ -78,7 +78,7 @@ class PageReader:
         self.top = Element("", 0)
         self.top.container = self.top
         self.containers = [self.top]
-        self.open: dict[str, list[Element]] = defaultdict(list)
+        self.open: dict[str, list[Element]] = defaultdict(list, {self.top.name: [self.top]})
         self.texts: list[str] = []
         self.counts: dict[str, int] = {}
 

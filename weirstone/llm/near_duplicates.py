@@ -33,7 +33,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """
     rows = _with_leaders(documents, similarity)
     doc_id, leader_id = F.col("row_key.doc_id"), F.col("leader.doc_id")
-    return rows.select(doc_id, "n_shingles", leader_id.alias("component_id"), doc_id.eqNullSafe(leader_id).alias("kept"))
+    kept = doc_id.eqNullSafe(leader_id).alias("kept")
+    return rows.select(doc_id, "n_shingles", leader_id.alias("component_id"), kept)
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

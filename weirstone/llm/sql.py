@@ -8,7 +8,9 @@ WITH rules(rule_verdict, rule_host, rule_path) AS (
 urls AS (
     SELECT
         page_id, translate(part.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, part.path
-    FROM (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages)
+    FROM (
+        SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages
+    )
 )
 SELECT
     page_id, host, path, arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule,

@@ -119,7 +119,7 @@ def _name(kind: str, script: str, dice: Dice, attempt: int) -> str:
 
 
 def _address(entity: str, dice: Dice, extra: int) -> str:
-    """Parts with as many digits as before; then any parts; and once IPv4 is used up, an IPv6 address that holds them."""
+    """Parts with as many digits as before; then any parts; and once IPv4 is used up, an IPv6 address."""
     by_digits = {1: range(1, 10), 2: range(10, 100), 3: range(100, 224)}
     parts = ".".join(str(dice.pick(range(256) if extra else by_digits[len(part)])) for part in entity.split("."))
     return parts if extra < 2 else f"2001:db8::{dice.pick(range(1 << 16)):x}:{parts}"

@@ -118,7 +118,8 @@ def template_windows(
                 at, before = at if wanted is None else at[_may_hold(wanted, hashes[at])], hashes
                 if not len(at):
                     continue
-                covered, bounds = (at[:, None] + np.arange(width)).ravel(), width * np.arange(len(at) + 1, dtype=np.int32)
+                covered = (at[:, None] + np.arange(width)).ravel()
+                bounds = width * np.arange(len(at) + 1, dtype=np.int32)
                 yield pa.record_batch(
                     {
                         "row_key": part["row_key"].take(owners[at]),
