@@ -25,6 +25,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Jobs this small spend their time compiling and making files, so both are kept cheap.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -46,6 +49,8 @@ def database(spark: SparkSession) -> str:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to run the tests that need the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

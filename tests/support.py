@@ -1,6 +1,8 @@
 """Helpers for building small inputs and for comparing results."""
 
+import json
 import math
+import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -134,6 +136,40 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def logged_events(spark: SparkSession) -> Iterator[list[dict]]:
+    """Afterwards holds the entries of an event log that Spark wrote for the length of the block."""
+    context, jvm, events = spark._jsc.sc(), spark._jvm, []
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        address = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), address, plain)
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield events
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events += map(json.loads, Path(folder, "events").read_bytes().splitlines())
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Afterwards holds the physical plan of everything that ran in the block, including the jobs that wrote tables."""
+    plans: list[str] = []
+    with logged_events(spark) as events:
+        yield plans
+    plans += [event["physicalPlanDescription"] for event in events if event["Event"].endswith("SQLExecutionStart")]
+
+
+def rows_read(events: Iterable[dict]) -> int:
+    """How many rows the logged tasks read from files and caches."""
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
 def newton_fit(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Maximum-likelihood logistic weights, by Newton steps that tolerate redundant columns."""
     scale = np.maximum(np.abs(design).max(axis=0), 1e-12)
