@@ -7,11 +7,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import evaluate, logistic, newton_fit, pairwise_auc, records_of, rows_of
-from weirstone.operators import logistic as logistic_module
-from weirstone.operators.encoding import Encoding
+from weirstone.operators.encoding import Encoding, slot_table
 from weirstone.operators.logistic import LogisticModel, fit_logistic
 from weirstone.operators.roc import grade_auc, roc_auc
-from weirstone.sources.catalog import TableExistsError
+from weirstone.sources.catalog import TableExistsError, publish_table
 from weirstone.workspace import literal_frame
 
 SCORES = st.floats(allow_nan=False) | st.floats(1, 1 + 1e-7) | st.sampled_from([0.0, -0.0, 1e-50, -1e-50, 1.0, 2.0])
@@ -41,15 +40,29 @@ def test_a_saved_encoding_fills_numbers_and_zeroes_unknown_categories(spark, dat
     assert [row.input.toArray().tolist() for row in encoded] == [[7, 0, 1, 1], [1.5, 1, 0, 0], [0, 0, 0, 0]]
 
 
-def test_an_identifier_is_refused_as_a_feature(spark, monkeypatch):
-    monkeypatch.setattr("weirstone.operators.encoding.MAX_SLOTS", 5)
+def test_an_identifier_is_refused_as_a_feature(spark):
     with pytest.raises(ValueError, match="identifier"):
-        Encoding.learn(spark.range(6).selectExpr("string(id)"), [], ["id"])
+        Encoding.learn(spark.range(6).selectExpr("string(id)"), [], ["id"], max_slots=5)
 
 
-@pytest.mark.parametrize("max_newton_width", [500, 0], ids=["newton", "lbfgs"])
-def test_both_solvers_reach_the_maximum_likelihood(spark, monkeypatch, max_newton_width):
-    monkeypatch.setattr(logistic_module, "MAX_NEWTON_WIDTH", max_newton_width)
+def test_a_table_of_slots_numbers_any_number_of_categories(spark, database):
+    rows = spark.range(3000).selectExpr("string(id)", "string(id % 3) AS third", "id AS size", "int(NULL) AS unknown")
+    publish_table(slot_table(rows, ["size", "unknown"], ["id", "third"]), f"{database}.slots")
+    slots = {row[:2]: row[2] for row in rows_of(spark.table(f"{database}.slots"))}
+    assert sorted(slots.values()) == [*range(3005)]
+    vector = Encoding.load(spark, f"{database}.slots").with_vector(rows.where("size = 7"), "input").first().input
+    assert set(vector.indices) == {slots["size", None], slots["id", "7"], slots["third", "1"]}
+
+
+@pytest.mark.parametrize(("times", "spread"), [(None, 1.0), ("times", np.std([0, 1, 1, 2, 2, 2], ddof=1))])
+def test_the_spread_of_large_close_numbers_is_right(spark, times, spread):
+    rows = spark.range(3).selectExpr("1000000000 + id AS size", "id + 1 AS times")
+    assert Encoding.learn(rows, ["size"], [], times).slots[0].spread == pytest.approx(spread)
+
+
+@pytest.mark.parametrize("dense_slots", [512, 2], ids=["narrow", "wide"])
+def test_the_fit_is_the_maximum_likelihood_and_scores_strangers_alike_at_any_width(spark, monkeypatch, dense_slots):
+    monkeypatch.setattr("weirstone.operators.newton.DENSE_SLOTS", dense_slots)
     chance, size = np.random.default_rng(0), 3000
     tiny, huge = chance.integers(0, 5, size) * 1e-7, chance.integers(0, 9, size) * 1e6 + 1e8
     kind = chance.choice(np.array(["a", "", None]), size)
@@ -63,6 +76,18 @@ def test_both_solvers_reach_the_maximum_likelihood(spark, monkeypatch, max_newto
     predicted = [row["predicted_won_probs"][0]["prob"] for row in records_of(fit.model.predict(table))]
     assert predicted == pytest.approx(logistic(design @ newton_fit(design, labels)), abs=1e-4)
 
+    typical = np.append(design[0, :3], design[:, 3:].mean(axis=0)) @ newton_fit(design, labels)
+    stranger = fit.model.with_log_odds(table.withColumn("kind", F.lit("never seen"))).first()
+    assert stranger.log_odds == pytest.approx(typical, abs=1e-4)
+
+
+def test_a_null_category_keeps_its_own_weight_when_saved(spark, database):
+    rows = [(None, True), (None, True), (None, False), ("a", True), ("a", False), ("a", False)]
+    table = literal_frame(spark, rows, "kind string, won boolean")
+    fit_logistic(table, "won").model.save(spark, f"{database}.model")
+    odds = dict(rows_of(LogisticModel.load(spark, f"{database}.model").with_log_odds(table), "kind", "log_odds"))
+    assert odds == pytest.approx({None: math.log(2), "a": -math.log(2)})
+
 
 def test_one_absurd_value_does_not_flatten_its_feature(spark):
     rows = [(0, False)] * 3000 + [(0, True), (100, False)] * 1000 + [(100, True)] * 3000 + [(10**8, True)]
@@ -88,10 +113,16 @@ def test_a_saved_model_predicts_the_same_and_is_replaced_only_on_request(spark,
     assert rows_of(constant.evaluate(table.limit(0))) == [(0, 0, 0.0, None, None, "poor")]
 
 
-def test_separable_classes_still_give_a_usable_model(spark):
-    table = literal_frame(spark, [(x, x > 2) for x in range(6)], "x int, won boolean")
+@pytest.mark.parametrize(
+    ("kind", "ties"), [("int", []), ("int", [(3, False)]), ("string", [])], ids=["wholly", "but for a tie", "by text"]
+)
+def test_separable_classes_are_reported_and_still_give_a_usable_model(spark, kind, ties):
+    table = literal_frame(spark, [(x, x > 2) for x in range(6)] + ties, "x int, won boolean")
+    table = table.withColumn("x", F.col("x").cast(kind))
     model = fit_logistic(table, "won").model
-    assert all(predicted == won for predicted, won in rows_of(model.predict(table), "predicted_won", "won"))
+    untied = table.where("x <> 3") if ties else table
+    assert not model.converged
+    assert all(predicted == won for predicted, won in rows_of(model.predict(untied), "predicted_won", "won"))
 
 
 def test_a_label_must_be_binary(spark):

@@ -5,16 +5,17 @@ from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirstone.functions.numbers import is_finite
 from weirstone.sources.catalog import publish_table
-from weirstone.workspace import literal_frame
+from weirstone.workspace import literal_frame, materialize
 
 SLOT_SCHEMA = "feature string, category string, slot int, value_count bigint, fill_value double, spread double"
-# Every task holds a copy of the model, so a wider one is refused rather than cut down.
+# Every task holds a copy of a model, so by default a wider one is refused. A table of slots has no limit.
 MAX_SLOTS = 1 << 20
+_NUMBERING_BUCKETS = 1024
 
 
 class Slot(NamedTuple):
@@ -39,12 +40,15 @@ class Encoding:
 
     @classmethod
     def learn(
-        cls, rows: DataFrame, numbers: Sequence[str], texts: Sequence[str], multiplicity: str | None = None
+        cls,
+        rows: DataFrame,
+        numbers: Sequence[str],
+        texts: Sequence[str],
+        multiplicity: str | None = None,
+        max_slots: int = MAX_SLOTS,
     ) -> Self:
         """Learn all features in one pass. ``multiplicity`` names a column that says how often each row counts."""
-        found = _feature_statistics(rows, numbers, texts, multiplicity).limit(MAX_SLOTS + 1).collect()
-        if len(found) > MAX_SLOTS:
-            raise ValueError(f"{list(texts)} have over {MAX_SLOTS} categories; is one of them an identifier?")
+        found = _at_most(_feature_statistics(rows, numbers, texts, multiplicity), max_slots)
         statistics = {(row.feature, row.category): row[2:] for row in found}
         places = [(name, None) for name in numbers] + sorted(place for place in statistics if place[1] is not None)
         return cls(tuple(Slot(*place, slot, *statistics.get(place, ())) for slot, place in enumerate(places)))
@@ -55,8 +59,9 @@ class Encoding:
         return cls(tuple(sorted(slots, key=lambda slot: slot.slot)))
 
     @classmethod
-    def load(cls, spark: SparkSession, name: str) -> Self:
-        return cls.from_rows(spark.table(name).collect())
+    def load(cls, spark: SparkSession, name: str, max_slots: int = MAX_SLOTS) -> Self:
+        """Open a saved encoding, or a stored ``slot_table``, in order to apply it."""
+        return cls.from_rows(_at_most(spark.table(name), max_slots))
 
     def save(self, spark: SparkSession, name: str, *, replace: bool = False) -> None:
         """Store the encoding as the table ``name``, with one row per slot."""
@@ -109,6 +114,29 @@ def input_name(feature: str) -> str:
     return f"{feature}_model_input"
 
 
+def slot_table(rows: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:
+    """The slots of an encoding as a distributed table, for any number of categories.
+
+    Each feature's slots are numbered within hash buckets, and only the sizes of the buckets meet in one task.
+    """
+    unseen = literal_frame(rows.sparkSession, [Slot(name, None, 0) for name in numbers], SLOT_SCHEMA).drop("slot")
+    found = materialize(_feature_statistics(rows, numbers, texts, None))
+    bucket = F.struct(F.isnotnull("category"), "feature", F.pmod(F.hash("category"), F.lit(_NUMBERING_BUCKETS)))
+    missing = unseen.join(found.where(F.isnull("category")), "feature", "left_anti")
+    slots = found.unionByName(missing).withColumn("bucket", bucket)
+    sizes = slots.groupBy("bucket").count()
+    ends = sizes.select("bucket", F.sum("count").over(Window.orderBy("bucket")).alias("end"))
+    slot = F.col("end") - F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("category")))
+    return slots.join(ends, "bucket").withColumn("slot", slot.cast("int")).select(*Slot._fields)
+
+
+def _at_most(slots: DataFrame, max_slots: int) -> list[Row]:
+    found = slots.limit(max_slots + 1).collect()
+    if len(found) > max_slots:
+        raise ValueError(f"The model would have over {max_slots} slots; is one of its features an identifier?")
+    return found
+
+
 def _feature_statistics(
     rows: DataFrame, numbers: Sequence[str], texts: Sequence[str], multiplicity: str | None
 ) -> DataFrame:
@@ -121,13 +149,22 @@ def _feature_statistics(
 
     observations = [observed(name, F.lit(None), F.col(name)) for name in numbers]
     observations += [observed(name, F.col(name), F.lit(None)) for name in texts]
-    times, number = F.col("times"), F.col("number")
-    count, total = F.sum(times), F.sum(times * number)
-    variance = F.try_divide(F.sum(times * number * number) - total * (total / count), count - 1)
-    return (
+    # Spark's variance takes no weights, so rows of one multiplicity are summed up first, each group around its mean.
+    alike = (
         rows.withColumn("times", F.col(multiplicity) if multiplicity else F.lit(1))
         .select("times", F.inline(F.array(*observations)))
-        .where(F.col("category").isNotNull() | is_finite(number))
+        .where(F.col("category").isNotNull() | is_finite(F.col("number")))
+        .groupBy("feature", "category", "times")
+        .agg(F.sum("times").alias("count"), F.avg("number").alias("mean"), F.var_pop("number").alias("variance"))
+    )
+    count, mean, same_slot = F.col("count"), F.col("mean"), Window.partitionBy("feature", "category")
+    squares = F.sum(count * (F.col("variance") + (mean - F.col("fill_value")) ** 2))
+    return (
+        alike.withColumn("fill_value", F.sum(count * mean).over(same_slot) / F.sum(count).over(same_slot))
         .groupBy("feature", "category")
-        .agg(count.alias("value_count"), (total / count).alias("fill_value"), F.sqrt(F.abs(variance)).alias("spread"))
+        .agg(
+            F.sum(count).alias("value_count"),
+            F.max("fill_value").alias("fill_value"),
+            F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias("spread"),
+        )
     )

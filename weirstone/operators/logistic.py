@@ -1,43 +1,43 @@
-"""Binary logistic regression on tables: fitted by MLlib, stored as a table of terms, applied as an expression."""
+"""Binary logistic regression on tables: fitted by Newton steps, stored as a table, applied as an expression."""
 
 import json
 import logging
 import math
-from dataclasses import dataclass
+import pickle
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from weirstone.functions.numbers import log_loss, sigmoid
-from weirstone.operators.encoding import SLOT_SCHEMA, Encoding, Slot, input_name
+from weirstone.operators.encoding import MAX_SLOTS, SLOT_SCHEMA, Encoding, Slot, input_name
+from weirstone.operators.newton import maximise_likelihood
 from weirstone.operators.roc import grade_auc, roc_auc
 from weirstone.sources.catalog import publish_table
-from weirstone.workspace import literal_frame, materialize, persisted, scratch_scope
+from weirstone.workspace import literal_frame, materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
 LOG_ODDS = "log_odds"
 EXAMPLE_COUNT = "example_count"
-# One row per slot, and one without a slot for the intercept and the facts about the fit.
+# One row per slot. Without a slot: one for the intercept and the facts about the fit, and one per null weight.
 _TERM_SCHEMA = f"{SLOT_SCHEMA}, weight double, label string, label_type string, converged boolean"
-_CLASS, _VECTOR = "example_class", "example_vector"
-
-MAX_NEWTON_WIDTH = 500
-# The ridge is too slight to move a weight. It only settles those that the data leave open, such as a shift of all
-# the categories of a feature against the intercept.
-_NEWTON = {"family": "binomial", "regParam": 1e-8, "tol": 1e-5, "maxIter": 40}
-_LBFGS = {"tol": 1e-8, "maxIter": 500}
+_CLASS = "example_class"
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """``weights`` has one entry per slot of the encoding, in the features' own units."""
+    """``weights`` has one entry per slot of the encoding, in the features' own units.
+
+    A text feature that is null adds its entry of ``null_weights``. Without one it adds nothing, like an unseen text.
+    """
 
     label: str
     encoding: Encoding
@@ -45,18 +45,23 @@ class LogisticModel:
     weights: tuple[float, ...]
     label_type: str = "bigint"
     converged: bool = True
+    null_weights: Mapping[str, float] = field(default_factory=dict)
 
     def save(self, spark: SparkSession, name: str, *, replace: bool = False) -> None:
         """Store the model and its encoding as the table ``name``. A taken name is refused unless ``replace``."""
         head = (*[None] * len(Slot._fields), self.intercept, self.label, self.label_type, self.converged)
         terms = [(*slot, self.weights[slot.slot], None, None, None) for slot in self.encoding.slots]
+        terms += [(*Slot(name, None, None), weight, None, None, None) for name, weight in self.null_weights.items()]
         publish_table(literal_frame(spark, [head, *terms], _TERM_SCHEMA).coalesce(1), name, replace=replace)
 
     @classmethod
     def load(cls, spark: SparkSession, name: str) -> Self:
-        head, *terms = sorted(spark.table(name).collect(), key=lambda row: -1 if row.slot is None else row.slot)
+        rows = spark.table(name).collect()
+        [head] = [row for row in rows if row.feature is None]
+        terms = sorted((row for row in rows if row.slot is not None), key=lambda row: row.slot)
+        nulls = {row.feature: row.weight for row in rows if row.slot is None and row is not head}
         weights = tuple(term.weight for term in terms)
-        return cls(head.label, Encoding.from_rows(terms), head.weight, weights, head.label_type, head.converged)
+        return cls(head.label, Encoding.from_rows(terms), head.weight, weights, head.label_type, head.converged, nulls)
 
     def with_log_odds(self, rows: DataFrame) -> DataFrame:
         """Add ``log_odds`` of the positive class. It needs no shuffle, drops no row and also works on a stream."""
@@ -67,7 +72,8 @@ class LogisticModel:
             weights = [self.weights[slot.slot] for slot in slots] + [0.0]
             # Spark folds this into one array constant, where ``lit`` would build an expression per category.
             by_position = F.from_json(F.lit(json.dumps(weights)), "array<double>")
-            log_odds += by_position[F.col(input_name(feature)).cast("int")]
+            known = by_position[F.col(input_name(feature)).cast("int")]
+            log_odds += F.when(F.isnull(feature), self.null_weights.get(feature, 0.0)).otherwise(known)
         return self.encoding.with_inputs(rows).select(*rows.columns, log_odds.alias(LOG_ODDS))
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -116,63 +122,91 @@ def collapse_examples(rows: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def fit_logistic(rows: DataFrame, label: str) -> Fit:
+def fit_logistic(rows: DataFrame, label: str, max_slots: int = MAX_SLOTS) -> Fit:
     """Fit a boolean or 0/1 ``label`` on all other columns by maximum likelihood. Text columns are categories.
 
-    The rows are collapsed first, unless they have been. Those without a label are ignored. If a class is missing
-    there is nothing to learn, and the result is a constant model that is marked as not converged.
+    Null is a category too. The weights of a feature's categories average to zero over the training rows, so one
+    that was never seen scores as a typical one.
+
+    The rows are collapsed first, unless they have been. Those without a label are ignored. The model is marked as
+    not converged if the classes can be separated, or if one is missing, in which case it is a constant.
     """
     features = [name for name in rows.columns if name not in (label, EXAMPLE_COUNT)]
     texts = [name for name in features if isinstance(rows.schema[name].dataType, StringType)]
     numbers = [name for name in features if name not in texts]
     collapsed = rows if EXAMPLE_COUNT in rows.columns else collapse_examples(rows)
-    examples = collapsed.where(F.isnotnull(label)).withColumn(_CLASS, F.col(label).cast("double"))
-    encoding = Encoding.learn(examples, numbers, texts, EXAMPLE_COUNT)
-    class_sizes = dict(examples.groupBy(_CLASS).sum(EXAMPLE_COUNT).limit(3).collect())
-    if not class_sizes.keys() <= {0, 1}:
+    value = F.col(label).cast("double")
+    kind = F.when(value == 1, "positive").when(value == 0, "negative").otherwise("other")
+    examples = collapsed.where(F.isnotnull(label)).withColumn(_CLASS, kind)
+
+    # The classes are counted in the same pass, as if they were the categories of one more feature.
+    learned = Encoding.learn(examples, numbers, [*texts, _CLASS], EXAMPLE_COUNT, max_slots + 2).slots
+    sizes = {slot.category: slot.value_count for slot in learned if slot.feature == _CLASS}
+    if "other" in sizes:
         raise ValueError(f"{label} must be boolean or hold only 0 and 1")
-    negatives, positives = class_sizes.get(0, 0), class_sizes.get(1, 0)
-
-    if positives and negatives and encoding.slots:
-        intercept, weights, converged = _solve(examples, encoding, positives + negatives)
-    else:
-        intercept = math.log((positives + 0.5) / (negatives + 0.5))
-        weights, converged = [0.0] * len(encoding.slots), False
-    if not converged:
+    negatives, positives = sizes.get("negative", 0), sizes.get("positive", 0)
+    slots = [slot for slot in learned if slot.feature != _CLASS]
+    encoding = Encoding(tuple(slot._replace(slot=place) for place, slot in enumerate(slots)))
+
+    base_odds = math.log((positives + 0.5) / (negatives + 0.5))
+    model = LogisticModel(label, encoding, base_odds, (0.0,) * len(slots), dict(rows.dtypes)[label], converged=False)
+    if positives and negatives:
+        model = _solve(examples, model, positives + negatives)
+    if not model.converged:
         logger.warning("The fit of %s on %d positives and %d negatives did not converge", label, positives, negatives)
-    model = LogisticModel(label, encoding, intercept, tuple(weights), dict(rows.dtypes)[label], converged)
     return Fit(model, positives + negatives, positives)
 
 
-def _solve(examples: DataFrame, encoding: Encoding, total: int) -> tuple[float, list[float], bool]:
-    """The intercept, the weights, and whether the solver converged.
-
-    Newton's method needs about a tenth of the passes that L-BFGS does, but its work grows with the square of the
-    model's width and it can overshoot. L-BFGS takes over in both cases.
-    """
-    scales = [_scale(slot, total) for slot in encoding.slots]
-    scaler = ElementwiseProduct(scalingVec=Vectors.dense(scales), inputCol="example_input", outputCol=_VECTOR)
-    # Weights that add up to one make MLlib start from even odds, where Newton's method is at its safest.
-    shares = (F.col(EXAMPLE_COUNT) / total).alias(EXAMPLE_COUNT)
-    scaled = scaler.transform(encoding.with_vector(examples, "example_input")).select(_VECTOR, _CLASS, shares)
-    columns = {"featuresCol": _VECTOR, "labelCol": _CLASS, "weightCol": EXAMPLE_COUNT}
-
-    converged = False
-    if len(scales) <= MAX_NEWTON_WIDTH:
-        with persisted(scaled):
-            solution = GeneralizedLinearRegression(**columns, **_NEWTON).fit(scaled)
-        converged = solution.summary.numIterations < _NEWTON["maxIter"]
-    if not converged:
-        solution = LogisticRegression(**columns, **_LBFGS).fit(scaled)
-        converged = solution.summary.totalIterations < _LBFGS["maxIter"]
-    return solution.intercept, (solution.coefficients.toArray() * scales).tolist(), converged
-
-
-def _scale(slot: Slot, total: int) -> float:
-    """The factor that makes the solver's tolerance and ridge independent of a slot's unit or frequency.
-
-    Numbers get a spread of 100, which keeps the ridge negligible even if a few outliers account for most of it.
-    """
-    if slot.category is None:
-        return 100 / (slot.spread or 100)
-    return math.sqrt(total / slot.value_count)
+def _solve(examples: DataFrame, model: LogisticModel, total: int) -> LogisticModel:
+    """Fit the model's weights. The solver sees the intercept, standardised numbers, and categories by frequency."""
+    numbers, categories = model.encoding.number_slots, model.encoding.category_slots
+    counts = {(slot.feature, slot.category): slot.value_count for slots in categories.values() for slot in slots}
+    counts |= {(name, None): total - sum(slot.value_count for slot in slots) for name, slots in categories.items()}
+    levels = sorted(filter(counts.get, counts), key=counts.get, reverse=True)
+    places = {level: place for place, level in enumerate(levels, 1 + len(numbers))}
+
+    blocks = _blocks(examples, numbers, places, total).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        solution, converged = maximise_likelihood(blocks, 1 + len(numbers) + len(levels), slice(1, 1 + len(numbers)))
+    finally:
+        blocks.unpersist()
+
+    intercept, *raw = solution.tolist()
+    weights = {(slot.feature, None): raw[slot.slot] / (slot.spread or math.inf) for slot in numbers}
+    intercept -= sum(weights[slot.feature, None] * (slot.fill_value or 0.0) for slot in numbers)
+    typical = dict.fromkeys(categories, 0.0)
+    for level, place in places.items():
+        typical[level[0]] += raw[place - 1] * counts[level] / total
+    weights |= {level: raw[place - 1] - typical[level[0]] for level, place in places.items()}
+    return replace(
+        model,
+        intercept=intercept + sum(typical.values()),
+        weights=tuple(weights[slot.feature, slot.category] for slot in model.encoding.slots),
+        converged=converged,
+        null_weights={name: weights[name, None] for name in categories if (name, None) in weights},
+    )
+
+
+def _blocks(examples: DataFrame, numbers: list[Slot], places: Mapping[tuple, int], total: int) -> RDD:
+    """The examples as NumPy blocks. They are an RDD because each pass adds up arrays, in a tree of tasks."""
+    levels: dict[str, dict[str | None, int]] = {}
+    for (feature, category), place in places.items():
+        levels.setdefault(feature, {})[category] = place
+    scales = {slot.feature: (slot.fill_value or 0.0, slot.spread or math.inf) for slot in numbers}
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = {name: (pa.array(own, pa.string()), np.array([*own.values()])) for name, own in levels.items()}
+        for batch in batches:
+            slots = np.tile(np.arange(1 + len(scales) + len(known), dtype=np.int32), (len(batch), 1))
+            values = np.ones(slots.shape)
+            for column, (name, (mean, spread)) in enumerate(scales.items(), 1):
+                centred = batch[name].to_numpy(zero_copy_only=False) - mean
+                values[:, column] = np.where(np.isfinite(centred), centred, 0.0) / spread
+            for column, (name, (texts, own_places)) in enumerate(known.items(), 1 + len(scales)):
+                slots[:, column] = own_places[pc.index_in(batch[name], texts).to_numpy()]
+            signs = np.where(pc.equal(batch[_CLASS], "positive"), 1.0, -1.0)
+            block = (slots, values, signs, batch[EXAMPLE_COUNT].to_numpy() / total)
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+    columns = examples.select(*[F.col(name).cast("double") for name in scales], *levels, _CLASS, EXAMPLE_COUNT)
+    return columns.mapInArrow(encode, "block binary").rdd.map(lambda row: pickle.loads(row.block))

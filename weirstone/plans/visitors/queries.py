@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirstone.operators.encoding import Encoding, Slot
+from weirstone.operators.encoding import Encoding, Slot, slot_table
 from weirstone.operators.logistic import LogisticModel
 from weirstone.plans.visitors import features, models, reports, streams
 from weirstone.plans.visitors.features import LABEL, SPLITS, VISITOR, counter
+from weirstone.sources.catalog import publish_table
 from weirstone.sources.datasets import read_dataset, stream_dataset
 from weirstone.workspace import scratch_database
 
@@ -50,7 +51,7 @@ def feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers = ["bounces", "time_on_site", "pageviews"]
     raw = visits.select(*map(counter, numbers), *features.visit_origin())
     name = f"{scratch_database(spark, 'models')}.visit_encoding"
-    Encoding.learn(raw, numbers, raw.drop(*numbers).columns).save(spark, name)
+    publish_table(slot_table(raw, numbers, raw.drop(*numbers).columns), name)
     return spark.table(name)
 
 
