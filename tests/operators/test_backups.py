@@ -96,7 +96,7 @@ def test_expired_backups_are_refused_and_then_deleted(vault, names):
         vault.verify("short", now=at(60))
     assert vault.delete_expired(now=at(60)) == {"short": []}
     assert vault.names() == ["forever", "long"]
-    assert files and not any(path.exists() for path in files)
+    assert files and not any(path.exists() for path in files) and vault.leftovers().isEmpty()
 
 
 def test_copies_from_an_earlier_run_are_left_to_their_owner(spark, vault, names):
@@ -104,6 +104,9 @@ def test_copies_from_an_earlier_run_are_left_to_their_owner(spark, vault, names)
     [copy] = vault.verify("old").values()
     spark.sql(f"ALTER TABLE {copy} SET TBLPROPERTIES ('weirstone.created_by' = 'an earlier application')")
     assert (vault.delete("old"), vault.names(), spark.table(copy).count()) == ([copy], [], 2)
+    [(backup, listed, statement)] = rows_of(vault.leftovers())
+    spark.sql(statement)
+    assert (backup, listed) == ("old", copy) and vault.leftovers().isEmpty()
 
 
 def test_a_checksum_ignores_order_but_notices_copies_and_moved_nulls(spark):

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import at, rows_of
+from tests.support import at, configured, executed_plans, rows_of
 from weirstone.operators.constraints import (
     ColumnSpec,
     TableSpec,
@@ -60,13 +60,31 @@ def test_an_insert_with_a_bad_row_stores_nothing(regions, values, columns):
     assert rows_of(regions.read()) == [(1, None)]
 
 
-@pytest.mark.parametrize("many", [0, 100], ids=["stored", "recomputed"])
-def test_verdicts_do_not_change_once_their_good_rows_are_in_the_table(spark, regions, monkeypatch, many):
-    monkeypatch.setattr("weirstone.operators.keyed_table.MANY_CONTESTED_KEYS", many)
+def test_verdicts_do_not_change_once_their_good_rows_are_in_the_table(spark, regions):
     verdicts = regions.append(literal_frame(spark, [(1,), (2,), (2,)], "id int"))
     assert rows_of(verdicts) == [(1, None), (2, "duplicate_key"), (2, "duplicate_key")]
 
 
+def test_rows_made_from_the_table_itself_are_judged_as_they_were_sent(regions):
+    regions.insert_values([(1,), (2,)], ["id"])
+    assert rows_of(regions.append(regions.read().selectExpr("id + 1 AS id"))) == [(2, "key_exists"), (3, None)]
+
+
+def test_a_small_append_filters_the_stored_keys_before_any_shuffle(spark, regions):
+    regions.insert(spark.range(20_000))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}), executed_plans(spark) as plans:
+        assert rows_of(regions.append(spark.range(19_999, 20_001, 1, 1))) == [(19_999, "key_exists"), (20_000, None)]
+    assert any("BroadcastHashJoin LeftSemi" in plan for plan in plans)
+    assert not any("SortMerge" in plan for plan in plans)
+
+
+def test_literal_values_are_stored_as_they_are(spark, database):
+    types = {"content": "binary", "sizes": "array<int>", "big": "bigint", "seen": "timestamp", "note": "string"}
+    table = KeyedTable.create(spark, f"{database}.blobs", TableSpec(tuple(map(ColumnSpec, types, types.values()))))
+    table.insert_values([(b"ab\xff", [1, None], 2**53 + 1, at(0, 1e-6), b"ab")])
+    assert rows_of(table.read()) == [(b"ab\xff", [1, None], 2**53 + 1, at(0, 1e-6), "ab")]
+
+
 def test_an_added_column_is_null_in_old_rows_and_enforced_in_new_ones(spark, regions):
     regions.insert_values([(1, "EU")])
     regions.add_column(ColumnSpec("code", max_length=1))

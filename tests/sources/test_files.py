@@ -5,9 +5,19 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bucket_of, configured, crash_after_writing, dataset_of, plan_of, rows_of
+from tests.support import (
+    assert_same_rows,
+    bucket_of,
+    configured,
+    crash_after_writing,
+    dataset_of,
+    executed_plans,
+    plan_of,
+    rows_of,
+)
 from weirstone.sources.bucket import open_bucket, read_folder, write_folder
 from weirstone.sources.datasets import SCHEMAS, conform
+from weirstone.sources.folder_lines import FolderLines
 from weirstone.sources.lines import file_lines, object_lines
 from weirstone.sources.loads import load_csv, load_ndjson
 
@@ -52,6 +62,19 @@ def test_lines_are_numbered_alike_in_objects_and_in_files_read_in_blocks(spark,
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         assert rows_of(file_lines(spark, str(tmp_path)).select(columns)) == expected
     assert rows_of(file_lines(spark, [f"{tmp_path}/*", f"{tmp_path}/a"]).select(columns)) == expected
+    folder = read_folder(spark, str(tmp_path))
+    for block_bytes in (7, 500, 10**6):
+        assert rows_of(FolderLines(str(tmp_path), block_bytes)(folder).select(columns)) == expected
+
+
+def test_a_folder_is_read_by_as_many_tasks_as_its_bytes_call_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("weirstone.sources.bucket.PAGE_ENTRIES", 7)
+    monkeypatch.setattr("weirstone.sources.bucket.TASK_BYTES", 100)
+    write_folder(bucket_of(spark, {"_large": "line\n" * 800} | dict.fromkeys(map(str, range(30)), "")), str(tmp_path))
+    folder = read_folder(spark, str(tmp_path))
+    assert (folder.count(), folder.rdd.getNumPartitions()) == (31, max(40, spark.sparkContext.defaultParallelism))
+    tasks = rows_of(FolderLines(str(tmp_path), 400)(folder).groupBy(F.spark_partition_id()).count(), "count")
+    assert len(tasks) > 4 and sum(count for (count,) in tasks) == 800
 
 
 @pytest.mark.parametrize(
@@ -116,5 +139,20 @@ def test_csv_types_are_detected_across_files_with_different_headers(spark, datab
     assert rows_of(load.rejects.read(), "file_name", "reason") == [("a", "malformed")] * 2 + [("c", "bad_type")]
 
 
+def test_no_detected_type_alters_a_value(spark, database):
+    header = "store,coupon,visit,flag,pinned,price"
+    rows = ["007,1E5,9007199254740993,TRUE,1,19.90", "8,10,2.5,false,2,3"]
+    lines = object_lines(bucket_of(spark, {"a": "\n".join([header, *rows])}))
+    load = load_csv(lines, f"{database}.visits", as_text=["pinned"])
+    assert rows_of(load.table.read()) == [(*row.split(",")[:-1], float(row.split(",")[-1])) for row in rows]
+
+
+def test_dirty_json_is_parsed_once_after_its_schema_is_known(spark, database, tmp_path):
+    (tmp_path / "rows").write_text('{"id": 1}\n{"id"')
+    with executed_plans(spark) as plans:
+        load = load_ndjson(spark, str(tmp_path), f"{database}.events")
+    assert sum("from_json" in plan for plan in plans) == load.table.read().count() == load.rejects.read().count() == 1
+
+
 def test_loading_no_csv_lines_gives_an_empty_table(spark, database):
     assert load_csv(object_lines(bucket_of(spark, {"a": ""})), f"{database}.visits").table.read().isEmpty()

@@ -55,6 +55,15 @@ def test_a_batch_is_stored_once_and_a_failed_one_not_at_all(spark, database):
     assert (rows_of(before), rows_of(table.read())) == ([(0,), (1,)], [(0,), (1,), (5,)])
 
 
+def test_appending_merging_and_reading_never_list_all_batches(spark, database, monkeypatch):
+    monkeypatch.delattr(BatchTable, "batches")
+    monkeypatch.setattr("weirstone.sources.merge_table.GRACE_BATCHES", 1)
+    table = MergeTable(spark, f"{database}.totals", MergeRule(("id",), {"amount": "sum"}))
+    for _ in range(5):
+        table.merge(spark.range(1).withColumn("amount", F.lit(1)))
+    assert (rows_of(table.read()), rows_of(table.parts.read())) == ([(0, 5)], [(0, 1), (0, 4)])
+
+
 def test_merged_batches_equal_one_aggregation_and_few_parts_stay_live(spark, database):
     table = MergeTable(spark, f"{database}.totals", MergeRule(("key",), {"amount": "sum"}))
     chance, totals = random.Random(1), Counter()
@@ -73,7 +82,7 @@ def test_parts_of_this_run_are_dropped_some_time_after_they_are_merged_away(spar
     table = MergeTable(spark, f"{database}.totals", MergeRule(("id",), {"amount": "sum"}))
     rows = spark.range(1).withColumn("amount", F.lit(1))
     with monkeypatch.context() as earlier_run:
-        earlier_run.setattr(BatchTable, "_own_prefix", "an_earlier_application-")
+        earlier_run.setattr(BatchTable, "_own_suffix", "-an_earlier_application")
         table.merge(rows)
     for _ in range(4):
         table.merge(rows)

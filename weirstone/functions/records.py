@@ -4,6 +4,8 @@ Spark's file readers repair or skip what they do not understand. These expressio
 job can count the line and say why it was refused.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +13,8 @@ from pyspark.sql import types as T
 # All quantifiers are possessive: matching is linear in the line and needs no stack.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_MARKED = r'"s((?:[^"\\]++|\\.)*+)"'
+_PLAIN_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?"
 
 _SPELLINGS = {
     T.IntegralType: r"[+-]?[0-9]++",
@@ -53,6 +57,18 @@ def parse_as(text: Column, data_type: T.DataType) -> Column:
     return value
 
 
+def parse_without_loss(text: Column, data_type: T.DataType) -> Column:
+    """``parse_as``, but also null where the text says more than the value would, like '007', '1E5' or 17 digits."""
+    value = parse_as(text, data_type)
+    if not isinstance(data_type, T.NumericType | T.BooleanType):
+        return value
+    survives = value.cast("string") == text
+    if isinstance(data_type, T.FractionalType):
+        digits = F.regexp_replace(F.replace(text, F.lit(".")), r"\A-?0*+", "")
+        survives |= matches_whole(text, _PLAIN_NUMBER) & (F.length(digits) <= 15)
+    return F.when(survives, value)
+
+
 def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
     """A value as another type; null if it does not fit. Struct fields are matched by name, at any depth."""
     if source == target:
@@ -102,14 +118,14 @@ def json_object(text: Column, shape: T.StructType | T.MapType) -> Column:
         is_single = (F.array_size(found["lists"]) == 1) & (F.array_size(values) == 1)
         return F.when(found["end"] & found["damage"].isNull() & is_single, F.get(values, 0))
 
-    # As the element of an array the text is parsed once, however many of the envelope's fields are read.
-    return F.get(F.transform(F.array(parsed), only_value), 0)
+    return _using(parsed, only_value)
 
 
 def json_members(text: Column) -> Column:
     """The non-null top-level members of a JSON object, as a map from name to ``struct<kind, text>``.
 
-    ``kind`` is 'string', 'integer', 'float', 'boolean' or 'nested'. The map is null if the text is no JSON object.
+    ``kind`` is 'string', 'integer', 'float', 'boolean' or 'nested'. Of a repeated name the last value counts. The
+    map is null if the text is no JSON object.
     """
 
     def described(value: Column) -> Column:
@@ -121,13 +137,46 @@ def json_members(text: Column) -> Column:
             .when(matches_whole(value, "-?[0-9]++"), "integer")
             .otherwise("float")
         )
-        return F.struct(kind.alias("kind"), F.when(is_string, F.substr(value, F.lit(2))).otherwise(value).alias("text"))
+        unmarked = F.when(is_string, F.substr(value, F.lit(2))).otherwise(F.regexp_replace(value, _MARKED, '"$1"'))
+        return F.when(value.isNotNull(), F.struct(kind.alias("kind"), unmarked.alias("text")))
+
+    def members(marked: Column) -> Column:
+        names = F.transform(F.map_keys(marked), lambda name: F.substr(name, F.lit(2)))
+        return _last_values(names, F.transform(F.map_values(marked), described))
 
     # A map of strings cannot tell "7" from 7, so every JSON string, names included, first gets an 's' in front.
-    marked = json_object(F.regexp_replace(text, _JSON_STRING, '"s$1"'), T.MapType(T.StringType(), T.StringType()))
-    present = F.map_filter(marked, lambda _, value: value.isNotNull())
-    named = F.transform_keys(present, lambda name, _: F.substr(name, F.lit(2)))
-    return F.transform_values(named, lambda _, value: described(value))
+    strings = T.MapType(T.StringType(), T.StringType())
+    return _using(json_object(F.regexp_replace(text, _JSON_STRING, '"s$1"'), strings), members)
+
+
+def csv_members(names: Column, fields: Column) -> Column:
+    """``json_members`` for the fields of a CSV line under its header's names; null unless there is one for each."""
+
+    def described(field: Column) -> Column:
+        return F.when(field.isNotNull(), F.struct(csv_value_kind(field).alias("kind"), field.alias("text")))
+
+    return F.when(F.array_size(names) == F.array_size(fields), _last_values(names, F.transform(fields, described)))
+
+
+def _last_values(names: Column, values: Column) -> Column:
+    """A map from each name to its last value, without nulls. Spark's own maps fail the job on a repeated key."""
+
+    def as_map(entries: Column) -> Column:
+        def last_ones(listed: Column) -> Column:
+            is_unique = F.array_size(F.array_distinct(listed)) == F.array_size(listed)
+            firsts = F.filter(entries, lambda entry, place: F.array_position(listed, entry["name"]) == place + 1)
+            return F.when(is_unique, entries).otherwise(firsts)
+
+        kept = _using(entries["name"], last_ones)
+        return F.map_from_entries(F.filter(kept, lambda entry: entry["name"].isNotNull() & entry["value"].isNotNull()))
+
+    pairs = F.zip_with(names, values, lambda name, value: F.struct(name.alias("name"), value.alias("value")))
+    return _using(F.reverse(pairs), as_map)
+
+
+def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """``expression(value)``. As the element of an array the value is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), expression), 0)
 
 
 def csv_value_kind(value: Column) -> Column:

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from weirstone.operators.checksums import checksum
 from weirstone.sources import catalog
+from weirstone.sources.batch_table import BatchTable
 from weirstone.sources.catalog import TableExistsError, sql_name
-from weirstone.workspace import concurrently, unique_token
+from weirstone.workspace import concurrently, literal_frame, unique_token
 
 logger = logging.getLogger(__name__)
 
+_WITHDRAWN = "backup string, copy string"
+
 
 class BackupError(RuntimeError):
     """A backup cannot be restored because it is unknown, expired or damaged."""
@@ -99,19 +102,31 @@ class BackupVault:
     def delete(self, name: str) -> list[str]:
         """Remove the backup's record, and then its copies.
 
-        Copies that an earlier Spark application wrote are not deleted. They are returned for their owner to drop.
+        Copies that an earlier Spark application wrote are not deleted. They are returned for their owner to drop, and
+        ``leftovers`` lists them until that is done.
         """
         copies = [entry.copy for entry in self.record(name).collect()]
+        self._withdrawn.append(literal_frame(self.spark, [(name, copy) for copy in copies], _WITHDRAWN), unique_token())
         self.spark.sql(f"DROP VIEW {self._view(name)}")
         present = filter(self.spark.catalog.tableExists, copies)
         if left := [copy for copy in present if not catalog.drop_own_table(self.spark, copy)]:
             logger.warning("The backup %s is withdrawn; drop the tables %s to free its space", name, left)
         return left
 
+    def leftovers(self) -> DataFrame:
+        """Each ``copy`` of a deleted ``backup`` that still takes up space, with the ``statement`` that frees it."""
+        withdrawn = self._withdrawn.read() if self._withdrawn.exists() else literal_frame(self.spark, [], _WITHDRAWN)
+        is_present = F.substring_index("copy", ".", -1).isin(catalog.list_tables(self.spark, self.database))
+        return withdrawn.where(is_present).distinct().withColumn("statement", F.concat(F.lit("DROP TABLE "), "copy"))
+
     def delete_expired(self, now: datetime | None = None) -> dict[str, list[str]]:
         """``delete`` every backup whose time has run out, and return what each call returned."""
         return {name: self.delete(name) for name in self.names() if self._is_expired(name, now)}
 
+    @property
+    def _withdrawn(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.database}.withdrawn_copies")
+
     def _view(self, name: str) -> str:
         return sql_name(f"{self.database}.{name}")
 

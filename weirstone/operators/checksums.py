@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from weirstone.sources.catalog import quoted
 
 
-def checksum(rows: DataFrame) -> Column:
+def checksum(rows: DataFrame, where: Column | None = None) -> Column:
     """An aggregate over ``rows`` that changes if a row is added, lost or altered. It detects accidents, not forgery."""
     parts = []
     for name, data_type in rows.dtypes:
         value = F.col(quoted(name))
         # The hash skips nulls and refuses maps.
         parts += [value.isNull(), F.to_json(value) if "map<" in data_type else value]
-    return F.coalesce(F.sum(F.xxhash64(*parts).cast("decimal(28,0)")), F.lit(0)).cast("string")
+    hashed = F.xxhash64(*parts).cast("decimal(28,0)")
+    return F.coalesce(F.sum(hashed if where is None else F.when(where, hashed)), F.lit(0)).cast("string")
 
 
 def fingerprint(rows: DataFrame) -> str:

@@ -1,10 +1,12 @@
-"""Joining rows to a summary of their own key, when one key may hold a large share of them."""
+"""Joins that stay cheap when one key holds a large share of the rows, or one side is a long history."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirstone.workspace import materialize
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to an aggregate that was grouped by ``keys``. Null keys match each other, as in the grouping.
@@ -16,3 +18,13 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"summary_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def unrecorded(rows: DataFrame, key: str, recorded: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not in the one column of ``recorded``.
+
+    The keys meet first. A few arrivals then filter a long record where it is read, and where few of them are known,
+    the wide rows are not shuffled either.
+    """
+    known = recorded.toDF(key).join(materialize(rows.select(key)), key, "left_semi")
+    return rows.join(materialize(known), key, "left_anti")

@@ -7,6 +7,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructField, StructType
 
 from weirstone.operators.constraints import REASON, ColumnSpec, TableSpec, check_columns, key_violations
 from weirstone.sources import catalog
@@ -18,8 +19,7 @@ DUPLICATE_KEY = "duplicate_key"
 GROUP_REFUSED = "group_refused"
 
 _RULES = "weirstone.constraints"
-# With more contested keys than this, finding their rows takes a shuffle, which is worth doing only once.
-MANY_CONTESTED_KEYS = 2_000_000
+_WITHOUT_SPELLING = (BinaryType, ArrayType, MapType, StructType)
 
 
 class ConstraintError(ValueError):
@@ -35,7 +35,7 @@ class KeyedTable:
     """A Parquet table with its rules kept in a table property.
 
     Rows are matched to columns by name: a column that they lack is null, and one that the table lacks is carried
-    into the verdicts but not stored. They are read more than once, so materialize any that are costly to compute.
+    into the verdicts but not stored. They are computed once, into the shared folder, before anything is decided.
     Checking and then appending is safe for one writer at a time.
     """
 
@@ -92,7 +92,7 @@ class KeyedTable:
         one by one. The verdicts are fixed now, and stay the same after the good rows have been stored.
         """
         spec = self.spec
-        checked = check_columns(rows, spec)
+        checked = materialize(check_columns(rows, spec))
         if not spec.primary_key:
             return checked
         key_columns = [column for column in spec.columns if column.name in spec.primary_key]
@@ -102,16 +102,13 @@ class KeyedTable:
         stored = self.read().select([F.col(catalog.quoted(column.name)).alias(name) for name, column in key.items()])
 
         contested = _contested_keys(keyed.where(F.isnull(REASON)), stored)
-        if not (contested_count := contested.count()):
-            return checked
         conflict = (
             F.when(F.col("_is_stored"), KEY_EXISTS)
             .when(F.col("_place") == F.col("_first_place"), None)
             .when(F.col("_uses") > 1, DUPLICATE_KEY)
         )
         joined = keyed.join(contested, list(key), "left").withColumn(REASON, F.coalesce(REASON, conflict))
-        verdicts = joined.select(*map(catalog.quoted, checked.columns))
-        return materialize(verdicts) if contested_count > MANY_CONTESTED_KEYS else verdicts
+        return joined.select(*map(catalog.quoted, checked.columns))
 
     def store(self, verdicts: DataFrame) -> None:
         """Append the rows that ``judge`` accepted."""
@@ -140,10 +137,21 @@ class KeyedTable:
         self.store(verdicts)
 
     def insert_values(self, values: Iterable[Sequence], columns: Sequence[str] | None = None) -> None:
-        """``insert`` for literal rows of scalars, which give the named columns or else all of them in order."""
-        texts = [[None if value is None else str(value) for value in row] for row in values]
-        schema = ", ".join(f"{catalog.quoted(name)} string" for name in columns or self.spec.names)
-        self.insert(literal_frame(self.spark, texts, schema))
+        """``insert`` for literal rows, which give the named columns or else all of them in order."""
+        spec = self.spec
+        declared = {column.name: DataType.fromDDL(column.data_type) for column in spec.columns}
+        types = {name: declared.get(name, StringType()) for name in columns or spec.names}
+        # Other values go as text, so that one which does not fit is refused by the usual check and not rounded.
+        typed = {name: kind for name, kind in types.items() if isinstance(kind, _WITHOUT_SPELLING)}
+
+        def given(name: str, value: object) -> object:
+            if value is None or name in typed:
+                return value
+            return value.decode() if isinstance(value, bytes | bytearray) else str(value)
+
+        rows = [[given(*pair) for pair in zip(types, row, strict=True)] for row in values]
+        schema = StructType([StructField(name, typed.get(name, StringType())) for name in types])
+        self.insert(literal_frame(self.spark, rows, schema))
 
     def insert_groups(self, rows: DataFrame, group: str) -> DataFrame:
         """Run many all-or-nothing inserts as one job, one per value of the column ``group``.
@@ -166,9 +174,10 @@ class KeyedTable:
 
 
 def _contested_keys(arriving: DataFrame, stored: DataFrame) -> DataFrame:
-    """The keys that occur more than once among stored and arriving rows. Only keys are shuffled to find them."""
+    """The arriving keys that are stored or repeated. A small arrival filters the stored keys where they are read."""
     key = stored.columns
-    uses = arriving.select(*key, "_place").unionByName(stored.withColumn("_is_stored", F.lit(True)), True)
+    taken = stored.join(arriving.select(key), key, "left_semi")
+    uses = arriving.select(*key, "_place").unionByName(taken.withColumn("_is_stored", F.lit(True)), True)
     counted = uses.groupBy(key).agg(
         F.count("*").alias("_uses"), F.max("_is_stored").alias("_is_stored"), F.min("_place").alias("_first_place")
     )

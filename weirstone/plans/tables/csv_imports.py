@@ -16,7 +16,7 @@ from weirstone.operators.checksums import fingerprint
 from weirstone.operators.constraints import REASON, TableSpec, check_columns, split_lines
 from weirstone.operators.keyed_table import KeyedTable
 from weirstone.sources.batch_table import BatchTable
-from weirstone.sources.lines import file_lines, object_lines
+from weirstone.sources.lines import LineReader, file_lines, object_lines
 from weirstone.sources.merge_table import MergeRule, MergeTable
 from weirstone.workspace import materialize, scratch_scope
 
@@ -44,7 +44,7 @@ class ManifestEntry:
     columns: dict[str, str]
 
 
-def import_manifest(bucket: DataFrame, manifest_name: str, database: str) -> None:
+def import_manifest(bucket: DataFrame, manifest_name: str, database: str, lines_of: LineReader = object_lines) -> None:
     """Load the objects that the bucket's object ``manifest_name`` lists into the existing tables of ``database``.
 
     The whole manifest is checked against the tables before any of them is loaded.
@@ -53,7 +53,7 @@ def import_manifest(bucket: DataFrame, manifest_name: str, database: str) -> Non
     if not found:
         raise ManifestError(f"The bucket has no object named {manifest_name}")
     for entry, table in _checked_entries(bucket.sparkSession, found[0].content, database):
-        import_lines(matching_lines(bucket, entry.file_patterns), table, list(entry.columns))
+        import_lines(matching_lines(bucket, entry.file_patterns, lines_of), table, list(entry.columns))
 
 
 @scratch_scope()
@@ -81,10 +81,10 @@ def parse_manifest(text: str | bytes) -> list[ManifestEntry]:
         raise ManifestError(f"This is not an import manifest: {error!r}") from error
 
 
-def matching_lines(bucket: DataFrame, patterns: Sequence[str]) -> DataFrame:
+def matching_lines(bucket: DataFrame, patterns: Sequence[str], lines_of: LineReader = object_lines) -> DataFrame:
     """The lines of the objects that match any of the patterns, each object once."""
     is_wanted = reduce(or_, [matches_glob(F.col("name"), pattern) for pattern in patterns], F.lit(False))
-    return object_lines(bucket.where(is_wanted))
+    return lines_of(bucket.where(is_wanted))
 
 
 @scratch_scope()
@@ -94,9 +94,8 @@ def import_lines(lines: DataFrame, table: KeyedTable, columns: Sequence[str]) ->
     The quarantine is written first, once per distinct input. A rerun thus keeps the first run's reasons, and the
     primary key stops it from storing a row twice.
     """
-    records = materialize(split_lines(lines, columns))
-    verdicts = table.judge(records)
-    refused = _quarantine(verdicts, table.name, records)
+    verdicts = table.judge(split_lines(lines, columns))
+    refused = _quarantine(verdicts, table.name)
     table.store(verdicts)
     return refused
 
@@ -108,9 +107,8 @@ def upsert_lines(lines: DataFrame, table: str, spec: TableSpec) -> DataFrame:
     For each key the table shows the latest line ever merged, by upload time, file name and line number, along with
     its ``file_name``. The order and number of runs make no difference.
     """
-    records = materialize(split_lines(lines, spec.names))
-    verdicts = check_columns(records, spec)
-    refused = _quarantine(verdicts, table, records)
+    verdicts = materialize(check_columns(split_lines(lines, spec.names), spec))
+    refused = _quarantine(verdicts, table)
     typed = verdicts.where(F.isnull(REASON)).select("updated_at", "file_name", "line_no", *spec.values_in(verdicts))
     latest = F.struct("updated_at", "file_name", "line_no", F.struct(*spec.names).alias("record"))
     rule = MergeRule(spec.primary_key, {"latest": "max"}, "SELECT latest.record.*, latest.file_name FROM merged")
@@ -118,9 +116,9 @@ def upsert_lines(lines: DataFrame, table: str, spec: TableSpec) -> DataFrame:
     return refused
 
 
-def _quarantine(verdicts: DataFrame, table: str, records: DataFrame) -> DataFrame:
+def _quarantine(verdicts: DataFrame, table: str) -> DataFrame:
     rejects = BatchTable(verdicts.sparkSession, f"{table}_rejects")
-    batch = fingerprint(records.select("file_name", "line_no", "line"))
+    batch = fingerprint(verdicts.select("file_name", "line_no", "line"))
     rejects.append(verdicts.where(F.isnotnull(REASON)).select("file_name", "line_no", "line", REASON), batch)
     return rejects.read([batch])
 

@@ -11,7 +11,7 @@ from weirstone.operators.keyed_table import GROUP_REFUSED, KeyedTable
 from weirstone.plans.tables.specs import BANKING, MARKETING_BUDGET, STAFFING
 from weirstone.sources.catalog import create_database
 from weirstone.sources.lines import object_lines
-from weirstone.workspace import concurrently, materialize
+from weirstone.workspace import concurrently
 
 # The fields of the files that give only some of their table's columns.
 _PARTIAL_FIELDS = {"category": ["category_id", "portfolio_id", "category_name"]}
@@ -29,7 +29,7 @@ def build_banking_catalog(bucket: DataFrame, database: str, root: str = "import"
     def build(name: str) -> DataFrame:
         table = KeyedTable.create(spark, f"{database}.{name}", BANKING[name])
         files = _csv_files(bucket, root, name)
-        records = materialize(split_lines(object_lines(files), _PARTIAL_FIELDS.get(name, BANKING[name].names)))
+        records = split_lines(object_lines(files), _PARTIAL_FIELDS.get(name, BANKING[name].names))
         outcomes = table.insert_groups(records, "file_name").select("file_name", "line_no", REASON)
         listed = outcomes.unionByName(files.select(F.col("name").alias("file_name")), allowMissingColumns=True)
         return listed.groupBy("file_name", F.lit(name).alias("table_name")).agg(
@@ -56,7 +56,7 @@ def build_staffing_tables(bucket: DataFrame, database: str, root: str = "import"
         spec = STAFFING[name]
         table = KeyedTable.create(spark, f"{database}.{name}", replace(spec, primary_key=()))
         table.add_primary_key(*spec.primary_key)
-        records = materialize(split_lines(object_lines(_csv_files(bucket, root, name)), spec.names))
+        records = split_lines(object_lines(_csv_files(bucket, root, name)), spec.names)
         verdicts = table.append(records, order=["file_name", "line_no"])
         return verdicts.select("file_name", "line_no", F.lit(name).alias("table_name"), REASON)
 

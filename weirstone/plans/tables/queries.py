@@ -26,7 +26,8 @@ def csv_autodetect_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the store-visit files, whose headers changed over time, into one table with detected types."""
     name = F.col("name")
     files = read_bucket(spark, data_dir).where(name.startswith(STORE_VISITS_FOLDER) & name.endswith(".csv"))
-    load = load_csv(object_lines(files), f"{scratch_database(spark, 'lake')}.store_visits")
+    table = f"{scratch_database(spark, 'lake')}.store_visits"
+    load = load_csv(object_lines(files), table, as_text=("store", "coupon"))
     return conform(load.table.read(), STORE_VISITS_SCHEMA)
 
 

@@ -5,12 +5,12 @@ from datetime import timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirstone.operators.backups import BackupVault
-from weirstone.operators.checksums import fingerprint
+from weirstone.operators.checksums import checksum
 from weirstone.operators.constraints import MALFORMED, REASON
 from weirstone.operators.wide_table import WideTable
 from weirstone.sources.batch_table import BatchTable
@@ -33,9 +33,10 @@ def import_cell_files(
     """
     target = WideTable.create(spark, table, families)
     reason = F.when(F.isnotnull("unreadable"), MALFORMED).when(~target.accepts(), UNDECLARED_FAMILY)
-    cells = materialize(read_cells(spark, pattern, decode).withColumn(REASON, reason))
-    refused = cells.where(F.isnotnull(REASON))
-    BatchTable(spark, f"{table}_rejects").append(refused, fingerprint(refused))
+    cells, tally = read_cells(spark, pattern, decode).withColumn(REASON, reason), Observation()
+    is_refused = F.isnotnull(REASON)
+    cells = materialize(cells.observe(tally, checksum(cells, is_refused).alias("refused")))
+    BatchTable(spark, f"{table}_rejects").append(cells.where(is_refused), tally.get["refused"])
     target.merge(cells.where(F.isnull(REASON)))
     return target
 

@@ -1,26 +1,29 @@
 """Append-only tables in which a batch is stored exactly once, however often the job that writes it is rerun."""
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirstone.sources.catalog import columns_ddl, create_table, sql_name
-from weirstone.workspace import unique_token
+from weirstone.sources.catalog import columns_ddl, create_table, sql_name, table_properties
 
 BATCH = "load_batch"
 ATTEMPT = "load_attempt"
 
+# The number of the latest attempt to append, and the batch that it was for.
+_LAST_ATTEMPT = "weirstone.last_attempt"
+
 
 @dataclass(frozen=True)
 class BatchTable:
     """A Parquet table with one partition per named batch, for one writer at a time.
 
     Spark registers a partition only after its files are committed, so that is the record that a batch is done.
-    Every attempt has a folder of its own: what an interrupted one leaves behind is never read.
+    Attempts are numbered and each has a folder of its own: what an interrupted one leaves behind is never read.
+    Only ``batches`` lists all partitions; appending and reading look up single ones or none.
     """
 
     spark: SparkSession
@@ -38,37 +41,55 @@ class BatchTable:
         return sorted(self._attempts())
 
     def holds(self, batch: str) -> bool:
-        return bool(self._attempts(f"PARTITION ({BATCH} = '{_checked(batch)}')"))
+        return bool(self._attempts(batch))
+
+    def batch_count(self) -> int:
+        """How many batches are stored, provided that they are named '1', '2' and so on, in order."""
+        _, latest = self._last_attempt()
+        return int(latest) - (not self.holds(latest)) if latest else 0
 
     def append(self, rows: DataFrame, batch: str) -> bool:
         """Store ``rows``, matching columns by name, unless the batch is stored already. Says whether it wrote."""
         if self.holds(batch):
             return False
-        self.create(rows.schema)
-        target = f"{sql_name(self.name)} {_partition(batch, self._own_prefix + unique_token())}"
-        rows.sparkSession.sql(f"INSERT INTO {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        attempts, table = self._last_attempt()[0], sql_name(self.name)
+        if not attempts:
+            self.create(rows.schema)
+        partition = _partition(batch, f"{attempts + 1:012}{self._own_suffix}")
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_LAST_ATTEMPT}' = '{attempts + 1} {batch}')")
+        rows.sparkSession.sql(f"INSERT INTO {table} {partition} BY NAME SELECT * FROM {{rows}}", rows=rows)
         return True
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all that are stored now. Later batches do not change the result."""
-        wanted = self.batches() if batches is None else list(batches)
-        return self.spark.table(self.name).where(F.col(BATCH).isin(wanted)).drop(BATCH, ATTEMPT)
+        if batches is None:
+            is_wanted = ~F.col(ATTEMPT).between(f"{self._last_attempt()[0] + 1:012}", "9" * 12)
+        else:
+            is_wanted = F.col(BATCH).isin(list(batches))
+        return self.spark.table(self.name).where(is_wanted).drop(BATCH, ATTEMPT)
 
-    def drop_own_batches(self, batches: Collection[str]) -> None:
+    def drop_own_batches(self, batches: Iterable[str]) -> None:
         """Drop those of the batches that this Spark application wrote. Older ones are left to the table's owner."""
-        for batch, attempt in self._attempts().items():
-            if batch in batches and attempt.startswith(self._own_prefix):
+        for batch in batches:
+            if (attempt := self._attempts(batch).get(batch, "")).endswith(self._own_suffix):
                 self.spark.sql(f"ALTER TABLE {sql_name(self.name)} DROP {_partition(batch, attempt)}")
 
     @property
-    def _own_prefix(self) -> str:
-        return re.sub(r"\W", "_", self.spark.sparkContext.applicationId) + "-"
+    def _own_suffix(self) -> str:
+        return "-" + re.sub(r"\W", "_", self.spark.sparkContext.applicationId)
+
+    def _last_attempt(self) -> tuple[int, str | None]:
+        """How many appends were begun, and the batch of the latest, which need not have been finished."""
+        recorded = table_properties(self.spark, self.name).get(_LAST_ATTEMPT) if self.exists() else None
+        number, batch = recorded.split() if recorded else (0, None)
+        return int(number), batch
 
-    def _attempts(self, only: str = "") -> dict[str, str]:
-        """The attempt that stored each batch."""
+    def _attempts(self, only: str | None = None) -> dict[str, str]:
+        """The attempt that stored each batch, or ``only`` one."""
         if not self.exists():
             return {}
-        partitions = self.spark.sql(f"SHOW PARTITIONS {sql_name(self.name)} {only}").collect()
+        chosen = "" if only is None else f"PARTITION ({BATCH} = '{_checked(only)}')"
+        partitions = self.spark.sql(f"SHOW PARTITIONS {sql_name(self.name)} {chosen}").collect()
         return dict(re.findall(r"=([^/]*)", row.partition) for row in partitions)
 
 

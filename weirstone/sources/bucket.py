@@ -4,10 +4,14 @@ A bucket is either a table of objects or a folder of files. Folders are reached
 be paths on a shared mount or ``s3://``, ``gs://`` and ``hdfs://`` addresses.
 """
 
+import hashlib
+import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -15,22 +19,38 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirstone.sources.datasets import FILE_STREAM_OPTIONS, SCHEMAS, dataset_path, stream_dataset
+from weirstone.sources.datasets import SCHEMAS, dataset_path, stream_dataset
 from weirstone.workspace import literal_frame, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# About this many bytes of files are read by one task, and this many names listed at a time.
+TASK_BYTES = 128 << 20
+PAGE_ENTRIES = 10_000
+# The longest file name and the longest object key that common stores take, with room for the folder's own path.
+_MAX_SEGMENT_BYTES, _MAX_PATH_BYTES = 255, 800
 _ENTRY_SCHEMA = "name string, updated_at timestamp, size_bytes bigint, is_folder boolean"
 
 
+class Listing(NamedTuple):
+    """A bucket's ``objects`` to choose from, and the step that gives the chosen rows their ``content``."""
+
+    objects: DataFrame
+    with_content: Callable[[DataFrame], DataFrame]
+
+
 def as_bucket(objects: DataFrame) -> DataFrame:
     """A table or stream of ``name``, ``updated_at`` and ``content`` as a bucket."""
     return objects.select("name", "updated_at", F.octet_length("content").cast("long").alias("size_bytes"), "content")
 
 
+def is_object_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def open_bucket(spark: SparkSession, path: str) -> DataFrame:
     """The table of objects at ``path`` if that ends in '.parquet', and otherwise the files under it."""
-    if path.rstrip("/").endswith(".parquet"):
+    if is_object_table(path):
         return as_bucket(spark.read.schema(SCHEMAS["bucket_objects"]).parquet(path))
     return read_folder(spark, path)
 
@@ -44,19 +64,30 @@ def stream_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_bucket(stream_dataset(spark, data_dir, "bucket_objects"))
 
 
+def list_bucket(spark: SparkSession, bucket: DataFrame | str) -> Listing:
+    """A bucket, or the one at a path, for a job that chooses objects by a join: only those files are then opened."""
+    if isinstance(bucket, str) and not is_object_table(bucket):
+        return _list_folder(spark, bucket)
+    return Listing(open_bucket(spark, bucket) if isinstance(bucket, str) else bucket, lambda chosen: chosen)
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under ``folder``, named by its path from there.
 
     Spark's ``binaryFile`` source skips empty files and names that start with '_' or '.', and holds the whole
-    listing in one process. Here tasks list the tree one level at a time. A file is opened only if its name passes
-    the caller's filters and ``content`` is used.
+    listing in one process. Here tasks list the tree one level at a time, and the files are dealt to as many tasks as
+    their bytes call for. A file is opened only if it passes the caller's filters and ``content`` is used.
     """
-    store, root = _open(spark, folder)
+    files, with_content = _list_folder(spark, folder)
+    return with_content(files)
+
+
+def _list_folder(spark: SparkSession, folder: str) -> Listing:
+    store, root = open_store(spark, folder)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in batch["name"].to_pylist():
-                entries = store.get_file_info(fs.FileSelector(posixpath.join(root, name)))
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            for entries in _pages(store, posixpath.join(root, name)):
                 yield pa.record_batch(
                     {
                         "name": pa.array([posixpath.join(name, entry.base_name) for entry in entries], pa.string()),
@@ -73,37 +104,34 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
                 with store.open_input_file(posixpath.join(root, name)) as file:
                     yield pa.array([file.read()], pa.binary())
 
+    def with_content(chosen: DataFrame) -> DataFrame:
+        return chosen.repartition(task_count(chosen), "name").withColumn("content", read_contents("name"))
+
     files = literal_frame(spark, [], _ENTRY_SCHEMA)
     folders = literal_frame(spark, [("",)], "name string")
-    while not folders.isEmpty():
-        spread = folders.repartition(spark.sparkContext.defaultParallelism, "name")
+    while folder_count := folders.count():
+        spread = folders.repartition(min(folder_count, spark.sparkContext.defaultParallelism))
         entries = materialize(spread.mapInArrow(list_folders, _ENTRY_SCHEMA))
         files = files.unionByName(entries.where(~F.col("is_folder") & F.col("size_bytes").isNotNull()))
         folders = entries.where("is_folder").select("name")
-    spread = files.repartition(spark.sparkContext.defaultParallelism, "name")
-    return spread.select("name", "updated_at", "size_bytes", read_contents("name").alias("content"))
+    return Listing(files.drop("is_folder"), with_content)
 
 
-def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that appear under ``folder``, as a stream. Spark's file source skips hidden and empty ones."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.load(folder, "binaryFile", schema, recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
-    prefix = _open(spark, folder)[1].rstrip("/") + "/"
-    return files.select(
-        F.substr("path", F.instr("path", prefix) + len(prefix)).alias("name"),
-        F.col("modificationTime").alias("updated_at"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
+def task_count(files: DataFrame) -> int:
+    """How many tasks should read these files."""
+    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
+    return max(files.sparkSession.sparkContext.defaultParallelism, -(-total_bytes // TASK_BYTES))
 
 
 def write_folder(objects: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to the file ``name`` under ``folder``, from the tasks.
 
     A file appears under its name only when it is complete. One that is there already is left alone if it holds the
-    same bytes and fails the job otherwise, so reruns and retried tasks are harmless and nothing is overwritten.
+    same bytes and fails the job otherwise, so reruns and retried tasks are harmless and nothing is overwritten. What
+    cannot be part of a path is escaped, and a name that is too long becomes ``%long/`` and its SHA-256.
     """
-    store, root = _open(objects.sparkSession, folder)
+    store, root = open_store(objects.sparkSession, folder)
+    store.create_dir(root)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +143,7 @@ def write_folder(objects: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _open(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+def open_store(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder. Without a scheme it is on the cluster's default one, as for Spark."""
     scheme = urlparse(folder).scheme
     default = "" if scheme else spark.sql("SET fs.defaultFS").first().value
@@ -124,10 +152,24 @@ def _open(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", default.rstrip("/") + folder))
 
 
+def _pages(store: fs.FileSystem, path: str) -> Iterator[list[fs.FileInfo]]:
+    """A folder's entries, a page at a time. Only a mounted folder can be read that way; other stores answer at once."""
+    if isinstance(store, fs.LocalFileSystem):
+        with os.scandir(path) as scan:
+            while page := [entry.path for entry in islice(scan, PAGE_ENTRIES)]:
+                yield store.get_file_info(page)
+    else:
+        entries = store.get_file_info(fs.FileSelector(path))
+        yield from (entries[start : start + PAGE_ENTRIES] for start in range(0, len(entries), PAGE_ENTRIES))
+
+
 def _confined(name: str) -> str:
-    """An object name as a relative path that cannot lead out of its folder."""
+    """An object name as a relative path that any store takes and that cannot lead out of its folder."""
     escapes = {"": "%2F", ".": "%2E", "..": "%2E%2E"}
-    return "/".join(escapes.get(segment, segment) for segment in name.split("/"))
+    path = "/".join(escapes.get(segment, segment) for segment in name.replace("\0", "%00").split("/")).encode()
+    if len(path) > _MAX_PATH_BYTES or max(map(len, path.split(b"/"))) > _MAX_SEGMENT_BYTES:
+        return f"%long/{hashlib.sha256(name.encode()).hexdigest()}"
+    return path.decode()
 
 
 def _write_once(store: fs.FileSystem, path: str, content: bytes) -> None:

@@ -5,6 +5,7 @@ line carries its file's first non-empty line as ``header``; Spark drops that wor
 """
 
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,8 +15,14 @@ from weirstone.operators.joins import join_summary
 from weirstone.workspace import materialize
 
 
+class LineReader(Protocol):
+    """Gives the lines of a bucket's objects, along with the bucket's columns ``keep``."""
+
+    def __call__(self, bucket: DataFrame, keep: Sequence[str] = ()) -> DataFrame: ...
+
+
 def object_lines(bucket: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The lines of every object in a bucket, along with the bucket's columns ``keep``. No shuffle is needed."""
+    """The ``LineReader`` for a table of objects, each of which is one value already. No shuffle is needed."""
     text = F.replace(utf8_text(F.col("content")), F.lit("\r\n"), F.lit("\n"))
     split = bucket.withColumn("text", text).withColumns(
         {"lines": F.split("text", "\n"), "header_position": F.length(F.regexp_extract("text", r"\A\n*", 0))}

@@ -6,16 +6,16 @@ Both loaders append to the batch table ``name``, creating it if need be, and kee
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weirstone.functions.records import csv_fields, json_object, parse_as
+from weirstone.functions.records import csv_fields, json_object, parse_without_loss
 from weirstone.functions.text import utf8_text
 from weirstone.sources.batch_table import BatchTable
 from weirstone.sources.catalog import add_columns, columns_ddl
@@ -23,9 +23,8 @@ from weirstone.workspace import materialize, scratch_scope, unique_token
 
 logger = logging.getLogger(__name__)
 
-# A CSV column gets the first of these types that all its values fit.
+# A CSV column gets the first of these types that all its values fit without loss.
 CSV_TYPES = (T.LongType(), T.DoubleType(), T.BooleanType(), T.DateType(), T.StringType())
-MAX_CSV_COLUMNS = 10_000
 _UNREADABLE = "_unreadable_line"
 
 
@@ -37,8 +36,9 @@ class Load:
     rejects: BatchTable
 
 
+@scratch_scope()
 def load_ndjson(spark: SparkSession, path: str, name: str, load_id: str | None = None) -> Load:
-    """Load newline-delimited JSON. Every line is looked at to detect the nested schema.
+    """Load newline-delimited JSON. Every line is parsed twice: to detect the nested schema, and to load it.
 
     Columns that the table has already keep their types, and new ones are added to it. A line is refused unless
     it is valid UTF-8 holding exactly one JSON object that fits those types.
@@ -52,38 +52,38 @@ def load_ndjson(spark: SparkSession, path: str, name: str, load_id: str | None =
     record = json_object(F.try_validate_utf8("value"), schema)
 
     # Behind a generator each line is parsed once; a plain filter would get a copy of the expression.
-    parsed = lines.select(F.explode(F.array(record)).alias("record"))
-    tally = Observation()
-    parsed = parsed.observe(tally, F.count_if(F.isnull("record")).alias("refused"))
-    was_written = load.table.append(parsed.where(F.isnotnull("record")).select("record.*"), load_id)
-
-    refused = lines.where(record.isNull()).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        utf8_text(F.col("value")).alias("line"),
-        F.lit("malformed").alias("reason"),
-    )
-    _finish(load, refused, load_id, tally.get["refused"] if was_written else None)
+    parsed = lines.select("value", "_metadata.file_path", F.explode(F.array(record)).alias("record"))
+    origin = F.struct(F.col("file_path").alias("file_name"), utf8_text(F.col("value")).alias("line"))
+    stored = materialize(parsed.select("record", F.when(F.isnull("record"), origin).alias("refused")))
+    load.table.append(stored.where(F.isnotnull("record")).select("record.*"), load_id)
+    _finish(load, stored.where(F.isnotnull("refused")).select("refused.*", F.lit("malformed").alias("reason")), load_id)
     return load
 
 
 @scratch_scope()
-def load_csv(lines: DataFrame, name: str, load_id: str | None = None) -> Load:
+def load_csv(
+    lines: DataFrame, name: str, load_id: str | None = None, *, as_text: Collection[str] = (), max_columns: int = 10_000
+) -> Load:
     """Load CSV lines (see ``weirstone.sources.lines``) whose files each start with a header.
 
     Columns are matched by header name, so files may order them differently or lack some. A line is refused if its
     quoting is unsound, its field count is not its header's, or a value does not fit a column the table already has.
+
+    A column in which a type would alter a value, such as '007', is text, and so are the headers named in ``as_text``.
+    Over ``max_columns`` different headers fail the load, since that means that the files have none.
     """
     load, load_id = _open_load(lines.sparkSession, name), load_id or unique_token()
     if load.rejects.holds(load_id):
         return load
     records = materialize(csv_records(lines).select("file_name", "line", "names", "fields"))
-    detected = _detect_csv_types(records)
-    headers = dict(zip(_column_names(list(detected)), detected, strict=True))
+    detected = _detect_csv_types(records, max_columns)
+    detected |= {header: T.StringType() for header in detected if header in as_text}
+    headers = dict(zip(column_names(list(detected)), detected, strict=True))
     fields = [T.StructField(column, detected[header]) for column, header in headers.items()]
     schema = _extend(load.table, T.StructType(fields))
 
     texts = {column: _field_under(headers.get(column)) for column in schema.names}
-    values = {column: parse_as(text, schema[column].dataType) for column, text in texts.items()}
+    values = {column: parse_without_loss(text, schema[column].dataType) for column, text in texts.items()}
     retyped = [field.name for field in fields if field.dataType != schema[field.name].dataType]
     is_misfit = reduce(or_, [texts[column].isNotNull() & values[column].isNull() for column in retyped], F.lit(False))
     checked = records.withColumn("reason", F.when(F.isnull("fields"), "malformed").when(is_misfit, "bad_type"))
@@ -109,10 +109,10 @@ def _open_load(spark: SparkSession, name: str) -> Load:
     return Load(BatchTable(spark, name), BatchTable(spark, f"{name}_rejects"))
 
 
-def _finish(load: Load, refused: DataFrame, load_id: str, known_count: int | None = None) -> None:
-    """Store the refused lines, which also marks the load as done. Input known to be clean is not read again."""
-    load.rejects.append(refused.limit(0) if known_count == 0 else refused, load_id)
-    if count := (load.rejects.read([load_id]).count() if known_count is None else known_count):
+def _finish(load: Load, refused: DataFrame, load_id: str) -> None:
+    """Store the refused lines, which also marks the load as done."""
+    load.rejects.append(refused, load_id)
+    if count := load.rejects.read([load_id]).count():
         logger.warning("%d lines could not be loaded into %s; see %s", count, load.table.name, load.rejects.name)
 
 
@@ -147,25 +147,25 @@ def _field_under(header: str | None) -> Column:
     return F.get("fields", (F.array_position("names", F.lit(header).cast("string")) - 1).cast("int"))
 
 
-def _detect_csv_types(records: DataFrame) -> dict[str, T.DataType]:
+def _detect_csv_types(records: DataFrame, max_columns: int) -> dict[str, T.DataType]:
     """The type of each header name, in the order of the headers."""
     cells = records.select(F.posexplode(F.arrays_zip("names", "fields")).alias("position", "cell"))
     text = F.col("cell.fields")
-    fits = [F.bool_and(text.isNull() | parse_as(text, data_type).isNotNull()) for data_type in CSV_TYPES]
+    fits = [F.bool_and(text.isNull() | parse_without_loss(text, data_type).isNotNull()) for data_type in CSV_TYPES]
     columns = (
         cells.where(F.isnotnull("cell.names"))
         .groupBy(F.col("cell.names").alias("name"))
         .agg(F.min("position").alias("position"), F.count(text).alias("filled"), F.array(*fits).alias("fits"))
         .orderBy("position", "name")
-        .limit(MAX_CSV_COLUMNS + 1)
+        .limit(max_columns + 1)
         .collect()
     )
-    if len(columns) > MAX_CSV_COLUMNS:
-        raise ValueError(f"The files name over {MAX_CSV_COLUMNS} columns; do they have headers?")
+    if len(columns) > max_columns:
+        raise ValueError(f"The files name over {max_columns} columns; do they have headers?")
     return {column.name: CSV_TYPES[column.fits.index(True) if column.filled else -1] for column in columns}
 
 
-def _column_names(headers: Sequence[str]) -> list[str]:
+def column_names(headers: Sequence[str]) -> list[str]:
     """The headers, numbered where they differ only in case, which column names may not."""
     seen: Counter[str] = Counter()
     names = []

@@ -21,12 +21,14 @@ class MergeRule:
     """How rows with equal ``keys`` combine, and the query over the ``merged`` rows that readers see.
 
     All three merge functions ignore order and grouping, so the table does not depend on how its input was
-    batched. "The latest row wins" is ``max`` of a struct that starts with the version.
+    batched. "The latest row wins" is ``max`` of a struct that starts with the version. Merged parts are laid out
+    by the key ``clustered_by``, usually a time, so that a filter on it skips the rest of the history.
     """
 
     keys: tuple[str, ...]
     merges: Mapping[str, Literal["sum", "min", "max"]]
     published: str = "SELECT * FROM merged"
+    clustered_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -49,39 +51,35 @@ class MergeTable:
     def create(self, like: DataFrame) -> None:
         """Make the table readable before its first batch, taking the column types from ``like``."""
         self.parts.create(self._own_columns(like).schema)
-        self._refresh_view()
+        self._refresh_view(self.batch_count())
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge in rows that have the rule's columns. Repeating the latest ``batch_id`` changes nothing."""
-        stored = self.batch_count()
-        if batch_id in (None, stored):
-            rows = self._own_columns(rows)
-            if absorbed := set(_live_parts(stored)) - set(_live_parts(stored + 1)):
-                rows = rows.unionByName(self.parts.read(sorted(absorbed)))
-            reduced = rows.groupBy(*map(quoted, self.rule.keys)).agg(*map(F.expr, self._aggregates_sql(rows)))
-            self.parts.append(reduced, str(stored + 1))
-            if stored >= GRACE_BATCHES:
-                self.parts.drop_own_batches(self.superseded_parts(GRACE_BATCHES))
-        elif batch_id != stored - 1:
-            raise ValueError(f"{self.name} holds {stored} batches, so batch {batch_id} is from another stream")
-        self._refresh_view()
+        count = self.batch_count()
+        if batch_id in (None, count):
+            count += 1
+            self.parts.append(self._part(rows, _absorbed_by(count)), str(count))
+            self.parts.drop_own_batches(_absorbed_by(count - GRACE_BATCHES))
+        elif batch_id != count - 1:
+            raise ValueError(f"{self.name} holds {count} batches, so batch {batch_id} is from another stream")
+        self._refresh_view(count)
 
     def batch_count(self) -> int:
-        return max(map(int, self.parts.batches()), default=0)
+        return self.parts.batch_count()
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
     def merged(self) -> DataFrame:
         """The rows that the rule's published query starts from."""
-        return self.spark.sql(self._merged_sql())
+        return self.spark.sql(self._merged_sql(self.batch_count()))
 
-    def superseded_parts(self, batches_ago: int = 0) -> list[str]:
-        """The batches of ``parts`` that the view had stopped reading by then.
+    def superseded_parts(self) -> list[str]:
+        """The batches of ``parts`` that the view no longer reads.
 
         Those that this Spark application wrote are dropped in time. The table's owner may drop the others.
         """
-        count = max(self.batch_count() - batches_ago, 0)
+        count = self.batch_count()
         return [part for part in self.parts.batches() if int(part) <= count and part not in _live_parts(count)]
 
     def drop(self) -> bool:
@@ -91,6 +89,17 @@ class MergeTable:
             self.spark.sql(f"DROP VIEW IF EXISTS {sql_name(self.name)}")
         return dropped
 
+    def _part(self, rows: DataFrame, absorbed: list[str]) -> DataFrame:
+        rows = self._own_columns(rows)
+        if absorbed:
+            rows = rows.unionByName(self.parts.read(absorbed))
+        keys = [*map(quoted, self.rule.keys)]
+        reduced = rows.groupBy(keys).agg(*map(F.expr, self._aggregates_sql(rows)))
+        if not self.rule.clustered_by:
+            return reduced
+        leading = quoted(self.rule.clustered_by)
+        return (reduced.repartitionByRange(leading, *keys) if absorbed else reduced).sortWithinPartitions(leading)
+
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(quoted, [*self.rule.keys, *self.rule.merges]))
 
@@ -103,20 +112,25 @@ class MergeTable:
 
         return [f"{merged(column, function)} AS {quoted(column)}" for column, function in self.rule.merges.items()]
 
-    def _merged_sql(self) -> str:
-        live, stored = _live_parts(self.batch_count()) or ["none"], self.parts.read([])
+    def _merged_sql(self, batch_count: int) -> str:
+        live, stored = _live_parts(batch_count) or ["none"], self.parts.read([])
         source = f"{sql_name(self.parts.name)} WHERE {BATCH} IN ({', '.join(map(repr, live))})"
         if len(live) == 1:
             return f"SELECT {', '.join(map(quoted, stored.columns))} FROM {source}"
         keys = ", ".join(map(quoted, self.rule.keys))
         return f"SELECT {keys}, {', '.join(self._aggregates_sql(stored))} FROM {source} GROUP BY {keys}"
 
-    def _refresh_view(self) -> None:
+    def _refresh_view(self, batch_count: int) -> None:
         verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
-        query = f"WITH merged AS ({self._merged_sql()}) {self.rule.published}"
+        query = f"WITH merged AS ({self._merged_sql(batch_count)}) {self.rule.published}"
         self.spark.sql(f"{verb} VIEW {sql_name(self.name)} AS {query}")
 
 
+def _absorbed_by(part: int) -> list[str]:
+    """The parts that this one replaces."""
+    return sorted(set(_live_parts(part - 1)) - set(_live_parts(part))) if part > 0 else []
+
+
 def _live_parts(batch_count: int) -> list[str]:
     """The parts that together hold the first ``batch_count`` batches. A part is named for the last batch in it."""
     parts, width = [], 1

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Decoder = Callable[[Column], Column]
 
@@ -22,14 +23,7 @@ def read_cells(spark: SparkSession, pattern: str, decode: Decoder = decode_json_
     ``decode`` turns the bytes of a record into an array of cells. Where it fails or leaves a field null, the row
     carries the whole record as ``unreadable``, which is otherwise null.
     """
-
-    def as_bytes(pair: tuple) -> tuple:
-        return tuple(item.encode() if isinstance(item, str) else item for item in pair)
-
-    # The format has no DataFrame reader. Everything after this step runs in the JVM.
-    pairs = spark.sparkContext.sequenceFile(pattern).map(as_bytes)
-    records = spark.createDataFrame(pairs, "key binary, record binary", verifySchema=False)
-    cells = records.select("key", "record", F.inline_outer(decode(F.col("record"))))
+    cells = _read_records(spark, pattern).select("key", "record", F.inline_outer(decode(F.col("record"))))
     is_incomplete = F.greatest(*map(F.isnull, ["key", *_CELL_FIELDS]))
     return cells.select(
         F.col("key").cast("string").alias("row_key"),
@@ -40,3 +34,15 @@ def read_cells(spark: SparkSession, pattern: str, decode: Decoder = decode_json_
         "value",
         F.when(is_incomplete, F.coalesce("record", F.lit(b""))).alias("unreadable"),
     )
+
+
+def _read_records(spark: SparkSession, pattern: str) -> DataFrame:
+    """The keys and records as bytes, without a Python worker.
+
+    The format has no DataFrame reader, and ``createDataFrame`` would send every pair through Python and back. These
+    are its last steps alone, which run in the JVM.
+    """
+    serde = spark._jvm.SerDeUtil
+    pairs = serde.toJavaArray(serde.pythonToJava(spark.sparkContext.sequenceFile(pattern)._jrdd, True))
+    schema = StructType.fromDDL("key binary, record binary")
+    return DataFrame(spark._jsparkSession.applySchemaToPythonRDD(pairs.rdd(), schema.json()), spark)

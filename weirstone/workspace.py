@@ -1,15 +1,19 @@
 """Scratch space in the cluster's shared checkpoint folder, and helpers for running jobs."""
 
+import re
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +24,7 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_own_folder_lock = threading.Lock()
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -31,12 +36,22 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="weirstone-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    if not (folder or re.fullmatch(r"local(\[.*\])?", context.master)):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    with _own_folder_lock:
+        return (folder or f"file:{_own_folder().name}").rstrip("/")
+
+
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    """A folder that this process makes, and removes when it ends."""
+    return tempfile.TemporaryDirectory(prefix="weirstone-", ignore_cleanup_errors=True)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that Spark itself would use for a path, and the path there."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -48,8 +63,8 @@ def scoped_path(spark: SparkSession, purpose: str) -> str:
     """A ``scratch_path`` that lasts only until the enclosing ``scratch_scope`` ends, if there is one."""
     path = scratch_path(spark, purpose)
     if scope := _scope.get():
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        scope.callback(folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete, folder, True)
+        files, folder = hadoop_path(spark, path)
+        scope.callback(files.delete, folder, True)
     return path
 
 
