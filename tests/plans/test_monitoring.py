@@ -22,6 +22,7 @@ from weirstone.workspace import literal_frame
         (queries.uptime_by_zone, sql.UPTIME_BY_ZONE),
         (queries.traffic_rates_stream, sql.COUNTED_TRAFFIC_RATES),
         (queries.traffic_alert_stream, sql.TRAFFIC_NOTIFICATIONS),
+        (queries.alert_policy_stream, sql.FLEET_INCIDENTS),
         (queries.log_latency_metric_stream, sql.EXECUTION_TIME_METRIC),
         (queries.uptime_check_stream, sql.UPTIME_BY_SERVER),
     ],

@@ -3,11 +3,23 @@ from dataclasses import replace
 
 import pytest
 
-from tests.metric_series import BYTES, POLICY, expected_rate_rows, expected_transitions, random_samples, sample
-from tests.support import assert_same_rows, at, crash_after_writing, dataset_of, deliver, rows_of
+from tests.metric_series import BUSY, BYTES, POLICY, expected_rate_rows, expected_transitions, random_samples, sample
+from tests.support import (
+    assert_same_rows,
+    at,
+    configured,
+    crash_after_writing,
+    dataset_of,
+    deliver,
+    logged_events,
+    rows_of,
+    rows_read,
+)
 from weirstone.functions.times import MINUTE
 from weirstone.operators.alerts import Condition, Metric
 from weirstone.streaming.alerts import due, maintain_outbox
+from weirstone.streaming.deliveries import DeliveryLog
+from weirstone.streaming.incidents import INCIDENT, IncidentTable, maintain_incidents
 from weirstone.streaming.rates import maintain_rates
 
 TRANSITION = ("resource_labels", "event_time", "transition")
@@ -26,8 +38,8 @@ def in_arrival_order(samples, batch_count):
     return [ordered[start : start + size] for start in range(0, len(ordered), size)]
 
 
-def busy(minutes):
-    return [sample("a", 60 * minute, 1000.0 * minute) for minute in minutes]
+def busy(minutes, series="a"):
+    return [sample(series, 60 * minute, 1000.0 * minute) for minute in minutes]
 
 
 def test_the_outbox_is_right_after_every_batch_despite_late_samples_and_crashes(spark, database, arrive):
@@ -79,9 +91,94 @@ def test_each_condition_has_incidents_of_its_own(spark, database, arrive):
     assert rows_of(openings, "condition", "event_time") == [("busy", at(60)), ("called", at(61))]
 
 
-def test_a_policy_that_needs_several_series_has_no_outbox(database, arrive):
-    with pytest.raises(ValueError, match="per series"):
-        maintain_outbox(arrive([]), replace(POLICY, trigger_count=2), ["email"], f"{database}.outbox")
+def test_disabling_a_policy_withdraws_the_closing_that_was_entered_ahead(spark, database, arrive):
+    table, stream = f"{database}.outbox", arrive(busy(range(9)))
+    maintain_outbox(stream, POLICY, ["email"], table).awaitTermination()
+    maintain_outbox(stream, replace(POLICY, enabled=False), ["email"], table).awaitTermination()
+    assert rows_of(due(spark.table(table), now=at(999)), *TRANSITION) == [("a", at(4), "opened")]
+
+
+def test_a_late_second_series_makes_a_policy_fire_for_the_first_too(spark, database, arrive):
+    table, policy = f"{database}.outbox", replace(POLICY, trigger_count=2)
+    maintain_outbox(arrive(busy(range(50, 70))), policy, ["email"], table).awaitTermination()
+    assert spark.table(table).isEmpty()
+    maintain_outbox(arrive(busy(range(61, 66), "b")), policy, ["email"], table).awaitTermination()
+    assert rows_of(spark.table(table).where("transition = 'opened'"), *TRANSITION[:2]) == [("a", at(65)), ("b", at(65))]
+
+
+def test_incidents_do_not_depend_on_batches_late_samples_or_crashes(spark, database, arrive):
+    calls = replace(BYTES, metric_type="calls")
+    conditions = (BUSY, replace(BUSY, name="called", metric=calls))
+    policies = {"both": replace(POLICY, conditions=conditions, combiner="AND", trigger_count=2), "plain": POLICY}
+    byte_samples = random_samples(1, length=120)
+    samples = byte_samples + [each | {"metric_type": "calls"} for each in random_samples(2, length=120)]
+    first, second, third = in_arrival_order(samples, 3)
+    maintain_incidents(arrive(first), policies, f"{database}.incidents").awaitTermination()
+    with crash_after_writing("called_rates_parts"):
+        maintain_incidents(arrive(second), policies, f"{database}.incidents").awaitTermination()
+    maintain_incidents(arrive(third), policies, f"{database}.incidents").awaitTermination()
+
+    at_once = IncidentTable(spark, f"{database}.at_once", policies["both"])
+    at_once.update(dataset_of(spark, "metric_samples", samples))
+    incidents = spark.table(f"{database}.incidents")
+    assert rows_of(incidents.where("policy_name = 'both'").drop("policy_name")) == rows_of(at_once.read()) != []
+    plain = rows_of(incidents.where("policy_name = 'plain'"), "resource_labels", *INCIDENT)
+    transitions = [each for name, start, *end in plain for each in [(name, start, "opened"), (name, *end)]]
+    assert transitions == expected_transitions(byte_samples)
+
+
+def test_a_disabled_policy_opens_no_incident_but_lets_the_open_one_close(spark, database):
+    table, recovery = f"{database}.incidents", sample("a", 60 * 9, 8000.0)
+    IncidentTable(spark, table, POLICY).update(dataset_of(spark, "metric_samples", busy(range(9))))
+    disabled = IncidentTable(spark, table, replace(POLICY, enabled=False))
+    disabled.update(dataset_of(spark, "metric_samples", [recovery, *busy(range(9), "b")]))
+    assert rows_of(disabled.read(), "resource_labels", *INCIDENT) == [("a", at(4), at(10), "recovered")]
+
+
+def test_a_sender_hears_of_each_incident_once_and_then_only_of_changes(spark, database):
+    log = DeliveryLog(spark, f"{database}.log")
+
+    def run(samples, minute, policy=POLICY):
+        log.deliver(dataset_of(spark, "metric_samples", samples), at(minute), policy, ["email", "pager"])
+
+    with crash_after_writing("log_runs"):
+        run(busy(range(57, 62)) + busy(range(58, 62), "b"), 500)
+    for _ in range(2):
+        log.announce(at(63), POLICY, ["email", "pager"])
+    # One late sample moves the opening of "a". Another leaves "b" without a rise in its first minute.
+    run([*busy([56]), sample("b", 60 * 58 + 30, 58_999.0), sample("b", 60 * 58, 58_999.0)], 64)
+    log.announce(at(99), replace(POLICY, enabled=False), ["email"])
+    assert log.read().count() == 8
+    log.announce(at(99), POLICY, ["email"])
+
+    by_mail = log.read().where("channel = 'email'")
+    mails = rows_of(by_mail, "resource_labels", "run_no", "action", *INCIDENT, "incident_id")
+    assert [mail[:-1] for mail in mails] == [
+        ("a", 1, "new", at(61), None, None),
+        ("a", 2, "corrected", at(60), None, None),
+        ("a", 3, "closed", at(60), at(68), "auto_closed"),
+        ("b", 1, "new", at(62), None, None),
+        ("b", 2, "withdrawn", at(62), None, None),
+    ]
+    assert len({(mail[0], mail[-1]) for mail in mails}) == len({mail[-1] for mail in mails}) == 2
+
+
+def test_a_batch_reads_no_more_after_a_long_history_than_after_a_short_one(spark, database, tmp_path):
+    def run(name, minutes):
+        # Eight servers that are busy for ten minutes of every twenty.
+        samples = [sample(each, 60 * n, 1e3 * (n // 20 * 10 + min(n % 20, 10))) for n in minutes for each in "abcdefgh"]
+        stream = deliver(dataset_of(spark, "metric_samples", samples), tmp_path / name, "metric_samples")
+        maintain_outbox(stream, POLICY, ["email"], f"{database}.{name}").awaitTermination()
+
+    def rows_read_by_the_batch_after(hours):
+        run(f"after_{hours}", range(60 * hours))
+        with logged_events(spark) as events:
+            run(f"after_{hours}", range(60 * hours, 60 * hours + 60))
+        return rows_read(events)
+
+    # Files of a hundred rows stand for the row groups of a table of real size.
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
+        assert rows_read_by_the_batch_after(9) < 1.1 * rows_read_by_the_batch_after(3)
 
 
 @pytest.mark.parametrize(

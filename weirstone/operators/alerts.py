@@ -4,6 +4,7 @@ Samples have ``resource_type``, ``metric_type``, ``resource_labels``, ``ts`` and
 on rates, of which a series has at most one per window, and reuses the partitioning that they come with.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -13,8 +14,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from weirstone.functions.times import MINUTE, whole_periods, window_start
+from weirstone.functions.times import MINUTE, whole_periods, window_number, window_start
 from weirstone.operators.rates import counter_rates, delta_rates, distinct_readings
+from weirstone.workspace import materialize
 
 SERIES = "resource_labels"
 OPENED, RECOVERED, AUTO_CLOSED = "opened", "recovered", "auto_closed"
@@ -78,6 +80,15 @@ class AlertPolicy:
         if self.combiner not in ("OR", "AND") or self.trigger_count < 1:
             raise ValueError("The combiner must be 'OR' or 'AND', and the trigger count at least 1")
 
+    @property
+    def metrics(self) -> list[Metric]:
+        return [condition.metric for condition in self.conditions]
+
+    @property
+    def links_series(self) -> bool:
+        """Whether one breaching series is not enough, so that its incidents depend on other series."""
+        return self.trigger_count > 1 or (self.combiner == "AND" and len(self.conditions) > 1)
+
 
 def sustained_breaches(rates: DataFrame, condition: Condition) -> DataFrame:
     """Each longest run of high windows that lasts the condition's duration, with its peak and mean rate."""
@@ -99,21 +110,8 @@ def sustained_breaches(rates: DataFrame, condition: Condition) -> DataFrame:
 
 def evaluate_policy(samples: DataFrame, policy: AlertPolicy) -> DataFrame:
     """For each window with a rate: the breaching series of each condition, as ``<name>_series``, and ``firing``."""
-
-    def breaches(condition: Condition) -> DataFrame:
-        return _with_run_start(condition.metric.rates(samples), condition).select(
-            condition.metric.start_of(F.col("window_no")).alias("window_start"),
-            F.when(_is_breaching(condition), condition.name).alias("breached"),
-        )
-
-    counts = {f"{each.name}_series": F.count_if(F.col("breached") == each.name) for each in policy.conditions}
-    are_met = [count >= policy.trigger_count for count in counts.values()]
-    is_met = reduce(or_ if policy.combiner == "OR" else and_, are_met)
-    return (
-        reduce(DataFrame.unionByName, map(breaches, policy.conditions))
-        .groupBy("window_start")
-        .agg(*[count.alias(name) for name, count in counts.items()], (is_met & policy.enabled).alias("firing"))
-    )
+    windows = _firing_windows({each: each.metric.rates(samples) for each in policy.conditions}, policy)
+    return windows.withColumn("firing", F.col("firing") & policy.enabled)
 
 
 def track_incidents(samples: DataFrame, condition: Condition, auto_close: timedelta) -> DataFrame:
@@ -121,7 +119,11 @@ def track_incidents(samples: DataFrame, condition: Condition, auto_close: timede
 
     Time is taken to run on after the last sample, so an incident that is open then closes for lack of data.
     """
-    changes = state_changes(incident_signals(condition.metric.rates(samples), condition, auto_close))
+    return pair_changes(state_changes(incident_signals(condition.metric.rates(samples), condition, auto_close)))
+
+
+def pair_changes(changes: DataFrame) -> DataFrame:
+    """Each opening among ``state_changes`` with the closing that follows it."""
     paired = changes.select(
         SERIES,
         "transition",
@@ -132,6 +134,22 @@ def track_incidents(samples: DataFrame, condition: Condition, auto_close: timede
     return paired.where(F.col("transition") == OPENED).drop("transition")
 
 
+def policy_signals(rates: Mapping[Condition, DataFrame], policy: AlertPolicy) -> dict[Condition, DataFrame]:
+    """The ``incident_signals`` of each condition. One opens only where its condition is met and the policy fires."""
+    signals = {condition: incident_signals(rates[condition], condition, policy.auto_close) for condition in rates}
+    if not policy.links_series:
+        return signals
+    firing = materialize(_firing_windows(rates, policy).where("firing"))
+
+    def permitted(condition: Condition) -> DataFrame:
+        met = firing.where(F.col(f"{condition.name}_series") >= policy.trigger_count)
+        end = condition.metric.start_of(window_number(F.col("window_start"), condition.metric.period) + 1)
+        marked = signals[condition].join(met.select(end.alias("event_time"), "firing"), "event_time", "left")
+        return marked.where(F.col("firing") | (F.col("transition") != OPENED)).drop("firing")
+
+    return {condition: permitted(condition) for condition in signals}
+
+
 def incident_signals(rates: DataFrame, condition: Condition, auto_close: timedelta) -> DataFrame:
     """Each ``event_time`` at which a series' state is certain, with the ``transition`` that would lead to it.
 
@@ -158,6 +176,23 @@ def state_changes(signals: DataFrame) -> DataFrame:
     return marked.where((F.col("transition") == OPENED) != F.col("was_open")).drop("was_open")
 
 
+def _firing_windows(rates: Mapping[Condition, DataFrame], policy: AlertPolicy) -> DataFrame:
+    def breaches(condition: Condition) -> DataFrame:
+        return _with_run_start(rates[condition], condition).select(
+            condition.metric.start_of(F.col("window_no")).alias("window_start"),
+            F.when(_is_breaching(condition), condition.name).alias("breached"),
+        )
+
+    counts = {f"{each.name}_series": F.count_if(F.col("breached") == each.name) for each in policy.conditions}
+    are_met = [count >= policy.trigger_count for count in counts.values()]
+    is_met = reduce(or_ if policy.combiner == "OR" else and_, are_met)
+    return (
+        reduce(DataFrame.unionByName, map(breaches, policy.conditions))
+        .groupBy("window_start")
+        .agg(*[count.alias(name) for name, count in counts.items()], is_met.alias("firing"))
+    )
+
+
 def _in_series(order: str) -> WindowSpec:
     return Window.partitionBy(SERIES).orderBy(order)
 

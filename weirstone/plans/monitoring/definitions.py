@@ -16,6 +16,10 @@ HIGH_TRAFFIC = Condition("traffic", TRAFFIC, threshold=3072)
 MANY_REQUESTS = Condition("request", REQUESTS, threshold=5)
 TRAFFIC_POLICY = AlertPolicy((HIGH_TRAFFIC,))
 LOAD_POLICY = AlertPolicy((HIGH_TRAFFIC, MANY_REQUESTS))
+FLEET_POLICIES = {
+    "either": AlertPolicy(LOAD_POLICY.conditions, trigger_count=2),
+    "both": AlertPolicy(LOAD_POLICY.conditions, combiner="AND"),
+}
 CHANNELS = ("email",)
 
 ACCESS_LOG = "/logs/apache-access"

@@ -11,6 +11,7 @@ from weirstone.plans.monitoring.definitions import EXECUTION_TIME, HIGH_TRAFFIC,
 from weirstone.sources.catalog import publish_table
 from weirstone.sources.datasets import read_dataset, stream_dataset
 from weirstone.streaming.alerts import maintain_outbox
+from weirstone.streaming.incidents import maintain_incidents
 from weirstone.streaming.rates import maintain_rates
 from weirstone.workspace import scratch_database
 
@@ -85,6 +86,13 @@ def traffic_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).drop("condition")
 
 
+def alert_policy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incidents of the policies that need several servers or both conditions, after all samples streamed in."""
+    table, samples = _new_table(spark, "incidents"), stream_dataset(spark, data_dir, "metric_samples")
+    maintain_incidents(samples, definitions.FLEET_POLICIES, table).awaitTermination()
+    return spark.table(table).drop("condition")
+
+
 def log_latency_metric_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Execution times per server and minute after the whole log has streamed in."""
     table, entries = _new_table(spark, "execution_times"), stream_dataset(spark, data_dir, "log_entries")

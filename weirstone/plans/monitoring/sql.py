@@ -117,6 +117,31 @@ FROM judged GROUP BY minute"""
 
 TRAFFIC_INCIDENTS = f"WITH {_INCIDENTS} FROM incidents"
 
+FLEET_INCIDENTS = f"""
+WITH {_RATES},
+breaches AS (
+    SELECT
+        *, count(*) OVER (PARTITION BY minute, metric_type) AS of_kind, count(*) OVER (PARTITION BY minute) AS in_all
+    FROM judged WHERE is_breaching
+),
+openings AS (
+    SELECT 'either' AS policy_name, * FROM breaches WHERE of_kind >= 2
+    UNION ALL
+    SELECT 'both', * FROM breaches WHERE in_all > of_kind
+),
+closings AS (
+    SELECT metric_type, resource_labels, minute + 1 AS closed, 'recovered' AS close_reason FROM judged WHERE NOT is_high
+    UNION ALL
+    SELECT metric_type, resource_labels, minute + 31, 'auto_closed' FROM judged
+    QUALIFY coalesce(lead(minute) OVER (PARTITION BY metric_type, resource_labels ORDER BY minute) > minute + 30, true)
+)
+SELECT
+    policy_name, o.metric_type, o.resource_labels, to_timestamp((min(minute) + 1) * 60) AS opened_at,
+    to_timestamp(closed * 60) AS closed_at, close_reason
+FROM openings o ASOF JOIN closings c
+    ON o.metric_type = c.metric_type AND o.resource_labels = c.resource_labels AND o.minute < c.closed
+GROUP BY policy_name, o.metric_type, o.resource_labels, closed, close_reason"""
+
 TRAFFIC_NOTIFICATIONS = f"""
 WITH {_INCIDENTS}
 SELECT

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirstone.functions.numbers import sigmoid
 from weirstone.functions.pitch import Pitch
+from weirstone.operators.joins import unrecorded
 from weirstone.operators.logistic import LOG_ODDS, LogisticModel
 from weirstone.plans.soccer.reports import MIN_PENALTIES, count_penalties
 from weirstone.plans.soccer.shots import STANDARD_PITCH, select_penalties, select_shots, with_player_name
@@ -15,7 +16,7 @@ from weirstone.sources.merge_table import MergeRule, MergeTable
 from weirstone.streaming.runner import merge_stream, start_stream
 from weirstone.workspace import persisted
 
-_COUNTED_EVENTS = MergeRule(("id",), {"first_batch": "min"})
+_COUNTED_EVENTS = MergeRule(("id",), {"first_batch": "min"}, clustered_by="id")
 _TEAM_TOTALS = MergeRule(("match_id", "team_id"), {"num_shots": "sum", "num_goals": "sum", "expected_goals": "sum"})
 
 
@@ -29,6 +30,7 @@ def maintain_penalty_ranking(
     """Keep the penalty ranking in ``table``, counting a redelivered event once however late it comes back.
 
     The penalties counted so far are listed in ``<table>_counted``. Only those that are new to it add to the totals.
+    The list is laid out by id, and a batch reads only the part between its lowest and its highest.
     """
     rule = MergeRule(
         keys=("player_id",),
@@ -41,8 +43,11 @@ def maintain_penalty_ranking(
 
     def count_new_penalties(batch: DataFrame, batch_id: int) -> None:
         with persisted(batch):
-            penalties = batch.distinct()
-            unseen = penalties.join(counted.read(), "id", "left_anti") if batch_id else penalties
+            unseen = batch.distinct()
+            if batch_id:
+                lowest, highest = batch.agg(F.min("id"), F.max("id")).first()
+                nearby = counted.read().where(F.col("id").between(lowest, highest))
+                unseen = unrecorded(unseen, "id", nearby.select("id"))
             # The totals go first: if the list did and the job stopped there, a replay would find nothing new.
             ranking.merge(with_player_name(count_penalties(unseen), players), batch_id)
             counted.merge(batch.withColumn("first_batch", F.lit(batch_id).cast("long")), batch_id)

@@ -3,26 +3,27 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirstone.functions.times import whole_periods
-from weirstone.operators.alerts import SERIES, AlertPolicy, Condition, incident_signals, state_changes
+from weirstone.operators.alerts import AUTO_CLOSED, OPENED, SERIES, AlertPolicy, state_changes
 from weirstone.sources.merge_table import MergeRule, MergeTable
-from weirstone.streaming.rates import RateTable, Revision
+from weirstone.streaming.policy_rates import PolicyRates, Replay
+from weirstone.streaming.rates import watched_samples
 from weirstone.streaming.runner import start_stream
+from weirstone.workspace import materialize
 
 _TRANSITION = (SERIES, "event_time", "transition")
 # Every transition is also entered under this hidden channel, so incidents are tracked even when nobody is notified.
 _TRACKING = ""
 # A notification is issued with a change of 1 and withdrawn with a change of -1.
 _OUTBOX = MergeRule(
-    keys=("condition", *_TRANSITION, "channel"),
+    keys=("window_no", "condition", *_TRANSITION, "channel"),
     merges={"change": "sum"},
-    published=f"SELECT * EXCEPT (change) FROM merged WHERE change > 0 AND channel <> '{_TRACKING}'",
+    published=f"SELECT * EXCEPT (window_no, change) FROM merged WHERE change > 0 AND channel <> '{_TRACKING}'",
+    clustered_by="window_no",
 )
 
 
@@ -32,38 +33,17 @@ def maintain_outbox(
     """Keep one row per incident transition and channel in ``table``.
 
     The outbox always shows what the samples so far imply, if no more were to come. So an open incident has its
-    automatic closing entered ahead of time, and a row is withdrawn when a new or late sample proves it wrong. A
-    sender should therefore take rows only once they are ``due``.
+    automatic closing entered ahead of time, and a row is withdrawn when a new or late sample proves it wrong. It
+    suits a display of what is ``due``. A sender, who cannot take a message back, needs a ``DeliveryLog``.
 
     All state is in the outbox and the rate tables beside it, which is how open incidents survive a restart. A
-    disabled policy goes on tracking them but notifies nobody. Channels may change between runs; other conditions
-    need another outbox.
+    disabled policy goes on tracking them but notifies nobody, and starting with one withdraws the closings that were
+    entered ahead. Channels may change between runs; other conditions need another outbox.
     """
-    if policy.trigger_count > 1 or (policy.combiner == "AND" and len(policy.conditions) > 1):
-        raise ValueError("Incidents are tracked per series, so one breaching series must be enough to fire the policy")
-    spark = samples.sparkSession
-    outbox = MergeTable(spark, table, _OUTBOX)
-    recipients = F.lit(sorted({_TRACKING, *(channels if policy.enabled else ())}))
-
-    def changes_of(condition: Condition, batch: DataFrame, batch_id: int) -> DataFrame:
-        rates = RateTable(spark, f"{table}_{condition.name}_rates", condition.metric)
-        revision = rates.update(batch.where(condition.metric.selects()), batch_id)
-        if revision is None:
-            transitions = state_changes(incident_signals(rates.read(), condition, policy.auto_close))
-            changes = transitions.withColumns({"channel": F.explode(recipients), "change": F.lit(1).cast("long")})
-        else:
-            standing = outbox.merged().where((F.col("condition") == condition.name) & (F.col("change") > 0))
-            by_transition = standing.groupBy(*_TRANSITION).agg(F.collect_set("channel").alias("channels"))
-            entered = revision.with_since(by_transition)
-            changes = _corrections(rates.read(), entered, revision, condition, policy.auto_close, recipients)
-        return changes.withColumn("condition", F.lit(condition.name))
-
-    def notify(batch: DataFrame, batch_id: int) -> None:
-        changes = [changes_of(condition, batch, batch_id) for condition in policy.conditions]
-        outbox.merge(reduce(DataFrame.unionByName, changes), batch_id)
-
-    watched = samples.where(reduce(or_, [condition.metric.selects() for condition in policy.conditions]))
-    return start_stream(watched.select("resource_type", "metric_type", SERIES, "ts", "value"), table, notify, every)
+    outbox = _Outbox(samples.sparkSession, table, policy, channels)
+    if not policy.enabled:
+        outbox.withdraw_pending()
+    return start_stream(watched_samples(samples, policy.metrics), table, lambda batch, _: outbox.update(batch), every)
 
 
 def due(outbox: DataFrame, now: datetime, grace: timedelta = timedelta(minutes=2)) -> DataFrame:
@@ -71,29 +51,47 @@ def due(outbox: DataFrame, now: datetime, grace: timedelta = timedelta(minutes=2
     return outbox.where(F.col("event_time") <= F.lit(now - grace))
 
 
-def _corrections(
-    rates: DataFrame,
-    entered: DataFrame,
-    revision: Revision,
-    condition: Condition,
-    auto_close: timedelta,
-    recipients: Column,
-) -> DataFrame:
-    """Replay the revised series from their last settled transition, and issue or withdraw whatever differs."""
-    is_revised = F.col("event_time") > condition.metric.start_of(F.col("since"))
-    settled = (
-        entered.where(~is_revised)
-        .groupBy(SERIES, "since")
-        .agg(F.max("event_time").alias("event_time"), F.max_by("transition", "event_time").alias("transition"))
-    )
-    lookback = max(condition.windows, whole_periods(auto_close, condition.metric.period))
-    signals = incident_signals(revision.onward(rates, "window_no", lookback), condition, auto_close)
-    replayed = state_changes(settled.unionByName(revision.with_since(signals).where(is_revised)))
-
-    compared = replayed.withColumn("holds", F.lit(True)).join(entered, [*_TRANSITION, "since"], "full")
-    is_new = F.isnull("channels")
-    return compared.where(is_revised & (is_new | F.isnull("holds"))).select(
-        *_TRANSITION,
-        F.explode(F.coalesce("channels", recipients)).alias("channel"),
-        F.when(is_new, 1).otherwise(-1).cast("long").alias("change"),
-    )
+class _Outbox:
+    def __init__(self, spark: SparkSession, name: str, policy: AlertPolicy, channels: Sequence[str]) -> None:
+        self._table, self._rates = MergeTable(spark, name, _OUTBOX), PolicyRates(spark, name, policy)
+        self._recipients = F.lit(sorted({_TRACKING, *(channels if policy.enabled else ())}))
+
+    def update(self, samples: DataFrame) -> None:
+        """Enter what differs from the standing rows, so that a repeated batch enters nothing."""
+        is_new = not self._table.batch_count()
+        changes = []
+        for replay in self._rates.update(samples, replay_all=is_new):
+            if is_new:
+                compared = state_changes(replay.signals).withColumn("channels", F.lit(None))
+            else:
+                compared = self._differences(replay)
+            entries = {
+                "window_no": replay.window_no("event_time"),
+                "condition": F.lit(replay.condition.name),
+                "channel": F.explode(F.coalesce("channels", self._recipients)),
+                "change": F.when(F.isnull("channels"), 1).otherwise(-1).cast("long"),
+            }
+            changes.append(compared.withColumns(entries))
+        self._table.merge(reduce(DataFrame.unionByName, changes))
+
+    def withdraw_pending(self) -> None:
+        """Take back the automatic closings that lie beyond the latest sample. They stay tracked."""
+        if self._table.batch_count():
+            rates = reduce(DataFrame.unionByName, [table.read() for table in self._rates.tables.values()])
+            is_ahead = F.col("window_no") > F.lit(rates.agg(F.max("window_no")).first()[0])
+            is_notice = (F.col("change") > 0) & (F.col("channel") != _TRACKING)
+            pending = self._table.merged().where(is_ahead & is_notice & (F.col("transition") == AUTO_CLOSED))
+            self._table.merge(pending.withColumn("change", -F.col("change")))
+
+    def _differences(self, replay: Replay) -> DataFrame:
+        """The transitions that are new, and those that no longer hold with the ``channels`` that they went to."""
+        standing = self._table.merged().where((F.col("condition") == replay.condition.name) & (F.col("change") > 0))
+        entered = replay.revised(standing).groupBy(*_TRANSITION).agg(F.collect_set("channel").alias("channels"))
+        entered = materialize(entered)
+        # Every closing is entered, so a series whose first revised transition is a closing has an incident open.
+        firsts = entered.groupBy(SERIES).agg(F.min_by("transition", "event_time").alias("first"))
+        already_open = firsts.where(F.col("first") != OPENED).select(SERIES, F.lit(OPENED).alias("transition"))
+        replayed = state_changes(replay.signals.unionByName(already_open, allowMissingColumns=True))
+        both = replayed.where(F.isnotnull("event_time")).unionByName(entered, allowMissingColumns=True)
+        compared = both.groupBy(*_TRANSITION).agg(F.count("*").alias("sides"), F.max("channels").alias("channels"))
+        return compared.where(F.col("sides") == 1).drop("sides")

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,24 +20,29 @@ from weirstone.workspace import concurrently, materialize, persisted
 # History is recomputed in spans of this many windows. A span is known by the number of its first window.
 SPAN_WINDOWS = 60
 
-_READINGS = MergeRule((SERIES, "span", "ts"), {"value": "max"})
-_SPAN_ENDS = MergeRule((SERIES, "span"), {"last_reading": "max"})
+_READINGS = MergeRule((SERIES, "span", "ts"), {"value": "max"}, clustered_by="span")
+_SPAN_ENDS = MergeRule((SERIES, "span"), {"last_reading": "max"}, clustered_by="span")
+_BEGINNINGS = MergeRule((SERIES,), {"first_span": "min"})
+_END_OF_TIME = timedelta(days=2_900_000)
 
 
 @dataclass(frozen=True)
 class Revision:
     """What a batch may have changed: for each of the ``series``, the windows from ``since`` on.
 
-    ``earliest`` is the lowest ``since``. As a literal in a filter it lets a scan skip older files.
+    ``earliest`` is the lowest ``since``. As a literal in a filter it lets a scan skip older files. Without
+    ``series``, it is the ``since`` of every series.
     """
 
-    series: DataFrame
+    series: DataFrame | None
     earliest: int
 
     def onward(self, rows: DataFrame, window_no: str, lookback: int = 0) -> DataFrame:
         """The rows of the revised series from ``lookback`` windows before their ``since``."""
-        recent = self.with_since(rows.where(F.col(window_no) >= self.earliest - lookback))
-        return recent.where(F.col(window_no) >= F.col("since") - lookback).drop("since")
+        recent = rows.where(F.col(window_no) >= self.earliest - lookback)
+        if self.series is None:
+            return recent
+        return self.with_since(recent).where(F.col(window_no) >= F.col("since") - lookback).drop("since")
 
     def with_since(self, rows: DataFrame) -> DataFrame:
         """The rows of the revised series, with their ``since``."""
@@ -47,7 +54,8 @@ class RateTable:
 
     A late sample changes its own window and the increase of the sample after it, so readings are kept, in
     ``<name>_readings``. A batch recomputes only the series that it touches, from the span of its oldest sample on.
-    The reading just before that may be of any age. It is found in ``<name>_span_ends``, one row per series and span.
+    A counter also needs the reading before that, from ``<name>_span_ends``, unless ``<name>_beginnings`` shows that
+    there is none. The tables are laid out by time, so a batch reads as far back as it is late and no further.
     """
 
     def __init__(self, spark: SparkSession, name: str, metric: Metric) -> None:
@@ -56,41 +64,64 @@ class RateTable:
         self._metric = metric
         self._readings = MergeTable(spark, f"{name}_readings", _READINGS)
         self._span_ends = MergeTable(spark, f"{name}_span_ends", _SPAN_ENDS)
-        self._rates = MergeTable(spark, name, MergeRule((SERIES, "window_no"), {"latest": "max"}, published))
+        self._beginnings = MergeTable(spark, f"{name}_beginnings", _BEGINNINGS)
+        rule = MergeRule((SERIES, "window_no"), {"latest": "max"}, published, clustered_by="window_no")
+        self._rates = MergeTable(spark, name, rule)
 
     def read(self) -> DataFrame:
         return self._rates.read()
 
-    def update(self, samples: DataFrame, batch_id: int) -> Revision | None:
-        """Take in a batch of the metric's samples. Returns what it revised, or None for the first: everything."""
+    def update(self, samples: DataFrame) -> Revision | None:
+        """Take in samples, of any metric. Doing so twice changes nothing.
+
+        Returns what they revised, or None the first time: everything.
+        """
         span = window_number(F.col("ts"), self._metric.period * SPAN_WINDOWS) * SPAN_WINDOWS
-        usable = samples.where(is_finite(F.col("value"))).select(SERIES, span.alias("span"), "ts", "value")
-        with persisted(usable):
-            arrived = usable.withColumn("last_reading", F.struct("ts", "value"))
-            tables = [self._readings, self._span_ends]
-            concurrently(samples.sparkSession, lambda table: table.merge(arrived, batch_id), tables)
-            revision = _revision(usable) if batch_id else None
+        usable = samples.where(self._metric.selects() & is_finite(F.col("value")))
+        version = self._rates.batch_count()
+        with persisted(usable.select(SERIES, span.alias("span"), "ts", "value")) as arrived:
+            described = arrived.withColumns({"last_reading": F.struct("ts", "value"), "first_span": F.col("span")})
+            tables = [self._readings, *([self._span_ends, self._beginnings] if self._metric.is_cumulative else [])]
+            concurrently(samples.sparkSession, lambda table: table.merge(described), tables)
+            revision = self._revision(arrived) if version else None
         readings = self._readings_behind(revision) if revision else self._readings.read()
-        latest = F.struct(F.lit(batch_id).cast("long").alias("batch_id"), "sample_count", "rate")
-        self._rates.merge(self._metric.rates_of(readings).withColumn("latest", latest), batch_id)
+        latest = F.struct(F.lit(version).cast("long").alias("batch_id"), "sample_count", "rate")
+        self._rates.merge(self._metric.rates_of(readings).withColumn("latest", latest))
         return revision
 
+    def _revision(self, arrived: DataFrame) -> Revision:
+        series = materialize(arrived.groupBy(SERIES).agg(F.min("span").alias("since")))
+        never = F.lit(_END_OF_TIME // self._metric.period)
+        return Revision(series, series.agg(F.coalesce(F.min("since"), never)).first()[0])
+
     def _readings_behind(self, revision: Revision) -> DataFrame:
-        """The readings of the revised windows. A counter also gets the one before, which yields no rate itself."""
+        """The readings of the revised windows. A counter also gets the one before, which yields no rate itself.
+
+        That is nearly always in the span before. For series that paused, the search widens until it is found.
+        """
         readings = revision.onward(self._readings.read(), "span").drop("span")
         if not self._metric.is_cumulative:
             return readings
-        earlier = revision.with_since(self._span_ends.read()).where(F.col("span") < F.col("since"))
-        preceding = earlier.groupBy(SERIES).agg(F.max("last_reading").alias("reading"))
-        return readings.unionByName(preceding.select(SERIES, "reading.*"))
+        waiting = revision.with_since(self._beginnings.read()).where(F.col("first_span") < F.col("since"))
+        reach, (earliest, oldest) = SPAN_WINDOWS, waiting.agg(F.min("since"), F.min("first_span")).first()
+        while earliest is not None:
+            ends = join_summary(self._span_ends.read().where(F.col("span") >= earliest - reach), waiting, [SERIES])
+            before = ends.where(F.col("span") < F.col("since")).groupBy(SERIES).agg(F.max("last_reading").alias("last"))
+            found = materialize(before.select(SERIES, "last.*"))
+            readings, waiting = readings.unionByName(found), join_summary(waiting, found, [SERIES], "left_anti")
+            if earliest - reach <= oldest:
+                break
+            reach, (earliest, oldest) = 16 * reach, waiting.agg(F.min("since"), F.min("first_span")).first()
+        return readings
 
 
 def maintain_rates(samples: DataFrame, metric: Metric, table: str, every: timedelta | None = None) -> StreamingQuery:
     """Keep the rates of one metric in ``table`` as samples stream in."""
     rates = RateTable(samples.sparkSession, table, metric)
-    return start_stream(samples.where(metric.selects()).select(SERIES, "ts", "value"), table, rates.update, every)
+    return start_stream(watched_samples(samples, [metric]), table, lambda batch, _: rates.update(batch), every)
 
 
-def _revision(arrived: DataFrame) -> Revision:
-    series = materialize(arrived.groupBy(SERIES).agg(F.min("span").alias("since")))
-    return Revision(series, series.agg(F.min("since")).first()[0] or 0)
+def watched_samples(samples: DataFrame, metrics: list[Metric]) -> DataFrame:
+    """Only the rows and columns from which the rates of these metrics are made."""
+    is_watched = reduce(or_, [metric.selects() for metric in metrics])
+    return samples.where(is_watched).select("resource_type", "metric_type", SERIES, "ts", "value")
