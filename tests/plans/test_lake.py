@@ -1,15 +1,21 @@
 import pytest
 
-from tests.support import assert_matches_sql, at, bucket_of, case_id, crash_after_writing, deliver, rows_of
+from tests.support import assert_matches_sql, at, bucket_of, case_id, crash_after_writing, deliver, plan_of, rows_of
 from weirstone.plans.lake import queries, sql, tags
 from weirstone.plans.lake.discovery import Lake
-from weirstone.sources.bucket import as_bucket, read_folder, stream_folder, write_folder
+from weirstone.plans.lake.runs import run_discovery
+from weirstone.plans.lake.tables import LakeTables
+from weirstone.sources.bucket import as_bucket, read_folder, write_folder
 from weirstone.workspace import literal_frame
 
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.lake_asset_discovery, sql.LAKE_ASSETS), (queries.lake_schema_discovery, sql.LAKE_SCHEMAS)],
+    [
+        (queries.lake_asset_discovery, sql.LAKE_ASSETS),
+        (queries.lake_schema_discovery, sql.LAKE_SCHEMAS),
+        (queries.lake_tables_load, sql.PARTITION_PROFILES),
+    ],
     ids=case_id,
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
@@ -40,6 +46,7 @@ def test_field_types_follow_how_values_are_written(spark, lake):
     json_lines = [
         '{"whole": 1, "mixed": 2, "quoted": "7", "exponent": 1e2, "Whole": [1], "empty": null, "say \\"hi\\"": true}',
         '{"whole": 123456789012345678901234567890, "clash": 1.0}',
+        '{"twice": "first", "gone": 1, "twice": 2, "gone": null}',
         '{"whole": "cut',
         '{"whole": "trailing"} x',
         '[{"whole": "in an array"}]',
@@ -53,16 +60,19 @@ def test_field_types_follow_how_values_are_written(spark, lake):
         ("mixed", "float", 2),
         ("quoted", "string", 1),
         ('say "hi"', "boolean", 1),
+        ("twice", "integer", 1),
         ("whole", "integer", 2),
     ]
 
 
-def test_each_run_adds_only_new_files_even_after_a_crash(spark, lake, tmp_path):
+def test_each_run_adds_only_new_files_even_after_a_crash_or_a_second_delivery(spark, lake, tmp_path):
     def upload(name, when):
         return as_bucket(deliver(bucket_of(spark, {name: "x"}, when), tmp_path, "bucket_objects"))
 
     with crash_after_writing("files"):
         lake.discover_new_files(upload("lake/z/d/dt=2/a.csv", at(0))).awaitTermination()
+    upload("lake/z/d/dt=2/a.csv", at(500))
+    upload("lake/z/d/dt=1/late.csv", at(500))
     lake.discover_new_files(upload("lake/z/d/dt=1/late.csv", at(119))).awaitTermination()
     assert rows_of(lake.file_table(spark).read(), "file_name", "due_at") == [
         ("lake/z/d/dt=1/late.csv", at(120)),
@@ -70,12 +80,62 @@ def test_each_run_adds_only_new_files_even_after_a_crash(spark, lake, tmp_path):
     ]
 
 
-def test_files_that_appear_in_a_folder_are_discovered(spark, lake, tmp_path):
-    folder, names = str(tmp_path / "my bucket"), ["lake/z/d/100% a+b.csv", "lake/z/d/dt=1/é.json"]
-    for name in names:
-        write_folder(bucket_of(spark, {name: "abc"}), folder)
-        lake.discover_new_files(stream_folder(spark, folder)).awaitTermination()
-    assert rows_of(lake.file_table(spark).read(), "file_name", "size_bytes") == [(name, 3) for name in names]
+def test_runs_over_a_folder_find_every_file_and_read_each_once(spark, lake, tmp_path):
+    folder = tmp_path / "my bucket"
+    early = {"lake/z/d/100% a+b.csv": "n\n1", "lake/z/d/empty.csv": "", "lake/z/blank/_tmp/é.json": "?"}
+    late = {"lake/z/d/.old/late.json": '{"n": 1.5, "N": true}', "lake/y/new/a.csv": "m\nx"}
+    write_folder(bucket_of(spark, early), str(folder))
+    first = run_discovery(spark, lake, str(folder))
+
+    (folder / "lake/z/d/100% a+b.csv").write_text("n\nX")
+    write_folder(bucket_of(spark, late), str(folder))
+    tags.attach_tags(lake, tags.PROTECTED, literal_frame(spark, [("y", "Y")], "zone string, value string"))
+    with crash_after_writing("file_fields"):
+        run_discovery(spark, lake, str(folder))
+
+    def fields(**types):
+        return [{"field_name": name, "field_type": kind} for name, kind in types.items()]
+
+    assert rows_of(run_discovery(spark, lake, str(folder))) == [
+        ("y", "new", "Y", 1, 3, 1, fields(m="string"), False),
+        ("z", "blank", None, 1, 1, 0, [], False),
+        ("z", "d", None, 3, 24, 1, fields(N="boolean", n="float"), True),
+    ]
+    assert rows_of(first, "dataset", "new_files", "fields") == [("blank", 1, []), ("d", 2, fields(n="integer"))]
+    assert rows_of(lake.file_table(spark).read(), "file_name") == [(name,) for name in sorted(early | late)]
+
+
+def test_datasets_become_typed_tables_and_a_rerun_writes_nothing(spark, tmp_path):
+    # Some of these made-up lines are damaged on purpose.
+    files = {
+        "lake/z/d/dt=1/dt=2/a.csv": "n,code,n\n0,007,1\n0,007,1\n1,2\n",
+        "lake/z/d/dt=/b.json": '{"n": 2.5, "code": "x", "ok": false, "DT": {"s": ["s"]}}\nnull\n{}',
+        "lake/z/d/dt=3.json": '{"code": true}',
+        "lake/y/d/c.json": '{"n": 99999999999999999999}\n{"n": -4}',
+    }
+    LakeTables.load(bucket_of(spark, files), "lake", str(tmp_path))
+    LakeTables.load(bucket_of(spark, files), "lake", str(tmp_path))
+    tables = LakeTables.open(spark.newSession(), str(tmp_path))
+    assert len([*tmp_path.iterdir()]) == 1
+    assert tables.table("z", "d").columns == ["dt", "DT_2", "code", "n", "ok"]
+    assert rows_of(tables.table("z", "d")) == [
+        (None, None, "true", None, None),
+        ("", None, None, None, None),
+        ("", '{"s":["s"]}', "x", 2.5, False),
+        *[("1", None, "007", 1.0, None)] * 2,
+    ]
+    assert rows_of(tables.quarantine(), "line_no", "line") == [(2, "null"), (4, "1,2")]
+    assert rows_of(tables.profile().where("zone = 'y' OR field_name = 'ok' AND dt = ''")) == [
+        ("y", "d", None, "n", "integer", 2, 1, -4.0, None),
+        ("z", "d", "", "ok", "boolean", 2, 1, None, 0),
+    ]
+    plan = plan_of(tables.table("y", "d").where("n < 0").select("n"))
+    assert "LessThan(integer_1,0)" in plan and "ReadSchema: struct<integer_1:bigint>" in plan
+
+
+def test_an_empty_lake_has_no_tables_and_no_datasets(spark, lake, tmp_path):
+    assert run_discovery(spark, lake, str(tmp_path)).isEmpty()
+    assert LakeTables.load(bucket_of(spark, {}), "", str(tmp_path)).profile().isEmpty()
 
 
 def test_valid_tags_reach_datasets_and_refused_ones_change_nothing(spark, lake):

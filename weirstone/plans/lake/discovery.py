@@ -7,16 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirstone.functions.records import csv_value_kind, json_members
 from weirstone.functions.times import HOUR, window_number, window_start
+from weirstone.operators.joins import unrecorded
+from weirstone.plans.lake.records import DATASET, count_kinds, dataset_files, field_types, read_records
 from weirstone.sources.batch_table import BatchTable
 from weirstone.sources.catalog import publish_table
-from weirstone.sources.lines import object_lines
-from weirstone.sources.loads import csv_records
+from weirstone.sources.lines import LineReader, object_lines
 from weirstone.streaming.runner import start_stream
-
-DATASET = ("zone", "dataset")
-FORMATS = ("csv", "json")
+from weirstone.workspace import scratch_scope, unique_token
 
 
 @dataclass(frozen=True)
@@ -32,16 +30,7 @@ class Lake:
     discovery_interval: timedelta = HOUR
 
     def select_files(self, bucket: DataFrame) -> DataFrame:
-        """The objects that belong to a dataset, at any depth, with their ``zone``, ``dataset`` and ``format``.
-
-        Marker and checksum files, whose names start with '_' or '.', are not data.
-        """
-        prefix = f"{self.root.rstrip('/')}/" if self.root else ""
-        name = F.col("name")
-        path = F.split(F.substr(name, F.lit(len(prefix) + 1)), "/", 3)
-        file_format = F.coalesce(*[F.when(name.endswith(f".{each}"), each) for each in FORMATS], F.lit("other"))
-        files = bucket.where(name.startswith(prefix) & (F.array_size(path) == 3) & ~name.rlike(r"/[_.][^/]*\z"))
-        return files.withColumns({"zone": F.get(path, 0), "dataset": F.get(path, 1), "format": file_format})
+        return dataset_files(bucket, self.root)
 
     def discover_assets(self, bucket: DataFrame) -> DataFrame:
         """Rebuild and return ``assets``: the files, bytes, folders and latest upload of each dataset and format."""
@@ -55,52 +44,52 @@ class Lake:
                 F.max("updated_at").alias("last_updated"),
             )
         )
-        return self._publish(assets, "assets")
+        return self.publish(assets, "assets")
 
-    def discover_schemas(self, bucket: DataFrame) -> DataFrame:
+    def discover_schemas(self, bucket: DataFrame, lines_of: LineReader = object_lines) -> DataFrame:
         """Rebuild and return ``schemas``: the type and number of values of each top-level field of each dataset.
 
-        All records of all datasets are read in one job. Integers mixed with floats are floats, and any other
-        mixture is a string.
+        All records of all datasets are read in one job. For a folder, pass its ``FolderLines``.
         """
-        files = self.select_files(bucket)
-        json_lines = object_lines(files.where(F.col("format") == "json"), DATASET)
-        csv_lines = object_lines(files.where(F.col("format") == "csv"), DATASET)
-        members = json_lines.select(*DATASET, F.explode_outer(json_members(F.col("line"))))
-        cells = csv_records(csv_lines).select(*DATASET, F.inline_outer(F.arrays_zip("names", "fields")))
-        values = (
-            members.select(*DATASET, "key", "value.kind")
-            .union(cells.select(*DATASET, "names", csv_value_kind(F.col("fields"))))
-            .toDF(*DATASET, "field_name", "kind")
-        )
-        kinds = values.groupBy(values.columns).count().dropna()
-        field_type = (
-            F.when(F.count("*") == 1, F.max("kind"))
-            .when(F.bool_and(F.col("kind").isin("integer", "float")), "float")
-            .otherwise("string")
-        )
-        fields = kinds.groupBy(*DATASET, "field_name")
-        return self._publish(fields.agg(field_type.alias("field_type"), F.sum("count").alias("value_count")), "schemas")
+        records = read_records(self.select_files(bucket), lines_of)
+        return self.publish(field_types(count_kinds(records, DATASET)), "schemas")
 
-    def discover_new_files(self, bucket: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Append to ``files`` what a streamed bucket has delivered since the last run.
+    def record_new_files(self, bucket: DataFrame) -> None:
+        """Append to ``files`` those of the bucket's files that it lacks. No content is read.
 
-        ``due_at`` is the first scheduled run after a file's upload.
+        ``due_at`` is the first scheduled run after a file's upload. Of a name that comes twice, the first counts.
         """
+        self._append_new(self.file_table(bucket.sparkSession), self._entries(bucket))
+
+    def discover_new_files(self, bucket: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """``record_new_files`` for what a streamed table of objects has delivered since the last run."""
+        table = self.file_table(bucket.sparkSession)
+        return start_stream(self._entries(bucket), table.name, lambda batch, _: self._append_new(table, batch), every)
+
+    def file_table(self, spark: SparkSession) -> BatchTable:
+        return BatchTable(spark, f"{self.database}.files")
+
+    def publish(self, rows: DataFrame, table: str) -> DataFrame:
+        """Replace a table of the inventory, and return it."""
+        publish_table(rows, f"{self.database}.{table}", replace=True)
+        return rows.sparkSession.table(f"{self.database}.{table}")
+
+    def _entries(self, bucket: DataFrame) -> DataFrame:
         next_run = window_number(F.col("updated_at"), self.discovery_interval) + 1
-        entries = self.select_files(bucket).select(
+        return self.select_files(bucket).select(
             F.col("name").alias("file_name"),
             *DATASET,
             "format",
             "size_bytes",
             window_start(next_run, self.discovery_interval).alias("due_at"),
+            "updated_at",
         )
-        table = self.file_table(bucket.sparkSession)
-        return start_stream(entries, table.name, lambda batch, batch_id: table.append(batch, str(batch_id)), every)
 
-    def file_table(self, spark: SparkSession) -> BatchTable:
-        return BatchTable(spark, f"{self.database}.files")
-
-    def _publish(self, rows: DataFrame, table: str) -> DataFrame:
-        publish_table(rows, f"{self.database}.{table}", replace=True)
-        return rows.sparkSession.table(f"{self.database}.{table}")
+    @staticmethod
+    @scratch_scope()
+    def _append_new(table: BatchTable, entries: DataFrame) -> None:
+        if table.exists():
+            entries = unrecorded(entries, "file_name", table.read().select("file_name"))
+        first = F.min(F.struct("updated_at", "size_bytes", "due_at")).alias("first")
+        files = entries.groupBy("file_name", *DATASET, "format").agg(first)
+        table.append(files.select(*files.columns[:-1], "first.size_bytes", "first.due_at"), unique_token())

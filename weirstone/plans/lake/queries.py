@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weirstone.plans.lake.discovery import Lake
+from weirstone.plans.lake.tables import LakeTables
 from weirstone.sources.bucket import read_bucket
-from weirstone.workspace import scratch_database
+from weirstone.workspace import scratch_database, scratch_path
+
+ROOT = "lake"
 
 
 def lake_asset_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +20,11 @@ def lake_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_lake(spark).discover_schemas(read_bucket(spark, data_dir))
 
 
+def lake_tables_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load the lake's datasets as typed tables, and count and sum their fields partition by partition."""
+    return LakeTables.load(read_bucket(spark, data_dir), ROOT, folder or scratch_path(spark, "tables")).profile()
+
+
 def scratch_lake(spark: SparkSession) -> Lake:
     """The bucket's lake, with an empty inventory."""
-    return Lake("customer-engagements", root="lake", database=scratch_database(spark, "lake"))
+    return Lake("customer-engagements", root=ROOT, database=scratch_database(spark, "lake"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from weirstone.operators.constraints import REASON
 from weirstone.operators.joins import join_summary
-from weirstone.plans.lake.discovery import DATASET, Lake
+from weirstone.plans.lake.discovery import Lake
+from weirstone.plans.lake.records import DATASET
 from weirstone.sources.merge_table import MergeRule, MergeTable
 
 logger = logging.getLogger(__name__)
@@ -52,9 +53,15 @@ def attach_tags(lake: Lake, template: TagTemplate, requests: DataFrame) -> DataF
 
 def tagged_datasets(lake: Lake, template: TagTemplate, bucket: DataFrame) -> DataFrame:
     """Every dataset with its zone's value for the template's field, null if untagged, and its files and bytes."""
-    tags = bucket.sparkSession.table(f"{lake.database}.zone_tags").where(F.col("field") == template.field)
     sizes = [F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes")]
-    datasets = lake.select_files(bucket).groupBy(*DATASET).agg(*sizes)
-    return datasets.join(tags, "zone", "left").select(
-        *DATASET, F.col("value").alias(template.field), "file_count", "total_bytes"
-    )
+    return with_tag(lake.select_files(bucket).groupBy(*DATASET).agg(*sizes), lake, template)
+
+
+def with_tag(datasets: DataFrame, lake: Lake, template: TagTemplate) -> DataFrame:
+    """Rows about datasets, with the template's field after their zone and name."""
+    spark, table = datasets.sparkSession, f"{lake.database}.zone_tags"
+    if spark.catalog.tableExists(table):
+        tagged = datasets.join(spark.table(table).where(F.col("field") == template.field), "zone", "left")
+    else:
+        tagged = datasets.withColumn("value", F.lit(None).cast("string"))
+    return tagged.select(*DATASET, F.col("value").alias(template.field), *datasets.drop(*DATASET).columns)
