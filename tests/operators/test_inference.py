@@ -1,6 +1,8 @@
 import subprocess
 import sys
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -37,19 +39,32 @@ def test_failures_are_retried_a_bounded_number_of_times_and_stay_in_their_row(sp
 
         return model
 
-    rows = literal_frame(spark, [("fine",), ("flaky",), ("invalid",), ("poison",)], "body string")
-    assert rows_of(answer_each(rows, recording(load, tmp_path, max_attempts=4, task_count=1), F.col("body"))) == [
-        ("fine", "{}", None, 2),
-        ("flaky", "{}", None, 3),
-        ("invalid", None, "ValueError: no", 2),
-        ("poison", None, "ConnectionError: try later", 4),
+    rows = literal_frame(spark, [("fine",), ("flaky",), ("invalid",), ("poison",)], "body string").coalesce(1)
+    assert rows_of(answer_each(rows, recording(load, tmp_path, max_attempts=4), F.col("body"))) == [
+        ("fine", "{}", None, 5),
+        ("flaky", "{}", None, 5),
+        ("invalid", None, "ValueError: no", 6),
+        ("poison", None, "ConnectionError: try later", 6),
     ]
-    assert bodies_in(tmp_path).count("poison") == 4
+    assert bodies_in(tmp_path).count("poison") == 6
+
+
+@pytest.mark.parametrize(("failures", "calls", "errors"), [(2, 3, 0), (999, 3 + 126, 64)], ids=["brief", "lasting"])
+def test_an_outage_costs_one_round_of_pauses_per_batch(monkeypatch, failures, calls, errors):
+    pauses, sizes = [], []
+
+    def model(requests):
+        sizes.append(len(requests))
+        return ["{}"] * len(requests) * (len(sizes) > failures)
+
+    monkeypatch.setattr("weirstone.operators.supplied_model.time", SimpleNamespace(sleep=pauses.append))
+    [answers] = SuppliedModel(lambda: model).answer_batches([(pa.array(["{}"] * 64), pa.nulls(64))])
+    assert (pauses, len(sizes), answers.field("response").null_count) == ([1, 2], calls, errors)
 
 
 def test_a_model_that_cannot_be_loaded_fails_the_job(spark):
     with pytest.raises(Exception, match="ZeroDivisionError"):
-        answer_each(spark.range(1), SuppliedModel(lambda: 1 / 0), F.lit("{}"))
+        answer_each(spark.range(1), SuppliedModel(lambda: 1 / 0, task_count=1), F.lit("{}"))
 
 
 def test_executors_need_not_have_the_library_installed(tmp_path):
@@ -78,7 +93,6 @@ def test_detection_reads_the_whole_text_and_depends_on_nothing_else(spark, detec
     assert one_by_one[4][1:] == one_by_one[6][1:] and 0.5 <= one_by_one[2][2] < one_by_one[0][2] <= 1
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark, detector, monkeypatch):
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 1)
+def test_a_model_too_large_to_broadcast_is_refused(spark, detector):
     with pytest.raises(ValueError, match="at most"):
-        language.detect_language(spark.range(1).selectExpr("'a' AS text"), "text", detector)
+        language.detect_language(spark.range(1).selectExpr("'a' AS text"), "text", detector, max_languages=1)

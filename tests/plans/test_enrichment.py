@@ -12,13 +12,14 @@ from tests.support import (
     case_id,
     crash_after_writing,
     deliver,
+    executed_plans,
     records_of,
     rows_of,
     run_sql,
 )
 from weirstone.operators.keyed_table import KeyedTable
 from weirstone.operators.supplied_model import SuppliedModel
-from weirstone.plans.enrichment import images, languages, queries, speech, sql, stand_ins, translation
+from weirstone.plans.enrichment import archive, images, languages, queries, speech, sql, stand_ins, translation
 from weirstone.sources.bucket import as_bucket, read_folder
 from weirstone.workspace import literal_frame
 
@@ -143,7 +144,9 @@ def reader(tmp_path):
 def test_models_see_only_what_they_must_and_failures_are_reported(spark, database, reader, tmp_path):
     table = KeyedTable.create(spark, f"{database}.texts", images.IMAGE_TEXT)
     table.insert_values([("copy.png",)], ["filename"])
-    rejects = images.append_image_text(bucket_of(spark, IMAGES), table.name, reader)
+    with executed_plans(spark) as plans:
+        rejects = images.append_image_text(spark, bucket_of(spark, IMAGES), table.name, reader)
+    assert not any(re.search(r"\) Exchange\nInput.*content", plan) for plan in plans)
     assert rows_of(table.read()) == [
         ("_french.jpg", "Bonjour", "fr", "Bonjour"),
         ("copy.png", None, None, None),
@@ -151,7 +154,7 @@ def test_models_see_only_what_they_must_and_failures_are_reported(spark, databas
         ("same text.jpg", "Salut", "", "[fr] Salut"),
     ]
     reasons = [(name, reason.partition(":")[0]) for name, reason in rows_of(rejects)]
-    assert reasons == [("broken.jpg", "UnicodeDecodeError"), ("copy.png", "key_exists")]
+    assert reasons == [("broken.jpg", "UnicodeDecodeError")]
     assert len(bodies_in(tmp_path / "recogniser")) == 5
     assert list(map(json.loads, bodies_in(tmp_path / "translator"))) == [{"q": "Salut", "target": "fr"}]
 
@@ -160,12 +163,63 @@ def test_images_of_a_stored_batch_are_not_sent_again_after_a_crash(spark, databa
     def upload(contents):
         return as_bucket(deliver(bucket_of(spark, contents), tmp_path, "bucket_objects"))
 
-    with crash_after_writing("handled"):
+    with crash_after_writing("handled_parts"):
         images.maintain_image_text(upload(IMAGES), f"{database}.handled", reader).awaitTermination()
-    images.maintain_image_text(upload({"new.jpg": "de\t"}), f"{database}.handled", reader).awaitTermination()
+    again = upload({"new.jpg": "de\t", "copy.png": "sent again"})
+    images.maintain_image_text(again, f"{database}.handled", reader).awaitTermination()
     statuses = Counter(row.status for row in spark.table(f"{database}.handled").collect())
     assert statuses == {"ok": 5, "no_text": 1, "error": 1}
-    assert len(bodies_in(tmp_path / "recogniser")) == 6
+    assert len(bodies_in(tmp_path / "recogniser")) == 7
+
+
+def test_a_folder_is_followed_in_full_and_failed_images_can_be_tried_again(spark, database, reader, tmp_path):
+    folder, table = tmp_path / "bucket", f"{database}.handled"
+    (folder / "_tmp").mkdir(parents=True)
+    for name, content in {"_tmp/a.jpg": "de\tHallo", ".b.png": "fr\tOui", "empty.jpg": ""}.items():
+        (folder / name).write_text(content)
+    out_of_order = SuppliedModel(lambda: lambda requests: [OSError("down")] * len(requests))
+    images.record_new_images(spark, str(folder), table, images.ImageReader(reader.recogniser, out_of_order))
+    settled = [(".b.png", "ok", "fr", "Oui", "Oui", None), ("empty.jpg", "no_text", None, None, None, None)]
+    assert rows_of(spark.table(table)) == sorted([("_tmp/a.jpg", "error", None, None, None, "OSError: down"), *settled])
+
+    with executed_plans(spark) as plans:
+        images.record_new_images(spark, str(folder), table, reader, retry_errors=True)
+    # A plan lists its steps in the order in which they run.
+    [reading] = [plan for plan in plans if "read_contents" in plan]
+    assert reading.rindex("LeftAnti") < reading.index("read_contents")
+    assert rows_of(spark.table(table)) == sorted([("_tmp/a.jpg", "ok", "de", "Hallo", "[fr] Hallo", None), *settled])
+    assert len(bodies_in(tmp_path / "recogniser")) == 4
+
+
+def test_the_whole_run_holds_the_results_of_its_five_jobs(spark, data_dir):
+    jobs = {
+        archive.SYNTHESIS: (sql.SPOKEN_DOCUMENTS, None),
+        archive.EXPORT: (sql.EXPORTED_AUDIO, None),
+        archive.TRANSCRIPTION: (sql.TRANSCRIPTS, "transcript"),
+        archive.TRANSLATION: (sql.TRANSLATED_DOCUMENTS, "translated_text"),
+    }
+    expected = [
+        (job, str(next(iter(row.values()))), row["status"], row.get(text), row.get("audio_sha256"), None)
+        for job, (statement, text) in jobs.items()
+        for row in run_sql(statement, data_dir)
+    ]
+    detections = rows_of(queries.language_detection(spark, data_dir), "file_name", "sentence", "language")
+    expected += [(archive.DETECTION, name, "ok", text, None, language) for name, text, language in detections]
+    assert rows_of(queries.speech_language_run(spark, data_dir)) == sorted(expected)
+
+
+def test_a_rerun_sends_only_failed_and_new_items_and_needs_no_catalog(spark, tmp_path):
+    def translate(session, rows):
+        kept = archive.SpeechArchive(session, str(tmp_path / "kept"))
+        model = recording(stand_ins.strict_translator, tmp_path / "calls")
+        kept.translate(literal_frame(session, rows, "id int, body string"), "id", "body", "en", model)
+        return rows_of(kept.summary(), "item", "status", "output_text")
+
+    failed = [("2", "error", None), ("3", "error", None)]
+    assert translate(spark, [(1, "eins"), (2, ""), (3, "")]) == [("1", "ok", "[en] eins"), *failed]
+    later = translate(spark.newSession(), [(1, "eins"), (2, "zwei"), (3, ""), (4, "vier")])
+    assert later == [("1", "ok", "[en] eins"), ("2", "ok", "[en] zwei"), failed[1], ("4", "ok", "[en] vier")]
+    assert [json.loads(body)["q"] for body in bodies_in(tmp_path / "calls")] == ["", "", "eins", "vier", "zwei"]
 
 
 def test_a_folder_serves_as_a_bucket_of_images(spark, tmp_path):
@@ -199,6 +253,14 @@ def test_only_sound_responses_become_files_and_a_rerun_changes_nothing(spark, tm
         assert written == {"r/wrapped.json.mp3": b"abc", "r/%2E%2E/empty.mp3": b""}
 
 
+def test_repeated_keys_and_awkward_names_do_not_stop_the_export(spark, tmp_path):
+    names = ["1", "1.mp3/2", "1%2Emp3/2", "../3", "%2E%2E/3", "x" * 300, "x" * 301, "deep/" * 900 + "4", "nul\0"]
+    responses = {f"{name}.json": f'{{"audioContent": 0, "audioContent": "AAA{n}"}}' for n, name in enumerate(names)}
+    report = speech.export_audio(bucket_of(spark, responses), str(tmp_path))
+    assert rows_of(report, "audio_name", "status") == sorted((f"{name}.mp3", "ok") for name in names)
+    assert len({path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}) == len(names)
+
+
 @pytest.mark.parametrize(("share_answers", "calls"), [(False, 3), (True, 2)])
 def test_equal_recordings_keep_their_rows_and_can_share_a_call(spark, tmp_path, share_answers, calls):
     bucket = bucket_of(spark, {"a.flac": b"oui\0", "b.flac": b"oui\0", "c.flac": b"", "d.FLAC": b"non"})

@@ -24,17 +24,13 @@ def answer_each(rows: DataFrame, model: SuppliedModel, body: Column, payload: st
 def answer_distinct(rows: DataFrame, model: SuppliedModel, body: Column, payload: str | None = None) -> DataFrame:
     """Like ``answer_each``, but rows with equal requests share the answer of one call.
 
-    Copies collapse before the shuffle, and answers find their rows by digest, so no payload moves twice.
+    Requests are compared by digest. Copies collapse before the shuffle, so only one payload of each moves.
     """
     payloads = [payload] if payload else []
-
-    def digest(text: Column) -> Column:
-        return F.concat_ws(":", *[F.sha2(part, 256) for part in (text, *payloads)]).alias("request_digest")
-
-    distinct = rows.select(body.alias("request_body"), *payloads).distinct()
-    answers = _call(distinct, model, F.col("request_body"), payload, kept=[digest(F.col("request_body"))])
-    keyed = rows.select("*", digest(body)).drop(*payloads)
-    return keyed.join(answers, "request_digest", "left").drop("request_digest")
+    keyed = rows.withColumn("request_digest", F.concat_ws(":", *[F.sha2(part, 256) for part in (body, *payloads)]))
+    distinct = keyed.select("request_digest", body.alias("request_body"), *payloads).dropDuplicates(["request_digest"])
+    answers = _call(distinct, model, F.col("request_body"), payload, kept=["request_digest"])
+    return keyed.drop(*payloads).join(answers, "request_digest", "left").drop("request_digest")
 
 
 def parse_response(answers: DataFrame, schema: str) -> DataFrame:
@@ -44,9 +40,7 @@ def parse_response(answers: DataFrame, schema: str) -> DataFrame:
     return parsed.withColumn("error", error).select(*answers.columns, "parsed_response.*")
 
 
-def _call(
-    rows: DataFrame, model: SuppliedModel, body: Column, payload: str | None, kept: Sequence[Column | str]
-) -> DataFrame:
+def _call(rows: DataFrame, model: SuppliedModel, body: Column, payload: str | None, kept: Sequence[str]) -> DataFrame:
     @F.arrow_udf(from_arrow_type(ANSWER))
     def answer(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         return model.answer_batches(batches)

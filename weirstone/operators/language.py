@@ -20,8 +20,6 @@ ship_with_tasks(__name__)
 
 MAX_NGRAM_BYTES = 4
 BUCKET_BITS = 17
-# With four bytes per weight, this keeps the broadcast model at 100 MiB or less.
-MAX_LANGUAGES = 200
 
 _BUCKETS = 1 << BUCKET_BITS
 _SMOOTHING = 0.02
@@ -55,12 +53,13 @@ def train_detector(rows: DataFrame, text: str, label: str, name: str, *, is_dist
     publish_table(counts.groupBy("language", "bucket").agg(F.sum("count").alias("count")), name, replace=True)
 
 
-def detect_language(rows: DataFrame, text: str, name: str) -> DataFrame:
+def detect_language(rows: DataFrame, text: str, name: str, max_languages: int = 200) -> DataFrame:
     """Add ``language`` and its ``confidence`` from 0 to 1, by the saved detector ``name``.
 
     Both depend on the text alone. They are null for a null text, or if the detector had nothing to learn from.
+    Every task gets the detector, at half a MiB per language, so one of over ``max_languages`` is refused.
     """
-    languages, weights = _load_weights(rows.sparkSession.table(name))
+    languages, weights = _load_weights(rows.sparkSession.table(name), max_languages)
     if not languages:
         return rows.withColumns({"language": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
     shared_weights = rows.sparkSession.sparkContext.broadcast(weights)
@@ -104,11 +103,11 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners, buckets
 
 
-def _load_weights(model: DataFrame) -> tuple[list[str], np.ndarray]:
+def _load_weights(model: DataFrame, max_languages: int) -> tuple[list[str], np.ndarray]:
     """The languages, and for each the log-probability of every bucket. All languages are equally likely up front."""
-    found = model.select("language").distinct().limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"A detector can tell at most {MAX_LANGUAGES} languages apart")
+    found = model.select("language").distinct().limit(max_languages + 1).collect()
+    if len(found) > max_languages:
+        raise ValueError(f"A detector can tell at most {max_languages} languages apart")
     languages, table = sorted(row.language for row in found), model.toArrow()
     counts = np.full((len(languages), _BUCKETS), _SMOOTHING)
     places = pc.index_in(table["language"], pa.array(languages, pa.string())).to_numpy(), table["bucket"].to_numpy()

@@ -34,10 +34,10 @@ ModelLoader = Callable[[], Model]
 class SuppliedModel:
     """A loader, and how its model is to be called.
 
-    If a call raises, its requests are tried again one at a time, up to ``max_attempts`` each and with a doubling
-    pause, so that one bad input costs only its own row. An exception that the model *returns* is final.
-    ``task_count`` fixes the number of tasks that call the model, to stay within a quota or to spread a costly model
-    over an input of few bytes.
+    A call that raises is made up to ``max_attempts`` times, with a doubling pause. If it still fails, it is halved
+    again and again without a pause, so that one bad input costs only its own row. An exception that the model
+    *returns* is final. ``task_count`` fixes the number of tasks that call the model, to stay within a quota or to
+    spread a costly model over an input of few bytes.
     """
 
     load: ModelLoader
@@ -65,8 +65,10 @@ class SuppliedModel:
         except Exception as error:
             if attempt < self.max_attempts:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
-                return [answer for request in requests for answer in self._ask(model, [request], attempt + 1)]
-            replies = [error] * len(requests)
+                return self._ask(model, requests, attempt + 1)
+            if half := len(requests) // 2:
+                return self._ask(model, requests[:half], attempt + 1) + self._ask(model, requests[half:], attempt + 1)
+            replies = [error]
         return [
             (reply, None, attempt) if isinstance(reply, str) else (None, f"{type(reply).__name__}: {reply}", attempt)
             for reply in replies

@@ -7,19 +7,21 @@ with the whole text first.
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirstone.functions.text import ends_with_any
 from weirstone.operators.constraints import REASON, ColumnSpec, TableSpec
-from weirstone.operators.inference import answer_distinct, parse_response
+from weirstone.operators.inference import answer_distinct, answer_each, parse_response
+from weirstone.operators.joins import unrecorded
 from weirstone.operators.keyed_table import KeyedTable
 from weirstone.operators.supplied_model import SuppliedModel
 from weirstone.plans.enrichment.translation import translate_foreign
-from weirstone.sources.batch_table import BatchTable
+from weirstone.sources.bucket import list_bucket
+from weirstone.sources.merge_table import MergeRule, MergeTable
 from weirstone.streaming.runner import start_stream
-from weirstone.workspace import materialize
+from weirstone.workspace import scratch_scope
 
 IMAGE_ENDINGS = ("jpg", "png")
 IMAGE_TEXT = TableSpec(
@@ -28,6 +30,7 @@ IMAGE_TEXT = TableSpec(
 )
 
 _RECOGNITION_REQUEST = '{"features": [{"type": "TEXT_DETECTION"}]}'
+_OUTCOMES = MergeRule(("filename",), {"latest": "max"}, "SELECT filename, latest.outcome.* FROM merged")
 
 
 @dataclass(frozen=True)
@@ -41,18 +44,17 @@ class ImageReader:
     def read(self, bucket: DataFrame) -> DataFrame:
         """One row per image: ``filename``, ``status``, ``locale``, ``original_text``, ``translated_text``, ``error``.
 
-        ``status`` is 'ok', 'no_text', or 'error' if either model failed.
+        ``status`` is 'ok', 'no_text', or 'error' if either model failed. Only an 'ok' row has a locale and texts.
         """
         recognised = recognise_text(bucket, self.recogniser).withColumnRenamed("error", "recognition_error")
         texts = recognised.select("name", "recognition_error", "locale", "original_text")
         error = F.coalesce("recognition_error", "error")
         status = F.when(error.isNotNull(), "error").when(F.isnull("original_text"), "no_text").otherwise("ok")
+        findings = ("locale", "original_text", "translated_text")
         return translate_foreign(texts, "original_text", "locale", self.target, self.translator).select(
             F.col("name").alias("filename"),
             status.alias("status"),
-            "locale",
-            "original_text",
-            "translated_text",
+            *[F.when(status == "ok", F.col(name)).alias(name) for name in findings],
             error.alias("error"),
         )
 
@@ -74,37 +76,56 @@ def describe_images(bucket: DataFrame) -> DataFrame:
     )
 
 
-def recognise_text(bucket: DataFrame, model: SuppliedModel) -> DataFrame:
-    """Each image's ``name``, the model's answer, and its ``locale`` and ``original_text``. Copies are sent once."""
+def recognise_text(bucket: DataFrame, model: SuppliedModel, *, share_answers: bool = False) -> DataFrame:
+    """Each image's ``name``, the model's answer, and its ``locale`` and ``original_text``.
+
+    The images are read once and not shuffled. With ``share_answers``, copies are sent once at the price of both.
+    """
     images = select_images(bucket).select("name", "content")
-    answers = answer_distinct(images, model, F.lit(_RECOGNITION_REQUEST), "content")
+    answers = (answer_distinct if share_answers else answer_each)(images, model, F.lit(_RECOGNITION_REQUEST), "content")
     parsed = parse_response(answers, "textAnnotations array<struct<locale: string, description: string>>")
     whole = F.get("textAnnotations", 0)
     return parsed.select(*answers.columns, whole["locale"].alias("locale"), whole["description"].alias("original_text"))
 
 
-def append_image_text(bucket: DataFrame, table: str, reader: ImageReader) -> DataFrame:
-    """Append a row to the existing ``table`` for each image with text.
+def append_image_text(spark: SparkSession, bucket: DataFrame | str, table: str, reader: ImageReader) -> DataFrame:
+    """Append a row to the existing ``table`` for each image with text. Images that it has are not read again.
 
     Returns the ``filename`` and ``reason`` of the images that a model failed on and of the rows that the table
     refused. They are also kept with the table's other refused rows.
     """
-    spark = bucket.sparkSession
     if not spark.catalog.tableExists(table):
         raise ValueError(f"Create {table} first")
-    results = reader.read(bucket).where(F.col("status") != "no_text").withColumnRenamed("error", REASON)
-    refused = KeyedTable(spark, table).append(materialize(results)).where(F.isnotnull(REASON))
-    return refused.select("filename", REASON)
+    target, (objects, with_content) = KeyedTable(spark, table), list_bucket(spark, bucket)
+    results = reader.read(with_content(unrecorded(select_images(objects), "name", target.read().select("filename"))))
+    verdicts = target.append(results.where(F.col("status") != "no_text").withColumnRenamed("error", REASON))
+    return verdicts.where(F.isnotnull(REASON)).select("filename", REASON)
+
+
+@scratch_scope()
+def record_new_images(
+    spark: SparkSession, bucket: DataFrame | str, table: str, reader: ImageReader, *, retry_errors: bool = False
+) -> None:
+    """Keep in ``table`` one outcome per image, as ``ImageReader.read`` gives it, reading only the images it lacks.
+
+    Give it the path of a folder to follow a real bucket. With ``retry_errors``, failed images get another try.
+    """
+    objects, with_content = list_bucket(spark, bucket)
+    handled, images = MergeTable(spark, table, _OUTCOMES), select_images(objects)
+    if runs := handled.batch_count():
+        settled = handled.merged().where(F.isnull("latest.outcome.error") | F.lit(not retry_errors))
+        images = unrecorded(images, "name", settled.select("filename"))
+    results = reader.read(with_content(images))
+    outcome = F.struct(*results.drop("filename").columns).alias("outcome")
+    handled.merge(results.withColumn("latest", F.struct(F.lit(runs).alias("run"), outcome)))
 
 
 def maintain_image_text(
     bucket: DataFrame, table: str, reader: ImageReader, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Record in ``table`` the outcome for every image that a streamed bucket delivers, once."""
-    handled = BatchTable(bucket.sparkSession, table)
+    """``record_new_images`` for each batch of a streamed table of objects."""
 
-    def read_new_images(images: DataFrame, batch_id: int) -> None:
-        if not handled.holds(str(batch_id)):
-            handled.append(reader.read(images), str(batch_id))
+    def read_batch(images: DataFrame, _: int) -> None:
+        record_new_images(bucket.sparkSession, images, table, reader)
 
-    return start_stream(select_images(bucket).select("name", "content"), table, read_new_images, every)
+    return start_stream(select_images(bucket).select("name", "content"), table, read_batch, every)

@@ -11,7 +11,7 @@ from weirstone.operators.keyed_table import KeyedTable
 from weirstone.operators.language import detect_language, train_detector
 from weirstone.operators.supplied_model import ANSWER, SuppliedModel
 from weirstone.plans.enrichment import images, languages, speech, stand_ins, translation
-from weirstone.sources.batch_table import BatchTable
+from weirstone.plans.enrichment.archive import SpeechArchive, SpeechInputs, SpeechModels
 from weirstone.sources.bucket import read_bucket, read_folder, stream_bucket
 from weirstone.sources.catalog import publish_json
 from weirstone.sources.datasets import read_dataset
@@ -36,7 +36,7 @@ def image_text_table(spark: SparkSession, data_dir: str, reader: images.ImageRea
     """A table of the text found in the bucket's images, with its French translation."""
     table = KeyedTable.create(spark, _new_table(spark, "image_text"), images.IMAGE_TEXT)
     with scratch_scope():
-        images.append_image_text(read_bucket(spark, data_dir), table.name, reader)
+        images.append_image_text(spark, read_bucket(spark, data_dir), table.name, reader)
     return table.read()
 
 
@@ -44,7 +44,7 @@ def image_text_stream(spark: SparkSession, data_dir: str, reader: images.ImageRe
     """The record of every image handled, after all uploads have streamed in."""
     table = _new_table(spark, "handled_images")
     images.maintain_image_text(stream_bucket(spark, data_dir), table, reader).awaitTermination()
-    return BatchTable(spark, table).read().drop("error")
+    return spark.table(table).drop("error")
 
 
 def text_translation(spark: SparkSession, data_dir: str, model: SuppliedModel = STRICT_TRANSLATOR) -> DataFrame:
@@ -72,10 +72,31 @@ def speech_transcription(spark: SparkSession, data_dir: str, model: SuppliedMode
     return stored.select("file_name", "request", "status", "transcript", "audio_bytes")
 
 
-def audio_payload_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def audio_payload_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Turn the bucket's stored speech responses into audio files, and say why some gave none."""
-    responses = read_bucket(spark, data_dir).where(F.col("name").startswith("responses/"))
-    return speech.export_audio(responses, scratch_path(spark, "audio"))
+    return speech.export_audio(_responses(read_bucket(spark, data_dir)), folder or scratch_path(spark, "audio"))
+
+
+def speech_language_run(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    synthesiser: SuppliedModel = SYNTHESISER,
+    transcriber: SuppliedModel = TRANSCRIBER,
+    translator: SuppliedModel = STRICT_TRANSLATOR,
+) -> DataFrame:
+    """Speak, export, transcribe, translate and detect into one folder, and list what it then holds."""
+    bucket, archive = read_bucket(spark, data_dir), SpeechArchive(spark, folder or scratch_path(spark, "speech"))
+    sentences = languages.decode_sentences(bucket).withColumnRenamed("sentence", "text")
+    inputs = SpeechInputs(
+        documents=read_dataset(spark, data_dir, "documents"),
+        recordings=bucket,
+        responses=_responses(bucket),
+        sentences=sentences.where(~_trains_detector()),
+        examples=sentences.where(_trains_detector()),
+    )
+    archive.run_all(inputs, SpeechModels(synthesiser, transcriber, translator))
+    return archive.summary()
 
 
 def supplied_model_inference(
@@ -89,7 +110,7 @@ def supplied_model_inference(
     bucket = read_bucket(spark, data_dir)
     transcripts = speech.transcribe(bucket, transcriber, speech.RecordingFormat(), share_answers=True)
     answers = {
-        "recognition": (images.recognise_text(bucket, recogniser), "name"),
+        "recognition": (images.recognise_text(bucket, recogniser, share_answers=True), "name"),
         "transcription": (transcripts, "file_name"),
         "translation": (_translate_documents(spark, data_dir, translator), "doc_id"),
     }
@@ -114,7 +135,7 @@ def percent_decode_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from the earlier labelled sentences, and detect that of every other sentence."""
     sentences, detector = languages.decode_sentences(read_bucket(spark, data_dir)), _new_table(spark, "detector")
-    is_training = (F.col("label") != languages.UNKNOWN_LANGUAGE) & (F.col("updated_at") < F.lit(DETECTOR_TRAINING_END))
+    is_training = _trains_detector()
     train_detector(sentences.where(is_training), "sentence", "label", detector)
     detected = detect_language(sentences.where(~is_training).select("file_name", "sentence"), "sentence", detector)
     return publish_json(detected, _new_table(spark, "detections"))
@@ -144,6 +165,14 @@ def _translate_documents(spark: SparkSession, data_dir: str, model: SuppliedMode
     return translation.translate(documents, "text", "en", model, F.col("source_language"))
 
 
+def _responses(bucket: DataFrame) -> DataFrame:
+    return bucket.where(F.col("name").startswith("responses/"))
+
+
+def _trains_detector() -> Column:
+    return (F.col("label") != languages.UNKNOWN_LANGUAGE) & (F.col("updated_at") < F.lit(DETECTOR_TRAINING_END))
+
+
 def _status() -> Column:
     return F.when(F.isnull("error"), "ok").otherwise("error").alias("status")
 

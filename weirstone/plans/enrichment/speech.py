@@ -32,26 +32,37 @@ class RecordingFormat:
     sample_rate_hertz: int = 44100
     language_code: str = "fr-FR"
 
+    def select(self, bucket: DataFrame) -> DataFrame:
+        return bucket.where(F.col("name").endswith(f".{self.encoding.lower()}"))
+
 
 @scratch_scope()
 def synthesise(texts: DataFrame, key: str, text: str, model: SuppliedModel, voice: Voice, table: str) -> None:
-    """Have every text spoken. The model answers ``{"audioContent": base64}``.
+    """Have every text spoken.
 
     ``table`` gets the key, ``file_name``, ``audio`` and ``error``; a table, because one file per text would be
     too many at scale. The raw answers are kept as JSON in ``<table>_responses``.
     """
+    responses = publish_json(request_speech(texts, key, text, model, voice), f"{table}_responses")
+    publish_table(decode_speech(responses, key, voice), table, replace=True)
+
+
+def request_speech(texts: DataFrame, key: str, text: str, model: SuppliedModel, voice: Voice) -> DataFrame:
+    """The key of each text with the model's answer, which is ``{"audioContent": base64}``."""
     request = F.struct(
         F.struct(F.col(text).alias("text")).alias("input"),
         _settings(languageCode=voice.language_code, name=voice.name, ssmlGender=voice.gender).alias("voice"),
         _settings(audioEncoding=voice.encoding).alias("audioConfig"),
     )
-    answers = answer_distinct(texts.select(key, text), model, F.to_json(request)).drop(text)
-    responses = publish_json(answers, f"{table}_responses")
+    return answer_distinct(texts.select(key, text), model, F.to_json(request)).drop(text)
+
+
+def decode_speech(responses: DataFrame, key: str, voice: Voice) -> DataFrame:
+    """The key, ``file_name``, ``audio`` and ``error`` of each answer to ``request_speech``."""
     decoded = parse_response(responses, "audioContent string").withColumn("audio", decode_base64(F.col("audioContent")))
     file_name = F.concat(F.col(key).cast("string"), F.lit(f".{voice.encoding.lower()}"))
     error = F.coalesce("error", F.when(F.isnull("audio"), "The response has no valid audio"))
-    audio = decoded.select(key, F.when(error.isNull(), file_name).alias("file_name"), "audio", error.alias("error"))
-    publish_table(audio, table, replace=True)
+    return decoded.select(key, F.when(error.isNull(), file_name).alias("file_name"), "audio", error.alias("error"))
 
 
 def transcribe(
@@ -67,7 +78,7 @@ def transcribe(
         encoding=recording.encoding, sampleRateHertz=recording.sample_rate_hertz, languageCode=recording.language_code
     )
     request = F.struct(config.alias("config"), F.struct(F.col("name").alias("uri")).alias("audio"))
-    recordings = bucket.where(F.col("name").endswith(f".{recording.encoding.lower()}")).select(
+    recordings = recording.select(bucket).select(
         F.col("name").alias("file_name"),
         F.to_json(request).alias("request"),
         F.col("size_bytes").alias("audio_bytes"),
@@ -88,8 +99,22 @@ def export_audio(responses: DataFrame, folder: str, extension: str = "mp3") -> D
     """Write the audio of each stored response, a bucket object ``NAME.json``, to ``folder/NAME.<extension>``.
 
     Returns ``file_name`` and ``status`` ('ok', 'bad_json', 'no_audio' or 'bad_base64') for every response, and
-    ``audio_name``, ``audio_bytes`` and ``audio_sha256`` for those that were written.
+    ``audio_name``, ``audio_bytes`` and ``audio_sha256`` for those that were written. A folder that is named like an
+    audio file has its last dot written as %2E, so that the two cannot clash.
     """
+    decoded = materialize(decode_responses(responses, extension))
+    unambiguous = F.regexp_replace("audio_name", "%(?=00|25|2E|2F|long)", "%25")
+    path = F.replace(unambiguous, F.lit(f".{extension}/"), F.lit(f"%2E{extension}/"))
+    write_folder(decoded.where(F.isnotnull("audio")).select(path, "audio").toDF("name", "content"), folder)
+    return summarise_audio(decoded)
+
+
+def select_responses(bucket: DataFrame) -> DataFrame:
+    return bucket.where(F.col("name").endswith(".json"))
+
+
+def decode_responses(responses: DataFrame, extension: str = "mp3") -> DataFrame:
+    """The ``file_name``, ``status``, ``audio_name`` and ``audio`` of each stored response."""
     member = F.col("members")["audioContent"]
     has_text = member["kind"].eqNullSafe("string")
     status = (
@@ -99,14 +124,12 @@ def export_audio(responses: DataFrame, folder: str, extension: str = "mp3") -> D
         .otherwise("ok")
     )
     audio_name = F.when(F.isnotnull("audio"), F.regexp_replace("name", r"\.json\z", f".{extension}"))
-    decoded = materialize(
-        responses.where(F.col("name").endswith(".json"))
+    return (
+        select_responses(responses)
         .withColumn("members", json_members(F.try_validate_utf8(F.col("content").cast("string"))))
         .withColumn("audio", F.when(has_text, decode_base64(member["text"])))
         .select(F.col("name").alias("file_name"), status.alias("status"), audio_name.alias("audio_name"), "audio")
     )
-    write_folder(decoded.where(F.isnotnull("audio")).select("audio_name", "audio").toDF("name", "content"), folder)
-    return summarise_audio(decoded)
 
 
 def summarise_audio(rows: DataFrame) -> DataFrame:
