@@ -2,14 +2,15 @@
 
 import random
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, failing, rows_of
 from weirstone.operators.explore import Explore
-from weirstone.operators.fields import DistinctCount, Join, Measure, RequestError, View
-from weirstone.operators.result_cache import ResultCache
+from weirstone.operators.fields import DistinctCount, Join, Measure, Policies, RequestError, View
+from weirstone.operators.result_cache import Freshness, ResultCache
 from weirstone.workspace import literal_frame
 
 # For each joined view: the field that leads to it, its key, and whether that key repeats.
@@ -47,7 +48,8 @@ def explore(spark, tables):
         table = literal_frame(spark, rows, "id int, link int, group int, kind string, amount int")
         return View(name, table, measures=measures | {"kinds": DistinctCount(f"{name}.kind")})
 
-    return Explore(view("sales"), tuple(Join(view(name), *declared) for name, declared in JOINS.items()))
+    joins = [Join(view(name), *declared, group_fields=("kind", "group")) for name, declared in JOINS.items()]
+    return Explore(view("sales"), tuple(joins))
 
 
 def brute_force(tables, dimensions, measures, filters):
@@ -108,10 +110,27 @@ def test_a_to_many_view_cannot_be_listed_or_joined_through(explore):
         Explore(explore.base, (basket, Join(units.view, "basket.link", "id")))
 
 
-def test_a_stored_result_is_served_until_it_is_stale(spark, database):
+def test_an_undeclared_field_of_a_to_many_view_cannot_be_grouped_by(explore):
+    with pytest.raises(RequestError, match="Cannot group by"):
+        explore.query(["sales.id", "basket.id"], ["sales.sum"])
+
+
+def test_a_result_is_reused_only_for_its_own_request_and_policies(spark, explore, tmp_path):
+    def serve(source, filters):
+        served = source.serve(ResultCache(spark.newSession(), str(tmp_path)), ["sales.kind"], ["sales.sum"], filters)
+        assert rows_of(served.rows) == rows_of(source.query(["sales.kind"], ["sales.sum"], filters))
+        return served.action
+
+    governed = replace(explore, policies=Policies(always_where={"sales.amount": 5}))
+    filters = {"sales.group": 1, "sales.link": {">": 2}}
+    assert [serve(explore, filters), serve(explore, None), serve(governed, filters)] == ["built"] * 3
+    assert serve(explore, dict(reversed(filters.items()))) == "reused"
+
+
+def test_a_stored_result_is_served_until_it_is_stale(spark, tmp_path):
     def serve(minute, last_id, result):
-        trigger = spark.range(last_id).agg(F.max("id"))
-        served = ResultCache(spark, f"{database}.report").serve(lambda: result, trigger, at(minute))
+        freshness = Freshness(spark.range(last_id).agg(F.max("id")))
+        served = ResultCache(spark, str(tmp_path)).serve({}, lambda: result, freshness, at(minute))
         return served.action, served.rows.count()
 
     assert serve(0, 0, spark.range(1)) == ("built", 1)

@@ -26,6 +26,7 @@ from weirstone.sources.datasets import read_dataset
         (queries.user_details_merge_stream, sql.MERGED_REVENUE_PER_ORDER),
         (queries.user_details_fanout_totals, sql.BUYER_TOTALS),
         (queries.same_order_fanout_totals, sql.BASKET_TOTALS),
+        (queries.explore_to_many_dimension, sql.SALES_BY_BASKET_CATEGORY),
         (queries.explore_join_audit, sql.JOIN_AUDIT),
         (queries.event_session_facts_funnel, sql.SESSION_FACTS_AND_FUNNEL),
         (queries.event_explore, sql.EVENTS_BY_SEGMENT),

@@ -75,6 +75,7 @@ def test_a_hot_join_key_is_split_over_tasks(spark, hot_dir, query, statement):
     ("query", "statement"),
     [
         (soccer.penalty_success, soccer_sql.PENALTY_SUCCESS),
+        (shop.explore_to_many_dimension, shop_sql.SALES_BY_BASKET_CATEGORY),
         (shop.explore_join_audit, shop_sql.JOIN_AUDIT),
         (monitoring.traffic_rates, monitoring_sql.TRAFFIC_RATES),
         (monitoring.incident_log_context, monitoring_sql.INCIDENT_LOG_CONTEXT),

@@ -1,7 +1,8 @@
 """Answering requests for dimensions, measures and filters over a base view and its declared joins."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from functools import reduce
 from operator import and_
 from typing import TypeVar
@@ -26,6 +27,7 @@ from weirstone.operators.fields import (
 )
 from weirstone.operators.joins import join_summary
 from weirstone.operators.partial_measures import NamedMeasures
+from weirstone.operators.result_cache import Freshness, ResultCache, Served
 
 Named = TypeVar("Named")
 FieldFilters = list[tuple[str, object]]
@@ -42,6 +44,7 @@ class Explore:
     base: View
     joins: tuple[Join, ...] = ()
     policies: Policies = field(default_factory=Policies)
+    freshness: Freshness = field(default_factory=Freshness)
 
     def __post_init__(self) -> None:
         reachable = {self.base.name}
@@ -69,6 +72,24 @@ class Explore:
             groups = groups.where(passes(F.col(column_name(name)), wanted))
         return _present(groups, [*dimensions, *measures])
 
+    def serve(
+        self,
+        cache: ResultCache,
+        dimensions: Sequence[str],
+        measures: Sequence[str],
+        filters: Filters | None = None,
+        now: datetime | None = None,
+    ) -> Served:
+        """``query`` through a cache. A result is reused for the same request and policies, for as long as is fresh."""
+        request = {
+            "views": [self.base.name, *[join.view.name for join in self.joins]],
+            "dimensions": [*dimensions],
+            "measures": [*measures],
+            "filters": dict(filters or {}),
+            "policies": asdict(self.policies),
+        }
+        return cache.serve(request, lambda: self.query(dimensions, measures, filters), self.freshness, now)
+
     def rows(self, dimensions: Sequence[str], filters: Filters | None = None) -> DataFrame:
         """One row per base row that passes the filters and row policies."""
         return _present(self._listed(dimensions, filters), dimensions)
@@ -148,6 +169,8 @@ class Explore:
 
     def _slice(self, reduced: DataFrame, join: Join, dimensions: list[str], filters: FieldFilters) -> DataFrame:
         """Repeat each reduced row for every distinct combination of dimensions that it reaches in a to-many view."""
+        if undeclared := [name for name in dimensions if short_name(name) not in join.group_fields]:
+            raise RequestError(f"Cannot group by {undeclared}; {join.view.name} allows {list(join.group_fields)}")
         reached = self._keyed_rows(join).select(
             F.col(join.key).alias(_slice_key(join)),
             *self._values(dimensions),

@@ -92,12 +92,17 @@ class View:
 
 @dataclass(frozen=True)
 class Join:
-    """A left join of ``view``, whose column ``key`` must equal the dimension ``source`` of an earlier view."""
+    """A left join of ``view``, whose column ``key`` must equal the dimension ``source`` of an earlier view.
+
+    Grouping by a field of a ``to_many`` view repeats a base row for each value that it reaches. So only the fields
+    in ``group_fields`` allow it: declare those with few values, and never an id, which would pair rows with rows.
+    """
 
     view: View
     source: str
     key: str
     to_many: bool = False
+    group_fields: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,8 @@
 """Serving a stored result until the data behind it changes or it grows too old."""
 
+import hashlib
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from typing import Literal
@@ -9,11 +10,17 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from weirstone.functions.times import HOUR
-from weirstone.sources.catalog import publish_table, set_table_property, table_properties
+from weirstone.sources.journal import Journal, Run
 
 Action = Literal["built", "trigger_changed", "expired", "reused"]
 
-_BUILD = "weirstone.build"
+
+@dataclass(frozen=True)
+class Freshness:
+    """A result is stale after ``max_age``, or once ``trigger``, a query for one value, gives another answer."""
+
+    trigger: DataFrame | None = None
+    max_age: timedelta = HOUR
 
 
 @dataclass(frozen=True)
@@ -27,45 +34,43 @@ class Served:
 
 @dataclass(frozen=True)
 class ResultCache:
-    """One result, kept as the table ``table``.
+    """Results kept under ``folder``, where any later session finds them. Give each set of tables its own folder.
 
-    Its folder, trigger value and build time are recorded in a single table property after the rows are written.
-    An interrupted refresh therefore leaves the previous record and the rows that belong to it.
+    A result counts once its request, trigger value and build time are recorded beside its rows. An interrupted
+    refresh therefore leaves the previous result in use.
     """
 
     spark: SparkSession
-    table: str
-    max_age: timedelta = HOUR
+    folder: str
 
     def serve(
-        self, build: Callable[[], DataFrame], trigger: DataFrame | None = None, now: datetime | None = None
+        self,
+        request: Mapping[str, object],
+        build: Callable[[], DataFrame],
+        freshness: Freshness,
+        now: datetime | None = None,
     ) -> Served:
-        """Read the result from storage, after calling ``build`` if it is missing or stale.
+        """Read the result of ``request`` from storage, after calling ``build`` if it is missing or stale.
 
-        ``trigger`` is a query for one value that changes when the data does, such as the highest id. Without it
-        only the age counts. ``now`` must have a time zone.
+        ``request`` is plain data that holds all that the result depends on. ``now`` must have a time zone.
         """
-        now = now or datetime.now(UTC)
-        trigger_value = None if trigger is None else trigger.first()[0]
-        record = self._record()
-        action = self._action(record, repr(trigger_value), now)
+        now, described = now or datetime.now(UTC), json.dumps(request, sort_keys=True, default=repr)
+        results = Journal(self.spark, f"{self.folder}/{hashlib.sha256(described.encode()).hexdigest()}")
+        trigger_value = None if freshness.trigger is None else freshness.trigger.first()[0]
+        stored = results.latest()
+        action = _action(stored, repr(trigger_value), now - freshness.max_age)
         if action != "reused":
-            folder = publish_table(build(), self.table, replace=True)
-            record = {"folder": folder, "trigger_value": repr(trigger_value), "built_at": now.isoformat()}
-            set_table_property(self.spark, self.table, _BUILD, json.dumps(record))
-        rows = self.spark.read.schema(self.spark.table(self.table).schema).parquet(record["folder"])
-        return Served(rows, action, trigger_value)
-
-    def _record(self) -> dict[str, str]:
-        if not self.spark.catalog.tableExists(self.table):
-            return {}
-        return json.loads(table_properties(self.spark, self.table).get(_BUILD, "{}"))
-
-    def _action(self, record: dict[str, str], trigger_value: str, now: datetime) -> Action:
-        if not record:
-            return "built"
-        if record["trigger_value"] != trigger_value:
-            return "trigger_changed"
-        if now - datetime.fromisoformat(record["built_at"]) > self.max_age:
-            return "expired"
-        return "reused"
+            stored = results.begin()
+            stored.write("rows", build())
+            stored.commit(request=json.loads(described), trigger_value=repr(trigger_value), built_at=now.isoformat())
+        return Served(stored.read("rows"), action, trigger_value)
+
+
+def _action(stored: Run | None, trigger_value: str, oldest_allowed: datetime) -> Action:
+    if stored is None:
+        return "built"
+    if stored.notes["trigger_value"] != trigger_value:
+        return "trigger_changed"
+    if datetime.fromisoformat(stored.notes["built_at"]) < oldest_allowed:
+        return "expired"
+    return "reused"

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirstone.functions.text import format_dollars
-from weirstone.functions.times import utc_date
+from weirstone.functions.times import HOUR, utc_date
 from weirstone.operators.explore import Explore
 from weirstone.operators.fields import Dimension, DistinctCount, Join, Measure, Policies, View
+from weirstone.operators.result_cache import Freshness
 
 MONEY = "decimal(28,2)"
 
@@ -55,10 +56,10 @@ def order_explore(
     joins = (
         Join(buyers, "order_items.user_id", "id"),
         Join(stock, "order_items.inventory_item_id", "id"),
-        Join(details, "order_items.user_id", "user_id", to_many=True),
-        Join(basket, "order_items.order_id", "order_id", to_many=True),
+        Join(details, "order_items.user_id", "user_id", to_many=True, group_fields=("age", "city", "state")),
+        Join(basket, "order_items.order_id", "order_id", to_many=True, group_fields=("product_category", "status")),
     )
-    return Explore(item_view(items), joins, policies or Policies())
+    return Explore(item_view(items), joins, policies or Policies(), item_freshness(items))
 
 
 def with_product_tables(explore: Explore, products: DataFrame, centers: DataFrame) -> Explore:
@@ -111,9 +112,9 @@ def with_buyer(rows: DataFrame, users: DataFrame) -> DataFrame:
     return rows.join(buyers, "user_id", "left").select(*rows.columns, *profile)
 
 
-def refresh_trigger(items: DataFrame) -> DataFrame:
-    """The value whose change makes stored results of the explore stale: the highest item id."""
-    return items.agg(F.max("id"))
+def item_freshness(items: DataFrame) -> Freshness:
+    """Stored results of the explore are stale after an hour, or when the highest item id changes."""
+    return Freshness(items.agg(F.max("id")), HOUR)
 
 
 def _total(amount: Column, where: Column | None = None, uses: tuple[str, ...] = ()) -> Measure:

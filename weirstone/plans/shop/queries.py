@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weirstone.operators.explore import Explore
 from weirstone.operators.fields import Policies, RequestError
+from weirstone.operators.result_cache import ResultCache
 from weirstone.plans.shop import orders, site_events, streams
 from weirstone.sources.datasets import read_dataset, stream_dataset
 from weirstone.workspace import scratch_database
@@ -19,7 +20,9 @@ SEARCH_SALES = "order_items.sales_from_complete_search_users"
 GROSS_MARGIN = "order_items.total_gross_margin"
 
 
-def answer_request(spark: SparkSession, data_dir: str, request: Mapping[str, object]) -> DataFrame:
+def answer_request(
+    spark: SparkSession, data_dir: str, request: Mapping[str, object], cache: ResultCache | None = None
+) -> DataFrame:
     """Answer a request given as plain data: ``explore``, and any of ``dimensions``, ``measures`` and ``filters``."""
     explores = {"order_items": _governed_orders, "events": _events}
     if unknown := request.keys() - {"explore", "dimensions", "measures", "filters"}:
@@ -27,7 +30,8 @@ def answer_request(spark: SparkSession, data_dir: str, request: Mapping[str, obj
     if request.get("explore") not in explores:
         raise RequestError(f"The explore must be one of {list(explores)}")
     explore = explores[request["explore"]](spark, data_dir)
-    return explore.query(request.get("dimensions", []), request.get("measures", []), request.get("filters"))
+    fields = request.get("dimensions", []), request.get("measures", []), request.get("filters")
+    return explore.serve(cache, *fields).rows if cache else explore.query(*fields)
 
 
 def explore_ad_hoc_request(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +128,13 @@ def same_order_fanout_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumnRenamed("total_revenue", "item_revenue")
 
 
+def explore_to_many_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is bought together: each category's sales by the categories that are in the same orders."""
+    measures = [ITEM_COUNT, REVENUE, "order_items.order_count", "same_order.basket_items", "same_order.basket_revenue"]
+    report = _orders(spark, data_dir).query([CATEGORY, "same_order.product_category"], measures)
+    return report.toDF("product_category", "basket_category", "item_count", "item_revenue", *report.columns[4:])
+
+
 def explore_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which joins of the order explore really have one match per item, and what the others would do to totals."""
     return _orders(spark, data_dir).audit_joins().withColumnRenamed("base_rows", "item_rows")

@@ -167,3 +167,12 @@ SELECT
     count(session_id) AS session_count, count(first_purchase) AS purchasing_sessions,
     avg((epoch_us(session_end) - epoch_us(session_start)) / 1e6) AS avg_session_seconds
 FROM visits LEFT JOIN sessions USING (session_id) GROUP BY 1, 2"""
+
+SALES_BY_BASKET_CATEGORY = f"""
+WITH {_ITEMS},
+shares AS (SELECT order_id, product_category, count(*) AS items, sum(sale_price) AS revenue FROM items GROUP BY 1, 2)
+SELECT
+    a.product_category, b.product_category AS basket_category, sum(a.items)::BIGINT AS item_count,
+    sum(a.revenue)::{_MONEY} AS item_revenue, count(*) AS order_count, sum(b.items)::BIGINT AS basket_items,
+    sum(b.revenue)::{_MONEY} AS basket_revenue
+FROM shares a JOIN shares b USING (order_id) GROUP BY 1, 2"""
