@@ -2,16 +2,20 @@ import json
 
 import pytest
 
-from tests.support import assert_matches_sql, crash_after_writing, rows_of
+from tests.support import assert_matches_sql, bucket_of, crash_after_writing, rows_of
 from weirstone.cli import main
 from weirstone.operators.keyed_table import KeyedTable
 from weirstone.plans.enrichment import sql as enrichment_sql
+from weirstone.plans.enrichment.archive import SYNTHESIS, SpeechArchive
 from weirstone.plans.lake import sql as lake_sql
+from weirstone.plans.lake.tables import LakeTables
 from weirstone.plans.monitoring import sql as monitoring_sql
 from weirstone.plans.soccer import sql as soccer_sql
 from weirstone.plans.tables import specs
 from weirstone.plans.tables import sql as tables_sql
+from weirstone.sources.bucket import write_folder
 from weirstone.sources.datasets import read_dataset
+from weirstone.workspace import literal_frame
 
 
 @pytest.fixture
@@ -56,6 +60,13 @@ def test_an_explore_request_is_shown(spark, data_dir, capsys):
     assert f"{read_dataset(spark, data_dir, 'events').count()}|" in capsys.readouterr().out
 
 
+def test_an_explore_request_is_computed_once_for_a_cache(spark, data_dir, tmp_path):
+    request = json.dumps({"explore": "order_items", "measures": ["order_items.item_count"]})
+    for _ in range(2):
+        run("explore", data=data_dir, request=request, cache=tmp_path)
+    assert len([*tmp_path.glob("*/*/rows")]) == 1
+
+
 def test_a_match_analysis_that_failed_twice_ends_like_an_unbroken_one(spark, data_dir, database, tmp_path):
     inputs = {"events": "match_events", "matches": "soccer_matches", "competitions": "soccer_competitions"}
     inputs |= {"players": "soccer_players"}
@@ -110,14 +121,55 @@ def test_traffic_alerts_fill_an_outbox(spark, data_dir, database):
     assert_matches_sql(outbox, monitoring_sql.TRAFFIC_NOTIFICATIONS, data_dir)
 
 
+def test_alerts_are_delivered_once(spark, data_dir, database):
+    for _ in range(2):
+        run("deliver-alerts", data=data_dir, table=f"{database}.log")
+    announced = spark.table(f"{database}.log").select("resource_labels", "opened_at", "closed_at", "close_reason")
+    assert_matches_sql(announced, monitoring_sql.TRAFFIC_INCIDENTS, data_dir)
+
+
+def test_speech_and_language_outputs_stay_in_the_named_folder(spark, tmp_path):
+    # Made-up texts in two made-up languages, a stand-in recording and a made-up response.
+    rows = literal_frame(spark, [(1, "abba", "ab"), (2, "xyzzy", "xy")], "id int, text string, label string")
+    rows.write.parquet(str(tmp_path / "texts"))
+    write_folder(bucket_of(spark, {"a.flac": "oui", "b.json": '{"audioContent": "YWJj"}'}), str(tmp_path / "bucket"))
+    kept, module = tmp_path / "kept", "weirstone.plans.enrichment.stand_ins"
+    texts = {"input": tmp_path / "texts", "key": "id", "text": "text", "folder": kept}
+    run("synthesise", model=f"{module}:speech_synthesiser", **texts)
+    run("translate", model=f"{module}:translator", target="fr", source="label", **texts)
+    run("detect-language", examples=tmp_path / "texts", **texts)
+    run("transcribe", model=f"{module}:speech_recogniser", bucket=tmp_path / "bucket", folder=kept)
+    run("export-audio", bucket=tmp_path / "bucket", folder=tmp_path / "audio")
+
+    archive = SpeechArchive(spark, str(kept))
+    assert rows_of(archive.summary().where("output_text IS NOT NULL"), "output_text", "language") == [
+        ("[ab>fr] abba", None),
+        ("[xy>fr] xyzzy", None),
+        ("abba", "ab"),
+        ("oui", None),
+        ("xyzzy", "xy"),
+    ]
+    assert rows_of(archive.results(SYNTHESIS), "file_name", "audio")[0] == ("1.mp3", b"en-GB-Standard-A\nMP3\nabba")
+    assert (tmp_path / "audio/b.mp3").read_text() == "abc"
+
+
 def test_image_models_are_named_on_the_command_line(spark, data_dir, bucket, database):
     module = "weirstone.plans.enrichment.stand_ins"
     models = {"recogniser": f"{module}:text_recogniser", "translator": f"{module}:translator"}
     run("image-text", bucket=bucket, table=f"{database}.texts", **models)
     assert_matches_sql(spark.table(f"{database}.texts"), enrichment_sql.IMAGE_TEXTS, data_dir)
+    run("record-images", "--retry-errors", bucket=bucket, table=f"{database}.handled", **models)
+    assert_matches_sql(spark.table(f"{database}.handled").drop("error"), enrichment_sql.HANDLED_IMAGES, data_dir)
 
 
 def test_a_lake_is_discovered(spark, data_dir, bucket, database):
     run("discover-lake", bucket=bucket, name="customer-engagements", root="lake", database=database)
     assert_matches_sql(spark.table(f"{database}.assets"), lake_sql.LAKE_ASSETS, data_dir)
     assert_matches_sql(spark.table(f"{database}.schemas"), lake_sql.LAKE_SCHEMAS, data_dir)
+
+
+def test_a_lake_is_updated_and_loaded(spark, data_dir, bucket, database, tmp_path):
+    run("update-lake", bucket=bucket, name="customer-engagements", root="lake", database=database)
+    assert_matches_sql(spark.table(f"{database}.schemas"), lake_sql.LAKE_SCHEMAS, data_dir)
+    run("load-lake", bucket=bucket, root="lake", folder=tmp_path)
+    assert_matches_sql(LakeTables.open(spark, str(tmp_path)).profile(), lake_sql.PARTITION_PROFILES, data_dir)

@@ -7,19 +7,24 @@ import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weirstone import plans
 from weirstone.functions.pitch import Pitch
 from weirstone.operators.alerts import AlertPolicy
 from weirstone.operators.backups import BackupVault
 from weirstone.operators.keyed_table import KeyedTable
+from weirstone.operators.result_cache import ResultCache
 from weirstone.operators.supplied_model import SuppliedModel
-from weirstone.plans.enrichment import images
+from weirstone.plans.enrichment import archive, images, speech
+from weirstone.plans.enrichment.archive import SpeechArchive
 from weirstone.plans.lake.discovery import Lake
+from weirstone.plans.lake.runs import run_discovery
+from weirstone.plans.lake.tables import LakeTables
 from weirstone.plans.monitoring import definitions
 from weirstone.plans.shop.queries import answer_request
 from weirstone.plans.soccer.analysis import MatchFiles, run_match_analysis
@@ -29,9 +34,11 @@ from weirstone.session import build_session
 from weirstone.sources.bucket import open_bucket
 from weirstone.sources.catalog import create_database
 from weirstone.sources.datasets import stream_dataset
+from weirstone.sources.folder_lines import line_reader
 from weirstone.sources.lines import file_lines
 from weirstone.sources.loads import load_csv, load_ndjson
 from weirstone.streaming.alerts import maintain_outbox
+from weirstone.streaming.deliveries import DeliveryLog
 from weirstone.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -74,13 +81,15 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one of the listed queries on a data folder."""
-    models = {name: SuppliedModel(pkgutil.resolve_name(loader)) for name, loader in _pairs(options.model).items()}
-    return find_queries()[options.name](spark, options.data, **models)
+    models = {name: _model(loader) for name, loader in _pairs(options.model).items()}
+    folder = {"folder": options.folder} if options.folder else {}
+    return find_queries()[options.name](spark, options.data, **models, **folder)
 
 
 def _explore(spark: SparkSession, options: Namespace) -> DataFrame:
     """Answer a JSON request for dimensions, measures and filters."""
-    return answer_request(spark, options.data, json.loads(options.request))
+    cache = ResultCache(spark, options.cache) if options.cache else None
+    return answer_request(spark, options.data, json.loads(options.request), cache)
 
 
 def _match_analysis(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -94,13 +103,15 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Append JSON lines, or CSV with headers, to a table with a detected schema. The result is the refused lines."""
     if options.format == "json":
         return load_ndjson(spark, options.path, options.table, options.load_id).rejects.read()
-    return load_csv(file_lines(spark, options.path), options.table, options.load_id).rejects.read()
+    lines = file_lines(spark, options.path)
+    return load_csv(lines, options.table, options.load_id, as_text=options.as_text).rejects.read()
 
 
 def _import_manifest(spark: SparkSession, options: Namespace) -> None:
     """Load the CSV files that a manifest lists into existing keyed tables."""
     if options.bucket:
-        import_manifest(open_bucket(spark, options.bucket), options.manifest, options.database)
+        bucket = open_bucket(spark, options.bucket)
+        import_manifest(bucket, options.manifest, options.database, line_reader(options.bucket))
     else:
         import_manifest_file(spark, options.manifest, options.database)
 
@@ -123,36 +134,110 @@ def _restore(spark: SparkSession, options: Namespace) -> None:
     BackupVault(spark, options.vault).restore_database(options.name, options.database)
 
 
-def _expire_backups(spark: SparkSession, options: Namespace) -> None:
-    """Withdraw the backups whose retention has run out, and name the tables that can now be dropped."""
-    logger.info("Expired backups: %s", list(BackupVault(spark, options.vault).delete_expired()))
+def _expire_backups(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Withdraw the backups whose retention has run out. The result is the copies that are left for you to drop."""
+    vault = BackupVault(spark, options.vault)
+    logger.info("Expired backups: %s", list(vault.delete_expired()))
+    return vault.leftovers()
 
 
 def _traffic_alerts(spark: SparkSession, options: Namespace) -> DataFrame:
     """Bring the outbox of traffic alerts up to date with the samples that have arrived."""
-    policy = AlertPolicy((replace(definitions.HIGH_TRAFFIC, threshold=options.threshold),))
     every = None if options.every is None else timedelta(seconds=options.every)
     samples = stream_dataset(spark, options.data, "metric_samples")
-    maintain_outbox(samples, policy, options.channels, options.table, every).awaitTermination()
+    maintain_outbox(samples, _policy(options), options.channels, options.table, every).awaitTermination()
     return spark.table(options.table)
 
 
+def _deliver_alerts(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Append to the senders' log the incidents that are new, closed, corrected or withdrawn as of now."""
+    log, samples = DeliveryLog(spark, options.table), stream_dataset(spark, options.data, "metric_samples")
+    log.catch_up(samples, datetime.now(UTC), _policy(options), options.channels)
+    return log.read()
+
+
 def _image_text(spark: SparkSession, options: Namespace) -> DataFrame:
     """Append the text in a bucket's images to a table. Models are given as MODULE:LOADER."""
-    models = [SuppliedModel(pkgutil.resolve_name(name)) for name in (options.recogniser, options.translator)]
     KeyedTable.create(spark, options.table, images.IMAGE_TEXT)
-    reader = images.ImageReader(*models, options.target)
-    return images.append_image_text(open_bucket(spark, options.bucket), options.table, reader)
+    return images.append_image_text(spark, options.bucket, options.table, _image_reader(options))
+
+
+def _record_images(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep the outcome of every image of a bucket in a table, reading only the new ones."""
+    reader = _image_reader(options)
+    images.record_new_images(spark, options.bucket, options.table, reader, retry_errors=options.retry_errors)
+    return spark.table(options.table)
+
+
+def _synthesise(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Have the texts of a Parquet table spoken, and keep the audio in a folder."""
+    kept, texts = SpeechArchive(spark, options.folder), spark.read.parquet(options.input)
+    kept.synthesise(texts, options.key, options.text, _model(options.model), speech.Voice(*options.voice))
+    return speech.summarise_audio(kept.results(archive.SYNTHESIS))
+
+
+def _transcribe(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Transcribe a bucket's recordings, and keep the transcripts in a folder."""
+    kept = SpeechArchive(spark, options.folder)
+    recording = speech.RecordingFormat(options.encoding, options.sample_rate, options.language)
+    kept.transcribe(options.bucket, _model(options.model), recording)
+    return kept.results(archive.TRANSCRIPTION)
+
+
+def _translate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Translate the texts of a Parquet table, and keep the translations in a folder."""
+    kept, texts = SpeechArchive(spark, options.folder), spark.read.parquet(options.input)
+    source = F.col(options.source) if options.source else None
+    kept.translate(texts, options.key, options.text, options.target, _model(options.model), source)
+    return kept.results(archive.TRANSLATION)
+
+
+def _detect_language(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Detect the languages in a Parquet table, learning them from the columns text and label of another."""
+    kept, texts = SpeechArchive(spark, options.folder), spark.read.parquet(options.input)
+    kept.detect_languages(texts, options.key, options.text, spark.read.parquet(options.examples))
+    return kept.results(archive.DETECTION)
+
+
+def _export_audio(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the audio in a bucket's stored speech responses as files."""
+    return speech.export_audio(open_bucket(spark, options.bucket), options.folder)
 
 
 def _discover_lake(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the inventory of a lake's datasets and their schemas."""
     create_database(spark, options.database)
     lake, bucket = Lake(options.name, options.root, options.database), open_bucket(spark, options.bucket)
-    lake.discover_schemas(bucket)
+    lake.discover_schemas(bucket, line_reader(options.bucket))
     return lake.discover_assets(bucket)
 
 
+def _update_lake(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Bring a lake's inventory up to date, reading only the files that are new. Meant to be run every hour."""
+    return run_discovery(spark, Lake(options.name, options.root, options.database), options.bucket)
+
+
+def _load_lake(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load a lake's CSV and JSON datasets into a folder as typed tables. The result is the lines set aside."""
+    bucket = open_bucket(spark, options.bucket)
+    return LakeTables.load(bucket, options.root, options.folder, line_reader(options.bucket)).quarantine()
+
+
+def _model(loader: str) -> SuppliedModel:
+    return SuppliedModel(pkgutil.resolve_name(loader))
+
+
+def _image_reader(options: Namespace) -> images.ImageReader:
+    return images.ImageReader(_model(options.recogniser), _model(options.translator), options.target)
+
+
+def _policy(options: Namespace) -> AlertPolicy:
+    conditions = [replace(definitions.HIGH_TRAFFIC, threshold=options.threshold)]
+    if options.request_threshold is not None:
+        conditions.append(replace(definitions.MANY_REQUESTS, threshold=options.request_threshold))
+    return AlertPolicy(tuple(conditions), options.trigger_count, options.combiner, enabled=not options.disabled)
+
+
 def _pairs(assignments: Sequence[str]) -> dict[str, str]:
     return dict(each.split("=", 1) for each in assignments)
 
@@ -176,7 +261,8 @@ def _build_parser() -> ArgumentParser:
     query.add_argument(
         "--model", action="append", default=[], metavar="PARAMETER=MODULE:LOADER", help="a model to use for a stand-in"
     )
-    add("explore", _explore, "--data", "--request")
+    query.add_argument("--folder", help="the folder of a query that works on one, instead of scratch space")
+    add("explore", _explore, "--data", "--request").add_argument("--cache", help="a folder in which results are kept")
 
     inputs = ["--events", "--matches", "--competitions", "--players", "--tag-names"]
     analysis = add("match-analysis", _match_analysis, *inputs, "--database")
@@ -187,6 +273,7 @@ def _build_parser() -> ArgumentParser:
     load = add("load", _load, "--path", "--table")
     load.add_argument("--format", choices=["json", "csv"], required=True)
     load.add_argument("--load-id", help="a name for this load, under which it is never done twice")
+    load.add_argument("--as-text", nargs="+", default=(), help="CSV columns whose type is not to be detected")
 
     manifest = add("import-manifest", _import_manifest, "--manifest", "--database")
     manifest.add_argument("--bucket", help="the bucket of which the manifest and its files are objects")
@@ -196,12 +283,37 @@ def _build_parser() -> ArgumentParser:
     add("expire-backups", _expire_backups, "--vault")
 
     alerts = add("traffic-alerts", _traffic_alerts, "--data", "--table")
-    alerts.add_argument("--threshold", type=float, default=definitions.HIGH_TRAFFIC.threshold, help="bytes per second")
-    alerts.add_argument("--channels", nargs="+", default=definitions.CHANNELS)
     alerts.add_argument("--every", type=float, help="keep running, with a batch after this many seconds")
-
-    add("image-text", _image_text, "--bucket", "--table", "--recogniser", "--translator").add_argument(
-        "--target", default="fr", help="the language to translate into"
-    )
-    add("discover-lake", _discover_lake, "--bucket", "--name", "--database").add_argument("--root", default="")
+    for each in (alerts, add("deliver-alerts", _deliver_alerts, "--data", "--table")):
+        each.add_argument("--threshold", type=float, default=definitions.HIGH_TRAFFIC.threshold, help="bytes a second")
+        each.add_argument("--request-threshold", type=float, help="a second condition, in requests a second")
+        each.add_argument("--trigger-count", type=int, default=1, help="how many servers must breach a condition")
+        each.add_argument("--combiner", choices=["OR", "AND"], default="OR")
+        each.add_argument("--channels", nargs="+", default=definitions.CHANNELS)
+        each.add_argument("--disabled", action="store_true", help="track incidents but notify nobody")
+
+    image_options = ["--bucket", "--table", "--recogniser", "--translator"]
+    record = add("record-images", _record_images, *image_options)
+    record.add_argument("--retry-errors", action="store_true", help="also read the images that failed before")
+    for each in (record, add("image-text", _image_text, *image_options)):
+        each.add_argument("--target", default="fr", help="the language to translate into")
+
+    text_options = ["--input", "--key", "--text", "--folder"]
+    synthesise = add("synthesise", _synthesise, *text_options, "--model")
+    synthesise.add_argument("--voice", nargs=4, default=(), metavar=("LANGUAGE", "NAME", "GENDER", "ENCODING"))
+    translate = add("translate", _translate, *text_options, "--model", "--target")
+    translate.add_argument("--source", help="the column that holds each text's language")
+    add("detect-language", _detect_language, *text_options, "--examples")
+    transcribe = add("transcribe", _transcribe, "--bucket", "--folder", "--model")
+    transcribe.add_argument("--encoding", default=speech.RecordingFormat.encoding)
+    transcribe.add_argument("--sample-rate", type=int, default=speech.RecordingFormat.sample_rate_hertz)
+    transcribe.add_argument("--language", default=speech.RecordingFormat.language_code)
+    add("export-audio", _export_audio, "--bucket", "--folder")
+
+    for each in (
+        add("discover-lake", _discover_lake, "--bucket", "--name", "--database"),
+        add("update-lake", _update_lake, "--bucket", "--name", "--database"),
+        add("load-lake", _load_lake, "--bucket", "--folder"),
+    ):
+        each.add_argument("--root", default="", help="the lake's folder within the bucket")
     return parser
