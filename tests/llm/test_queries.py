@@ -13,6 +13,7 @@ from tests.llm import test_near_duplicates, test_repeats
 from tests.support import assert_matches_sql, records_of, rows_of, run_sql
 from weirstone.llm import queries, sql
 from weirstone.llm.__main__ import main
+from weirstone.llm.entities import luhn_sum
 
 
 @pytest.fixture(scope="module")
@@ -27,11 +28,12 @@ def texts(data_dir):
 
 
 def test_personal_data_is_replaced_and_other_texts_are_not_touched(spark, data_dir, texts, secret):
-    private = re.compile(r"[\w.]+@[\w.]+|\d{16}|\(\d{3}\) \d{3}-\d{4}|\d+(?:\.\d+){3}|(?i:[0-9a-f]{40})")
+    numbers = r"\b[2-6]\d{15}\b|\(\d{3}\) \d{3}-\d{4}|\d+(?:\.\d+){3}"
+    private = re.compile(r"[\w.]+@\S+|(?i:[0-9a-f]{40})|AKIA\w{16}|" + numbers)
     rows = rows_of(queries.pseudonymised_texts(spark, data_dir))
     assert [doc_id for doc_id, _, _ in rows] == [*texts]
     for doc_id, text, n_replaced in rows:
-        originals = private.findall(texts[doc_id])
+        originals = [value for value in private.findall(texts[doc_id]) if not (value.isdigit() and luhn_sum(value))]
         assert n_replaced == len(originals) and not any(value in text for value in originals)
         assert private.sub("", text or "") == private.sub("", texts[doc_id])
 

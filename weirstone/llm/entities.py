@@ -93,8 +93,7 @@ def _is_plausible(mention: Mention) -> bool:
     entity = mention.entity
     match mention.kind:
         case "card":
-            # A mistyped card number is still private, so the commonest length needs no valid check digit.
-            return len(entity) == 16 or luhn_sum(entity) == 0
+            return luhn_sum(entity) == 0
         case "iban":
             return iban_remainder(entity) == 1
         case "ipv4":
