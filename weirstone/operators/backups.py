@@ -105,12 +105,14 @@ class BackupVault:
         Copies that an earlier Spark application wrote are not deleted. They are returned for their owner to drop, and
         ``leftovers`` lists them until that is done.
         """
-        copies = [entry.copy for entry in self.record(name).collect()]
-        self._withdrawn.append(literal_frame(self.spark, [(name, copy) for copy in copies], _WITHDRAWN), unique_token())
-        self.spark.sql(f"DROP VIEW {self._view(name)}")
-        present = filter(self.spark.catalog.tableExists, copies)
-        if left := [copy for copy in present if not catalog.drop_own_table(self.spark, copy)]:
+        copies = [entry.copy for entry in self.record(name).collect() if self.spark.catalog.tableExists(entry.copy)]
+        if left := [copy for copy in copies if not catalog.is_own_table(self.spark, copy)]:
+            entries = literal_frame(self.spark, [(name, copy) for copy in left], _WITHDRAWN)
+            self._withdrawn.append(entries, unique_token())
             logger.warning("The backup %s is withdrawn; drop the tables %s to free its space", name, left)
+        self.spark.sql(f"DROP VIEW {self._view(name)}")
+        for copy in copies:
+            catalog.drop_own_table(self.spark, copy)
         return left
 
     def leftovers(self) -> DataFrame:

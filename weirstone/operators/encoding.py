@@ -15,7 +15,6 @@ from weirstone.workspace import literal_frame, materialize
 SLOT_SCHEMA = "feature string, category string, slot int, value_count bigint, fill_value double, spread double"
 # Every task holds a copy of a model, so by default a wider one is refused. A table of slots has no limit.
 MAX_SLOTS = 1 << 20
-_NUMBERING_BUCKETS = 1024
 
 
 class Slot(NamedTuple):
@@ -117,17 +116,19 @@ def input_name(feature: str) -> str:
 def slot_table(rows: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:
     """The slots of an encoding as a distributed table, for any number of categories.
 
-    Each feature's slots are numbered within hash buckets, and only the sizes of the buckets meet in one task.
+    They are sorted and numbered range by range, and only the sizes of the ranges meet in one task.
     """
     unseen = literal_frame(rows.sparkSession, [Slot(name, None, 0) for name in numbers], SLOT_SCHEMA).drop("slot")
     found = materialize(_feature_statistics(rows, numbers, texts, None))
-    bucket = F.struct(F.isnotnull("category"), "feature", F.pmod(F.hash("category"), F.lit(_NUMBERING_BUCKETS)))
     missing = unseen.join(found.where(F.isnull("category")), "feature", "left_anti")
-    slots = found.unionByName(missing).withColumn("bucket", bucket)
-    sizes = slots.groupBy("bucket").count()
-    ends = sizes.select("bucket", F.sum("count").over(Window.orderBy("bucket")).alias("end"))
-    slot = F.col("end") - F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("category")))
-    return slots.join(ends, "bucket").withColumn("slot", slot.cast("int")).select(*Slot._fields)
+    in_order = found.unionByName(missing).orderBy(
+        F.isnotnull("category"), F.array_position(F.lit([*numbers, ""]), F.col("feature")), "feature", "category"
+    )
+    slots = materialize(in_order.withColumns({"range": F.spark_partition_id(), "n": F.monotonically_increasing_id()}))
+    sizes = slots.groupBy("range").agg(F.count("*").alias("size"), F.max("n").alias("last"))
+    shifts = sizes.select("range", (F.sum("size").over(Window.orderBy("range")) - 1 - F.col("last")).alias("shift"))
+    slot = (F.col("n") + F.col("shift")).cast("int")
+    return slots.join(shifts, "range").withColumn("slot", slot).select(*Slot._fields)
 
 
 def _at_most(slots: DataFrame, max_slots: int) -> list[Row]:

@@ -60,12 +60,17 @@ def add_columns(spark: SparkSession, table: str, columns: str) -> None:
     spark.sql(f"ALTER TABLE {sql_name(table)} ADD COLUMNS ({columns})")
 
 
+def is_own_table(spark: SparkSession, table: str) -> bool:
+    """Whether this Spark application created the table."""
+    return table_properties(spark, table).get(_CREATED_BY) == spark.sparkContext.applicationId
+
+
 def drop_own_table(spark: SparkSession, table: str) -> bool:
     """Drop a table and its files if this Spark application created it, and say whether it did.
 
     The library never deletes data that was there before the run began. That is left to the table's owner.
     """
-    is_own = table_properties(spark, table).get(_CREATED_BY) == spark.sparkContext.applicationId
+    is_own = is_own_table(spark, table)
     if is_own:
         spark.sql(f"DROP TABLE {sql_name(table)}")
     return is_own
