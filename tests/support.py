@@ -49,15 +49,18 @@ def deliver(rows: DataFrame, folder: Path, name: str) -> DataFrame:
 @contextmanager
 def crash_after_writing(table_suffix: str) -> Iterator[None]:
     """Expect the block to fail right after it has stored a batch in a table whose name ends like this."""
-    append = BatchTable.append
 
-    def append_then_crash(table: BatchTable, rows: DataFrame, batch: str) -> bool:
-        was_written = append(table, rows, batch)
-        if table.name.endswith(table_suffix):
-            raise RuntimeError("crash planned by the test")
-        return was_written
+    def then_crash(store: Callable) -> Callable:
+        def store_then_crash(table: BatchTable, *arguments: object) -> object:
+            result = store(table, *arguments)
+            if table.name.endswith(table_suffix):
+                raise RuntimeError("crash planned by the test")
+            return result
 
-    with patch.object(BatchTable, "append", append_then_crash), pytest.raises(Exception, match="crash planned"):
+        return store_then_crash
+
+    crashing = {name: then_crash(getattr(BatchTable, name)) for name in ("append", "attach")}
+    with patch.multiple(BatchTable, **crashing), pytest.raises(Exception, match="crash planned"):
         yield
 
 

@@ -24,11 +24,12 @@ def answer_each(rows: DataFrame, model: SuppliedModel, body: Column, payload: st
 def answer_distinct(rows: DataFrame, model: SuppliedModel, body: Column, payload: str | None = None) -> DataFrame:
     """Like ``answer_each``, but rows with equal requests share the answer of one call.
 
-    Requests are compared by digest. Copies collapse before the shuffle, so only one payload of each moves.
+    Payloads are compared by digest. Copies collapse before the shuffle, so only one payload of each moves.
     """
     payloads = [payload] if payload else []
     keyed = rows.withColumn("request_digest", F.concat_ws(":", *[F.sha2(part, 256) for part in (body, *payloads)]))
-    distinct = keyed.select("request_digest", body.alias("request_body"), *payloads).dropDuplicates(["request_digest"])
+    requests = keyed.select("request_digest", body.alias("request_body"), *payloads)
+    distinct = requests.dropDuplicates(["request_digest", "request_body"])
     answers = _call(distinct, model, F.col("request_body"), payload, kept=["request_digest"])
     return keyed.drop(*payloads).join(answers, "request_digest", "left").drop("request_digest")
 

@@ -52,14 +52,15 @@ class BatchTable:
         """Store ``rows``, matching columns by name, unless the batch is stored already. Says whether it wrote."""
         if self.holds(batch):
             return False
-        attempts, table = self._last_attempt()[0], sql_name(self.name)
-        if not attempts:
-            self.create(rows.schema)
-        partition = _partition(batch, f"{attempts + 1:012}{self._own_suffix}")
-        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_LAST_ATTEMPT}' = '{attempts + 1} {batch}')")
-        rows.sparkSession.sql(f"INSERT INTO {table} {partition} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        target = f"{sql_name(self.name)} {self._begin(batch, rows.schema)}"
+        rows.sparkSession.sql(f"INSERT INTO {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
         return True
 
+    def attach(self, folder: str, batch: str) -> None:
+        """Make a finished folder of Parquet files a new batch of the existing table, without copying them."""
+        partition = self._begin(batch, self.read([]).schema)
+        self.spark.sql(f"ALTER TABLE {sql_name(self.name)} ADD {partition} LOCATION :folder", {"folder": folder})
+
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all that are stored now. Later batches do not change the result."""
         if batches is None:
@@ -78,6 +79,15 @@ class BatchTable:
     def _own_suffix(self) -> str:
         return "-" + re.sub(r"\W", "_", self.spark.sparkContext.applicationId)
 
+    def _begin(self, batch: str, schema: StructType) -> str:
+        """Record a new attempt, and return its partition."""
+        attempts, table = self._last_attempt()[0], sql_name(self.name)
+        if not attempts:
+            self.create(schema)
+        partition = _partition(batch, f"{attempts + 1:012}{self._own_suffix}")
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_LAST_ATTEMPT}' = '{attempts + 1} {batch}')")
+        return partition
+
     def _last_attempt(self) -> tuple[int, str | None]:
         """How many appends were begun, and the batch of the latest, which need not have been finished."""
         recorded = table_properties(self.spark, self.name).get(_LAST_ATTEMPT) if self.exists() else None

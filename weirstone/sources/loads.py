@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from weirstone.functions.records import csv_fields, json_object, parse_without_loss
 from weirstone.functions.text import utf8_text
 from weirstone.sources.batch_table import BatchTable
-from weirstone.sources.catalog import add_columns, columns_ddl
+from weirstone.sources.catalog import add_columns, columns_ddl, path_beside
 from weirstone.workspace import materialize, scratch_scope, unique_token
 
 logger = logging.getLogger(__name__)
@@ -26,6 +26,7 @@ logger = logging.getLogger(__name__)
 # A CSV column gets the first of these types that all its values fit without loss.
 CSV_TYPES = (T.LongType(), T.DoubleType(), T.BooleanType(), T.DateType(), T.StringType())
 _UNREADABLE = "_unreadable_line"
+_IS_REFUSED = "load_refused"
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,6 @@ class Load:
     rejects: BatchTable
 
 
-@scratch_scope()
 def load_ndjson(spark: SparkSession, path: str, name: str, load_id: str | None = None) -> Load:
     """Load newline-delimited JSON. Every line is parsed twice: to detect the nested schema, and to load it.
 
@@ -54,9 +54,16 @@ def load_ndjson(spark: SparkSession, path: str, name: str, load_id: str | None =
     # Behind a generator each line is parsed once; a plain filter would get a copy of the expression.
     parsed = lines.select("value", "_metadata.file_path", F.explode(F.array(record)).alias("record"))
     origin = F.struct(F.col("file_path").alias("file_name"), utf8_text(F.col("value")).alias("line"))
-    stored = materialize(parsed.select("record", F.when(F.isnull("record"), origin).alias("refused")))
-    load.table.append(stored.where(F.isnotnull("record")).select("record.*"), load_id)
-    _finish(load, stored.where(F.isnotnull("refused")).select("refused.*", F.lit("malformed").alias("reason")), load_id)
+    is_refused = F.isnull("record")
+    refusal = F.when(is_refused, origin.withField("reason", F.lit("malformed"))).alias(_UNREADABLE)
+    both = parsed.select("record.*", refusal, is_refused.alias(_IS_REFUSED))
+
+    # One write parts the records from the refused lines, and the table then takes its half where it lies.
+    folder = path_beside(spark, name, unique_token())
+    both.write.partitionBy(_IS_REFUSED).parquet(folder)
+    if not load.table.holds(load_id):
+        load.table.attach(f"{folder}/{_IS_REFUSED}=false", load_id)
+    _finish(load, spark.read.schema(both.schema).parquet(folder).where(_IS_REFUSED).select(f"{_UNREADABLE}.*"), load_id)
     return load
 
 
