@@ -83,7 +83,11 @@ def _link(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
 
 
 def _prefix_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the lists that are to be merged. Of lists with the same members, only the first is kept."""
+    """The members of the lists that are to be merged.
+
+    A group of near copies meets in most lists of its prefixes. So all lists with the same lowest node are merged as
+    one, which is named for that node, and a member travels once for all of them.
+    """
     postings = nodes.select("node", "n_shingles", F.posexplode("signature").alias("coordinate", "value"))
     postings = postings.withColumn("list", F.xxhash64("coordinate", "value")).drop("value")
     lengths = materialize(postings.groupBy("list").count().filter(F.col("count") > 1))
@@ -92,21 +96,16 @@ def _prefix_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     prefixes = materialize(
         shared.withColumn("remaining", F.bit_or(bit_at(F.col("coordinate"))).over(from_longest))
         .filter(F.bit_count("remaining") >= similarity.min_matches)
-        .select("list", "order", "node", "n_shingles", "remaining")
+        .select("list", "node", "n_shingles", "remaining")
     )
-    lists = (
-        prefixes.groupBy("list", "order")
-        .agg(*_load(), F.min("node").alias("lowest"), F.bit_xor(F.xxhash64("node")).alias("roster"))
-        .filter(F.col("documents") > 1)
-        .groupBy("documents", "shingles", "lowest", "roster")
-        .agg(F.min_by("list", "order").alias("list"))
+    lists = prefixes.groupBy("list").agg(F.min("node").alias("lowest"), F.count("*").alias("count"))
+    members = materialize(
+        join_summary(prefixes, lists.filter(F.col("count") > 1), ["list"], "inner")
+        .groupBy(F.col("lowest").alias("list"), "node", "n_shingles")
+        .agg(F.bit_or("remaining").alias("remaining"))
     )
-    blocks = _blocks(F.col("documents"), F.col("shingles"), similarity)
-    return prefixes.drop("order").join(lists.select("list", blocks.alias("blocks")), "list")
-
-
-def _load() -> tuple[Column, Column]:
-    return F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles")
+    blocks = _blocks(F.count("*"), F.sum("n_shingles"), similarity).alias("blocks")
+    return join_summary(members, members.groupBy("list").agg(blocks), ["list"])
 
 
 def _blocks(documents: Column, shingles: Column, similarity: Similarity) -> Column:
@@ -140,7 +139,7 @@ def _stragglers_against_all(members: DataFrame, roots: DataFrame, similarity: Si
     outside = (F.sum(name) - largest[name] for name in ("documents", "shingles"))
     layout = (
         members.groupBy("list", "component")
-        .agg(*_load())
+        .agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles"))
         .groupBy("list")
         .agg(
             largest["component"].alias("largest"),
