@@ -1,6 +1,7 @@
 """NumPy helpers with which a task works on a whole batch of texts at once."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -165,3 +166,15 @@ def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBat
             parts.append(batch.slice(start, stop - start))
     if parts:
         yield pa.concat_batches(parts)
+
+
+def giving_memory_back(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Wrap a task that needs much memory. Workers are reused, and their allocators would keep it for later stages."""
+
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return run

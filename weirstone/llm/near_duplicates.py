@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirstone.llm.arrays import groups, regrouped
+from weirstone.llm.arrays import giving_memory_back, groups, regrouped
 from weirstone.llm.components import connected_components
 from weirstone.llm.corpus import ROW_KEY, bit_at, fetch, keyed_texts, row_key, without
 from weirstone.llm.minhash import COORDINATES, Similarity, colliding_pairs, confirmed_components, sketch
@@ -164,6 +164,7 @@ def _merge_tiles(tiles: DataFrame, signatures: DataFrame, texts: DataFrame, simi
         for tile in groups(batches, "tile"):
             yield tile.select(columns).take(np.union1d(*colliding_pairs(tile, percent, min_matches)))
 
+    @giving_memory_back
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in groups(batches, "tile"):
             roots = confirmed_components(tile, similarity, min_matches)

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirstone.llm.arrays import binary_array, offsets_of, owners_of, places_of
+from weirstone.llm.arrays import binary_array, giving_memory_back, offsets_of, owners_of, places_of
 from weirstone.llm.corpus import whole_text
 from weirstone.llm.vocabulary import Tokeniser, Vocabulary
 from weirstone.workspace import ship_with_tasks
@@ -81,6 +81,7 @@ def pack_documents(
     if capacity < 1 or open_bins < 1:
         raise ValueError("capacity and open_bins must be positive")
 
+    @giving_memory_back
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenise = Tokeniser(vocabulary)
         bins = OpenBins(capacity, open_bins, TaskContext.get().partitionId() << PARTITION_SHIFT)

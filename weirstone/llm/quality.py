@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirstone.llm.arrays import binary_array, sliced
+from weirstone.llm.arrays import binary_array, giving_memory_back, sliced
 from weirstone.llm.corpus import whole_text
 from weirstone.llm.nbsvm import Classifier, Training, fit, indicators
 from weirstone.workspace import materialize
@@ -36,6 +36,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, training: Training =
         for part in sliced(batches, "text"):
             yield part.drop_columns("text").append_column("features", binary_array(*indicators(part["text"])))
 
+    @giving_memory_back
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, positive, room = [], [], training.max_indicators
         for batch in batches:
