@@ -168,13 +168,18 @@ def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBat
         yield pa.concat_batches(parts)
 
 
+def give_memory_back() -> None:
+    """Return to the system what the allocators of this process have kept."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def giving_memory_back(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """Wrap a task that needs much memory. Workers are reused, and their allocators would keep it for later stages."""
 
     def run(batches: Iterator) -> Iterator:
         yield from task(batches)
-        pa.default_memory_pool().release_unused()
-        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-            trim(0)
+        give_memory_back()
 
     return run

@@ -40,7 +40,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     """
     items = materialize(_item_windows(benchmark, settings))
     widths = [width for (width,) in items.select(F.size("slots")).distinct().collect()]
-    scan = partial(template_windows, widths=widths, wanted=_filter_of(items))
+    scan = partial(template_windows, widths=widths, filter_words=_filter_of(items))
     found = keyed_texts(documents).mapInArrow(scan, WINDOWS).select("row_key", "place", "window", "words")
     places = F.sequence("item_place", F.col("item_place") + F.size("slots") - 1)
     bindings = F.filter(F.arrays_zip("slots", "item_words", "words"), lambda word: word["slots"].between(NUMBER, NAME))
@@ -102,12 +102,11 @@ def _item_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
 
 
 def _filter_of(items: DataFrame) -> np.ndarray:
+    """The places and the values of the filter's words that are not zero."""
     window = F.col("window")
     bits = F.bit_or(bit_at(window).bitwiseOR(bit_at(F.shiftright(window, 6))))
     places, words = items.groupBy(F.shiftrightunsigned(window, 64 - FILTER_BITS)).agg(bits).toArrow().columns
-    wanted = np.zeros(1 << FILTER_BITS, np.int64)
-    wanted[places.to_numpy()] = words.to_numpy()
-    return wanted.view(np.uint64)
+    return np.stack([places.to_numpy(), words.to_numpy()])
 
 
 def _union(values: Column) -> Column:

@@ -1,7 +1,9 @@
 """A support vector machine over n-gram indicators scaled by naive Bayes ratios (Wang and Manning, 2012)."""
 
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +99,17 @@ class Classifier:
     weights: np.ndarray
     bias: float
 
+    def to_bytes(self) -> bytes:
+        """The model as a compressed NumPy archive, in which form it is stored or sent."""
+        archive = io.BytesIO()
+        np.savez_compressed(archive, ratios=self.ratios, weights=self.weights, bias=self.bias)
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Self:
+        with np.load(io.BytesIO(content)) as archive:
+            return cls(archive["ratios"], archive["weights"], float(archive["bias"]))
+
     def margins(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         values = self.ratios[features].astype(np.float64)
         lengths = np.sqrt(np.add.reduceat(values * values, offsets[:-1]))

@@ -45,25 +45,20 @@ def train_quality(documents: DataFrame, labels: DataFrame, training: Training =
                 if room >= 0 and len(examples) < training.max_examples:
                     examples.append(features)
                     positive.append(label)
-        model = fit(examples, np.array(positive, bool), training)
-        yield pa.record_batch(
-            {"ratios": [model.ratios.tobytes()], "weights": [model.weights.tobytes()], "bias": [model.bias]}
-        )
+        yield pa.record_batch({"model": [fit(examples, np.array(positive, bool), training).to_bytes()]})
 
     described = sample.distinct().mapInArrow(describe, "turn bigint, positive boolean, features binary")
     in_turn = described.repartition(1).sortWithinPartitions("turn")
-    fitted = in_turn.mapInArrow(descend, "ratios binary, weights binary, bias double").collect()
-    if not fitted:
-        return fit([], np.zeros(0, bool), training)
-    ((ratios, weights, bias),) = fitted
-    return Classifier(np.frombuffer(ratios, np.float32), np.frombuffer(weights, np.float32), bias)
+    fitted = in_turn.mapInArrow(descend, "model binary").collect()
+    return Classifier.from_bytes(fitted[0].model) if fitted else fit([], np.zeros(0, bool), training)
 
 
 def quality_score(model: Classifier, text: str = "text") -> Column:
     """The chance that the whole text would be labelled 1. A null text scores as an empty one, equal texts equally."""
+    packed = model.to_bytes()
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.probabilities(texts))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(pa.array, map(Classifier.from_bytes(packed).probabilities, batches))
 
     return score(whole_text(text))

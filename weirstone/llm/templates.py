@@ -97,14 +97,18 @@ class Canonicaliser:
 
 
 def template_windows(
-    batches: Iterator[pa.RecordBatch], widths: Sequence[int], wanted: np.ndarray | None = None
+    batches: Iterator[pa.RecordBatch], widths: Sequence[int], filter_words: np.ndarray | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """The windows of keyed texts, or only those that may be in the filter ``wanted``.
+    """The windows of keyed texts, or only those that may be in a filter, given as places and words.
 
     A window comes in up to three forms: with no placeholders, with those for quantities, and with all. So a copy is
     found even where a change of case has made or unmade names. ``level`` is the highest slot that was replaced.
     """
     canonicaliser, placeholders = Canonicaliser(), mix(np.arange(PRONOUN + 1, dtype=np.uint64))
+    wanted = None
+    if filter_words is not None:
+        wanted = np.zeros(1 << FILTER_BITS, np.uint64)
+        wanted[filter_words[0]] = filter_words[1].view(np.uint64)
     for part in sliced(batches, "text"):
         words = canonicaliser.read(part["text"])
         owners, sizes = owners_of(words.offsets), np.diff(words.offsets)

@@ -7,6 +7,7 @@ directly, and merges each distinct one of the rest once.
 
 import json
 import os
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
-from weirstone.llm.arrays import between, binary_array, flat_bytes, is_blank, offsets_of, slices
+from weirstone.llm.arrays import between, binary_array, flat_bytes, give_memory_back, is_blank, offsets_of, slices
 from weirstone.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -102,7 +103,7 @@ class ByteVocabulary(Vocabulary):
     PLAIN = r"^[\x{1}-;=-\x{52f}]{1,64}$"
 
     def __init__(self, definition: bytes):
-        self.definition = definition.decode()
+        self.packed_definition = zlib.compress(definition)
         settings = json.loads(definition)
         split, model = settings["pre_tokenizer"] or {}, settings["model"]
         if (
@@ -116,10 +117,8 @@ class ByteVocabulary(Vocabulary):
         # Merging by the rank of the result equals merging by the list if ids follow the list and every token is
         # its own encoding. Then the faster rank-based library can stand in.
         merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
-        by_rank = merged == sorted(merged) and all(
-            len(library.model.tokenize(library.id_to_token(token))) == 1 for token in merged
-        )
-        self.ranks = self._ranks(model["vocab"], set(merged)) if by_rank else None
+        is_own_encoding = all(len(library.model.tokenize(token)) == 1 for token in self._ordinary_tokens(library))
+        self.merges_by_rank = merged == sorted(merged) and is_own_encoding
         strings = [library.decode([token], skip_special_tokens=False) for token in model["vocab"].values()]
         self._prove_whole(strings, lambda candidates: self._encode(library, candidates))
 
@@ -132,10 +131,10 @@ class ByteVocabulary(Vocabulary):
 
     def merger(self) -> Merger:
         library = self._library()
-        if not self.ranks:
+        if not self.merges_by_rank:
             return lambda strings: self._encode(library, strings)
-        gap = library.get_vocab_size()
-        ranked = tiktoken.Encoding("", pat_str=self.PATTERN, mergeable_ranks=self.ranks, special_tokens={"\0": gap})
+        gap, ranks = library.get_vocab_size(), self._ranks(self._ordinary_tokens(library))
+        ranked = tiktoken.Encoding("", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={"\0": gap})
 
         def merge(strings: pa.StringArray) -> pa.ListArray:
             plain = pc.match_substring_regex(strings, self.PLAIN).to_numpy(zero_copy_only=False)
@@ -148,7 +147,7 @@ class ByteVocabulary(Vocabulary):
         return merge
 
     def _library(self) -> tokenizers.Tokenizer:
-        library = tokenizers.Tokenizer.from_str(self.definition)
+        library = tokenizers.Tokenizer.from_buffer(zlib.decompress(self.packed_definition))
         library.no_truncation()
         library.no_padding()
         return library
@@ -163,15 +162,16 @@ class ByteVocabulary(Vocabulary):
         return pa.array([library.encode(string, add_special_tokens=False).ids for string in strings.to_pylist()], IDS)
 
     @staticmethod
-    def _ranks(ids: dict[str, int], merged: set[int]) -> dict[bytes, int]:
+    def _ordinary_tokens(library: tokenizers.Tokenizer) -> dict[str, int]:
+        added = library.get_added_tokens_decoder()
+        return {token: rank for token, rank in library.get_vocab().items() if rank not in added}
+
+    @staticmethod
+    def _ranks(ids: dict[str, int]) -> dict[bytes, int]:
         """Tokens as bytes. The file writes printable bytes as themselves and numbers the others from U+0100."""
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = dict(enumerate(sorted(set(range(256)) - set(printable)), 0x100))
-        return {
-            token.translate(hidden).encode("latin-1"): rank
-            for token, rank in ids.items()
-            if len(token) == 1 or rank in merged
-        }
+        return {token.translate(hidden).encode("latin-1"): rank for token, rank in ids.items()}
 
 
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
@@ -180,7 +180,9 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     Only the submitting machine needs the file.
     """
     path = Path(name) if os.path.dirname(name) else Path(folder or os.environ["TOKENIZER_DIR"], name)
-    return _prepare(path.suffix, path.read_bytes())
+    vocabulary = _prepare(path.suffix, path.read_bytes())
+    give_memory_back()
+    return vocabulary
 
 
 @lru_cache(maxsize=4)
