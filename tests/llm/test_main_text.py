@@ -17,7 +17,7 @@ STORY = f"<h1>A title of five words</h1><p>{FIRST}</p><p>{SECOND}<p>End."
 EXPECTED = f"A title of five words {FIRST} {SECOND} End."
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><footer>{NOISE}</footer>",
-    "named": f'<div id="menu">{LINKS}</div><div class="has-sidebar">{STORY}</div>'
+    "named": f'<div id="menu">{LINKS}</div><div class="has-sidebar comments-open">{STORY}</div>'
     f'<div class="userComments"><p>{FIRST * 3}',
     "opaque": f"<div><div>{NOISE}</div></div><ul>{LINKS}</ul><div>{STORY}</div>"
     f"<div><div><b>Al</b><p>{NOISE}</div></div>",

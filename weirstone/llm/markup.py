@@ -32,8 +32,8 @@ TAG = re.compile(
     re.S,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-# A name such as "has-sidebar" describes what is next to the element, not the element.
-NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
+# A name such as "has-sidebar" or "comments-open" describes what is next to the element, not the element.
+NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|[a-z]++-(?:enabled|open|closed)|([A-Z]?[a-z]+|[A-Z]+)")
 # An article element outweighs an unmarked container unless that has this many times its words.
 ARTICLE_BONUS = 4
 
