@@ -1,6 +1,5 @@
 """Scratch space in the cluster's shared checkpoint folder, and helpers for running jobs."""
 
-import re
 import sys
 import tempfile
 import threading
@@ -36,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not (folder or re.fullmatch(r"local(\[.*\])?", context.master)):
+    if not (folder or context.master.startswith("local")):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     with _own_folder_lock:
         return (folder or f"file:{_own_folder().name}").rstrip("/")
