@@ -85,23 +85,26 @@ def _link(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
 def _prefix_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of the lists that are to be merged.
 
-    A group of near copies meets in most lists of its prefixes. So all lists with the same lowest node are merged as
-    one, which is named for that node, and a member travels once for all of them.
+    A group of near copies meets in most lists of its prefixes. So each list goes to its hub, the member that shares
+    the most coordinates with anyone. The lists of a hub are merged as one, and a member travels once for them all.
     """
     postings = nodes.select("node", "n_shingles", F.posexplode("signature").alias("coordinate", "value"))
     postings = postings.withColumn("list", F.xxhash64("coordinate", "value")).drop("value")
     lengths = materialize(postings.groupBy("list").count().filter(F.col("count") > 1))
     shared = postings.join(lengths, "list").withColumn("order", F.col("count") * COORDINATES + F.col("coordinate"))
     from_longest = Window.partitionBy("node").orderBy(F.desc("order")).rowsBetween(Window.unboundedPreceding, 0)
+    whole_node = from_longest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prefixes = materialize(
         shared.withColumn("remaining", F.bit_or(bit_at(F.col("coordinate"))).over(from_longest))
+        .withColumn("n_shared", F.count("*").over(whole_node))
         .filter(F.bit_count("remaining") >= similarity.min_matches)
-        .select("list", "node", "n_shingles", "remaining")
+        .select("list", "node", "n_shingles", "n_shared", "remaining")
     )
-    lists = prefixes.groupBy("list").agg(F.min("node").alias("lowest"), F.count("*").alias("count"))
+    hub = F.max(F.struct("n_shared", "node"))["node"].alias("hub")
+    lists = prefixes.groupBy("list").agg(hub, F.count("*").alias("count"))
     members = materialize(
         join_summary(prefixes, lists.filter(F.col("count") > 1), ["list"], "inner")
-        .groupBy(F.col("lowest").alias("list"), "node", "n_shingles")
+        .groupBy(F.col("hub").alias("list"), "node", "n_shingles")
         .agg(F.bit_or("remaining").alias("remaining"))
     )
     blocks = _blocks(F.count("*"), F.sum("n_shingles"), similarity).alias("blocks")
