@@ -19,6 +19,16 @@ URL_RULES = (
 )
 # Spark hides settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.weirstone.surrogates.secret"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts cross to Python 4 MB at a time, unless the session says otherwise. The setting stays in force.
+
+    A task holds several copies of a batch outside the heap, which at Spark's 64 MB is too much for a small executor.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4m")
 
 
 def is_held_out() -> Column:

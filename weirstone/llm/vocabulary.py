@@ -211,6 +211,7 @@ class Tokeniser:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.merge = vocabulary, vocabulary.merger()
+        give_memory_back()
 
     def __call__(self, texts: pa.Array) -> Iterator[Tokenised]:
         """Tokenise the texts, in order, a slice at a time."""
