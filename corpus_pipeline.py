@@ -21,22 +21,26 @@ from weirstone.workspace import scoped_path, scratch_scope
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. A null text is judged as an empty one; without labels everything stays."""
+    production.prefer_small_batches(spark)
     model = train_quality(docs, read_dataset(spark, sf_dir, "labels").filter(~production.is_held_out()))
     return docs.filter(quality_score(model) >= production.MIN_QUALITY)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep the smallest id. Texts without words all stay."""
+    production.prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts stay."""
+    production.prefer_small_batches(spark)
     return drop_leaks(docs, read_dataset(spark, sf_dir, "benchmark"))
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data, and bring ``n_chars`` up to date where a text changed. Every row stays."""
+    production.prefer_small_batches(spark)
     carried = docs.select("doc_id", "text", F.struct("*").alias("row"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -47,6 +51,7 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of every row, with its place in a sequence. A null text is one end token."""
+    production.prefer_small_batches(spark)
     return pack_documents(docs, load_vocabulary(production.PACKING_VOCABULARY))
 
 
