@@ -38,7 +38,7 @@ PATTERNS = [
     ("secret", r"\b(?:AKIA|gh[opsu]_|sk-|sk_live_|xox[bp]-)((?a:[\w-]{16,}+))"),
     ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),
     ("ipv4", r"(?<![\w.])((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\.?[0-9]|\w)"),
-    ("ipv6", r"(?i)(?<![\w:])([0-9a-f]{4}(?::[0-9a-f]{0,4}){2,7})(?![\w:])"),
+    ("ipv6", r"(?i)(?<![\w:])([0-9a-f]{4}(?::[0-9a-f]{0,4}){2,8})(?![\w:])"),
     ("card", r"(?<![\w+])(?<![0-9]\.)([2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5}))\b"),
     ("ssn", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?!-?\w)"),
     ("phone", r"(?<![\w+])(?:\+?1[ .-]?)?((?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})(?!-?[0-9])"),
@@ -68,7 +68,7 @@ def find_mentions(text: str) -> list[Mention]:
     """The mentions in order. Where two overlap, the kind that is listed first wins."""
     found: list[Mention] = []
     for kind, pattern in DETECTORS:
-        spotted = (_mention(kind, *match.span(1), match[1]) for match in pattern.finditer(text))
+        spotted = (Mention(*match.span(1), kind, _canonical(kind, match[1])) for match in pattern.finditer(text))
         found = _merged(found, (mention for mention in spotted if _is_plausible(mention)))
     return _merged(found, _names(text))
 
@@ -83,10 +83,16 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(symbol, 36)) for symbol in iban[4:] + iban[:4])) % 97
 
 
-def _mention(kind: str, start: int, end: int, written: str) -> Mention:
+def _canonical(kind: str, written: str) -> str:
+    """The form that all spellings of an entity share. It is empty for a malformed IPv6 address."""
+    if kind == "ipv6":
+        try:
+            return ipaddress.IPv6Address(written).exploded
+        except ValueError:
+            return ""
     if kind in GROUPED_KINDS:
         written = "".join(filter(str.isalnum, written))
-    return Mention(start, end, kind, written if kind == "secret" else written.lower())
+    return written if kind == "secret" else written.lower()
 
 
 def _is_plausible(mention: Mention) -> bool:
@@ -99,10 +105,7 @@ def _is_plausible(mention: Mention) -> bool:
         case "ipv4":
             return all(int(part) < 256 for part in entity.split("."))
         case "ipv6":
-            try:
-                return bool(ipaddress.IPv6Address(entity))
-            except ValueError:
-                return False
+            return bool(entity)
         case "secret":
             return not (entity.isalpha() and (entity.islower() or entity.istitle())) and any(map(str.isalnum, entity))
     return True

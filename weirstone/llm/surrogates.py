@@ -2,6 +2,7 @@
 
 import hashlib
 import hmac
+import re
 import string
 import unicodedata
 from collections.abc import Sequence
@@ -71,6 +72,8 @@ class SurrogateMaker:
                 return ("0" if entity[0] == "0" else dice.pick("2345678")) + self._scramble(longer[1:], dice)
             case "ipv4":
                 return _address(entity, dice, extra)
+            case "ipv6":
+                return _long_address(entity, dice, extra)
             case _ if kind in NAME_KINDS:
                 return _name(kind, _script(entity[0]), dice, attempt)
         if set(entity) <= set(string.hexdigits + ":-"):
@@ -96,6 +99,8 @@ def dress(kind: str, surrogate: str, written: str) -> str:
     if kind in GROUPED_KINDS:
         symbols = iter(surrogate)
         surrogate = "".join(next(symbols) if symbol.isalnum() else symbol for symbol in written) + "".join(symbols)
+    if kind == "ipv6":
+        surrogate = _abbreviated(surrogate, written)
     if kind == "secret":
         return surrogate
     if written.isupper():
@@ -123,3 +128,17 @@ def _address(entity: str, dice: Dice, extra: int) -> str:
     by_digits = {1: range(1, 10), 2: range(10, 100), 3: range(100, 224)}
     parts = ".".join(str(dice.pick(range(256) if extra else by_digits[len(part)])) for part in entity.split("."))
     return parts if extra < 2 else f"2001:db8::{dice.pick(range(1 << 16)):x}:{parts}"
+
+
+def _long_address(entity: str, dice: Dice, extra: int) -> str:
+    """Groups with as many leading zeros as before, so that the same ones can be left out; then any groups."""
+    digits = (4 if extra else len(group.lstrip("0")) for group in entity.split(":"))
+    return ":".join(f"{dice.pick(range(16**n // 16, 16**n)):04x}" for n in digits)
+
+
+def _abbreviated(address: str, written: str) -> str:
+    """A full IPv6 address, without those of its zeros that the ``written`` one leaves out."""
+    head, tail = (part.split(":") if part else [] for part in written.partition("::")[::2])
+    widths = [*map(len, head), *[0] * (8 - len(head) - len(tail)), *map(len, tail)]
+    groups = (group.lstrip("0").zfill(width) for group, width in zip(address.split(":"), widths, strict=True))
+    return re.sub(":::+|(?<!:):$", "::", ":".join(groups))
