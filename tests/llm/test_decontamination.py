@@ -1,7 +1,7 @@
 """Decontamination, with made-up benchmark questions."""
 
 from tests.llm.support import documents_of, text_of
-from tests.support import rows_of
+from tests.support import logged_events, rows_of
 from weirstone.llm.decontamination import drop_leaks, flag_leaks
 from weirstone.workspace import literal_frame
 
@@ -51,6 +51,25 @@ def test_clean_rows_stay_whatever_their_ids(spark):
     assert (kept.columns, rows_of(kept, "doc_id", "text")) == (documents.columns, clean)
 
 
+def test_a_stock_phrase_counts_towards_a_leak_but_pairs_nothing_by_itself(spark):
+    phrase, size = text_of("stock", 10), 200
+    items = [(n, f"{phrase} {text_of(n, 30)}") for n in range(size)]
+    texts = [f"{text_of(-n, 5)} {phrase} {text_of(('clean', n), 5)}" for n in range(size)]
+    texts += [f"{phrase} {text_of(7, 3)}", f"{phrase} {text_of(8, 2)}", f"{text_of(9, 8)} apart {phrase}"]
+    with logged_events(spark) as events:
+        flags = rows_of(flag_leaks(documents_of(spark, enumerate(texts)), benchmark_of(spark, items)))
+    assert [(doc_id, ids) for doc_id, leaked, ids, _ in flags if leaked] == [(size, [7]), (size + 2, [9])]
+    writes = [event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event]
+    assert sum(write["Shuffle Records Written"] for write in writes) < size * size / 2
+
+
+def test_a_stock_passage_that_is_long_enough_leaks_all_its_items(spark):
+    passage = text_of("stock", 13)
+    items = [(n, f"{passage} {text_of(n, 30)}") for n in range(40)]
+    flags = flag_leaks(documents_of(spark, [(1, passage)]), benchmark_of(spark, items))
+    assert rows_of(flags, "item_ids") == [(list(range(40)),)]
+
+
 def test_either_table_may_be_empty(spark):
     assert flag_leaks(documents_of(spark, []), benchmark_of(spark, ITEMS)).isEmpty()
     assert rows_of(flag_leaks(documents_of(spark, [(1, QUESTION)]), benchmark_of(spark, []))) == [(1, False, [], False)]

@@ -12,6 +12,8 @@ from weirstone.llm.templates import FILTER_BITS, LITERAL, NAME, NUMBER, template
 from weirstone.workspace import materialize
 
 WINDOWS = f"{ROW_KEY}, n_words long, place long, level byte, window long, words array<long>, slots array<byte>"
+# A window that the benchmark holds more often than this is a stock phrase. That changes the plan, but no result.
+FEW_ITEMS = 16
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,9 @@ class LeakSettings:
     min_words: int = 13
     min_share: float = 0.75
 
+    def is_leak(self, n_matched: Column, n_words: Column) -> Column:
+        return (n_matched >= self.min_words) | (n_matched >= self.min_share * n_words)
+
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """One row per document and item in it: ``row_key``, ``item_id``, ``n_matched`` words, and ``reparameterised``.
@@ -42,15 +47,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     widths = [width for (width,) in items.select(F.size("slots")).distinct().collect()]
     scan = partial(template_windows, widths=widths, filter_words=_filter_of(items))
     found = keyed_texts(documents).mapInArrow(scan, WINDOWS).select("row_key", "place", "window", "words")
-    places = F.sequence("item_place", F.col("item_place") + F.size("slots") - 1)
     bindings = F.filter(F.arrays_zip("slots", "item_words", "words"), lambda word: word["slots"].between(NUMBER, NAME))
     # Windows at the same distance from their places in the item belong to one copy of it.
     copies = (
-        found.join(items, "window")
+        _matching_windows(found, items, settings)
         .groupBy("row_key", "item", "n_words", F.col("place") - F.col("item_place"))
         .agg(
-            _union(places).alias("matched"),
-            _union(F.when(F.col("words") == F.col("item_words"), places)).alias("verbatim"),
+            _union(_places()).alias("matched"),
+            _union(F.when(F.col("words") == F.col("item_words"), _places())).alias("verbatim"),
             _union(bindings).alias("bindings"),
         )
     )
@@ -59,7 +63,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     return (
         copies.groupBy("row_key", "item", "n_words")
         .agg(F.size(_union(counted)).alias("n_matched"), F.size(_union(F.col("verbatim"))).alias("n_verbatim"))
-        .filter((n_matched >= settings.min_words) | (n_matched >= settings.min_share * F.col("n_words")))
+        .filter(settings.is_leak(n_matched, F.col("n_words")))
         .select("row_key", F.col("item.doc_id").alias("item_id"), "n_matched", reworded.alias("reparameterised"))
     )
 
@@ -101,6 +105,29 @@ def _item_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     )
 
 
+def _matching_windows(found: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """The join on ``window``, complete for every pair of a document and an item that could be a leak.
+
+    A stock phrase would pair each document that has it with each item that has it. So where an item's stock phrases
+    are too short to be a leak by themselves, they are looked up only in documents that match another of its windows.
+    """
+    stock = items.groupBy("window").count().filter(F.col("count") > FEW_ITEMS)
+    if not stock.count():
+        return found.join(items, "window")
+    common = items.join(materialize(stock), "window", "semi")
+    covered = common.groupBy("item", "n_words").agg(F.size(_union(_places())).alias("n_covered"))
+    too_short = covered.filter(~settings.is_leak(F.col("n_covered"), F.col("n_words")))
+    deferred, found = materialize(common.join(too_short, "item", "semi")), materialize(found)
+    telling = materialize(found.join(items.join(deferred, ["item", "window"], "anti"), "window"))
+    suspects = telling.select("row_key", "item").distinct()
+    return telling.unionByName(suspects.join(deferred, "item").join(found, ["row_key", "window"]))
+
+
+def _places() -> Column:
+    """The places of a window's words in its item."""
+    return F.sequence("item_place", F.col("item_place") + F.size("slots") - 1)
+
+
 def _filter_of(items: DataFrame) -> np.ndarray:
     """The places and the values of the filter's words that are not zero."""
     window = F.col("window")
