@@ -10,6 +10,15 @@ from weirstone.workspace import literal_frame
 
 # Names that the operators use for their own columns.
 CLASHING = ("row_key", "row", "data", "spans", "start", "count", "node", "score", "length", "window", "odd.name")
+# As on a large corpus, no join is broadcast and join partitions are split. Here even small ones count as hot.
+FULL_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "0",
+}
 
 
 def prose(seed: object, words: int) -> list[str]:

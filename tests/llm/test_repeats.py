@@ -8,8 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import documents_of, edited, prose, text_of
-from tests.support import assert_same_rows, rows_of
+from tests.llm.support import FULL_SCALE, documents_of, edited, prose, text_of
+from tests.support import assert_same_rows, configured, rows_of
+from weirstone.llm import repeats
+from weirstone.llm.arrays import groups
 from weirstone.llm.repeats import RepeatSettings, remove_repeats
 from weirstone.llm.suffix_array import suffix_array
 
@@ -60,6 +62,27 @@ def test_a_passage_in_most_texts_is_shared_out_without_changing_the_result(spark
     assert_like_brute_force(spark, list(enumerate(texts)), length=30, shard_bytes=300)
 
 
+def test_splitting_a_hot_join_loses_no_repeat(spark):
+    hot = [f"{text_of(n, 4)} {text_of('hot', 9)} {text_of(-n, 4)}" for n in range(1, 300)]
+    pairs = [f"{text_of(n, 4)} {text_of(('pair', n % 100), 6)} {text_of(-n, 4)}" for n in range(300, 500)]
+    with configured(spark, FULL_SCALE):
+        assert_like_brute_force(spark, list(enumerate(hot + pairs)), length=30, shard_bytes=2000)
+
+
+def test_a_large_shard_of_copies_reaches_no_task(spark, monkeypatch):
+    sort_shards, bound = repeats._sort_shards, 1000
+
+    def refusing_large_shards(batches, length):
+        shards = list(groups(batches, "shard"))
+        if any(sum(map(len, shard["data"].to_pylist())) > bound for shard in shards):
+            raise ValueError("A shard above the bound was gathered")
+        return sort_shards(iter(shards), length)
+
+    monkeypatch.setattr(repeats, "_sort_shards", refusing_large_shards)
+    texts = [f"{text_of(n, 4)} {text_of('hot', 9)} {text_of(-n, 4)}" for n in range(1, 200)]
+    assert_like_brute_force(spark, list(enumerate(texts * 2)), length=30, shard_bytes=bound)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short")]], ids=["empty", "short"])
 def test_a_table_without_a_whole_window_is_unchanged(spark, rows):
     assert_like_brute_force(spark, rows)

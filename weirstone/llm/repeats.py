@@ -32,6 +32,7 @@ from weirstone.llm.arrays import (
 )
 from weirstone.llm.corpus import fetch, row_key, with_finding
 from weirstone.llm.suffix_array import repeat_starts
+from weirstone.operators.joins import join_summary
 from weirstone.workspace import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -75,23 +76,26 @@ def _repeated_spans(texts: DataFrame, settings: RepeatSettings, choices: int) ->
     """Rows of ``row_key``, ``start`` and ``end`` that together cover the repeats. Each anchor is one of ``choices``.
 
     Equal regions are sorted once. The regions of a shard that is too large are sharded again as texts of their own,
-    with longer anchors, until at last the anchor is the whole prefix and a shard is one region.
+    with longer anchors, until at last the anchor is the whole prefix and a shard is one region. A large shard in
+    which every region has a copy is settled by that alone.
     """
     regions = materialize(_regions(texts, settings.length, choices))
     tally = materialize(regions.groupBy("shard", "digest", "size").agg(F.count("*").alias("copies")))
     shards = tally.groupBy("shard").agg(F.sum("size").alias("load"), F.min("copies").alias("copies"))
-    too_large = (F.col("load") > settings.shard_bytes) & (F.col("copies") == 1) & F.lit(choices > 1)
-    large = materialize(shards.filter(too_large).select("shard"))
+    is_settled = F.col("copies") > 1
+    large = materialize(shards.filter((F.col("load") > settings.shard_bytes) & (is_settled | F.lit(choices > 1))))
+    divided = large.filter(~is_settled)
 
-    def distinct(how: str) -> DataFrame:
-        chosen = regions.join(large, "shard", how).groupBy("shard", "digest")
+    def distinct(how: str, listed: DataFrame) -> DataFrame:
+        # After a plain join Spark would drop the repartition by shard, and splitting a hot partition would scatter it.
+        chosen = join_summary(regions, listed.select("shard"), ["shard"], how).groupBy("shard", "digest")
         return chosen.agg(F.count("*").alias("copies"), F.first("data", ignorenulls=True).alias("data"))
 
-    in_shards = distinct("anti").repartition("shard").sortWithinPartitions("shard")
+    in_shards = distinct("anti", large).repartition("shard").sortWithinPartitions("shard")
     found = in_shards.mapInArrow(partial(_sort_shards, length=settings.length), "digest binary, start long, end long")
     found = found.union(tally.filter(F.col("copies") > 1).select("digest", F.lit(0), "size"))
-    if not large.isEmpty():
-        crowded = materialize(distinct("semi").select(F.col("digest").alias("row_key"), "data"))
+    if not divided.isEmpty():
+        crowded = materialize(distinct("semi", divided).select(F.col("digest").alias("row_key"), "data"))
         found = found.union(_repeated_spans(crowded, settings, max(1, choices // 8)))
     placed = regions.select("row_key", "digest", "offset").join(found, "digest")
     return placed.select("row_key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
