@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -9,11 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import FULL_SCALE, documents_of, edited, prose, text_of
-from tests.support import assert_same_rows, configured, rows_of
+from tests.support import assert_same_rows, configured, logged_events, rows_of
 from weirstone.llm import repeats
-from weirstone.llm.arrays import groups
+from weirstone.llm.arrays import groups, offsets_of
 from weirstone.llm.repeats import RepeatSettings, remove_repeats
-from weirstone.llm.suffix_array import suffix_array
+from weirstone.llm.suffix_array import suffix_array, window_starts
 
 
 @settings(max_examples=300)
@@ -23,6 +24,17 @@ def test_suffixes_are_sorted(symbols, scale):
     assert suffix_array(scale * np.array(symbols, np.int64)).tolist() == expected
 
 
+@settings(max_examples=300)
+@given(st.lists(st.text("ab", max_size=20), min_size=1, max_size=5), st.integers(1, 6))
+def test_repeated_and_first_windows_are_found(texts, length):
+    data, offsets = "".join(texts).encode(), offsets_of(np.array([len(text) for text in texts]))
+    starts = [at for first, stop in pairwise(offsets) for at in range(first, stop - length + 1)]
+    windows = [data[at : at + length] for at in starts]
+    repeated, firsts = window_starts(np.frombuffer(data, np.uint8), offsets, length)
+    assert repeated.tolist() == [at for at, window in zip(starts, windows, strict=True) if windows.count(window) > 1]
+    assert firsts.tolist() == sorted(starts[windows.index(window)] for window in set(windows))
+
+
 def brute_force(rows, length):
     """Each row's id, removed spans and remaining bytes."""
     texts = [(text or "").encode() for _, text in rows]
@@ -83,6 +95,14 @@ def test_a_large_shard_of_copies_reaches_no_task(spark, monkeypatch):
     assert_like_brute_force(spark, list(enumerate(texts * 2)), length=30, shard_bytes=bound)
 
 
+def test_a_large_shard_of_periodic_texts_is_not_cut_into_single_windows(spark):
+    texts = [f"{text_of(n, 6)} {'tick tock ' * n}" for n in range(5, 105)]
+    with logged_events(spark) as events:
+        assert_like_brute_force(spark, list(enumerate(texts)), length=30, shard_bytes=20_000)
+    written = [event["Task Metrics"]["Output Metrics"] for event in events if "Task Metrics" in event]
+    assert sum(each["Records Written"] for each in written) < sum(map(len, texts)) / 10
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short")]], ids=["empty", "short"])
 def test_a_table_without_a_whole_window_is_unchanged(spark, rows):
     assert_like_brute_force(spark, rows)

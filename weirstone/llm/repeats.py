@@ -14,30 +14,33 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirstone.llm.arrays import (
     GOLDEN,
     MIX_FIRST,
     SLICE_BYTES,
+    binary_array,
     flat_bytes,
     groups,
     offsets_of,
     owners_of,
     places_of,
+    ranges,
     regrouped,
     run_starts,
     sliced,
 )
 from weirstone.llm.corpus import fetch, row_key, with_finding
-from weirstone.llm.suffix_array import repeat_starts
+from weirstone.llm.suffix_array import window_starts
 from weirstone.operators.joins import join_summary
 from weirstone.workspace import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
+REGION_SPAN = "digest binary, start long, end long"
 # No region holds more suffixes than this, so a long text spreads over many shards.
 REGION_SUFFIXES = 1 << 14
 # An anchor with no more holders than this joins the shard of one of them, so that near copies stay in long regions.
@@ -75,9 +78,9 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
 def _repeated_spans(texts: DataFrame, settings: RepeatSettings, choices: int) -> DataFrame:
     """Rows of ``row_key``, ``start`` and ``end`` that together cover the repeats. Each anchor is one of ``choices``.
 
-    Equal regions are sorted once. The regions of a shard that is too large are sharded again as texts of their own,
-    with longer anchors, until at last the anchor is the whole prefix and a shard is one region. A large shard in
-    which every region has a copy is settled by that alone.
+    Equal regions are sorted once. A shard that is too large is sorted in parts, and what these leave open is sharded
+    again with longer anchors, until at last the anchor is the whole prefix and a shard is one region. A large shard
+    in which every region has a copy is settled by that alone.
     """
     regions = materialize(_regions(texts, settings.length, choices))
     tally = materialize(regions.groupBy("shard", "digest", "size").agg(F.count("*").alias("copies")))
@@ -86,19 +89,39 @@ def _repeated_spans(texts: DataFrame, settings: RepeatSettings, choices: int) ->
     large = materialize(shards.filter((F.col("load") > settings.shard_bytes) & (is_settled | F.lit(choices > 1))))
     divided = large.filter(~is_settled)
 
-    def distinct(how: str, listed: DataFrame) -> DataFrame:
-        # After a plain join Spark would drop the repartition by shard, and splitting a hot partition would scatter it.
-        chosen = join_summary(regions, listed.select("shard"), ["shard"], how).groupBy("shard", "digest")
-        return chosen.agg(F.count("*").alias("copies"), F.first("data", ignorenulls=True).alias("data"))
-
-    in_shards = distinct("anti", large).repartition("shard").sortWithinPartitions("shard")
-    found = in_shards.mapInArrow(partial(_sort_shards, length=settings.length), "digest binary, start long, end long")
+    # After a plain join Spark would drop the repartition by shard, and splitting a hot partition would scatter it.
+    small = join_summary(regions, large.select("shard"), ["shard"], "anti").groupBy("shard", "digest")
+    distinct = small.agg(F.count("*").alias("copies"), F.first("data", ignorenulls=True).alias("data"))
+    in_shards = distinct.repartition("shard").sortWithinPartitions("shard")
+    found = in_shards.mapInArrow(partial(_sort_shards, length=settings.length), REGION_SPAN)
     found = found.union(tally.filter(F.col("copies") > 1).select("digest", F.lit(0), "size"))
     if not divided.isEmpty():
-        crowded = materialize(distinct("semi", divided).select(F.col("digest").alias("row_key"), "data"))
-        found = found.union(_repeated_spans(crowded, settings, max(1, choices // 8)))
+        crowded = join_summary(regions, divided.select("shard", "load"), ["shard"], "inner")
+        found = found.union(_spans_in_parts(crowded, settings, max(1, choices // 8)))
     placed = regions.select("row_key", "digest", "offset").join(found, "digest")
-    return placed.select("row_key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+    return placed.select("row_key", *_shifted("offset"))
+
+
+def _spans_in_parts(regions: DataFrame, settings: RepeatSettings, choices: int) -> DataFrame:
+    """The repeats in the regions of large shards, as rows of ``digest``, ``start`` and ``end``.
+
+    Each part of a shard finds the repeats within itself, and passes on one occurrence of each of its windows to be
+    matched with the other parts. A window that fills the shard, as in periodic text, thus goes on once per part.
+    """
+    # Parts are dealt by hash, so they aim at half the bound.
+    part = F.pmod(F.xxhash64("digest"), F.ceil(2 * F.col("load") / max(settings.shard_bytes, 1)))
+    distinct = regions.groupBy(F.xxhash64("shard", part).alias("part"), "digest")
+    in_parts = distinct.agg(F.first("data", ignorenulls=True).alias("data")).repartition("part")
+    sort_parts, schema = partial(_sort_parts, length=settings.length), f"{REGION_SPAN}, data binary"
+    spans = materialize(in_parts.sortWithinPartitions("part").mapInArrow(sort_parts, schema))
+    place = F.struct("digest", F.col("start").alias("offset"))
+    passed_on = spans.filter(F.isnotnull("data")).select(place.alias("row_key"), "data")
+    across = _repeated_spans(passed_on, settings, choices).select("row_key.digest", *_shifted("row_key.offset"))
+    return spans.filter(F.isnull("data")).drop("data").union(across)
+
+
+def _shifted(offset: str) -> list[Column]:
+    return [(F.col(offset) + F.col(edge)).alias(edge) for edge in ("start", "end")]
 
 
 def _regions(texts: DataFrame, length: int, choices: int) -> DataFrame:
@@ -221,12 +244,30 @@ def _sort_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     undecided = (shard for shard in groups(batches, "shard") if shard["copies"].to_numpy().min() == 1)
     for regions in regrouped(undecided, SORTED_AT_ONCE):
         data, offsets = flat_bytes(regions["data"])
-        starts = repeat_starts(data, offsets, length)
-        rows = np.searchsorted(offsets, starts, "right") - 1
-        heads = run_starts(rows, starts - np.arange(len(starts)))
-        first = starts[heads] - offsets[rows[heads]]
-        end = first + np.diff(heads, append=len(starts)) + length - 1
-        yield pa.record_batch({"digest": regions["digest"].take(rows[heads]), "start": first, "end": end})
+        repeated, _ = window_starts(data, offsets, length)
+        rows, start, end = _stretches(repeated, offsets, length)
+        yield pa.record_batch({"digest": regions["digest"].take(rows), "start": start, "end": end})
+
+
+def _sort_parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The spans that repeat within a part, without ``data``, and those in which its windows first occur, with it."""
+    for regions in groups(batches, "part"):
+        data, offsets = flat_bytes(regions["data"])
+        repeated, firsts = window_starts(data, offsets, length)
+        rows, start, end = _stretches(repeated, offsets, length)
+        nothing = pa.nulls(len(rows), pa.binary())
+        yield pa.record_batch({"digest": regions["digest"].take(rows), "start": start, "end": end, "data": nothing})
+        rows, start, end = _stretches(firsts, offsets, length)
+        contents = binary_array(data[ranges(offsets[rows] + start, end - start)], offsets_of(end - start))
+        yield pa.record_batch({"digest": regions["digest"].take(rows), "start": start, "end": end, "data": contents})
+
+
+def _stretches(starts: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join windows whose starts follow one another. Gives each stretch's text, and its start and end there."""
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    heads = run_starts(rows, starts - np.arange(len(starts)))
+    first = starts[heads] - offsets[rows[heads]]
+    return rows[heads], first, first + np.diff(heads, append=len(starts)) + length - 1
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -61,8 +61,11 @@ def _pack(keys: np.ndarray, *columns: np.ndarray) -> np.ndarray:
     return keys
 
 
-def repeat_starts(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-    """In order, the positions at which ``length`` bytes within one of the texts start that also start elsewhere."""
+def window_starts(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """In order, the starts of the windows that repeat, and where each distinct window starts first.
+
+    A window is ``length`` bytes within one of the texts.
+    """
     has_room = np.zeros(len(data), bool)
     has_room[ranges(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))] = True
     suffixes = suffix_array(data.astype(np.int64) + 1)
@@ -72,9 +75,10 @@ def repeat_starts(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndar
     for place in range(max(length - 3, 0), length):
         alike = data[place:][lower] == data[place:][upper]
         lower, upper = lower[alike], upper[alike]
-    repeats = np.zeros(len(data), bool)
+    repeats, follows = np.zeros((2, len(data)), bool)
     for start in range(0, len(lower), PAIRS_AT_ONCE):
         prefixes, some = sliding_window_view(data, length), slice(start, start + PAIRS_AT_ONCE)
         equal = (prefixes[lower[some]] == prefixes[upper[some]]).all(axis=1)
-        repeats[lower[some][equal]] = repeats[upper[some][equal]] = True
-    return np.flatnonzero(repeats)
+        repeats[lower[some][equal]] = follows[upper[some][equal]] = True
+    firsts = np.minimum.reduceat(suffixes, np.flatnonzero(~follows[suffixes]))
+    return np.flatnonzero(repeats | follows), np.sort(firsts)
