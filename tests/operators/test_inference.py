@@ -62,6 +62,25 @@ def test_an_outage_costs_one_round_of_pauses_per_batch(monkeypatch, failures, ca
     assert (pauses, len(sizes), answers.field("response").null_count) == ([1, 2], calls, errors)
 
 
+def test_the_answers_of_a_call_are_handed_on_before_the_next_call():
+    sizes = []
+
+    def model(requests):
+        sizes.append(len(requests))
+        return ["{}"] * len(requests)
+
+    answers = SuppliedModel(lambda: model, batch_size=2).answer_batches([(pa.array(["{}"] * 5), pa.nulls(5))])
+    assert [(len(each), len(sizes)) for each in answers] == [(2, 1), (2, 2), (1, 3)]
+
+
+def test_a_task_takes_long_requests_a_few_megabytes_at_a_time(spark):
+    counting = SuppliedModel(lambda: lambda requests: [str(len(requests))] * len(requests))
+    megabyte = F.rpad(F.col("id").cast("string"), 1 << 20, "x")
+    sizes = [int(size) for [size] in rows_of(answer_each(spark.range(0, 20, 1, 1), counting, megabyte), "response")]
+    assert len(sizes) == 20 and max(sizes) <= 5
+    assert spark.sparkContext.getLocalProperty("spark.sql.execution.arrow.maxBytesPerBatch") is None
+
+
 def test_a_model_that_cannot_be_loaded_fails_the_job(spark):
     with pytest.raises(Exception, match="ZeroDivisionError"):
         answer_each(spark.range(1), SuppliedModel(lambda: 1 / 0, task_count=1), F.lit("{}"))

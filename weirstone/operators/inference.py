@@ -1,9 +1,10 @@
 """Running a supplied model over a table."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
@@ -12,6 +13,8 @@ from weirstone.functions.records import json_object
 from weirstone.operators.supplied_model import ANSWER, SuppliedModel
 from weirstone.workspace import materialize
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def answer_each(rows: DataFrame, model: SuppliedModel, body: Column, payload: str | None = None) -> DataFrame:
     """``rows`` without the ``payload`` column and with the model's ``response``, ``error`` and ``attempts``.
@@ -50,4 +53,17 @@ def _call(rows: DataFrame, model: SuppliedModel, body: Column, payload: str | No
         rows = rows.repartition(model.task_count)
     content = F.col(payload) if payload else F.lit(None).cast("binary")
     answered = rows.select(*kept, answer.asNondeterministic()(body, content).alias("model_answer"))
-    return materialize(answered.select(*answered.columns[:-1], "model_answer.*"))
+    with _arrow_batches_of(rows.sparkSession, model.batch_bytes):
+        return materialize(answered.select(*answered.columns[:-1], "model_answer.*"))
+
+
+@contextmanager
+def _arrow_batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Bound the bytes that cross to Python at once. Only this thread's jobs change, as others may run beside them."""
+    context = spark.sparkContext
+    before = context.getLocalProperty(_BATCH_BYTES)
+    context.setLocalProperty(_BATCH_BYTES, str(size))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_BATCH_BYTES, before)

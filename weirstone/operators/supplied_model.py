@@ -38,6 +38,9 @@ class SuppliedModel:
     again and again without a pause, so that one bad input costs only its own row. An exception that the model
     *returns* is final. ``task_count`` fixes the number of tasks that call the model, to stay within a quota or to
     spread a costly model over an input of few bytes.
+
+    A call holds up to ``batch_size`` requests. A task holds about ``batch_bytes`` of requests at a time, unless the
+    session sets its own size for Arrow batches; raise it if large payloads leave the calls too small.
     """
 
     load: ModelLoader
@@ -45,17 +48,16 @@ class SuppliedModel:
     max_attempts: int = 3
     first_pause_seconds: float = 1.0
     task_count: int | None = None
+    batch_bytes: int = 4 << 20
 
     def answer_batches(self, batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        """Answer one task's bodies and payloads. A task without rows does not load the model."""
+        """Answer one task's bodies and payloads, call by call. A task without rows does not load the model."""
         model = None
         for bodies, payloads in batches:
             model = self.load() if model is None else model
-            answers = []
             for start in range(0, len(bodies), self.batch_size):
                 columns = [column.slice(start, self.batch_size).to_pylist() for column in (bodies, payloads)]
-                answers += self._ask(model, list(map(Request, *columns)))
-            yield pa.array(answers, ANSWER)
+                yield pa.array(self._ask(model, list(map(Request, *columns))), ANSWER)
 
     def _ask(self, model: Model, requests: list[Request], attempt: int = 1) -> list[tuple]:
         try:
