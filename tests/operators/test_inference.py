@@ -1,5 +1,6 @@
 import subprocess
 import sys
+from collections import Counter
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -26,6 +27,16 @@ def test_equal_requests_cost_one_call_however_often_the_result_is_used(spark, tm
     assert len(bodies_in(tmp_path)) == 5 and max(map(len, calls_in(tmp_path))) == 2
 
 
+def test_keeping_only_a_key_loses_no_row_with_a_null_or_repeated_key(spark, tmp_path):
+    model = recording(lambda: lambda requests: [request.body.upper() for request in requests], tmp_path)
+    requests = [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (None, "c"), (2, "d"), (3, "d")]
+    rows = literal_frame(spark, requests, "`the.id` int, body string")
+    answers = answer_distinct(rows, model, F.col("body"), only=["`the.id`"])
+    assert answers.columns == ["the.id", "response", "error", "attempts"]
+    assert Counter(rows_of(answers)) == Counter((key, body.upper(), None, 1) for key, body in requests)
+    assert bodies_in(tmp_path) == ["a", "b", "c", "d"]
+
+
 def test_failures_are_retried_a_bounded_number_of_times_and_stay_in_their_row(spark, tmp_path):
     def load():
         outages = {"flaky": 2, "poison": 99}

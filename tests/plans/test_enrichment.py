@@ -1,4 +1,6 @@
+import gzip
 import json
+import random
 import re
 from collections import Counter, defaultdict
 from urllib.parse import unquote_to_bytes
@@ -10,9 +12,11 @@ from tests.support import (
     assert_matches_sql,
     bucket_of,
     case_id,
+    configured,
     crash_after_writing,
     deliver,
     executed_plans,
+    logged_events,
     records_of,
     rows_of,
     run_sql,
@@ -222,6 +226,21 @@ def test_a_rerun_sends_only_failed_and_new_items_and_needs_no_catalog(spark, tmp
     assert [json.loads(body)["q"] for body in bodies_in(tmp_path / "calls")] == ["", "", "eins", "vier", "zwei"]
 
 
+def test_archived_texts_are_shuffled_once_per_job_and_kept_as_compressed_json(spark, tmp_path):
+    texts = [random.Random(n).randbytes(2000).hex() for n in range(200)]
+    rows, size = literal_frame(spark, enumerate(texts), "id int, body string"), sum(map(len, texts))
+    kept = archive.SpeechArchive(spark, str(tmp_path))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), logged_events(spark) as events:
+        kept.synthesise(rows, "id", "body", queries.SYNTHESISER, speech.Voice())
+        kept.translate(rows, "id", "body", "en", queries.TRANSLATOR)
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < 2.5 * size
+    assert sum(task["Output Metrics"]["Bytes Written"] for task in tasks) < 5 * size
+    files = tmp_path.glob(f"{archive.TRANSLATION}/*/results/*.json.gz")
+    stored = [json.loads(line) for path in files for line in gzip.decompress(path.read_bytes()).splitlines()]
+    assert sorted(each["translated_text"] for each in stored) == sorted(f"[en] {text}" for text in texts)
+
+
 def test_a_folder_serves_as_a_bucket_of_images(spark, tmp_path):
     (tmp_path / "deep er").mkdir()
     for name, content in {"deep er/.é.png": b"abc", "_empty_jpg": b"", "photo.jpeg": b"abc"}.items():

@@ -24,17 +24,29 @@ def answer_each(rows: DataFrame, model: SuppliedModel, body: Column, payload: st
     return _call(rows, model, body, payload, kept=[name for name in rows.columns if name != payload])
 
 
-def answer_distinct(rows: DataFrame, model: SuppliedModel, body: Column, payload: str | None = None) -> DataFrame:
+def answer_distinct(
+    rows: DataFrame, model: SuppliedModel, body: Column, payload: str | None = None, only: Sequence[str] = ()
+) -> DataFrame:
     """Like ``answer_each``, but rows with equal requests share the answer of one call.
 
-    Payloads are compared by digest. Copies collapse before the shuffle, so only one payload of each moves.
+    Payloads are compared by digest. Copies collapse before the shuffle, so only one payload of each moves. If ``only``
+    names some narrow columns, no others are kept. Those travel with the request, so that an answer has to be shuffled
+    only if several rows share it.
     """
     payloads = [payload] if payload else []
     keyed = rows.withColumn("request_digest", F.concat_ws(":", *[F.sha2(part, 256) for part in (body, *payloads)]))
-    requests = keyed.select("request_digest", body.alias("request_body"), *payloads)
-    distinct = requests.dropDuplicates(["request_digest", "request_body"])
-    answers = _call(distinct, model, F.col("request_body"), payload, kept=["request_digest"])
-    return keyed.drop(*payloads).join(answers, "request_digest", "left").drop("request_digest")
+    carried = [(F.count("*") > 1).alias("request_is_shared"), *[F.first(name).alias(name) for name in payloads]]
+    if only:
+        carried.append(F.first(F.struct(*only)).alias("request_row"))
+    distinct = keyed.groupBy("request_digest", body.alias("request_body")).agg(*carried)
+    kept = distinct.drop("request_body", *payloads).columns
+    answers = _call(distinct, model, F.col("request_body"), payload, kept)
+    by_digest = ["request_digest", *ANSWER.names]
+    if not only:
+        return keyed.drop(*payloads).join(answers.select(by_digest), "request_digest", "left").drop("request_digest")
+    is_shared = F.col("request_is_shared")
+    copies = keyed.select("request_digest", *only).join(answers.where(is_shared).select(by_digest), "request_digest")
+    return answers.where(~is_shared).select("request_row.*", *ANSWER.names).union(copies.drop("request_digest"))
 
 
 def parse_response(answers: DataFrame, schema: str) -> DataFrame:
@@ -54,7 +66,7 @@ def _call(rows: DataFrame, model: SuppliedModel, body: Column, payload: str | No
     content = F.col(payload) if payload else F.lit(None).cast("binary")
     answered = rows.select(*kept, answer.asNondeterministic()(body, content).alias("model_answer"))
     with _arrow_batches_of(rows.sparkSession, model.batch_bytes):
-        return materialize(answered.select(*answered.columns[:-1], "model_answer.*"))
+        return materialize(answered.select(*answered.columns[:-1], "model_answer.*"), compression="zstd")
 
 
 @contextmanager

@@ -18,6 +18,7 @@ SYNTHESIS, EXPORT, TRANSCRIPTION = "speech_synthesis", "audio_payload_export", "
 TRANSLATION, DETECTION = "text_translation", "language_detection"
 # The column of each job's results that holds its text, if it has one.
 _TEXTS = {SYNTHESIS: None, EXPORT: None, TRANSCRIPTION: "transcript", TRANSLATION: "translated_text", DETECTION: "text"}
+_QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class SpeechModels:
 
 @dataclass(frozen=True)
 class SpeechArchive:
-    """One subfolder of ``folder`` per job. Answers and detections are JSON; audio is Parquet, under its file name.
+    """One subfolder of ``folder`` per job. Answers and detections are gzipped JSON; audio is Parquet, by file name.
 
     A job that is run again handles only the items that failed or are new. Use another folder for other settings.
     """
@@ -70,8 +71,8 @@ class SpeechArchive:
         """Have every text spoken. The results are the key, ``file_name``, ``audio`` and ``error``."""
 
         def work(pending: DataFrame, run: Run) -> None:
-            responses = run.write("responses", speech.request_speech(pending, key, text, model, voice), "json")
-            run.write(RESULTS, speech.decode_speech(responses, key, voice))
+            responses = _write_json(run, "responses", speech.request_speech(pending, key, text, model, voice))
+            run.write(RESULTS, speech.decode_speech(responses, key, voice), compression="zstd")
 
         self._job(SYNTHESIS).run(texts, key, work)
 
@@ -90,7 +91,7 @@ class SpeechArchive:
         objects, with_content = list_bucket(self.spark, bucket)
 
         def work(pending: DataFrame, run: Run) -> None:
-            run.write(RESULTS, speech.transcribe(with_content(pending), model, recording), "json")
+            _write_json(run, RESULTS, speech.transcribe(with_content(pending), model, recording))
 
         self._job(TRANSCRIPTION).run(_by_file_name(recording.select(objects)), "file_name", work)
 
@@ -101,8 +102,9 @@ class SpeechArchive:
         language = (F.lit(None) if source is None else source).cast("string").alias("source_language")
 
         def work(pending: DataFrame, run: Run) -> None:
-            translated = translation.translate(pending, text, target, model, F.col("source_language"))
-            run.write(RESULTS, translated.drop(text), "json")
+            kept = [key, "source_language"]
+            translated = translation.translate(pending, text, target, model, F.col("source_language"), only=kept)
+            _write_json(run, RESULTS, translated)
 
         self._job(TRANSLATION).run(texts.select(key, text, language), key, work)
 
@@ -113,7 +115,7 @@ class SpeechArchive:
             detector = f"{scratch_database(self.spark, 'languages')}.detector"
             train_detector(examples, "text", "label", detector)
             detected = detect_language(pending, "text", detector)
-            run.write(RESULTS, detected.withColumn("error", F.lit(None).cast("string")), "json")
+            _write_json(run, RESULTS, detected.withColumn("error", F.lit(None).cast("string")))
 
         self._job(DETECTION).run(texts.select(key, F.col(text).alias("text")), key, work)
 
@@ -146,5 +148,9 @@ class SpeechArchive:
         return ResumableJob(Journal(self.spark, f"{self.folder}/{job_name}"))
 
 
+def _write_json(run: Run, name: str, rows: DataFrame) -> DataFrame:
+    return run.write(name, rows, "json", **_QUICK_GZIP)
+
+
 def _by_file_name(bucket: DataFrame) -> DataFrame:
     return bucket.withColumn("file_name", F.col("name"))

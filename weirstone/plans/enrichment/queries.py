@@ -51,7 +51,7 @@ def text_translation(spark: SparkSession, data_dir: str, model: SuppliedModel =
     """Every document in English. The model's responses are kept as JSON."""
     table = _new_table(spark, "translations")
     with scratch_scope():
-        translated = _translate_documents(spark, data_dir, model).drop("text", "translated_text")
+        translated = _translate_documents(spark, data_dir, model).drop("translated_text")
         stored = translation.read_translation(publish_json(translated, table))
     return stored.select("doc_id", "source_language", _status(), "translated_text")
 
@@ -162,7 +162,8 @@ def detect_then_translate(spark: SparkSession, data_dir: str, model: SuppliedMod
 def _translate_documents(spark: SparkSession, data_dir: str, model: SuppliedModel) -> DataFrame:
     source = F.coalesce("lang", F.lit("auto")).alias("source_language")
     documents = read_dataset(spark, data_dir, "documents").select("doc_id", source, "text")
-    return translation.translate(documents, "text", "en", model, F.col("source_language"))
+    kept = ["doc_id", "source_language"]
+    return translation.translate(documents, "text", "en", model, F.col("source_language"), only=kept)
 
 
 def _responses(bucket: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def request_speech(texts: DataFrame, key: str, text: str, model: SuppliedModel,
         _settings(languageCode=voice.language_code, name=voice.name, ssmlGender=voice.gender).alias("voice"),
         _settings(audioEncoding=voice.encoding).alias("audioConfig"),
     )
-    return answer_distinct(texts.select(key, text), model, F.to_json(request)).drop(text)
+    return answer_distinct(texts.select(key, text), model, F.to_json(request), only=[key])
 
 
 def decode_speech(responses: DataFrame, key: str, voice: Voice) -> DataFrame:

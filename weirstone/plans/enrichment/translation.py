@@ -4,6 +4,8 @@ The model gets ``{"q": text, "source": language, "target": language}``, without
 answers ``{"translatedText": text}``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +15,21 @@ from weirstone.workspace import materialize
 
 
 def translate(
-    rows: DataFrame, text: str, target: str, model: SuppliedModel, source: Column | None = None
+    rows: DataFrame,
+    text: str,
+    target: str,
+    model: SuppliedModel,
+    source: Column | None = None,
+    only: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``translated_text`` and the model's ``response``, ``error`` and ``attempts``. Repeats are sent once."""
+    """Add ``translated_text`` and the model's ``response``, ``error`` and ``attempts``. Repeats are sent once.
+
+    Naming the ``only`` columns to keep, such as a key, spares the shuffle of the answers that no rows share.
+    """
     language = F.lit(None).cast("string") if source is None else source
     request = F.struct(F.col(text).alias("q"), language.alias("source"), F.lit(target).alias("target"))
-    return read_translation(answer_distinct(rows, model, F.to_json(request, {"ignoreNullFields": "true"})))
+    body = F.to_json(request, {"ignoreNullFields": "true"})
+    return read_translation(answer_distinct(rows, model, body, only=only))
 
 
 def read_translation(answers: DataFrame) -> DataFrame:

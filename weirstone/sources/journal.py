@@ -22,9 +22,11 @@ class Run:
     outputs: dict[str, dict] = field(default_factory=dict)
     notes: Mapping[str, object] = field(default_factory=dict)
 
-    def write(self, name: str, rows: DataFrame, file_format: str = "parquet", by: Sequence[str] = ()) -> DataFrame:
-        """Store an output, partitioned ``by`` some columns, and return it as stored."""
-        rows.write.partitionBy(*by).format(file_format).save(f"{self.folder}/{name}")
+    def write(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", by: Sequence[str] = (), **options: str
+    ) -> DataFrame:
+        """Store an output, partitioned ``by`` some columns, and return it as stored. ``options`` go to the writer."""
+        rows.write.partitionBy(*by).format(file_format).options(**options).save(f"{self.folder}/{name}")
         self.outputs[name] = {"format": file_format, "schema": rows.schema.jsonValue()}
         return self.read(name)
 

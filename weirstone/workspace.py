@@ -76,15 +76,15 @@ def scratch_database(spark: SparkSession, purpose: str) -> str:
     return name
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder.
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into the shared folder, with the session's Parquet ``compression`` unless one is named.
 
     The copy survives the loss of any executor and no longer changes with its inputs. Its size is known, so Spark
     broadcasts it in a join only if it really is small.
     """
     spark = rows.sparkSession
     path = scoped_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
