@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests.llm import test_near_duplicates, test_repeats
+from tests.llm.support import documents_of
 from tests.support import assert_matches_sql, records_of, rows_of, run_sql
 from weirstone.llm import queries, sql
 from weirstone.llm.__main__ import main
@@ -101,7 +102,18 @@ def test_every_benchmark_item_in_a_document_is_listed(spark, data_dir, texts):
 
 def test_repeated_passages_are_those_of_all_windows(spark, data_dir, texts):
     sizes = {doc_id: len(text.encode()) for doc_id, text in texts.items()}
+    by_words = test_repeats.brute_force_in_words([*texts.items()], 51)
+    worded = {doc_id: sizes[doc_id] - len(kept) for doc_id, _, kept in by_words}
     assert rows_of(queries.repeated_passages(spark, data_dir)) == [
-        (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), worded[doc_id])
         for doc_id, spans, kept in test_repeats.brute_force([*texts.items()], 400)
     ]
+
+
+def test_a_repeated_passage_of_short_words_is_reported_but_not_removed(spark, tmp_path):
+    over, under = (" ".join(f"{letter}{n}" for n in range(words)) for letter, words in (("a", 51), ("b", 50)))
+    rows = [(1, f"one {over} two"), (2, f"three {over}"), (3, f"four {under}"), (4, f"{under} five"), (5, None)]
+    documents = documents_of(spark, [*rows, (None, over), (None, over)]).select("doc_id", "text")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows_of(queries.repeated_passages(spark, str(tmp_path)), "doc_id", "n_removed", "n_passage_bytes")
+    assert found == [*((doc_id, 0, len(over)) for doc_id in (None, None, 1, 2)), (3, 0, 0), (4, 0, 0), (5, 0, 0)]

@@ -1,6 +1,7 @@
 """Suffix sorting against ``sorted``, and repeat removal against counting every window."""
 
 import random
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -106,3 +107,59 @@ def test_a_large_shard_of_periodic_texts_is_not_cut_into_single_windows(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short")]], ids=["empty", "short"])
 def test_a_table_without_a_whole_window_is_unchanged(spark, rows):
     assert_like_brute_force(spark, rows)
+
+
+def brute_force_in_words(rows, length):
+    """Each row's id, removed spans and remaining bytes, for windows of ``length`` words."""
+
+    def windows(text):
+        found = list(re.finditer(rb"\S+", text))
+        words = [word[0] for word in found]
+        for at in range(len(words) - length + 1):
+            yield hash(tuple(words[at : at + length])), found[at].start(), found[at + length - 1].end()
+
+    texts = [(text or "").encode() for _, text in rows]
+    counts = Counter(window for text in texts for window, _, _ in windows(text))
+    for (doc_id, _), text in zip(rows, texts, strict=True):
+        gone = np.zeros(len(text), bool)
+        for window, start, end in windows(text):
+            if counts[window] > 1:
+                gone[start:end] = True
+        edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2).tolist()
+        spans = [{"start": start, "end": end} for start, end in edges]
+        yield doc_id, spans, np.frombuffer(text, np.uint8)[~gone].tobytes()
+
+
+def assert_like_brute_force_in_words(spark, rows, **options):
+    chosen = RepeatSettings(in_words=True, **options)
+    found = rows_of(remove_repeats(documents_of(spark, rows), chosen), "doc_id", "spans", "kept")
+    assert_same_rows(found, list(brute_force_in_words(rows, chosen.length)))
+    return found
+
+
+def test_repeated_words_go_however_they_are_spaced(spark):
+    words, long = prose(0, 200), prose("long", 20_000)
+    texts = [f"A {' '.join(words[:51])} B", "\r\n\t".join(words[:51]), *[" ".join(words[60:110])] * 2]
+    texts += [" ".join(words[120:150]), " ".join(words[150:171]), " ".join(words[120:171]), "z " * 51, "y " * 52]
+    texts += [" ".join(long), edited(long, range(0, 20_000, 64)), "x" + " ".join(words[:51]), None, "", " \n"]
+    rows = [*enumerate(texts), *[(None, text_of(4, 100))] * 2, (0, "same id")]
+    kept = {doc_id: rest for doc_id, spans, rest in assert_like_brute_force_in_words(spark, rows, length=51) if spans}
+    assert (kept[0], kept[1], kept[8]) == (b"A  B", b"", b" ") and kept.keys() == {0, 1, 8, 9, 10, None}
+
+
+def test_words_in_most_texts_are_shared_out_without_changing_the_result(spark):
+    chance, passage = random.Random(0), prose("passage", 24)
+    texts = [[*prose(n, 8), *passage[chance.randrange(12) :], *prose(-n, 8)] for n in range(1, 150)]
+    texts += [chance.choices(["a b", "a a b " * 4], k=30) for _ in range(20)]
+    spaced = ["".join(word + chance.choice([" ", "\n", " \t"]) for word in words) for words in texts]
+    assert_like_brute_force_in_words(spark, list(enumerate(spaced + spaced[:5])), length=16, shard_bytes=1000)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, " \n")]], ids=["empty", "null", "blank"])
+def test_a_table_without_words_is_unchanged(spark, rows):
+    assert_like_brute_force_in_words(spark, rows, length=2)
+
+
+def test_a_single_word_is_no_passage(spark):
+    with pytest.raises(ValueError, match="two words"):
+        remove_repeats(documents_of(spark, []), RepeatSettings(length=1, in_words=True))

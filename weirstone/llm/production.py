@@ -11,6 +11,7 @@ PACKING_VOCABULARY = "byte_bpe_50k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 MIN_QUALITY = 0.3
+MIN_PASSAGE_WORDS = 51
 URL_RULES = (
     UrlRule("block", "net", "/"),
     UrlRule("allow", "example.net", "/en/"),

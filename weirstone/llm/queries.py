@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirstone.llm import production
-from weirstone.llm.corpus import whole_text
+from weirstone.llm.corpus import row_key, whole_text
 from weirstone.llm.decontamination import flag_leaks
 from weirstone.llm.main_text import extract_main_text, learn_weights
 from weirstone.llm.minhash import Similarity
@@ -12,7 +12,7 @@ from weirstone.llm.near_duplicates import near_duplicate_groups
 from weirstone.llm.packing import pack_documents
 from weirstone.llm.pii import replace_personal_data
 from weirstone.llm.quality import quality_score, train_quality
-from weirstone.llm.repeats import remove_repeats
+from weirstone.llm.repeats import RepeatSettings, find_repeats, remove_repeats
 from weirstone.llm.token_counts import count_tokens
 from weirstone.llm.top_k import quantise, top_k_search
 from weirstone.llm.url_filter import judge_urls, path_of
@@ -89,12 +89,22 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, with a digest of the rest."""
+    """How much of each document lies in repeats of 400 bytes or more, with a digest of the rest.
+
+    A repeated passage of over 50 words can be shorter than that, or spaced differently, and then it stays.
+    ``n_passage_bytes`` counts the bytes in all repeated passages of over 50 words, whether they go or stay.
+    """
+    texts = _texts(spark, data_dir)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
-    return remove_repeats(_texts(spark, data_dir)).select(
+    digests = remove_repeats(texts).select(
+        row_key().alias("row_key"),
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    passages = find_repeats(texts, RepeatSettings(production.MIN_PASSAGE_WORDS, in_words=True))
+    covered = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    sizes = passages.select("row_key", covered.alias("n_passage_bytes"))
+    return digests.join(sizes, "row_key", "left").drop("row_key").fillna(0, "n_passage_bytes")

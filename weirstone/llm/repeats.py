@@ -4,6 +4,8 @@ A suffix belongs to the shard of its anchor, the smallest hash among the substri
 ``length`` bytes. Suffixes that agree in those bytes therefore meet in one shard, and a suffix whose anchor occurs
 nowhere else cannot repeat and is not sorted at all. Neighbouring suffixes of one shard travel as one region of text.
 Each shard is sorted by the difference-cover algorithm, and its adjacent prefixes are compared byte by byte.
+
+Where repeats are counted in words, each word takes the place of a byte. Regions and spans are byte ranges either way.
 """
 
 from collections.abc import Iterator
@@ -24,6 +26,8 @@ from weirstone.llm.arrays import (
     binary_array,
     flat_bytes,
     groups,
+    hash_spans,
+    is_blank,
     offsets_of,
     owners_of,
     places_of,
@@ -31,6 +35,7 @@ from weirstone.llm.arrays import (
     regrouped,
     run_starts,
     sliced,
+    word_spans,
 )
 from weirstone.llm.corpus import fetch, row_key, with_finding
 from weirstone.llm.suffix_array import window_starts
@@ -51,10 +56,61 @@ SORTED_AT_ONCE = 1 << 17
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """A repeat has ``length`` bytes or more. A shard above ``shard_bytes`` is divided, which changes no result."""
+    """A repeat has ``length`` bytes or more. A shard above ``shard_bytes`` is divided, which changes no result.
+
+    With ``in_words`` it has ``length`` whole words or more, however short, and the blanks between them may differ.
+    """
 
     length: int = 400
     shard_bytes: int = 2 << 20
+    in_words: bool = False
+
+
+class Bytes:
+    """A batch of texts whose symbols are bytes. Their ``offsets`` count symbols, and their ``byte_offsets`` bytes."""
+
+    def __init__(self, texts: pa.Array):
+        self.data, self.byte_offsets = flat_bytes(texts)
+        self.offsets = self.byte_offsets
+
+    def hashes(self) -> np.ndarray:
+        """A number for each symbol that is the same in every batch."""
+        return self.data
+
+    def ids(self) -> np.ndarray:
+        """A small number for each symbol that no different symbol of this batch has."""
+        return self.data
+
+    def byte_ranges(self, rows: np.ndarray, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the symbols ``first`` up to ``stop`` of some texts start and end in them."""
+        return first, stop
+
+
+class Words(Bytes):
+    """A batch of texts whose symbols are the words between ASCII blanks."""
+
+    def __init__(self, texts: pa.Array):
+        super().__init__(texts)
+        self.starts, self.ends, self.offsets = word_spans(~is_blank(self.data), self.byte_offsets)
+
+    def hashes(self) -> np.ndarray:
+        return hash_spans(self.data, self.starts, self.ends)
+
+    def ids(self) -> np.ndarray:
+        words = binary_array(self.data[~is_blank(self.data)], offsets_of(self.ends - self.starts))
+        return words.dictionary_encode().indices.to_numpy()
+
+    def byte_ranges(self, rows: np.ndarray, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        words_before, bytes_before = self.offsets[rows], self.byte_offsets[rows]
+        return self.starts[words_before + first] - bytes_before, self.ends[words_before + stop - 1] - bytes_before
+
+
+@dataclass(frozen=True)
+class Length:
+    """How many ``symbols`` a window has when texts are read as ``unit``."""
+
+    symbols: int
+    unit: type[Bytes]
 
 
 def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
@@ -63,11 +119,7 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     Every occurrence goes, also overlapping ones within one text; a match never crosses texts. ``kept`` is binary,
     as a span may end inside a character. A null text is empty. Repeated rows are copies of each other, and all stay.
     """
-    if settings.length < 1:
-        raise ValueError("length must be positive")
-    data = F.coalesce("text", F.lit("")).cast("binary")
-    texts = documents.select(row_key().alias("row_key"), data.alias("data"))
-    spans = materialize(_maximal(_repeated_spans(texts, settings, choices=max(1, settings.length // 2))))
+    data, spans = _text_bytes(), find_repeats(documents, settings)
     is_hit = F.col("spans").isNotNull()
     rest = F.arrow_udf(_cut_out, "binary")(F.when(is_hit, data), "spans")
     return with_finding(documents, spans, "spans").withColumns(
@@ -75,6 +127,24 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     )
 
 
+def find_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
+    """The ``spans`` that ``remove_repeats`` cuts out, in one stored row for each ``row_key`` that has any."""
+    if settings.length < 1:
+        raise ValueError("length must be positive")
+    if settings.in_words and settings.length < 2:
+        raise ValueError("length must be two words or more")
+    texts = documents.select(row_key().alias("row_key"), _text_bytes().alias("data"))
+    return materialize(_maximal(_repeated_spans(texts, settings, choices=max(1, settings.length // 2))))
+
+
+def _text_bytes() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
+
+
+def _length(settings: RepeatSettings) -> Length:
+    return Length(settings.length, Words if settings.in_words else Bytes)
+
+
 def _repeated_spans(texts: DataFrame, settings: RepeatSettings, choices: int) -> DataFrame:
     """Rows of ``row_key``, ``start`` and ``end`` that together cover the repeats. Each anchor is one of ``choices``.
 
@@ -82,7 +152,7 @@ def _repeated_spans(texts: DataFrame, settings: RepeatSettings, choices: int) ->
     again with longer anchors, until at last the anchor is the whole prefix and a shard is one region. A large shard
     in which every region has a copy is settled by that alone.
     """
-    regions = materialize(_regions(texts, settings.length, choices))
+    regions = materialize(_regions(texts, _length(settings), choices))
     tally = materialize(regions.groupBy("shard", "digest", "size").agg(F.count("*").alias("copies")))
     shards = tally.groupBy("shard").agg(F.sum("size").alias("load"), F.min("copies").alias("copies"))
     is_settled = F.col("copies") > 1
@@ -93,7 +163,7 @@ def _repeated_spans(texts: DataFrame, settings: RepeatSettings, choices: int) ->
     small = join_summary(regions, large.select("shard"), ["shard"], "anti").groupBy("shard", "digest")
     distinct = small.agg(F.count("*").alias("copies"), F.first("data", ignorenulls=True).alias("data"))
     in_shards = distinct.repartition("shard").sortWithinPartitions("shard")
-    found = in_shards.mapInArrow(partial(_sort_shards, length=settings.length), REGION_SPAN)
+    found = in_shards.mapInArrow(partial(_sort_shards, length=_length(settings)), REGION_SPAN)
     found = found.union(tally.filter(F.col("copies") > 1).select("digest", F.lit(0), "size"))
     if not divided.isEmpty():
         crowded = join_summary(regions, divided.select("shard", "load"), ["shard"], "inner")
@@ -112,7 +182,7 @@ def _spans_in_parts(regions: DataFrame, settings: RepeatSettings, choices: int)
     part = F.pmod(F.xxhash64("digest"), F.ceil(2 * F.col("load") / max(settings.shard_bytes, 1)))
     distinct = regions.groupBy(F.xxhash64("shard", part).alias("part"), "digest")
     in_parts = distinct.agg(F.first("data", ignorenulls=True).alias("data")).repartition("part")
-    sort_parts, schema = partial(_sort_parts, length=settings.length), f"{REGION_SPAN}, data binary"
+    sort_parts, schema = partial(_sort_parts, length=_length(settings)), f"{REGION_SPAN}, data binary"
     spans = materialize(in_parts.sortWithinPartitions("part").mapInArrow(sort_parts, schema))
     place = F.struct("digest", F.col("start").alias("offset"))
     passed_on = spans.filter(F.isnotnull("data")).select(place.alias("row_key"), "data")
@@ -124,7 +194,7 @@ def _shifted(offset: str) -> list[Column]:
     return [(F.col(offset) + F.col(edge)).alias(edge) for edge in ("start", "end")]
 
 
-def _regions(texts: DataFrame, length: int, choices: int) -> DataFrame:
+def _regions(texts: DataFrame, length: Length, choices: int) -> DataFrame:
     """The stretches of text whose suffixes have an anchor that occurs twice, each with its shard."""
     key = f"row_key {texts.schema['row_key'].dataType.simpleString()}"
     anchored = partial(_anchor_runs, length=length, choices=choices)
@@ -183,15 +253,16 @@ class Anchors:
         return np.concatenate(suffixes), np.concatenate(anchors)
 
 
-def _anchor_runs(batches: Iterator[pa.RecordBatch], length: int, choices: int) -> Iterator[pa.RecordBatch]:
+def _anchor_runs(batches: Iterator[pa.RecordBatch], length: Length, choices: int) -> Iterator[pa.RecordBatch]:
     """Runs of suffixes, ``first`` up to ``stop``, with one anchor, and at how many ``places`` they found it."""
-    finder = Anchors(length, choices)
+    finder = Anchors(length.symbols, choices)
     for part in sliced(batches, "data", 8 * SLICE_BYTES):
-        data, offsets = flat_bytes(part["data"])
-        counts = np.maximum(np.diff(offsets) - length + 1, 0)
+        texts = length.unit(part["data"])
+        offsets = texts.offsets
+        counts = np.maximum(np.diff(offsets) - length.symbols + 1, 0)
         if not counts.any():
             continue
-        changes, hashes = finder.changes(data)
+        changes, hashes = finder.changes(texts.hashes())
         steps = offsets_of(-(-counts // REGION_SUFFIXES))
         fixed = offsets[owners_of(steps)] + REGION_SUFFIXES * places_of(steps)
         edges = np.unique(np.concatenate([changes, fixed, offsets[:-1] + counts, offsets[-1:]]))
@@ -211,26 +282,28 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], length: int, choices: int) -
         )
 
 
-def _cut_regions(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _cut_regions(batches: Iterator[pa.RecordBatch], length: Length) -> Iterator[pa.RecordBatch]:
     """Join neighbouring runs of one shard and cut out their bytes. Copies within a batch leave the bytes out."""
     for batch in batches:
         seen: set[bytes] = set()
         for part in sliced([batch], "data"):
-            data, offsets = flat_bytes(part["data"])
+            texts = length.unit(part["data"])
             rows = owners_of(offsets_of(pc.list_value_length(part["runs"]).to_numpy()))
             first, stop, shard = (field.to_numpy().astype(np.int64) for field in part["runs"].flatten().flatten())
             gaps = np.cumsum(first != np.roll(stop, 1))
             heads = run_starts(rows, shard, gaps, first // REGION_SUFFIXES)
-            sizes = np.maximum.reduceat(stop, heads) - first[heads] + length - 1
+            stops = np.maximum.reduceat(stop, heads) + length.symbols - 1
+            starts, ends = texts.byte_ranges(rows[heads], first[heads], stops)
+            sizes = ends - starts
             digests, contents = [], []
-            for start, size in zip((offsets[rows] + first)[heads].tolist(), sizes.tolist(), strict=True):
-                digests.append(xxhash.xxh3_128_digest(content := data[start : start + size].tobytes()))
+            for start, size in zip((texts.byte_offsets[rows[heads]] + starts).tolist(), sizes.tolist(), strict=True):
+                digests.append(xxhash.xxh3_128_digest(content := texts.data[start : start + size].tobytes()))
                 contents.append(None if digests[-1] in seen else content)
                 seen.add(digests[-1])
             yield pa.record_batch(
                 {
                     "row_key": part["row_key"].take(rows[heads]),
-                    "offset": first[heads],
+                    "offset": starts,
                     "size": sizes,
                     "shard": shard[heads],
                     "digest": digests,
@@ -239,35 +312,36 @@ def _cut_regions(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
             )
 
 
-def _sort_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _sort_shards(batches: Iterator[pa.RecordBatch], length: Length) -> Iterator[pa.RecordBatch]:
     """The repeated spans of each region. Small shards are sorted together, and those of copies alone not at all."""
     undecided = (shard for shard in groups(batches, "shard") if shard["copies"].to_numpy().min() == 1)
     for regions in regrouped(undecided, SORTED_AT_ONCE):
-        data, offsets = flat_bytes(regions["data"])
-        repeated, _ = window_starts(data, offsets, length)
-        rows, start, end = _stretches(repeated, offsets, length)
+        texts = length.unit(regions["data"])
+        repeated, _ = window_starts(texts.ids(), texts.offsets, length.symbols)
+        rows, start, end = _stretches(repeated, texts, length.symbols)
         yield pa.record_batch({"digest": regions["digest"].take(rows), "start": start, "end": end})
 
 
-def _sort_parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _sort_parts(batches: Iterator[pa.RecordBatch], length: Length) -> Iterator[pa.RecordBatch]:
     """The spans that repeat within a part, without ``data``, and those in which its windows first occur, with it."""
     for regions in groups(batches, "part"):
-        data, offsets = flat_bytes(regions["data"])
-        repeated, firsts = window_starts(data, offsets, length)
-        rows, start, end = _stretches(repeated, offsets, length)
+        texts = length.unit(regions["data"])
+        repeated, firsts = window_starts(texts.ids(), texts.offsets, length.symbols)
+        rows, start, end = _stretches(repeated, texts, length.symbols)
         nothing = pa.nulls(len(rows), pa.binary())
         yield pa.record_batch({"digest": regions["digest"].take(rows), "start": start, "end": end, "data": nothing})
-        rows, start, end = _stretches(firsts, offsets, length)
-        contents = binary_array(data[ranges(offsets[rows] + start, end - start)], offsets_of(end - start))
+        rows, start, end = _stretches(firsts, texts, length.symbols)
+        places = ranges(texts.byte_offsets[rows] + start, end - start)
+        contents = binary_array(texts.data[places], offsets_of(end - start))
         yield pa.record_batch({"digest": regions["digest"].take(rows), "start": start, "end": end, "data": contents})
 
 
-def _stretches(starts: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _stretches(starts: np.ndarray, texts: Bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join windows whose starts follow one another. Gives each stretch's text, and its start and end there."""
-    rows = np.searchsorted(offsets, starts, "right") - 1
+    rows = np.searchsorted(texts.offsets, starts, "right") - 1
     heads = run_starts(rows, starts - np.arange(len(starts)))
-    first = starts[heads] - offsets[rows[heads]]
-    return rows[heads], first, first + np.diff(heads, append=len(starts)) + length - 1
+    first = starts[heads] - texts.offsets[rows[heads]]
+    return rows[heads], *texts.byte_ranges(rows[heads], first, first + np.diff(heads, append=len(starts)) + length - 1)
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
