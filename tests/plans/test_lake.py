@@ -1,6 +1,16 @@
 import pytest
 
-from tests.support import assert_matches_sql, at, bucket_of, case_id, crash_after_writing, deliver, plan_of, rows_of
+from tests.support import (
+    assert_matches_sql,
+    at,
+    bucket_of,
+    case_id,
+    configured,
+    crash_after_writing,
+    deliver,
+    plan_of,
+    rows_of,
+)
 from weirstone.plans.lake import queries, sql, tags
 from weirstone.plans.lake.discovery import Lake
 from weirstone.plans.lake.runs import run_discovery
@@ -133,6 +143,23 @@ def test_datasets_become_typed_tables_and_a_rerun_writes_nothing(spark, tmp_path
     assert "LessThan(integer_1,0)" in plan and "ReadSchema: struct<integer_1:bigint>" in plan
 
 
+def test_a_small_dataset_is_one_file_and_a_large_one_is_spread_over_tasks(spark, tmp_path):
+    folders = {None: "", "": "dt=/"} | {str(day): f"dt={day}/" for day in range(8)}
+    copies = {"large": 11_000, "small": 2}
+    files = {
+        f"lake/z/{dataset}/{folder}a.json": '{"n": 1}\n' * count + '{"n": null}\n\n{}'
+        for dataset, count in copies.items()
+        for folder in folders.values()
+    }
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tables = LakeTables.load(bucket_of(spark, files), "lake", str(tmp_path))
+    assert rows_of(tables.profile(), "dataset", "dt", "row_count", "value_count") == [
+        (dataset, day, count + 2, count) for dataset, count in copies.items() for day in folders
+    ]
+    file_counts = {name: tables.table("z", name).selectExpr("input_file_name()").distinct().count() for name in copies}
+    assert file_counts["small"] == 1 and file_counts["large"] > 1
+
+
 def test_an_empty_lake_has_no_tables_and_no_datasets(spark, lake, tmp_path):
     assert run_discovery(spark, lake, str(tmp_path)).isEmpty()
     assert LakeTables.load(bucket_of(spark, {}), "", str(tmp_path)).profile().isEmpty()

Write each small lake dataset as one file

Symptom: lake_tables_load wrote a file per dataset and writing task. Both numbers grow with the lake, so the files outgrew the data.
Evidence: Records were dealt to tasks by dataset and day. For 112,617 records, writing the files took 14 of 33 task seconds, and reading them back took 8 more in 196 tasks.
Fix: A dataset of up to 100,000 values goes to one task. Larger ones are spread by day as before, and folders and columns are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 970 -> 515 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.25 GB, longest task 56 -> 13 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3368 -> 1409 s, shuffle 0.26 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.49 GB, longest task 268 -> 67 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 958 -> 589 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.25 GB, longest task 53 -> 16 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -21,6 +21,8 @@ from weirstone.workspace import materialize, scratch_scope
 # The column type of each field type. A nested value is kept as its JSON text.
 COLUMN_TYPES = {"integer": "bigint", "float": "double", "boolean": "boolean", "string": "string", "nested": "string"}
 PARTITION = "dt"
+# Up to this many values, a second file would cost more to create and open than a second task would save.
+SMALL_DATASET_VALUES = 100_000
 
 
 @dataclass(frozen=True)
@@ -57,13 +59,17 @@ class LakeTables:
         layout = run.write("layout", fields.withColumn("column", F.concat_ws("_", "field_type", number.cast("string"))))
         columns = sorted(column for (column,) in layout.select("column").distinct().collect())
         names = F.map_from_entries(F.collect_list(F.struct("column", "field_name"))).alias("names")
-        named = lines.where(is_record).join(materialize(layout.groupBy(*DATASET).agg(names)), [*DATASET])
-        records = named.select(
+        is_large = (F.sum("value_count") > SMALL_DATASET_VALUES).alias("is_large")
+        named = lines.where(is_record).join(materialize(layout.groupBy(*DATASET).agg(names, is_large)), [*DATASET])
+        records = named.withColumn(PARTITION, _partition_of(F.col("path"))).select(
             _dataset_key(*map(F.col, DATASET)).alias("dataset_key"),
-            _partition_of(F.col("path")).alias(PARTITION),
+            PARTITION,
+            F.when(F.col("is_large"), F.col(PARTITION)).alias("spread"),
             *[_typed(F.col("members")[F.col("names")[column]]["text"], column) for column in columns],
         )
-        together = records.hint("rebalance", "dataset_key", PARTITION).sortWithinPartitions("dataset_key", PARTITION)
+        # A task writes a file for every dataset that it meets, so only large datasets are spread over tasks.
+        dealt = records.hint("rebalance", "dataset_key", "spread").drop("spread")
+        together = dealt.sortWithinPartitions("dataset_key", PARTITION)
         run.write("records", together, by=["dataset_key"])
         run.commit(listing=listing)
         return cls(run)
