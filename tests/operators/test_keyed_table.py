@@ -78,6 +78,39 @@ def test_a_small_append_filters_the_stored_keys_before_any_shuffle(spark, region
     assert not any("SortMerge" in plan for plan in plans)
 
 
+@pytest.mark.parametrize(("order", "first_of_two"), [((), "duplicate_key"), (["name"], None)])
+def test_conflicts_that_need_a_shuffle_are_joined_to_a_batch_once(spark, regions, order, first_of_two):
+    regions.insert_values([(1, "EU")])
+    expected = [
+        *[(None, "", "null_value")] * 2,
+        *[(1, None, "key_exists")] * 2,
+        (2, "a", first_of_two),
+        (2, "b", "duplicate_key"),
+        (3, None, None),
+        (3, "abc", "too_long"),
+        (32768, "", "bad_type"),
+    ]
+    batch = literal_frame(spark, [row[:2] for row in expected], "id int, name string")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert regions.append(batch.limit(0), order).isEmpty()
+        with executed_plans(spark) as plans:
+            assert rows_of(regions.append(batch, order)) == expected
+    assert rows_of(regions.read()) == [(1, "EU"), *[(key, name) for key, name, reason in expected if not reason]]
+    kept = [(json.loads(row), reason) for row, reason in rows_of(regions.refused_rows.read())]
+    refused = Counter(row for row in expected if row[2])
+    assert Counter((row.get("id"), row.get("name"), reason) for row, reason in kept) == refused
+    assert sum("SortMergeJoin LeftOuter" in plan for plan in plans) == 1
+
+
+def test_a_large_batch_with_few_conflicts_meets_a_small_table_without_a_shuffle_join(spark, regions):
+    regions.insert_values([(-1,), (0,)], ["id"])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}), executed_plans(spark) as plans:
+        verdicts = regions.append(spark.range(20_000).union(spark.range(1, 2)))
+    assert rows_of(verdicts.where("reason IS NOT NULL")) == [(0, "key_exists"), *[(1, "duplicate_key")] * 2]
+    assert rows_of(regions.read(), "id") == [(key,) for key in range(-1, 20_000) if key != 1]
+    assert not any("SortMerge" in plan for plan in plans)
+
+
 def test_literal_values_are_stored_as_they_are(spark, database):
     types = {"content": "binary", "sizes": "array<int>", "big": "bigint", "seen": "timestamp", "note": "string"}
     table = KeyedTable.create(spark, f"{database}.blobs", TableSpec(tuple(map(ColumnSpec, types, types.values()))))

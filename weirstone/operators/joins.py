@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from weirstone.workspace import materialize
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a join would send stored ``rows`` to every task instead of shuffling. Only file sizes are looked up."""
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to an aggregate that was grouped by ``keys``. Null keys match each other, as in the grouping.
 
