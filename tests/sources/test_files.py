@@ -97,6 +97,31 @@ def test_odd_events_survive_a_json_load(spark, database, tmp_path, events):
     assert load.rejects.read().isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("file_format", "lines", "loaded", "refused"),
+    # Made-up lines, some of them damaged on purpose.
+    [
+        ("json", ['{"id": 1}', '{"id": 1}', "", '{"id": null}', "null", "{", "{"], 3, 3),
+        ("json", ['{"id": 1}'], 1, 0),
+        ("json", ["{"], 0, 1),
+        ("json", [], 0, 0),
+        ("csv", ["id,name", "1,", "1,", "", "2"], 2, 1),
+        ("csv", [], 0, 0),
+    ],
+)
+def test_refused_lines_are_reported_without_reading_them_back(
+    spark, database, tmp_path, caplog, file_format, lines, loaded, refused
+):
+    (tmp_path / "lines").write_text("\n".join(lines))
+    path, table = str(tmp_path), f"{database}.events"
+    with executed_plans(spark) as plans:
+        load = load_ndjson(spark, path, table) if file_format == "json" else load_csv(file_lines(spark, path), table)
+    assert (load.table.read().count(), load.rejects.read().count()) == (loaded, refused)
+    warning = f"{refused} lines could not be loaded into {table}; see {table}_rejects"
+    assert caplog.messages == ([warning] if refused else [])
+    assert not any(f"Scan parquet spark_catalog.{table}_rejects" in plan for plan in plans)
+
+
 def test_json_loads_append_once_add_columns_and_keep_unreadable_lines(spark, database, tmp_path):
     # Made-up lines, damaged on purpose.
     damaged = ['{"id": 2', '{"id": 3}{"id": 4}', "[]", '[{"id": 5}]', "null"]

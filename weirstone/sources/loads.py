@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,9 +117,10 @@ def _open_load(spark: SparkSession, name: str) -> Load:
 
 
 def _finish(load: Load, refused: DataFrame, load_id: str) -> None:
-    """Store the refused lines, which also marks the load as done."""
-    load.rejects.append(refused, load_id)
-    if count := load.rejects.read([load_id]).count():
+    """Store the refused lines, which also marks the load as done. They are counted while they are written."""
+    tally = Observation()
+    is_stored = load.rejects.append(refused.observe(tally, F.count("*").alias("lines")), load_id)
+    if is_stored and (count := tally.get["lines"]):
         logger.warning("%d lines could not be loaded into %s; see %s", count, load.table.name, load.rejects.name)
 
 
